@@ -1,6 +1,6 @@
 """A severity classifier from pixels: lesion descriptors followed by a softmax layer.
 
-Every epoch is one aggregation over fresh augmented views of all train images, followed by a Newton step.
+Every epoch aggregates over fresh augmented views of all train images, and takes one Newton step.
 Sums don't depend on how the rows are divided, so the same folder always gives the same model.
 """
 
@@ -13,14 +13,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.pixels import DESCRIPTORS
 from carestrata.functions.vectors import affine, first_largest, softmax
 from carestrata.operators.blocks import VectorBlocks
 
 EPOCHS = 10
 
 _VALIDATION = 0
-_RIDGE = 10.0
-_FULL_STEPS = 5
+_PENALTY_PER_IMAGE = 0.001
+_FULL_STEP_EPOCHS = 5
+_STEP_LENGTHS = (1, 0.5, 0.25, 0.1, 0)
 
 
 @dataclass(frozen=True)
@@ -46,48 +48,66 @@ def _examples(described: DataFrame) -> DataFrame:
     return train.unionByName(val).selectExpr("concat(array(index + 1D, label), descriptors) AS example")
 
 
-def _moments(block: np.ndarray) -> list:
-    views = block[block[:, 0] != _VALIDATION, 2:]
-    return [len(views), views.sum(axis=0), (views**2).sum(axis=0)]
+def _split_examples(block: np.ndarray, epoch: int) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs of one epoch, each ending in a constant 1, and their labels."""
+    examples = block[block[:, 0] == epoch]
+    return np.column_stack([examples[:, 2:], np.ones(len(examples))]), examples[:, 1].astype(int)
 
 
-def _softmax_sums(examples: np.ndarray, center: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> list:
-    """Count, loss, hits, gradient and curvature of the cross-entropy, summed over some examples."""
-    inputs = np.column_stack([(examples[:, 2:] - center) / spread, np.ones(len(examples))])
-    truth = examples[:, 1, None] == np.arange(len(weights))
+def _log_shares(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     logits = inputs @ weights.T
-    log_shares = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-    shares = np.exp(log_shares)
+    return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+
+
+def _results(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of examples, their summed cross-entropy and how many are classified correctly."""
+    log_shares = _log_shares(inputs, weights)
+    loss = -log_shares[np.arange(len(labels)), labels].sum()
+    return np.array([len(labels), loss, np.count_nonzero(log_shares.argmax(axis=1) == labels)])
+
+
+def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list:
+    """The number of examples, and the gradient and curvature of their summed cross-entropy."""
+    shares = np.exp(_log_shares(inputs, weights))
     by_class = shares[:, :, None] * inputs[:, None, :]
     curvature = -np.tensordot(by_class, by_class, axes=(0, 0))
     for label in range(len(weights)):
         curvature[label, :, label] += by_class[:, label].T @ inputs
-    hits = np.count_nonzero(logits.argmax(axis=1) == examples[:, 1])
-    return [len(examples), -log_shares[truth].sum(), hits, (shares - truth).T @ inputs, curvature]
-
-
-def fit_image_classifier(described: DataFrame, classes: Sequence[str], epochs: int = EPOCHS) -> tuple[ImageClassifier, list[dict]]:
+    return [len(labels), (shares - np.eye(len(weights))[labels]).T @ inputs, curvature]
+
+
+def _run_epoch(blocks: VectorBlocks, epoch: int, weights: np.ndarray) -> tuple[np.ndarray, dict]:
+    """One pass finds the Newton direction, and a second one the step length with the lowest penalised train loss."""
+    n, gradient, curvature = blocks.aggregate(lambda block: _derivatives(*_split_examples(block, epoch), weights)) or [0] * 3
+    if not n:
+        raise ValueError("There are no readable train images.")
+    penalty = np.full(weights.shape, 1 + _PENALTY_PER_IMAGE * n)
+    penalty[:, -1] = _PENALTY_PER_IMAGE
+    system = curvature.reshape(weights.size, -1) + np.diag(penalty.ravel())
+    step = np.linalg.solve(system, (gradient + penalty * weights).ravel()).reshape(weights.shape)
+    # Later steps shrink, which averages the optima of several epochs' views.
+    candidates = [weights - length * step / max(epoch - _FULL_STEP_EPOCHS + 1, 1) for length in _STEP_LENGTHS]
+
+    def try_candidates(block: np.ndarray) -> list:
+        parts = [_split_examples(block, part) for part in (epoch, _VALIDATION)]
+        return [[_results(*examples, candidate) for candidate in candidates] for examples in parts]
+
+    train, val = blocks.aggregate(try_candidates)
+    best = np.argmin([loss + (penalty * candidate**2).sum() / 2 for (_, loss, _), candidate in zip(train, candidates)])
+    entry = {"epoch": epoch}
+    for split, (size, loss, hits) in (("train", train[best]), ("val", val[best])):
+        entry.update({f"{split}_loss": loss / size if size else None, f"{split}_acc": hits / size if size else None})
+    return candidates[best], entry
+
+
+def fit_image_classifier(
+    described: DataFrame, classes: Sequence[str], epochs: int = EPOCHS
+) -> tuple[ImageClassifier, list[dict]]:
     """Fit on the ``view_descriptors`` of split train, one view per epoch. Returns the model and its epoch log."""
+    weights, log = np.zeros((len(classes), DESCRIPTORS + 1)), []
     with VectorBlocks(_examples(described), "example") as blocks:
-        n_views, sums, squares = blocks.aggregate(_moments) or (0, None, None)
-        if not n_views:
-            raise ValueError("There are no readable train images.")
-        center = sums / n_views
-        spread = np.sqrt(np.maximum(squares / n_views - center**2, 1e-4))
-        weights, log = np.zeros((len(classes), len(center) + 1)), []
-
-        def totals(epoch: int) -> list:
-            return blocks.aggregate(lambda block: _softmax_sums(block[block[:, 0] == epoch], center, spread, weights))
-
         for epoch in range(1, epochs + 1):
-            *train, gradient, curvature = totals(epoch)
-            system = curvature.reshape(weights.size, -1) + _RIDGE * np.eye(weights.size)
-            step = np.linalg.solve(system, (gradient + _RIDGE * weights).ravel()).reshape(weights.shape)
-            # Later steps shrink, which averages the optima of several epochs' views.
-            weights = weights - step / max(epoch - _FULL_STEPS + 1, 1)
-            log.append({"epoch": epoch})
-            for split, (n, loss, hits, *_) in (("train", train), ("val", totals(_VALIDATION))):
-                log[-1].update({f"{split}_loss": loss / n if n else None, f"{split}_acc": hits / n if n else None})
-
-    slopes = weights[:, :-1] / spread
-    return ImageClassifier(list(classes), slopes.round(9).tolist(), (weights[:, -1] - slopes @ center).round(9).tolist()), log
+            weights, entry = _run_epoch(blocks, epoch, weights)
+            log.append(entry)
+    weights = (weights - weights.mean(axis=0)).round(7)
+    return ImageClassifier(list(classes), weights[:, :-1].tolist(), weights[:, -1].tolist()), log

@@ -77,9 +77,7 @@ def scale_profiles(profiles: DataFrame) -> DataFrame:
 
 def inertia_by_segment(assigned: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Members and summed squared distances of every segment, empty ones included, and the total over all."""
-    ids = local_frame(assigned.sparkSession, zip(segmentation.centroids), "cluster_id int")
-    sums = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("n_patients"), F.sum("squared_distance").alias("inertia")
-    )
-    complete = ids.join(sums, "cluster_id", "left").fillna(0, ["n_patients", "inertia"])
-    return complete.withColumn("total_inertia", F.sum("inertia").over(whole_summary()))
+    members = assigned.selectExpr("cluster_id", "1L AS n_patients", "squared_distance AS inertia")
+    nobody = local_frame(assigned.sparkSession, [(i, 0, 0.0) for i in segmentation.centroids], members.schema)
+    sums = members.union(nobody).groupBy("cluster_id").agg(*(F.sum(name).alias(name) for name in members.columns[1:]))
+    return sums.withColumn("total_inertia", F.sum("inertia").over(whole_summary()))

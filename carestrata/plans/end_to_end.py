@@ -14,6 +14,8 @@ from carestrata.session import checkpoint, run_together
 from carestrata.sources.tables import table_path
 from carestrata.sources.workspace import Workspace, fingerprint
 
+__all__ = ["raw_to_care_plans"]
+
 _MODEL_FILES = ("prepared/preprocessor", "segments/kmeans_model.json", "segments/ward_model.json", "risk_models/models")
 
 

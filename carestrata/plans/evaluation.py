@@ -28,6 +28,19 @@ from carestrata.sources.releases import all_releases
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "approx_ranking_metrics",
+    "binary_confusion_matrices",
+    "binary_model_metrics",
+    "calibrate_risk_scores",
+    "evaluation_report",
+    "precision_recall_points",
+    "roc_curve_points",
+    "segment_model_metrics",
+    "select_champion_model",
+    "threshold_sweep",
+]
+
 NO_SEGMENT = -1
 _MODEL = ["model"]
 _SAVED_MODEL = ["release_id", "kind"]

@@ -16,6 +16,18 @@ from carestrata.sources.image_folder import class_folders, label_images, locate_
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "augment_training_images",
+    "compare_severity_heads",
+    "image_tensors",
+    "index_image_folder",
+    "list_test_images",
+    "screen_uploads",
+    "train_image_classifier",
+    "train_severity_head",
+    "train_severity_mlp",
+]
+
 _IMAGE_MODEL = "image_classifier/model.json"
 _IMAGE_BYTES_PER_TASK = 64 << 10
 

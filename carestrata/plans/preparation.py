@@ -16,6 +16,21 @@ from carestrata.session import run_together
 from carestrata.sources.tables import read_table, table_path
 from carestrata.sources.workspace import Workspace, fingerprint
 
+__all__ = [
+    "bmi_category_profile",
+    "clean_patients",
+    "derive_clinical_features",
+    "feature_catalog",
+    "imputation_summary",
+    "number_patients",
+    "outlier_fences",
+    "prepare_features",
+    "prepare_features_train_fit",
+    "sample_patients",
+    "stratified_folds",
+    "stratified_split",
+]
+
 SAMPLE_SIZE = 3000
 _FEATURE_TABLE = "patient_id string, label int, fold int, features array<double>, split string"
 

@@ -10,6 +10,20 @@ from carestrata.session import run_together
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "activity_risk_crosstab",
+    "approx_column_quantiles",
+    "class_balance",
+    "class_density_curves",
+    "class_histograms",
+    "class_mean_differences",
+    "correlation_matrix",
+    "flag_prevalence",
+    "missing_value_profile",
+    "profile_cohort",
+    "target_correlations",
+]
+
 # The clinical measures that are compared and correlated, and the key ones whose distributions are drawn.
 MEASURES = (
     "age",

@@ -10,6 +10,14 @@ from carestrata.operators.frames import spread, without_copies
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "evaluate_severity_models",
+    "grade_severity_readings",
+    "severity_confidence_rows",
+    "severity_confusion",
+    "severity_cross_entropy",
+]
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading once. ``predicted`` is null unless its logits are four finite numbers."""

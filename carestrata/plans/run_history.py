@@ -11,6 +11,15 @@ from carestrata.sources.releases import newest_release
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "check_feature_names",
+    "confusion_file_metrics",
+    "elbow_best_k",
+    "epoch_training_log",
+    "flatten_training_logs",
+    "tuning_best_params",
+]
+
 
 def _files_named(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "run_files"), "file_id").where(F.col("file_name") == file_name)

@@ -21,6 +21,21 @@ from carestrata.sources.releases import newest_release
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
+__all__ = [
+    "care_action_workload",
+    "composite_risk_index",
+    "encode_patients",
+    "flag_top_risk_scores",
+    "linear_attributions",
+    "outreach_top_patients",
+    "score_care_plans",
+    "score_cohort_risk",
+    "top_attributions",
+    "top_risk_drivers",
+    "tree_attributions",
+    "validate_assessments",
+]
+
 FLAGGED_FROM_QUANTILE = 0.7
 OUTREACH_LIST_LENGTH = 100
 

@@ -15,6 +15,16 @@ from carestrata.schema import PATIENT_ID
 from carestrata.session import run_together
 from carestrata.sources.tables import read_table
 
+__all__ = [
+    "assign_segments",
+    "patient_silhouette_squared",
+    "refine_segment_centroids",
+    "segment_heatmap",
+    "segment_inertia",
+    "segment_profiles",
+    "segment_silhouette",
+]
+
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every patient to the nearest saved segment, with its label and their distance from its centre."""

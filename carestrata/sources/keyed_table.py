@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.operators.frames import local_frame
 from carestrata.operators.keyed import latest_per_key
+from carestrata.session import checkpoint
 from carestrata.sources.workspace import Workspace
 
 _COMMITTED = "_committed"
@@ -34,7 +35,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store ``version``, in which ``rows`` replace the rows with their keys or are added."""
         if version and version % self.snapshot_every == 0:
-            rows = self._replace(self._read_before(version), rows)
+            rows = self._replace(self._read_before(version), checkpoint(rows))
         self.folder.write_table(f"version={version}", rows.select(*self.schema.names))
         self.folder.write_lines(f"version={version}/{_COMMITTED}", [])
 
