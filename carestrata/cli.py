@@ -30,9 +30,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out-dir", help="folder for the job's outputs; its result goes to results/JOB there")
         command.add_argument("--master", help="Spark master, unless spark-submit has chosen one")
         for option in list(inspect.signature(job).parameters.values())[2:]:
-            if option.name != "out_dir":
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.default is option.empty:
+                command.add_argument(flag, required=True)
+            elif option.name != "out_dir":
                 kind = str if option.default is None else type(option.default)
-                command.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
+                command.add_argument(flag, type=kind, default=option.default)
         command.set_defaults(job=job)
     return parser
 

@@ -1,0 +1,144 @@
+"""A small convolutional network on one batch of images, laid out as image x row x column x channel.
+
+Every layer returns its output and a function that carries a gradient back through it.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+_STATISTICS_MOMENTUM = 0.2
+
+
+class Network(NamedTuple):
+    """Blocks of convolution, batch normalisation and max pooling, averaged onto a ``grid`` and followed by a head.
+
+    A ``residual`` block ends with a second convolution whose result is added to its input.
+    """
+
+    channels: Sequence[int]
+    residual: bool
+    grid: int
+    hidden: Sequence[int]
+    dropout: float
+
+
+def initial_weights(network: Network, classes: int, seed: int) -> Weights:
+    """Random weights named ``block<i>...`` and ``head<i>...``."""
+    random, weights = np.random.default_rng(seed), {}
+
+    def add_layer(name: str, inputs: int, outputs: int, **constants: float) -> None:
+        weights[f"{name}.kernel"] = random.uniform(-1, 1, (inputs, outputs)).astype(np.float32) / inputs**0.5
+        weights.update({f"{name}.{part}": np.full(outputs, value, np.float32) for part, value in constants.items()})
+
+    for i, (inputs, outputs) in enumerate(zip([3, *network.channels], network.channels)):
+        for name, width in [(f"block{i}", inputs), (f"block{i}.residual", outputs)][: 1 + network.residual]:
+            add_layer(name, 9 * width, outputs, scale=1, shift=0, mean=0, variance=1)
+    widths = [network.channels[-1] * network.grid**2, *network.hidden, classes]
+    for i, (inputs, outputs) in enumerate(zip(widths, widths[1:])):
+        add_layer(f"head{i}", inputs, outputs, shift=0)
+    return weights
+
+
+def _normalized_convolution(x: np.ndarray, weights: Weights, name: str, training: bool):
+    n, height, width, channels = x.shape
+    padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
+    patches = np.lib.stride_tricks.sliding_window_view(padded, (3, 3, channels), (1, 2, 3)).reshape(-1, 9 * channels)
+    kernel, scale, shift, mean, variance = (weights[f"{name}.{part}"] for part in ("kernel", "scale", "shift", "mean", "variance"))
+    centered, average = patches @ kernel, np.full(len(patches), 1 / len(patches), x.dtype)
+    centered -= (mean := average @ centered if training else mean)
+    if training:
+        variance = average @ centered**2
+        for part, value in (("mean", mean), ("variance", variance)):
+            weights[f"{name}.{part}"] += _STATISTICS_MOMENTUM * (value - weights[f"{name}.{part}"])
+    precision = (variance + 1e-5) ** -0.5
+
+    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+        dy = dy.reshape(centered.shape)
+        drift, stretch = average @ dy, average @ (dy * centered) * precision
+        raw = (dy - drift - centered * (stretch * precision)) * (scale * precision)
+        gradients.update({f"{name}.kernel": patches.T @ raw, f"{name}.scale": stretch * len(dy), f"{name}.shift": drift * len(dy)})
+        dx = np.zeros_like(padded)
+        for (row, column), taps in zip(np.ndindex(3, 3), kernel.reshape(9, channels, -1)):
+            dx[:, row : row + height, column : column + width] += (raw @ taps.T).reshape(x.shape)
+        return dx[:, 1:-1, 1:-1]
+
+    return (centered * (scale * precision) + shift).reshape(n, height, width, -1), back
+
+
+def _residual(x: np.ndarray, weights: Weights, name: str, training: bool):
+    change, back = _normalized_convolution(x, weights, name, training)
+    return x + change, lambda dy, gradients: dy + back(dy, gradients)
+
+
+def _max_of_pairs(x: np.ndarray, axis: int):
+    pairs = x.reshape(*x.shape[:axis], -1, 2, *x.shape[axis + 1 :])
+    first, second = np.moveaxis(pairs, axis + 1, 0)
+
+    def back(dy: np.ndarray, _: Weights) -> np.ndarray:
+        to_first = dy * (first >= second)
+        return np.stack([to_first, dy - to_first], axis + 1).reshape(x.shape)
+
+    return np.maximum(first, second), back
+
+
+def _grid_average(x: np.ndarray, grid: int):
+    cells = x.reshape(len(x), grid, x.shape[1] // grid, grid, x.shape[2] // grid, -1)
+    means = cells.mean(axis=(2, 4), keepdims=True)
+    share = means.size / x.size
+    return means.reshape(len(x), -1), lambda dy, _: np.broadcast_to(dy.reshape(means.shape) * share, cells.shape).reshape(x.shape)
+
+
+def _masked(x: np.ndarray, mask: np.ndarray):
+    return x * mask, lambda dy, _: dy * mask
+
+
+def _dense(x: np.ndarray, weights: Weights, name: str):
+    def back(dy: np.ndarray, gradients: Weights) -> np.ndarray:
+        gradients.update({f"{name}.kernel": x.T @ dy, f"{name}.shift": dy.sum(axis=0)})
+        return dy @ weights[f"{name}.kernel"].T
+
+    return x @ weights[f"{name}.kernel"] + weights[f"{name}.shift"], back
+
+
+def _forward(network: Network, weights: Weights, x: np.ndarray, frozen_blocks: int, random: np.random.Generator | None):
+    way_back = []
+
+    def through(layer: tuple) -> np.ndarray:
+        way_back.append(layer[1])
+        return layer[0]
+
+    for i in range(len(network.channels)):
+        x = through(_normalized_convolution(x, weights, f"block{i}", i >= frozen_blocks))
+        x = through(_max_of_pairs(through(_max_of_pairs(x, 1)), 2))
+        if network.residual:
+            x = through(_residual(through(_masked(x, x > 0)), weights, f"block{i}.residual", i >= frozen_blocks))
+        x = through(_masked(x, x > 0))
+        if i < frozen_blocks:
+            way_back.clear()
+    x = through(_grid_average(x, network.grid))
+    for i in range(len(network.hidden) + 1):
+        kept = (random.random(x.shape) >= network.dropout) / np.float32(1 - network.dropout) if random else True
+        x = through(_dense(through(_masked(x, (x > 0) * kept)), weights, f"head{i}"))
+    return x, way_back
+
+
+def network_logits(network: Network, weights: Weights, images: np.ndarray) -> np.ndarray:
+    """The class scores of each image, without dropout and with the stored normalisation statistics."""
+    return _forward(network, weights, images, len(network.channels), None)[0]
+
+
+def batch_gradients(
+    network: Network, weights: Weights, images: np.ndarray, labels: np.ndarray, frozen_blocks: int, random: np.random.Generator
+) -> tuple[Weights, float, int]:
+    """Gradients of the mean cross-entropy, the summed loss and the hits. Updates the normalisation statistics."""
+    logits, way_back = _forward(network, weights, images, frozen_blocks, random)
+    log_shares = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    truth = labels[:, None] == np.arange(logits.shape[1])
+    gradients, dy = {}, (np.exp(log_shares) - truth) / len(labels)
+    for back in reversed(way_back):
+        dy = back(dy, gradients)
+    return gradients, -float(log_shares[truth].sum()), int((logits.argmax(axis=1) == labels).sum())

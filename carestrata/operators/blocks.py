@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 
 from carestrata.functions.matrices import to_matrix
 
 BLOCK_ROWS = 4096
-_MERGE_FAN_IN = 64
+_MERGE_FAN_IN = 32
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,6 +34,16 @@ def add_up(left, right):
     return left + right
 
 
+def merge_in_tree(summaries: RDD, merge: Callable = add_up):
+    """Merge summaries of a fixed size in steps, so that no machine receives them all. None if there are none."""
+
+    def merge_present(left, right):
+        return right if left is None else left if right is None else merge(left, right)
+
+    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGE_FAN_IN))
+    return summaries.treeAggregate(None, merge_present, merge_present, depth)
+
+
 class VectorBlocks:
     """Vectors as small matrices cached on the executors. Use it in a ``with`` block, which releases them.
 
@@ -53,9 +63,4 @@ class VectorBlocks:
 
     def aggregate(self, summarize: Callable[[np.ndarray], object], merge: Callable = add_up):
         """One pass: summarise every block and merge the summaries. None if there are no rows."""
-
-        def merge_present(left, right):
-            return right if left is None else left if right is None else merge(left, right)
-
-        depth = max(math.ceil(math.log(max(self._blocks.getNumPartitions(), 1), _MERGE_FAN_IN)), 1)
-        return self._blocks.map(summarize).treeAggregate(None, merge_present, merge_present, depth)
+        return merge_in_tree(self._blocks.map(summarize), merge)

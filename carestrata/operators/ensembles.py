@@ -1,0 +1,235 @@
+"""Growing many tree ensembles on the same rows in shared passes.
+
+A cross-validated search fits hundreds of ensembles. ``pyspark.ml`` would run one job per level of every
+boosted tree, over half a million in all, and it has no leaf budget, least child weight or per-tree feature
+sample. Here the rows stay in shards on the executors, as in PLANET (Panda et al., 2009). In each pass every
+shard sums its rows into histograms for the open nodes of many ensembles, the histograms are merged by node
+in a shuffle, and only the chosen splits come back.
+
+Trees overlap in time: each pass starts two more and deepens all unfinished ones by a level. A boosted
+leaf is applied as soon as it closes, so every split and leaf is fitted to the current residuals.
+"""
+
+import math
+import operator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import batched, count
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from carestrata.functions.matrices import to_matrix
+from carestrata.operators.column_stats import exact_quantiles
+from carestrata.operators.tree_growth import CLOSED, NO_SPLITS, EnsembleSpec, Frontier, Splits, Step, best_splits
+from carestrata.schema import PATIENT_ID, SEED
+from carestrata.session import checkpoint, discard_checkpoint
+
+BINS = 32
+SHARD_ROWS = 20_000
+
+_FITS_PER_TASK = 12
+_NODES_PER_HISTOGRAM = 2048
+_PASSES_PER_CHECKPOINT = 20
+_BOOTSTRAP_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
+_SCORES = "fit int, size int, label array<int>, probability array<double>"
+
+
+class Fit(NamedTuple):
+    """One ensemble, grown on all rows outside ``held_out_fold``. Without such a fold, its trees are kept."""
+
+    spec: EnsembleSpec
+    held_out_fold: int | None
+    positive_weight: float
+
+
+class _Shard(NamedTuple):
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    hashes: np.ndarray
+
+
+class _Progress(NamedTuple):
+    """One ensemble on one shard: each row's score by size, and who waits in which open node with how many copies."""
+
+    scores: np.ndarray
+    rows: np.ndarray = np.zeros(0, np.int32)
+    nodes: np.ndarray = np.zeros(0, np.int32)
+    copies: np.ndarray = np.zeros(0, np.uint8)
+
+
+def _bin_edges(rows: DataFrame, width: int) -> np.ndarray:
+    """The upper edge of each feature's bins, at equally spaced quantiles."""
+    names, levels = [f"feature_{i}" for i in range(width)], [(edge + 1) / BINS for edge in range(BINS)]
+    columns = rows.selectExpr(*(f"features[{i}] AS {name}" for i, name in enumerate(names)))
+    return np.array([[found.at(level) for level in levels] for found in exact_quantiles(columns, names, levels).values()])
+
+
+def _binned_shards(rows: DataFrame, edges: np.ndarray, n_shards: int) -> DataFrame:
+    """One row per shard, holding its patients' binned features, labels, folds and id hashes."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        features = to_matrix(shard["features"].combine_chunks())
+        bins = np.column_stack([np.searchsorted(upper, values) for upper, values in zip(edges, features.T)])
+        facts = np.array([shard[name] for name in ("label", "fold", "hash")], np.int64)
+        return pa.table({"shard": shard["shard"][:1], "bins": [bins.astype(np.uint8).tobytes()], "facts": [facts.tobytes()]})
+
+    hashed = rows.select("features", "label", "fold", F.xxhash64(PATIENT_ID).alias("hash"))
+    shards = hashed.withColumn("shard", F.pmod("hash", F.lit(n_shards))).groupBy("shard")
+    return checkpoint(shards.applyInArrow(pack, "shard bigint, bins binary, facts binary"))
+
+
+def _start(packed: Row, teams: Sequence[Mapping[int, Fit]]) -> tuple:
+    """A task's state: its shard and the progress of its team of ensembles.
+
+    Whatever Spark caches, broadcasts or collects is a plain tuple, which executors can read without this package.
+    """
+    labels, folds, hashes = np.frombuffer(packed.facts, np.int64).reshape(3, -1)
+    shard = (np.frombuffer(packed.bins, np.uint8).reshape(len(labels), -1), labels, folds, hashes)
+    team = teams[packed.team]
+    return shard, {i: tuple(_Progress(np.zeros((len(fit.spec.sizes), len(labels))))) for i, fit in team.items()}
+
+
+def _sample(shard: _Shard, fit: Fit, trees: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row. It depends only on the patient's id and the tree's number."""
+    uniform = pd.util.hash_array((shard.hashes ^ (trees[:, None] + SEED)).ravel()) / 2.0**64
+    copies = np.searchsorted(_BOOTSTRAP_CDF, uniform) if fit.spec.is_forest else uniform < fit.spec.subsample
+    return (copies * np.tile(shard.folds != fit.held_out_fold, len(trees))).astype(np.uint8)
+
+
+def _follow(shard: _Shard, fit: Fit, progress: _Progress, step: Step) -> _Progress:
+    """Send the waiting rows through the new splits, score those that reach a leaf and put all at the new roots."""
+    (n, width), n_open = shard.bins.shape, len(step.tried)
+    rows, nodes = progress.rows.astype(np.intp), progress.nodes.astype(np.intp)
+    sides = 2 * nodes + (shard.bins.ravel()[rows * width + step.feature[nodes]] > step.cut[nodes])
+    gained = np.bincount(step.size_index[nodes] * n + rows, step.value.ravel()[sides], progress.scores.size)
+    nodes = step.child.ravel()[sides]
+    waiting = nodes != CLOSED
+    roots = np.arange(n_open - len(step.new_trees), n_open, dtype=np.int32)
+    return _Progress(
+        progress.scores + gained.reshape(-1, n),
+        np.concatenate([progress.rows[waiting], np.tile(np.arange(n, dtype=np.int32), len(roots))]),
+        np.concatenate([nodes[waiting], np.repeat(roots, n)]),
+        np.concatenate([progress.copies[waiting], _sample(shard, fit, step.new_trees)]),
+    )
+
+
+def _histograms(shard: _Shard, fit: Fit, progress: _Progress, tried: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Sums of target, weight and count for the open nodes, in pieces of bounded size keyed by their first node."""
+    class_weight = np.where(shard.labels == 1, fit.positive_weight, 1.0)
+    if fit.spec.is_forest:
+        target, weight = class_weight * shard.labels, class_weight
+    else:
+        fitted = _logistic(progress.scores.sum(axis=0))
+        target, weight = class_weight * (shard.labels - fitted), class_weight * fitted * (1 - fitted)
+    for first in range(0, len(tried), _NODES_PER_HISTOGRAM):
+        piece = tried[first : first + _NODES_PER_HISTOGRAM]
+        drawn = np.flatnonzero((progress.copies > 0) & (progress.nodes >= first) & (progress.nodes < first + len(piece)))
+        rows, nodes, copies = progress.rows[drawn], progress.nodes[drawn] - np.intp(first), progress.copies[drawn]
+        statistics = (target[rows] * copies, weight[rows] * copies, copies.astype(float))
+        row_starts, cell_starts = rows * np.intp(shard.bins.shape[1]), nodes * BINS
+        sums = np.empty((len(statistics), piece.shape[1], len(piece) * BINS))
+        for choice, features in enumerate(piece.T.astype(np.intp)):
+            cells = cell_starts + shard.bins.ravel()[row_starts + features[nodes]]
+            for statistic, values in enumerate(statistics):
+                sums[statistic, choice] = np.bincount(cells, values, sums.shape[2])
+        yield first, sums.reshape(*sums.shape[:2], -1, BINS)
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _growing(state: tuple, steps: Broadcast) -> Iterator[tuple[int, _Shard, _Progress, Step]]:
+    shard, team = state
+    return ((i, _Shard(*shard), _Progress(*team[i]), Step(*steps.value[i])) for i in team if i in steps.value)
+
+
+def _advance(state: tuple, fits: Mapping[int, Fit], steps: Broadcast) -> tuple:
+    moved = {i: tuple(_follow(shard, fits[i], progress, step)) for i, shard, progress, step in _growing(state, steps)}
+    return state[0], {**state[1], **moved}
+
+
+def _summarize(state: tuple, fits: Mapping[int, Fit], steps: Broadcast) -> Iterator[tuple]:
+    for i, shard, progress, step in _growing(state, steps):
+        yield from (((i, first), sums) for first, sums in _histograms(shard, fits[i], progress, step.tried))
+
+
+def _choose_splits(states: RDD, fits: Mapping[int, Fit], steps: Broadcast, n_shards: int) -> dict[int, Splits]:
+    """One pass. Returns the splits of every ensemble that has open nodes."""
+
+    def choose(merged: tuple) -> tuple:
+        (i, first), histogram = merged
+        return (i, first), tuple(best_splits(histogram, fits[i].spec))
+
+    histograms = states.flatMap(partial(_summarize, fits=fits, steps=steps))
+    chosen = (histograms.reduceByKey(operator.add) if n_shards > 1 else histograms).map(choose).collectAsMap()
+    pieces = defaultdict(list)
+    for i, first in sorted(chosen):
+        pieces[i].append(chosen[i, first])
+    return {i: Splits(*map(np.concatenate, zip(*parts))) for i, parts in pieces.items()}
+
+
+def _held_out_scores(state: tuple, fits: Mapping[int, Fit]) -> Iterator[tuple]:
+    shard = _Shard(*state[0])
+    for i, progress in state[1].items():
+        spec, held_out = fits[i].spec, shard.folds == fits[i].held_out_fold
+        for size, total in zip(spec.sizes, _Progress(*progress).scores[:, held_out].cumsum(axis=0)):
+            probability = (total / size).clip(0, 1) if spec.is_forest else _logistic(total)
+            yield i, size, shard.labels[held_out].tolist(), probability.tolist()
+
+
+def _grow_teams(shards: DataFrame, n_shards: int, teams: Sequence[Mapping[int, Fit]], frontiers: Mapping) -> DataFrame:
+    """Grow some teams of ensembles to the end, with one task per shard and team."""
+    spark, fits = shards.sparkSession, {i: fit for team in teams for i, fit in team.items()}
+    tasks = shards.withColumn("team", F.explode(F.sequence(F.lit(0), F.lit(len(teams) - 1))))
+    tasks = tasks.repartitionById(n_shards * len(teams), F.expr(f"CAST(shard * {len(teams)} + team AS INT)"))
+    states, saved = tasks.rdd.map(partial(_start, teams=teams)), None
+    splits = dict.fromkeys(fits, NO_SPLITS)
+    for number in count(1):
+        if not splits:
+            break
+        # The broadcast has an entry per open node, so the trees' depth bounds it whatever the number of rows.
+        steps = spark.sparkContext.broadcast({i: tuple(frontiers[i].advance(splits[i])) for i in splits})
+        previous, states = states, states.map(partial(_advance, fits=fits, steps=steps))
+        states.persist(StorageLevel.MEMORY_AND_DISK)
+        if is_saved := number % _PASSES_PER_CHECKPOINT == 0:
+            states.checkpoint()
+        splits = _choose_splits(states, fits, steps, n_shards)
+        previous.unpersist()
+        if is_saved:
+            discard_checkpoint(saved)
+            saved = states
+    packed = spark.createDataFrame(states.flatMap(partial(_held_out_scores, fits=fits)), _SCORES, verifySchema=False)
+    scores = checkpoint(packed.select("fit", "size", F.inline(F.arrays_zip("label", "probability"))))
+    states.unpersist()
+    discard_checkpoint(saved)
+    return scores
+
+
+def grow_ensembles(
+    rows: DataFrame, width: int, fits: Sequence[Fit], shard_rows: int = SHARD_ROWS
+) -> tuple[DataFrame, dict[int, pa.Table]]:
+    """Grow all ``fits`` on prepared train rows whose ``features`` have ``width`` entries.
+
+    Returns the ``label`` and ``probability`` of every held-out row by ``fit`` number and ensemble ``size``,
+    and the tree nodes of the fits that held nothing out.
+    """
+    edges, n_shards = _bin_edges(rows, width), math.ceil(rows.count() / shard_rows)
+    shards = _binned_shards(rows, edges, n_shards)
+    frontiers = {i: Frontier(fit.spec, edges, SEED, fit.held_out_fold is None) for i, fit in enumerate(fits)}
+
+    # Teams grow side by side only while cores are idle, which keeps the state per row small on a large cohort.
+    side_by_side = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_shards)
+    n_teams = min(max(math.ceil(len(fits) / _FITS_PER_TASK), side_by_side), len(fits))
+    teams = [dict(list(enumerate(fits))[team::n_teams]) for team in range(n_teams)]
+    scores = [_grow_teams(shards, n_shards, together, frontiers) for together in batched(teams, side_by_side)]
+    kept = {i: frontiers[i].nodes() for i, fit in enumerate(fits) if fit.held_out_fold is None}
+    return reduce(DataFrame.unionByName, scores), kept

@@ -1,0 +1,141 @@
+"""Data-parallel training of image networks by local SGD (Stich, 2019).
+
+Each task takes a bounded number of Adam steps on its share of the images, starting from common weights,
+and the tasks' results are averaged in a tree. A large epoch is cut into several such stretches. Tasks keep
+no state between stretches, so a lost one is simply run again.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from carestrata.functions.convnet import Network, Weights, batch_gradients, network_logits
+from carestrata.functions.pixels import augment, normalize, resize
+from carestrata.functions.png import decode_png
+from carestrata.functions.vectors import cross_entropy, first_largest, softmax
+from carestrata.operators.blocks import merge_in_tree
+from carestrata.operators.images import map_images, random_view
+from carestrata.schema import SEED
+
+BATCH_SIZE = 8
+MAX_LOCAL_STEPS = 64
+
+_MIN_LOCAL_STEPS = 4
+_ADAM_DECAYS = (0.9, 0.999)
+
+
+class Phase(NamedTuple):
+    """Some epochs with one optimiser. The first ``frozen_blocks`` blocks don't change."""
+
+    name: str | None
+    epochs: int
+    learning_rate: float
+    frozen_blocks: int = 0
+    weight_decay: float = 0.0
+
+
+def _network_input(planes: np.ndarray) -> np.ndarray:
+    return normalize(planes).transpose(1, 2, 0)
+
+
+@dataclass(frozen=True)
+class NetworkModel:
+    network: Network
+    classes: Sequence[str]
+    weights: Weights
+
+    def classify(self, files: DataFrame) -> DataFrame:
+        """The readable files with their ``logits``, ``probabilities`` and ``prediction``."""
+        network, weights = self.network, self.weights
+
+        def run(image: np.ndarray) -> dict:
+            return {"logits": network_logits(network, weights, _network_input(resize(image))[None])[0].tolist()}
+
+        scored = map_images(files, run, "logits array<double>").where("readable").drop("readable")
+        return scored.withColumns({"probabilities": softmax("logits", len(self.classes)), "prediction": first_largest("logits")})
+
+
+def with_stretch(train: DataFrame) -> DataFrame:
+    """Add the ``stretch`` of an epoch in which each image is used. Store the result partitioned by it."""
+    capacity = train.sparkSession.sparkContext.defaultParallelism * MAX_LOCAL_STEPS * BATCH_SIZE
+    stretches = max(math.ceil(train.count() / capacity), 1)
+    return train.withColumn("stretch", F.pmod(F.xxhash64("path"), F.lit(stretches)).cast("int"))
+
+
+def _train_share(task: int, rows: Iterable[Row], network: Network, phase: Phase, start: Broadcast) -> Iterator[list]:
+    """Yields the number of images, their loss and hits, and the resulting state weighted by that number."""
+    steps, state = start.value
+    state = {name: stacked.copy() for name, stacked in state.items()}
+    weights = {name: stacked[0] for name, stacked in state.items()}
+    random, totals = np.random.default_rng([SEED, task, round(steps)]), np.zeros(3)
+    decoded = ((decode_png(row.content), row) for row in rows)
+    views = ((_network_input(augment(resize(image), *row.view)), row.label) for image, row in decoded if image is not None)
+    for batch in batched(views, BATCH_SIZE):
+        gradients, loss, hits = batch_gradients(network, weights, *map(np.array, zip(*batch)), phase.frozen_blocks, random)
+        steps, totals = steps + 1, totals + (len(batch), loss, hits)
+        for name, gradient in gradients.items():
+            _adam_step(*state[name], gradient + phase.weight_decay * weights[name], steps, phase.learning_rate)
+    n = int(totals[0])
+    yield [totals, steps * n, [stacked * n for stacked in state.values()]]
+
+
+def _adam_step(weight, momentum, energy, gradient: np.ndarray, steps: float, learning_rate: float) -> None:
+    """Update a weight and its two running moments in place (Kingma and Ba, 2015)."""
+    fast, slow = _ADAM_DECAYS
+    momentum += (1 - fast) * (gradient - momentum)
+    energy += (1 - slow) * (gradient**2 - energy)
+    weight -= learning_rate / (1 - fast**steps) * momentum / (np.sqrt(energy / (1 - slow**steps)) + 1e-8)
+
+
+def _run_stretch(images: DataFrame, size: int, network: Network, phase: Phase, epoch: int, start: tuple) -> tuple:
+    """Train on one stretch's images. Returns their totals, and the averaged step count and state."""
+    context = images.sparkSession.sparkContext
+    tasks = min(context.defaultParallelism, math.ceil(size / (_MIN_LOCAL_STEPS * BATCH_SIZE)))
+    order = F.xxhash64("path", F.lit(epoch))
+    dealt = images.repartition(tasks, order).sortWithinPartitions(order, "path")
+    # The broadcast is three numbers per network weight, however many images there are.
+    shared = context.broadcast(start)
+    try:
+        rows = dealt.select("content", "label", random_view(epoch).alias("view")).rdd
+        totals, steps, sums = merge_in_tree(rows.mapPartitionsWithIndex(partial(_train_share, network=network, phase=phase, start=shared)))
+    finally:
+        shared.destroy()
+    n = int(totals[0])
+    return totals, (steps / n, {name: stacked / n for name, stacked in zip(start[1], sums)}) if n else start
+
+
+def _validate(model: NetworkModel, val: DataFrame) -> dict:
+    figures = model.classify(val).agg(
+        F.avg(cross_entropy("logits", "label", len(model.classes))).alias("val_loss"),
+        F.expr("avg(IF(prediction = label, 1D, 0D)) AS val_acc"),
+    )
+    return figures.first().asDict()
+
+
+def train_network(model: NetworkModel, train: DataFrame, val: DataFrame, phases: Sequence[Phase]) -> tuple[NetworkModel, list[dict]]:
+    """Train on augmented views of ``train``, which has its ``stretch``. Returns the model and its epoch log."""
+    stretch_sizes, log = sorted(train.groupBy("stretch").count().collect()), []
+    for phase in phases:
+        start = 0, {name: np.stack([weight, 0 * weight, 0 * weight]) for name, weight in model.weights.items()}
+        for epoch in range(len(log) + 1, len(log) + phase.epochs + 1):
+            totals = np.zeros(3)
+            for stretch, size in stretch_sizes:
+                gained, start = _run_stretch(train.where(F.col("stretch") == stretch), size, model.network, phase, epoch, start)
+                totals += gained
+            n, loss, hits = totals.tolist()
+            if not n:
+                raise ValueError("There are no readable train images.")
+            model = replace(model, weights={name: stacked[0].copy() for name, stacked in start[1].items()})
+            named = {"phase": phase.name} if phase.name else {}
+            log.append({"epoch": epoch, **named, "train_loss": loss / n, "train_acc": hits / n, **_validate(model, val)})
+    return model, log

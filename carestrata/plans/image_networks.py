@@ -1,0 +1,73 @@
+"""Convolutional severity networks: training one from scratch, and adapting a pretrained one."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from carestrata.functions.convnet import Network, initial_weights
+from carestrata.operators.network_training import NetworkModel, Phase, train_network, with_stretch
+from carestrata.plans.imaging import labelled_images
+from carestrata.schema import SEED
+from carestrata.sources.workspace import Workspace
+
+__all__ = ["finetune_backbone", "train_convolutional_network"]
+
+FOUR_BLOCKS = Network(channels=(32, 64, 128, 256), residual=False, grid=4, hidden=(256,), dropout=0.4)
+FROM_SCRATCH = (Phase(None, epochs=10, learning_rate=1e-3, weight_decay=1e-4),)
+NEW_HEAD_DROPOUT = 0.3
+
+
+def save_network(folder: Workspace, model: NetworkModel) -> None:
+    """Store the weights as a table with a row per array, and the architecture beside it."""
+    arrays = model.weights.values()
+    table = pa.table({"name": list(model.weights), "shape": [a.shape for a in arrays], "values": [a.ravel() for a in arrays]})
+    folder.write_table("weights", folder.spark.createDataFrame(table))
+    folder.write_json("network.json", {"network": model.network._asdict(), "classes": model.classes})
+
+
+def load_network(folder: Workspace) -> NetworkModel:
+    folder.require_model("network.json")
+    saved, table = folder.read_json("network.json"), folder.read_table("weights").toArrow()
+    weights = {name.as_py(): np.array(values.values).reshape(shape.as_py()) for name, shape, values in zip(*table.columns)}
+    return NetworkModel(Network(**saved["network"]), saved["classes"], weights)
+
+
+def train_and_save(folder: Workspace, name: str, start: NetworkModel, labelled: DataFrame, phases) -> DataFrame:
+    """Train on split train and follow split val. Stores weights and epoch log, and scores every readable image."""
+    train = folder.write_table("train_images", with_stretch(labelled.where("split = 'train'")), partition_by=["stretch"])
+    model, log = train_network(start, train, labelled.where("split = 'val'"), phases)
+    save_network(folder, model)
+    folder.write_json("training_logs.json", {name: log})
+    return model.classify(labelled).drop("logits")
+
+
+def train_convolutional_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the four-block severity network from scratch for ten epochs, and score every readable image.
+
+    ``convolutional_network/`` receives the weights and the epoch log.
+    """
+    labelled, classes = labelled_images(spark, data_dir)
+    start = NetworkModel(FOUR_BLOCKS, classes, initial_weights(FOUR_BLOCKS, len(classes), SEED))
+    return train_and_save(Workspace.open(spark, out_dir) / "convolutional_network", "scratch", start, labelled, FROM_SCRATCH)
+
+
+def finetune_backbone(spark: SparkSession, data_dir: str, backbone_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Adapt the pretrained network in ``backbone_dir`` to severity grading, and score every readable image.
+
+    A new linear head is trained for five epochs, then together with the last block, more gently, for five
+    more. ``finetuned_network/`` receives the weights and the epoch log.
+    """
+    backbone = load_network(Workspace(spark, backbone_dir))
+    labelled, classes = labelled_images(spark, data_dir)
+    network, blocks = backbone.network._replace(hidden=(), dropout=NEW_HEAD_DROPOUT), len(backbone.network.channels)
+    # A head that starts at zero has no random preferences to unlearn.
+    weights = {
+        name: backbone.weights[name] if name.startswith("block") else np.zeros_like(fresh)
+        for name, fresh in initial_weights(network, len(classes), SEED).items()
+    }
+    start = NetworkModel(network, classes, weights)
+    phases = (
+        Phase("head_only", epochs=5, learning_rate=1e-3, frozen_blocks=blocks),
+        Phase("fine_tuning", epochs=5, learning_rate=1e-4, frozen_blocks=blocks - 1),
+    )
+    return train_and_save(Workspace.open(spark, out_dir) / "finetuned_network", "transfer", start, labelled, phases)

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on for speed. None of them changes a result.
@@ -59,6 +59,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def discard_checkpoint(rdd: RDD | None) -> None:
+    """Delete the files that this run wrote to checkpoint an RDD, once a later checkpoint has replaced them."""
+    if rdd is not None and (path := rdd.getCheckpointFile()):
+        location = rdd.context._jvm.org.apache.hadoop.fs.Path(path)
+        location.getFileSystem(rdd.context._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -1,0 +1,84 @@
+"""Convolutional networks: their gradients, and training across tasks. The images are made up for the tests."""
+
+import json
+
+import numpy as np
+import pytest
+
+from carestrata.functions.convnet import Network, batch_gradients, initial_weights, network_logits
+from carestrata.operators import network_training
+from carestrata.operators.network_training import NetworkModel, Phase
+from carestrata.plans.image_networks import FOUR_BLOCKS, finetune_backbone, load_network, train_and_save
+from carestrata.plans.imaging import labelled_images
+from carestrata.sources.workspace import Workspace
+from tests import samples
+from tests.pictures import encode_png
+from tests.support import assert_same_rows, column, rows_of, write_tables
+
+SMALL = Network(channels=(3, 4), residual=True, grid=2, hidden=(6,), dropout=0.2)
+
+
+def test_gradients_match_finite_differences():
+    random = np.random.default_rng(9)
+    weights = {name: value + random.uniform(0, 0.1, value.shape) for name, value in initial_weights(SMALL, 3, 1).items()}
+    images, labels = random.normal(size=(5, 16, 16, 3)), np.array([0, 1, 2, 1, 0])
+
+    def evaluate(**changes):
+        moved = {name: value + changes.get(name, 0) for name, value in weights.items()}
+        return batch_gradients(SMALL, moved, images, labels, 0, np.random.default_rng(1))
+
+    gradients, *_ = evaluate()
+    assert gradients.keys() == {name for name in weights if not name.endswith(("mean", "variance"))}
+    for name, gradient in gradients.items():
+        nudge = 1e-7 * random.normal(size=gradient.shape)
+        difference = (evaluate(**{name: nudge})[1] - evaluate(**{name: -nudge})[1]) / (2 * len(labels))
+        assert (gradient * nudge).sum() == pytest.approx(difference, rel=1e-4, abs=1e-14), name
+
+
+def test_the_four_block_network_scores_each_image_by_itself():
+    weights = initial_weights(FOUR_BLOCKS, 4, 1)
+    images = np.random.default_rng(10).normal(size=(2, 128, 128, 3)).astype(np.float32)
+    assert [weights[f"head{i}.kernel"].shape for i in (0, 1)] == [(4096, 256), (256, 4)]
+    together, alone = (network_logits(FOUR_BLOCKS, weights, batch) for batch in (images, images[:1]))
+    np.testing.assert_allclose(together[:1], alone, atol=1e-6)
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory) -> str:
+    """Reddish and greenish noise, and one broken file."""
+    random, files = np.random.default_rng(11), [("images/train/green/broken.png", samples.START, b"")]
+    for number in range(64):
+        image = random.integers(0, 120, (4, 4, 3)) + 120 * (np.arange(3) == number % 2)
+        split = "train" if number < 48 else "val" if number < 56 else "test"
+        files.append((f"images/{split}/{['red', 'green'][number % 2]}/{number}.png", samples.START, encode_png(image)))
+    return write_tables(tmp_path_factory.mktemp("colours"), fundus_files=files)
+
+
+@pytest.fixture(scope="module")
+def backbone(spark, data_dir, tmp_path_factory) -> tuple[Workspace, list[dict]]:
+    """A network trained by several tasks, with several stretches in each epoch."""
+    folder = Workspace.open(spark, tmp_path_factory.mktemp("backbone"))
+    labelled, classes = labelled_images(spark, data_dir)
+    start = NetworkModel(SMALL, classes, initial_weights(SMALL, len(classes), 1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(network_training, "BATCH_SIZE", 4)
+        patch.setattr(network_training, "MAX_LOCAL_STEPS", 1)
+        return folder, rows_of(train_and_save(folder, "small", start, labelled, [Phase(None, 4, 0.01)]))
+
+
+def test_a_network_learns_across_tasks_and_reloads(spark, data_dir, backbone):
+    folder, scored = backbone
+    assert len(scored) == 64 and (column(scored, "prediction") == column(scored, "label")).all()
+    reloaded = load_network(folder).classify(labelled_images(spark, data_dir)[0]).drop("logits")
+    assert_same_rows(reloaded, scored, "path", tolerance=0)
+
+
+def test_fine_tuning_changes_only_the_last_block_and_the_head(spark, data_dir, backbone, tmp_path):
+    scored = rows_of(finetune_backbone(spark, data_dir, backbone[0].root, tmp_path))
+    assert (column(scored, "prediction") == column(scored, "label")).mean() > 0.9
+    before, after = load_network(backbone[0]).weights, load_network(Workspace.open(spark, tmp_path) / "finetuned_network").weights
+    np.testing.assert_allclose(after["block0.kernel"], before["block0.kernel"], rtol=1e-5)
+    assert not np.allclose(after["block1.kernel"], before["block1.kernel"], rtol=1e-5)
+    log = json.loads((tmp_path / "finetuned_network/training_logs.json").read_text())["transfer"]
+    assert column(log, "phase").tolist() == ["head_only"] * 5 + ["fine_tuning"] * 5
+    assert log[-1]["val_loss"] < log[0]["val_loss"]

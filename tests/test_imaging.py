@@ -2,8 +2,6 @@
 
 import json
 import math
-import struct
-import zlib
 from itertools import product
 
 import numpy as np
@@ -20,31 +18,10 @@ from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import MissingModelError
 from carestrata.streaming.jobs import stream_screen_uploads
 from tests import samples
+from tests.pictures import blotches, encode_png
 from tests.support import assert_same_rows, by_key, column, deliver_in_parts, read_rows, rows_of, write_tables
 
 
-def encode_png(values: np.ndarray, colour: int = 2, filters: tuple = (0,), palette: np.ndarray | None = None) -> bytes:
-    height, width, channels = values.shape
-    padded, data = np.pad(values.astype(int), ((1, 0), (1, 0), (0, 0))), bytearray()
-    for y in range(height):
-        data.append(kind := filters[y % len(filters)])
-        for x, channel in product(range(width), range(channels)):
-            (corner, up), (left, here) = padded[y : y + 2, x : x + 2, channel].tolist()
-            paeth = min((left, up, corner), key=lambda guess: abs(left + up - corner - guess))
-            data.append((here - {1: left, 2: up, 3: (left + up) // 2, 4: paeth}.get(kind, 0)) % 256)
-    packed = zlib.compress(data)
-    chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0), b"gAMA\0\0\xb1\x8f"]
-    chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
-    chunks += [b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"]
-    framed = (struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks)
-    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
-
-
-def blotches(height: int, width: int, channels: int = 3) -> np.ndarray:
-    coarse = np.random.default_rng([height, width]).integers(0, 256, (7, 7, channels), dtype=np.uint8)
-    return coarse[np.arange(height) * 7 // height][:, np.arange(width) * 7 // width]
-
-
 def resize_by_hand(image: np.ndarray) -> np.ndarray:
     for _ in ("rows", "columns"):
         scale, lines = len(image) / 128, []
