@@ -85,13 +85,13 @@ def has_level_sql(column: str, level: str) -> str:
 
 
 def formula_score() -> Column:
-    """Log-odds of a complication by the fixed clinical formula, to six decimals."""
+    """Log-odds of a complication by the fixed clinical formula."""
     terms = [
         number(FORMULA_INTERCEPT),
         *(f"{number(weight)} * ({name} - {number(neutral)})" for name, (weight, neutral) in FORMULA_TERMS.items()),
         f"{number(FORMULA_ACTIVITY_WEIGHT)} * {activity_value_sql(FORMULA_ACTIVITY_PENALTIES)}",
     ]
-    return F.round(F.expr(" + ".join(terms)), 6)
+    return F.expr(" + ".join(terms))
 
 
 def _accepted_sql(name: str, field: FormField) -> str:

@@ -44,18 +44,6 @@ def nearest_centroid(vector: str, centroids: Mapping[int, Sequence[float]]) -> C
     return compiled_apart(f"array_min({array(candidates)})")
 
 
-def strongest_entries(vector: str, weights: Sequence[float], count: int) -> Column:
-    """The ``count`` largest ``struct<impact, index>``, where impact is the absolute entry times its weight.
-
-    They come in descending order, and ties go to the later entry.
-    """
-    impacts = (
-        f"named_struct('impact', abs({vector}[{i}]) * {number(weight)}, 'index', {i})"
-        for i, weight in enumerate(weights)
-    )
-    return compiled_apart(f"slice(sort_array({array(impacts)}, false), 1, {count})")
-
-
 def first_largest(vector: str) -> Column:
     """The position, from 0, of the first largest entry."""
     return F.expr(f"CAST(array_position({vector}, array_max({vector})) - 1 AS INT)")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.literals import array, number
 from carestrata.functions.trees import tree_shapley_values
-from carestrata.functions.vectors import strongest_entries
-from carestrata.operators.care_plans import TOP_DRIVERS
+from carestrata.functions.vectors import compiled_apart
 from carestrata.operators.frames import local_frame, name_at, position_by
 from carestrata.operators.release import Release
 from carestrata.schema import PATIENT_ID
 
+TOP_DRIVERS = 3
 TOP_FEATURES = 15
 _EXPLANATION = "patient_id string, base_value double, attributions array<double>, log_odds double"
 
@@ -57,12 +57,29 @@ def rank_features(explained: DataFrame, names: Sequence[str], count: int = TOP_F
     ).where(F.col("position") <= count)
 
 
-def strongest_drivers(encoded: DataFrame, release: Release, count: int = TOP_DRIVERS) -> DataFrame:
+def with_strongest(encoded: DataFrame, weights: Sequence[float], count: int = TOP_DRIVERS) -> DataFrame:
+    """Add ``strongest``: the largest ``struct<impact, index>`` in descending order, with ties to the later feature.
+
+    An impact is the absolute vector entry times its weight. The plain numbers are sorted and then looked up
+    again, which is several times faster than sorting structs.
+    """
+    width = len(weights)
+    backwards = array(f"coalesce(abs(vector[{i}]) * {number(weights[i])}, 0D)" for i in reversed(range(width)))
+    found = encoded.withColumn("backwards", compiled_apart(backwards)).withColumn("ranked", F.sort_array("backwards"))
+    entries = []
+    for place in range(count):
+        impact = f"ranked[{width - 1 - place}]"
+        skipped = f"IF({impact} = ranked[{width - place}], at_{place - 1}, 0)" if place else "0"
+        position = f"{skipped} + array_position(slice(backwards, {skipped} + 1, {width}), {impact})"
+        found = found.withColumn(f"at_{place}", F.expr(position).cast("int"))
+        entries.append(f"struct({impact} AS impact, {width} - at_{place} AS index)")
+    return found.select(*encoded.columns, F.expr(array(entries)).alias("strongest"))
+
+
+def strongest_drivers(encoded: DataFrame, release: Release) -> DataFrame:
     """Each patient's most unusual features, weighted by the model's importances or else by its coefficients."""
     weights = release.coefficient_sizes if release.importances is None else release.importances
-    drivers = encoded.select(
-        PATIENT_ID, "vector", F.posexplode(strongest_entries("vector", weights, count)).alias("rank", "entry")
-    )
+    drivers = with_strongest(encoded, weights).select("*", F.posexplode("strongest").alias("rank", "entry"))
     return drivers.select(
         PATIENT_ID,
         (F.col("rank") + 1).alias("position"),

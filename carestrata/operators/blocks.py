@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 
 from carestrata.functions.matrices import to_matrix
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 2048
 _MERGE_FAN_IN = 32
 
 

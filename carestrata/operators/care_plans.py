@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.care_rules import care_actions, risk_tier
 from carestrata.functions.clinical import form_violations, passes_form
-from carestrata.functions.vectors import strongest_entries
+from carestrata.operators.attribution import TOP_DRIVERS, with_strongest
 from carestrata.operators.frames import name_at
 from carestrata.operators.release import Release
 
-TOP_DRIVERS = 3
 PLAN_COLUMNS = (
     "assessment_id",
     "patient_id",
@@ -39,14 +38,12 @@ def decide_care(scored: DataFrame) -> DataFrame:
 
 def plan_care(assessments: DataFrame, release: Release) -> DataFrame:
     """Add the columns of a care plan to accepted assessments."""
-    scored = release.segments.assign(release.encode(assessments), "vector").withColumns(
-        {
-            "risk_prob": release.probability("linear"),
-            "strongest": strongest_entries("vector", release.coefficient_sizes, TOP_DRIVERS),
-        }
-    )
+    segmented = release.segments.assign(release.encode(assessments), "vector")
     drivers = [name_at(release.feature_names, f"strongest[{i}].index") for i in range(TOP_DRIVERS)]
-    return decide_care(scored).withColumn("top_drivers", F.array(*drivers)).drop("vector", "strongest", "squared_distance")
+    scored = with_strongest(segmented, release.coefficient_sizes).withColumns(
+        {"risk_prob": release.probability("linear"), "top_drivers": F.array(*drivers)}
+    )
+    return decide_care(scored).drop("vector", "strongest", "squared_distance")
 
 
 def action_workload(plans: DataFrame) -> DataFrame:

@@ -164,6 +164,10 @@ class Quantiles:
         low, high = self._value(below, fill), self._value(above, fill)
         return low if low == high else low + (high - low) * weight
 
+    def at_or_above(self, level: float) -> float | None:
+        """The smallest of the column's values that reaches the quantile."""
+        return self.ranked.get(_neighbours(self.summary.n_present, level)[1])
+
     def _value(self, rank: int, fill: float | None) -> float:
         if fill is None:
             return self.ranked[rank]

@@ -37,13 +37,17 @@ __all__ = [
 ]
 
 FLAGGED_FROM_QUANTILE = 0.7
+SCORE_DECIMALS = 6
 OUTREACH_LIST_LENGTH = 100
 
 
-def encoded_cohort(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Release]:
-    """The raw patients with their ``vector`` under the newest release, and that release."""
-    release = newest_release(spark, data_dir)
-    return release.encode(spread(read_table(spark, data_dir, "patients"), PATIENT_ID)), release
+def encoded_cohort(spark: SparkSession, data_dir: str, costly: bool = False) -> tuple[DataFrame, Release]:
+    """The raw patients with their ``vector`` under the newest release, and that release.
+
+    For ``costly`` work per row, a cohort of only a few files is first spread over all cores.
+    """
+    patients, release = read_table(spark, data_dir, "patients"), newest_release(spark, data_dir)
+    return release.encode(spread(patients, PATIENT_ID) if costly else patients), release
 
 
 def accepted_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each patient's boosted-tree score by exact Shapley values."""
-    return attribution.explain_trees(*encoded_cohort(spark, data_dir))
+    return attribution.explain_trees(*encoded_cohort(spark, data_dir, costly=True))
 
 
 def outreach_top_patients(spark: SparkSession, data_dir: str, per_segment: int = OUTREACH_LIST_LENGTH) -> DataFrame:
@@ -132,9 +136,12 @@ def flag_top_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every patient with the fixed clinical formula, which needs no model, and flag the top 30%."""
     patients = read_table(spark, data_dir, "patients")
     scores = fill_gaps(patients, CleaningRules.fit(patients).fills).select(PATIENT_ID, formula_score().alias("score"))
-    cutoff = exact_quantiles(scores, ["score"], [FLAGGED_FROM_QUANTILE])["score"].at(FLAGGED_FROM_QUANTILE)
-    score = F.col("score")
-    return scores.withColumns({"probability": logistic(score), "flagged": (score >= F.lit(cutoff)).cast("int")})
+    # No score lies between the two around the percentile, and rounding keeps their order, so reaching the
+    # percentile of the rounded scores is the same as reaching the upper one, rounded.
+    cutoff = exact_quantiles(scores, ["score"], [FLAGGED_FROM_QUANTILE])["score"].at_or_above(FLAGGED_FROM_QUANTILE)
+    flagged = F.col("score") >= F.round(F.lit(cutoff).cast("double"), SCORE_DECIMALS)
+    rounded = scores.withColumn("score", F.round("score", SCORE_DECIMALS))
+    return rounded.withColumns({"probability": logistic(F.col("score")), "flagged": flagged.cast("int")})
 
 
 def composite_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def patient_silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how well separated the saved segments are: their mean Euclidean silhouette, each and overall."""
-    encoded, release = encoded_cohort(spark, data_dir)
+    encoded, release = encoded_cohort(spark, data_dir, costly=True)
     centroids, rows = release.segments.centroids, []
     with VectorBlocks(encoded, "vector") as blocks:
         if (summary := kmeans.condense(blocks)) is not None:
@@ -75,7 +75,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the saved segments to the current cohort by k-means, starting from their centroids and keeping their ids."""
-    encoded, release = encoded_cohort(spark, data_dir)
+    encoded, release = encoded_cohort(spark, data_dir, costly=True)
     centroids = release.segments.centroids
     with VectorBlocks(encoded, "vector") as blocks:
         fit, rounds = kmeans.refine(blocks, np.array(list(centroids.values())))
