@@ -25,7 +25,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--out-dir", help="folder for the job's outputs; its result goes to results/JOB there")
         command.add_argument("--master", help="Spark master, unless spark-submit has chosen one")

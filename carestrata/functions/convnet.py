@@ -47,7 +47,9 @@ def _normalized_convolution(x: np.ndarray, weights: Weights, name: str, training
     n, height, width, channels = x.shape
     padded = np.pad(x, ((0, 0), (1, 1), (1, 1), (0, 0)))
     patches = np.lib.stride_tricks.sliding_window_view(padded, (3, 3, channels), (1, 2, 3)).reshape(-1, 9 * channels)
-    kernel, scale, shift, mean, variance = (weights[f"{name}.{part}"] for part in ("kernel", "scale", "shift", "mean", "variance"))
+    kernel, scale, shift, mean, variance = (
+        weights[f"{name}.{part}"] for part in ("kernel", "scale", "shift", "mean", "variance")
+    )
     centered, average = patches @ kernel, np.full(len(patches), 1 / len(patches), x.dtype)
     centered -= (mean := average @ centered if training else mean)
     if training:
@@ -60,7 +62,9 @@ def _normalized_convolution(x: np.ndarray, weights: Weights, name: str, training
         dy = dy.reshape(centered.shape)
         drift, stretch = average @ dy, average @ (dy * centered) * precision
         raw = (dy - drift - centered * (stretch * precision)) * (scale * precision)
-        gradients.update({f"{name}.kernel": patches.T @ raw, f"{name}.scale": stretch * len(dy), f"{name}.shift": drift * len(dy)})
+        gradients.update(
+            {f"{name}.kernel": patches.T @ raw, f"{name}.scale": stretch * len(dy), f"{name}.shift": drift * len(dy)}
+        )
         dx = np.zeros_like(padded)
         for (row, column), taps in zip(np.ndindex(3, 3), kernel.reshape(9, channels, -1)):
             dx[:, row : row + height, column : column + width] += (raw @ taps.T).reshape(x.shape)
@@ -89,7 +93,9 @@ def _grid_average(x: np.ndarray, grid: int):
     cells = x.reshape(len(x), grid, x.shape[1] // grid, grid, x.shape[2] // grid, -1)
     means = cells.mean(axis=(2, 4), keepdims=True)
     share = means.size / x.size
-    return means.reshape(len(x), -1), lambda dy, _: np.broadcast_to(dy.reshape(means.shape) * share, cells.shape).reshape(x.shape)
+    return means.reshape(len(x), -1), lambda dy, _: np.broadcast_to(
+        dy.reshape(means.shape) * share, cells.shape
+    ).reshape(x.shape)
 
 
 def _masked(x: np.ndarray, mask: np.ndarray):
@@ -132,7 +138,12 @@ def network_logits(network: Network, weights: Weights, images: np.ndarray) -> np
 
 
 def batch_gradients(
-    network: Network, weights: Weights, images: np.ndarray, labels: np.ndarray, frozen_blocks: int, random: np.random.Generator
+    network: Network,
+    weights: Weights,
+    images: np.ndarray,
+    labels: np.ndarray,
+    frozen_blocks: int,
+    random: np.random.Generator,
 ) -> tuple[Weights, float, int]:
     """Gradients of the mean cross-entropy, the summed loss and the hits. Updates the normalisation statistics."""
     logits, way_back = _forward(network, weights, images, frozen_blocks, random)

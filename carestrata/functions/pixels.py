@@ -50,13 +50,17 @@ def _rotate(planes: np.ndarray, degrees: float) -> np.ndarray:
     cos, sin = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
     x = np.arange(SIZE) + 0.5 - SIZE / 2
     y = x[:, None]
-    column, row = (np.clip(at + (SIZE / 2 + 1), 0, SIZE + 1).astype(np.intp) for at in (cos * x - sin * y, sin * x + cos * y))
+    column, row = (
+        np.clip(at + (SIZE / 2 + 1), 0, SIZE + 1).astype(np.intp) for at in (cos * x - sin * y, sin * x + cos * y)
+    )
     framed = np.zeros((3, SIZE + 2, SIZE + 2), np.uint8)
     framed[:, 1:-1, 1:-1] = planes
     return framed.reshape(3, -1).take(row * (SIZE + 2) + column, axis=1)
 
 
-def augment(planes: np.ndarray, flip_h: bool, flip_v: bool, angle: float, brightness: float, contrast: float) -> np.ndarray:
+def augment(
+    planes: np.ndarray, flip_h: bool, flip_v: bool, angle: float, brightness: float, contrast: float
+) -> np.ndarray:
     """Mirror, rotate, brighten and change the contrast, in that order."""
     turned = _rotate(planes[:, :: -1 if flip_v else 1, :: -1 if flip_h else 1], angle)
     levels = np.minimum(np.arange(256) * brightness, 255)
@@ -80,6 +84,8 @@ def lesion_descriptors(planes: np.ndarray) -> np.ndarray:
         ring = np.stack([framed[:, top : top + SIZE, left : left + SIZE] for top, left in corners])
         darker, brighter = np.maximum(ring.min(axis=0), planes) - planes, planes - np.minimum(ring.max(axis=0), planes)
         areas += [
-            np.count_nonzero(plane > int(contrast * retina)) for plane in (*darker, *brighter) for contrast in _SPOT_CONTRASTS
+            np.count_nonzero(plane > int(contrast * retina))
+            for plane in (*darker, *brighter)
+            for contrast in _SPOT_CONTRASTS
         ]
     return np.log1p(areas)

@@ -87,7 +87,9 @@ def _fit_and_zoom(log_odds: DataFrame, group: str) -> DataFrame:
     is_steep = F.abs("slope") > _RESOLVED_SLOPE
     if fits.where(is_steep).isEmpty():
         return fits
-    rough = broadcast_if_small(fits.where(is_steep).selectExpr(group, "slope AS a", "intercept AS b", "loss_before AS raw"))
+    rough = broadcast_if_small(
+        fits.where(is_steep).selectExpr(group, "slope AS a", "intercept AS b", "loss_before AS raw")
+    )
     rescaled = log_odds.join(rough, group).selectExpr(group, "label", "a * z + b AS z")
     refined = _fit_and_zoom(rescaled, group).join(rough, group).selectExpr(
         group, "n", "slope * a AS slope", "slope * b + intercept AS intercept", "raw AS loss_before", "loss_after"

@@ -85,7 +85,9 @@ def summarize_texts(frame: DataFrame, columns: Sequence[str]) -> dict[str, TextS
     top = "min(IF(value IS NULL, NULL, named_struct('rarity', -count, 'value', value)))"
     statistics = ("sum(count)", "sum(IF(value IS NULL, 0, count))", "count(value)", f"{top}.value", f"-{top}.rarity")
     counts = _stacked_texts(frame, columns).groupBy("key", "value").count()
-    found = {key: TextSummary(*values) for key, *values in counts.groupBy("key").agg(*map(F.expr, statistics)).collect()}
+    found = {
+        key: TextSummary(*values) for key, *values in counts.groupBy("key").agg(*map(F.expr, statistics)).collect()
+    }
     return {column: found.get(key, TextSummary()) for key, column in enumerate(columns)}
 
 

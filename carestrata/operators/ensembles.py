@@ -69,7 +69,9 @@ def _bin_edges(rows: DataFrame, width: int) -> np.ndarray:
     """The upper edge of each feature's bins, at equally spaced quantiles."""
     names, levels = [f"feature_{i}" for i in range(width)], [(edge + 1) / BINS for edge in range(BINS)]
     columns = rows.selectExpr(*(f"features[{i}] AS {name}" for i, name in enumerate(names)))
-    return np.array([[found.at(level) for level in levels] for found in exact_quantiles(columns, names, levels).values()])
+    return np.array(
+        [[found.at(level) for level in levels] for found in exact_quantiles(columns, names, levels).values()]
+    )
 
 
 def _binned_shards(rows: DataFrame, edges: np.ndarray, n_shards: int) -> DataFrame:
@@ -79,7 +81,9 @@ def _binned_shards(rows: DataFrame, edges: np.ndarray, n_shards: int) -> DataFra
         features = to_matrix(shard["features"].combine_chunks())
         bins = np.column_stack([np.searchsorted(upper, values) for upper, values in zip(edges, features.T)])
         facts = np.array([shard[name] for name in ("label", "fold", "hash")], np.int64)
-        return pa.table({"shard": shard["shard"][:1], "bins": [bins.astype(np.uint8).tobytes()], "facts": [facts.tobytes()]})
+        return pa.table(
+            {"shard": shard["shard"][:1], "bins": [bins.astype(np.uint8).tobytes()], "facts": [facts.tobytes()]}
+        )
 
     hashed = rows.select("features", "label", "fold", F.xxhash64(PATIENT_ID).alias("hash"))
     shards = hashed.withColumn("shard", F.pmod("hash", F.lit(n_shards))).groupBy("shard")
@@ -131,7 +135,9 @@ def _histograms(shard: _Shard, fit: Fit, progress: _Progress, tried: np.ndarray)
         target, weight = class_weight * (shard.labels - fitted), class_weight * fitted * (1 - fitted)
     for first in range(0, len(tried), _NODES_PER_HISTOGRAM):
         piece = tried[first : first + _NODES_PER_HISTOGRAM]
-        drawn = np.flatnonzero((progress.copies > 0) & (progress.nodes >= first) & (progress.nodes < first + len(piece)))
+        drawn = np.flatnonzero(
+            (progress.copies > 0) & (progress.nodes >= first) & (progress.nodes < first + len(piece))
+        )
         rows, nodes, copies = progress.rows[drawn], progress.nodes[drawn] - np.intp(first), progress.copies[drawn]
         statistics = (target[rows] * copies, weight[rows] * copies, copies.astype(float))
         row_starts, cell_starts = rows * np.intp(shard.bins.shape[1]), nodes * BINS

@@ -35,7 +35,9 @@ class ImageClassifier:
 
     def classify(self, described: DataFrame) -> DataFrame:
         """Add ``probabilities`` and ``prediction`` to rows with ``descriptors``. Both are null without them."""
-        logits = F.array(*(affine("descriptors", row, intercept) for row, intercept in zip(self.weights, self.intercepts)))
+        logits = F.array(
+            *(affine("descriptors", row, intercept) for row, intercept in zip(self.weights, self.intercepts))
+        )
         probabilities = F.when(F.col("descriptors").isNotNull(), softmax("logits", len(self.classes)))
         scored = described.withColumn("logits", logits).withColumn("probabilities", probabilities)
         return scored.withColumn("prediction", first_largest("probabilities")).drop("logits")
@@ -43,7 +45,9 @@ class ImageClassifier:
 
 def _examples(described: DataFrame) -> DataFrame:
     """Vectors of epoch, label and descriptors: each train view under its epoch, and the val images under 0."""
-    train = described.where("split = 'train'").select("label", F.posexplode("view_descriptors").alias("index", "descriptors"))
+    train = described.where("split = 'train'").select(
+        "label", F.posexplode("view_descriptors").alias("index", "descriptors")
+    )
     val = described.where("split = 'val'").select("label", F.lit(_VALIDATION - 1).alias("index"), "descriptors")
     return train.unionByName(val).selectExpr("concat(array(index + 1D, label), descriptors) AS example")
 
@@ -78,7 +82,9 @@ def _derivatives(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
 def _run_epoch(blocks: VectorBlocks, epoch: int, weights: np.ndarray) -> tuple[np.ndarray, dict]:
     """One pass finds the Newton direction, and a second one the step length with the lowest penalised train loss."""
-    n, gradient, curvature = blocks.aggregate(lambda block: _derivatives(*_split_examples(block, epoch), weights)) or [0] * 3
+    n, gradient, curvature = blocks.aggregate(
+        lambda block: _derivatives(*_split_examples(block, epoch), weights)
+    ) or [0] * 3
     if not n:
         raise ValueError("There are no readable train images.")
     penalty = np.full(weights.shape, 1 + _PENALTY_PER_IMAGE * n)

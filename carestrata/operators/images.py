@@ -71,7 +71,9 @@ def random_view(epoch: int, seed: int = SEED) -> Column:
         return f"shiftrightunsigned(xxhash64(path, {epoch}, {seed}L, '{name}'), 11) * {number(2.0**-53)}"
 
     flips = (f"{uniform(name)} < 0.5D AS {name}" for name in ("flip_h", "flip_v"))
-    factors = (f"{number(low)} + {number(high - low)} * {uniform(name)} AS {name}" for name, (low, high) in VIEW_RANGES.items())
+    factors = (
+        f"{number(low)} + {number(high - low)} * {uniform(name)} AS {name}" for name, (low, high) in VIEW_RANGES.items()
+    )
     return F.expr(f"struct({', '.join([*flips, *factors])})")
 
 

@@ -66,7 +66,9 @@ def number_rows(frame: DataFrame, order: str) -> DataFrame:
     turn those counts into positions. The checkpoint fixes the ranges, whose bounds Spark picks by sampling.
     """
     ranges = frame.repartitionByRange(order).sortWithinPartitions(order)
-    ranges = checkpoint(ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    ranges = checkpoint(
+        ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+    )
     shifts, next_position = [], 1
     for index, first_serial, size in sorted(ranges.groupBy("range").agg(F.min("serial"), F.count("*")).collect()):
         shifts.append((index, next_position - first_serial))

@@ -62,7 +62,9 @@ class NetworkModel:
             return {"logits": network_logits(network, weights, _network_input(resize(image))[None])[0].tolist()}
 
         scored = map_images(files, run, "logits array<double>").where("readable").drop("readable")
-        return scored.withColumns({"probabilities": softmax("logits", len(self.classes)), "prediction": first_largest("logits")})
+        return scored.withColumns(
+            {"probabilities": softmax("logits", len(self.classes)), "prediction": first_largest("logits")}
+        )
 
 
 def with_stretch(train: DataFrame) -> DataFrame:
@@ -79,9 +81,13 @@ def _train_share(task: int, rows: Iterable[Row], network: Network, phase: Phase,
     weights = {name: stacked[0] for name, stacked in state.items()}
     random, totals = np.random.default_rng([SEED, task, round(steps)]), np.zeros(3)
     decoded = ((decode_png(row.content), row) for row in rows)
-    views = ((_network_input(augment(resize(image), *row.view)), row.label) for image, row in decoded if image is not None)
+    views = (
+        (_network_input(augment(resize(image), *row.view)), row.label) for image, row in decoded if image is not None
+    )
     for batch in batched(views, BATCH_SIZE):
-        gradients, loss, hits = batch_gradients(network, weights, *map(np.array, zip(*batch)), phase.frozen_blocks, random)
+        gradients, loss, hits = batch_gradients(
+            network, weights, *map(np.array, zip(*batch)), phase.frozen_blocks, random
+        )
         steps, totals = steps + 1, totals + (len(batch), loss, hits)
         for name, gradient in gradients.items():
             _adam_step(*state[name], gradient + phase.weight_decay * weights[name], steps, phase.learning_rate)
@@ -107,7 +113,9 @@ def _run_stretch(images: DataFrame, size: int, network: Network, phase: Phase, e
     shared = context.broadcast(start)
     try:
         rows = dealt.select("content", "label", random_view(epoch).alias("view")).rdd
-        totals, steps, sums = merge_in_tree(rows.mapPartitionsWithIndex(partial(_train_share, network=network, phase=phase, start=shared)))
+        totals, steps, sums = merge_in_tree(
+            rows.mapPartitionsWithIndex(partial(_train_share, network=network, phase=phase, start=shared))
+        )
     finally:
         shared.destroy()
     n = int(totals[0])
@@ -122,7 +130,9 @@ def _validate(model: NetworkModel, val: DataFrame) -> dict:
     return figures.first().asDict()
 
 
-def train_network(model: NetworkModel, train: DataFrame, val: DataFrame, phases: Sequence[Phase]) -> tuple[NetworkModel, list[dict]]:
+def train_network(
+    model: NetworkModel, train: DataFrame, val: DataFrame, phases: Sequence[Phase]
+) -> tuple[NetworkModel, list[dict]]:
     """Train on augmented views of ``train``, which has its ``stretch``. Returns the model and its epoch log."""
     stretch_sizes, log = sorted(train.groupBy("stretch").count().collect()), []
     for phase in phases:
@@ -130,12 +140,16 @@ def train_network(model: NetworkModel, train: DataFrame, val: DataFrame, phases:
         for epoch in range(len(log) + 1, len(log) + phase.epochs + 1):
             totals = np.zeros(3)
             for stretch, size in stretch_sizes:
-                gained, start = _run_stretch(train.where(F.col("stretch") == stretch), size, model.network, phase, epoch, start)
+                gained, start = _run_stretch(
+                    train.where(F.col("stretch") == stretch), size, model.network, phase, epoch, start
+                )
                 totals += gained
             n, loss, hits = totals.tolist()
             if not n:
                 raise ValueError("There are no readable train images.")
             model = replace(model, weights={name: stacked[0].copy() for name, stacked in start[1].items()})
             named = {"phase": phase.name} if phase.name else {}
-            log.append({"epoch": epoch, **named, "train_loss": loss / n, "train_acc": hits / n, **_validate(model, val)})
+            log.append(
+                {"epoch": epoch, **named, "train_loss": loss / n, "train_acc": hits / n, **_validate(model, val)}
+            )
     return model, log

@@ -30,8 +30,8 @@ def describe_columns(frame: DataFrame) -> DataFrame:
 
     def statistics(name: str) -> tuple:
         if name in texts:
-            summary = texts[name]
-            return summary.n_rows, summary.n_present, *[None] * 7, summary.n_unique, summary.top_value, summary.top_count
+            n_rows, n_present, n_unique, top_value, top_count = texts[name]
+            return n_rows, n_present, *[None] * 7, n_unique, top_value, top_count
         summary = numbers[name].summary
         five_numbers = (summary.low, *map(numbers[name].at, QUARTILES), summary.high)
         return summary.n_rows, summary.n_present, summary.mean, summary.sample_std, *five_numbers, None, None, None

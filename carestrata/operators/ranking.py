@@ -158,7 +158,9 @@ def sweep_thresholds(scores: DataFrame, groups: Sequence[str], percents: Sequenc
         for percent in percents
     )
     totals = scores.where(is_ranked()).groupBy(*groups).agg(
-        F.expr("count_if(label = 1) AS positives"), F.expr("count_if(label = 0) AS negatives"), F.expr(flagged).alias("cuts")
+        F.expr("count_if(label = 1) AS positives"),
+        F.expr("count_if(label = 0) AS negatives"),
+        F.expr(flagged).alias("cuts"),
     )
     cells = totals.select("*", F.inline("cuts")).selectExpr(
         *groups, "threshold_pct", "tp", "fp", "positives - tp AS fn", "negatives - fp AS tn"

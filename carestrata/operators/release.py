@@ -57,9 +57,10 @@ class Release:
 
     def encode(self, records: DataFrame, vector: str = "vector") -> DataFrame:
         """Add the scaled feature vector. Missing values take the saved fills, and nothing is capped."""
+        features = zip(self.feature_names, self.fills, self.centers, self.spreads, strict=True)
         entries = (
             f"(coalesce({_raw_feature_sql(name)}, {number(fill)}) - {number(center)}) / {number(spread)}"
-            for name, fill, center, spread in zip(self.feature_names, self.fills, self.centers, self.spreads, strict=True)
+            for name, fill, center, spread in features
         )
         return records.withColumns(derived_features()).select(*records.columns, F.expr(array(entries)).alias(vector))
 

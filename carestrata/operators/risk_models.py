@@ -26,7 +26,9 @@ def class_label(column: str, classes: int) -> Column:
     return F.col(column).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
 
 
-def laid_out_for_fitting(rows: DataFrame, key: str, n_rows: int, min_rows_per_task: int = _MIN_ROWS_PER_TASK) -> DataFrame:
+def laid_out_for_fitting(
+    rows: DataFrame, key: str, n_rows: int, min_rows_per_task: int = _MIN_ROWS_PER_TASK
+) -> DataFrame:
     """Rows in even partitions and in a fixed order.
 
     Fits draw their random samples by row position, so this is what makes a rerun, or a partition rebuilt
@@ -118,7 +120,9 @@ def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def feature_weights(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
     """Each feature's name with its coefficient in a linear model, or its importance in a tree model."""
     classifier = model.stages[-1]
-    weights = classifier.featureImportances if hasattr(type(classifier), "featureImportances") else classifier.coefficients
+    weights = classifier.featureImportances if hasattr(
+        type(classifier), "featureImportances"
+    ) else classifier.coefficients
     return list(zip(names, weights.toArray().tolist(), strict=True))
 
 

@@ -15,12 +15,17 @@ def screen(uploads: DataFrame, model: ImageClassifier) -> DataFrame:
         raise ValueError(f"Screening knows {SEVERITIES} severities, but the model has the classes {model.classes}.")
     claims_image = F.coalesce(F.col("content_type").startswith("image/"), F.lit(False))
     candidates = uploads.select(
-        "upload_id", PATIENT_ID, claims_image.alias("claims_image"), F.when(claims_image, F.col("content")).alias("content")
+        "upload_id",
+        PATIENT_ID,
+        claims_image.alias("claims_image"),
+        F.when(claims_image, F.col("content")).alias("content"),
     )
     # A severity for which the training folder had no class gets no probability.
     unseen = F.array_repeat(F.lit(0.0), SEVERITIES - len(model.classes))
     scored = model.classify(describe_images(candidates)).withColumn("probabilities", F.concat("probabilities", unseen))
-    status = F.expr("CASE WHEN NOT claims_image THEN 'not_image' WHEN readable THEN 'graded' ELSE 'unreadable' END AS status")
+    status = F.expr(
+        "CASE WHEN NOT claims_image THEN 'not_image' WHEN readable THEN 'graded' ELSE 'unreadable' END AS status"
+    )
     return scored.select("upload_id", PATIENT_ID, status, *grading(F.col("prediction"), "probabilities"))
 
 

@@ -30,7 +30,9 @@ def _log_uniform(low: float, high: float) -> Callable[[float], float]:
 
 # The numbers of trees that every family tries, and each family's other settings with their inclusive ranges.
 N_ESTIMATORS = range(100, 401, 50)
-_BOOSTING = {"learning_rate": _log_uniform(0.01, 0.2), "subsample": _uniform(0.6, 1), "colsample_bytree": _uniform(0.6, 1)}
+_BOOSTING = {
+    "learning_rate": _log_uniform(0.01, 0.2), "subsample": _uniform(0.6, 1), "colsample_bytree": _uniform(0.6, 1)
+}
 SEARCH_SPACES = {
     "random_forest": {
         "max_depth": _whole(5, 20),
@@ -38,8 +40,12 @@ SEARCH_SPACES = {
         "min_samples_leaf": _whole(1, 8),
         "max_features": _one_of(("sqrt", "log2", "all")),
     },
-    "boosted_depthwise": {"max_depth": _whole(3, 10), **_BOOSTING, "min_child_weight": _whole(1, 8), "gamma": _uniform(0, 2)},
-    "boosted_leafwise": {"max_depth": _whole(3, 12), "num_leaves": _whole(15, 127), **_BOOSTING, "min_child_samples": _whole(5, 30)},
+    "boosted_depthwise": {
+        "max_depth": _whole(3, 10), **_BOOSTING, "min_child_weight": _whole(1, 8), "gamma": _uniform(0, 2)
+    },
+    "boosted_leafwise": {
+        "max_depth": _whole(3, 12), "num_leaves": _whole(15, 127), **_BOOSTING, "min_child_samples": _whole(5, 30)
+    },
 }
 
 
@@ -69,14 +75,17 @@ class Proposal(NamedTuple):
         return EnsembleSpec(sizes, settings["max_depth"], max(int(tried), 1), **limits)
 
 
-def propose(family: str, trials: int = TRIALS, sizes_per_setting: int = SIZES_PER_SETTING, seed: int = SEED) -> list[Proposal]:
+def propose(
+    family: str, trials: int = TRIALS, sizes_per_setting: int = SIZES_PER_SETTING, seed: int = SEED
+) -> list[Proposal]:
     """Trials 1 to ``trials`` of a family. Settings form a Latin hypercube, so that a few cover every range."""
     draw, firsts = random.Random(f"{seed} {family}"), range(1, trials + 1, sizes_per_setting)
     strata = {name: draw.sample(range(len(firsts)), len(firsts)) for name in SEARCH_SPACES[family]}
     proposals = []
     for index, first in enumerate(firsts):
         settings = {
-            name: value_at((strata[name][index] + draw.random()) / len(firsts)) for name, value_at in SEARCH_SPACES[family].items()
+            name: value_at((strata[name][index] + draw.random()) / len(firsts))
+            for name, value_at in SEARCH_SPACES[family].items()
         }
         sizes = sorted(draw.sample(N_ESTIMATORS, min(sizes_per_setting, trials + 1 - first)))
         proposals.append(Proposal(family, settings, {size: trial for trial, size in enumerate(sizes, start=first)}))

@@ -28,7 +28,9 @@ def plan_with_trained_models(
     )
     encoded = preprocessor.transform(assessments.withColumn("submitted", F.struct("*")))
     scored = score_risk(champion, segments.assign(encoded.select("submitted", "features"), "features"))
-    plans = decide_care(scored.select("submitted.*", "cluster_id", "cluster_label", F.col("probability").alias("risk_prob")))
+    plans = decide_care(
+        scored.select("submitted.*", "cluster_id", "cluster_label", F.col("probability").alias("risk_prob"))
+    )
     return plans.select(*(column for column in PLAN_COLUMNS if column != "top_drivers"))
 
 

@@ -118,7 +118,9 @@ def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: hot_keys(log, PATIENT_ID),
         lambda: ranking.band_edges(log),
     )
-    scores = salted_left_join(_rankable_scores(spark, data_dir, PATIENT_ID), segments, PATIENT_ID, shared_ids, "score_id")
+    scores = salted_left_join(
+        _rankable_scores(spark, data_dir, PATIENT_ID), segments, PATIENT_ID, shared_ids, "score_id"
+    )
     rows = F.col("positives") + F.col("negatives")
     metrics = ranking.curve_areas(
         ranking.rank_scores(scores.fillna({"cluster_id": NO_SEGMENT}), groups, edges),

@@ -20,7 +20,9 @@ NEW_HEAD_DROPOUT = 0.3
 def save_network(folder: Workspace, model: NetworkModel) -> None:
     """Store the weights as a table with a row per array, and the architecture beside it."""
     arrays = model.weights.values()
-    table = pa.table({"name": list(model.weights), "shape": [a.shape for a in arrays], "values": [a.ravel() for a in arrays]})
+    table = pa.table(
+        {"name": list(model.weights), "shape": [a.shape for a in arrays], "values": [a.ravel() for a in arrays]}
+    )
     folder.write_table("weights", folder.spark.createDataFrame(table))
     folder.write_json("network.json", {"network": model.network._asdict(), "classes": model.classes})
 
@@ -28,13 +30,17 @@ def save_network(folder: Workspace, model: NetworkModel) -> None:
 def load_network(folder: Workspace) -> NetworkModel:
     folder.require_model("network.json")
     saved, table = folder.read_json("network.json"), folder.read_table("weights").toArrow()
-    weights = {name.as_py(): np.array(values.values).reshape(shape.as_py()) for name, shape, values in zip(*table.columns)}
+    weights = {
+        name.as_py(): np.array(values.values).reshape(shape.as_py()) for name, shape, values in zip(*table.columns)
+    }
     return NetworkModel(Network(**saved["network"]), saved["classes"], weights)
 
 
 def train_and_save(folder: Workspace, name: str, start: NetworkModel, labelled: DataFrame, phases) -> DataFrame:
     """Train on split train and follow split val. Stores weights and epoch log, and scores every readable image."""
-    train = folder.write_table("train_images", with_stretch(labelled.where("split = 'train'")), partition_by=["stretch"])
+    train = folder.write_table(
+        "train_images", with_stretch(labelled.where("split = 'train'")), partition_by=["stretch"]
+    )
     model, log = train_network(start, train, labelled.where("split = 'val'"), phases)
     save_network(folder, model)
     folder.write_json("training_logs.json", {name: log})
@@ -48,7 +54,9 @@ def train_convolutional_network(spark: SparkSession, data_dir: str, out_dir: str
     """
     labelled, classes = labelled_images(spark, data_dir)
     start = NetworkModel(FOUR_BLOCKS, classes, initial_weights(FOUR_BLOCKS, len(classes), SEED))
-    return train_and_save(Workspace.open(spark, out_dir) / "convolutional_network", "scratch", start, labelled, FROM_SCRATCH)
+    return train_and_save(
+        Workspace.open(spark, out_dir) / "convolutional_network", "scratch", start, labelled, FROM_SCRATCH
+    )
 
 
 def finetune_backbone(spark: SparkSession, data_dir: str, backbone_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -111,7 +111,9 @@ def saved_image_model(workspace: Workspace, data_dir: str, model_dir: str | None
     return ImageClassifier(**source.read_json(_IMAGE_MODEL))
 
 
-def screen_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+def screen_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Reject bad uploads, grade the rest with the saved image model and decide on referral.
 
     ``screening/`` receives one result per upload, and the rejected uploads with their reason.
@@ -152,7 +154,9 @@ def compare_severity_heads(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def test_results(name: str) -> DataFrame:
         scored = graded_in(_train_head(workspace, data_dir, name), "test")
-        return scored.select(F.lit(name).alias("model"), F.col("severity").alias("grade"), F.col("prediction").alias("predicted"))
+        return scored.select(
+            F.lit(name).alias("model"), F.col("severity").alias("grade"), F.col("prediction").alias("predicted")
+        )
 
     linear, perceptron = run_together(spark, lambda: test_results("linear_head"), lambda: test_results("perceptron"))
     return write_severity_comparison(workspace / "severity_heads", linear.unionByName(perceptron))

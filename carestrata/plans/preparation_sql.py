@@ -23,7 +23,7 @@ _METHODS = {**dict.fromkeys(LABS, "median"), **dict.fromkeys(LIFESTYLE, "mean"),
 
 def _fill(name: str) -> str:
     if _METHODS[name] == "mode":
-        return f"(SELECT {name} FROM raw WHERE {name} IS NOT NULL GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1)"
+        return f"(SELECT {name} FROM raw WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"
     return f"(SELECT {_METHODS[name]}({name}) FROM raw)"
 
 
@@ -47,7 +47,8 @@ quartiles AS (
     SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
     FROM cells GROUP BY column_name)
-SELECT quartiles.*, count(*) FILTER (lower_fence - x > 1e-9) AS n_below, count(*) FILTER (x - upper_fence > 1e-9) AS n_above
+SELECT quartiles.*, count(*) FILTER (lower_fence - x > 1e-9) AS n_below,
+       count(*) FILTER (x - upper_fence > 1e-9) AS n_above
 FROM quartiles JOIN cells USING (column_name) GROUP BY ALL
 """
 
@@ -82,7 +83,8 @@ _SCALED_ENTRIES = " UNION ALL ".join(
     for place, name in enumerate(SCALED)
 )
 _LEVEL_ENTRIES = " UNION ALL ".join(
-    f"SELECT DISTINCT {place}, '{name}_' || {name}, '{name}', 'one_hot', NULL, NULL FROM cleaned WHERE {name} IS NOT NULL"
+    f"SELECT DISTINCT {place}, '{name}_' || {name}, '{name}', 'one_hot', NULL, NULL "
+    f"FROM cleaned WHERE {name} IS NOT NULL"
     for place, name in enumerate(ONE_HOT, start=len(SCALED))
 )
 

@@ -34,7 +34,9 @@ def _graded_readings(spark: SparkSession, data_dir: str, column: str) -> DataFra
     """Each sound reading that a specialist has graded, once, with ``logits`` or ``predicted``."""
     log = read_table(spark, data_dir, "severity_logits")
     usable = log.where(F.col("grade").between(0, SEVERITIES - 1) & is_finite_vector("logits", SEVERITIES))
-    return without_copies(usable.withColumn("predicted", first_largest("logits")), "reading_id", "model", "grade", column)
+    return without_copies(
+        usable.withColumn("predicted", first_largest("logits")), "reading_id", "model", "grade", column
+    )
 
 
 def grade_severity_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ _NAMES = "['No DR (Healthy)', 'Mild DR', 'Moderate DR', 'Severe DR']"
 
 _SOUND = f"""
 SELECT *, [part / list_sum(odds) FOR part IN odds] AS shares, list_position(logits, list_max(logits)) - 1 AS predicted
-FROM (SELECT DISTINCT *, [exp(logit - list_max(logits)) FOR logit IN logits] AS odds FROM severity_logits WHERE {SOUND_LOGITS})
+FROM (SELECT DISTINCT *, [exp(logit - list_max(logits)) FOR logit IN logits] AS odds
+      FROM severity_logits WHERE {SOUND_LOGITS})
 """
 _GRADED = f"FROM ({_SOUND}) WHERE grade BETWEEN 0 AND 3"
 
@@ -31,7 +32,8 @@ WITH counts AS (SELECT model, grade, predicted, count(*) AS found FROM ({_GRADED
 cells AS (
     SELECT *, unnest([0, 1, 2, 3]) AS predicted
     FROM (SELECT model, unnest([0, 1, 2, 3]) AS grade FROM (SELECT DISTINCT model FROM counts)))
-SELECT model, grade, predicted, coalesce(found, 0) AS n, n / sum(found) OVER (PARTITION BY model, grade) AS share_of_grade
+SELECT model, grade, predicted, coalesce(found, 0) AS n,
+       n / sum(found) OVER (PARTITION BY model, grade) AS share_of_grade
 FROM cells LEFT JOIN counts USING (model, grade, predicted)
 """
 

@@ -53,9 +53,10 @@ def check_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_epochs(batches: DataFrame) -> DataFrame:
     """Loss and accuracy per run, model and epoch, weighted by batch size so that short batches count less."""
+    complete = f"batch_size > 0 AND {finite_sql('mean_loss')} AND n_correct IS NOT NULL"
     figures = []
     for split in ("train", "val"):
-        usable = f"FILTER (WHERE split = '{split}' AND batch_size > 0 AND {finite_sql('mean_loss')} AND n_correct IS NOT NULL)"
+        usable = f"FILTER (WHERE split = '{split}' AND {complete})"
         figures.append(F.expr(f"sum(mean_loss * batch_size) {usable} / sum(batch_size) {usable} AS {split}_loss"))
         figures.append(F.expr(f"sum(n_correct) {usable} / sum(batch_size) {usable} AS {split}_acc"))
     return batches.groupBy("run_id", "model", "epoch").agg(F.min("phase").alias("phase"), *figures)

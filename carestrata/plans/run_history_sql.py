@@ -61,17 +61,20 @@ SELECT file_id, run_id, (count(*) OVER (PARTITION BY file_id))::INT AS n_candida
 FROM (SELECT *, string_split(line, ',') AS fields, try_cast(fields[1] AS INT) AS best_k,
              try_cast(fields[2] AS DOUBLE) AS inertia, try_cast(fields[3] AS DOUBLE) AS silhouette
       FROM ({_lines("elbow_data.csv")}) WHERE line_no > 1)
-WHERE len(fields) = 3 AND regexp_full_match(trim(fields[1]), '[+-]?[0-9]+') AND isfinite(inertia) AND isfinite(silhouette)
+WHERE len(fields) = 3 AND regexp_full_match(trim(fields[1]), '[+-]?[0-9]+')
+  AND isfinite(inertia) AND isfinite(silhouette)
 QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY silhouette DESC, line_no) = 1
 """
 
 FEATURE_NAME_CHECKS = f"""
 WITH lists AS (
     SELECT file_id, (SELECT feature_names FROM ({NEWEST_RELEASE})) AS expected,
-           [name FOR name IN [trim(line, ' ' || chr(9) || chr(13)) FOR line IN string_split(coalesce(content, ''), chr(10))]
+           [name FOR name IN [trim(line, ' ' || chr(9) || chr(13))
+                              FOR line IN string_split(coalesce(content, ''), chr(10))]
             IF name != ''] AS names
     FROM run_files WHERE file_name = 'feature_names.txt')
-SELECT file_id, len(names)::INT AS n_names, names = expected AS matches, first_difference, names[first_difference + 1] AS found_name
+SELECT file_id, len(names)::INT AS n_names, names = expected AS matches, first_difference,
+       names[first_difference + 1] AS found_name
 FROM (SELECT *, list_min([i FOR i IN range(len(names) + 1) IF names[i + 1] IS DISTINCT FROM expected[i + 1]])::INT
                     AS first_difference
       FROM lists)
@@ -86,6 +89,7 @@ _EPOCH_FIGURES = ", ".join(
 
 EPOCH_SUMMARIES = f"""
 SELECT run_id, model, epoch, min(phase) AS phase, {_EPOCH_FIGURES}
-FROM (SELECT DISTINCT *, batch_size > 0 AND isfinite(mean_loss) AND n_correct IS NOT NULL AS usable FROM training_batches)
+FROM (SELECT DISTINCT *, batch_size > 0 AND isfinite(mean_loss) AND n_correct IS NOT NULL AS usable
+      FROM training_batches)
 GROUP BY ALL
 """

@@ -64,7 +64,9 @@ def encode_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cohort_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every patient a probability and a tier from both the linear and the boosted risk model."""
     encoded, release = encoded_cohort(spark, data_dir)
-    scored = encoded.withColumns({"linear_prob": release.probability("linear"), "tree_prob": release.probability("trees")})
+    scored = encoded.withColumns(
+        {"linear_prob": release.probability("linear"), "tree_prob": release.probability("trees")}
+    )
     return scored.select(
         PATIENT_ID,
         "linear_prob",

@@ -9,7 +9,8 @@ NEWEST_RELEASE = "SELECT * FROM model_releases ORDER BY release_id DESC LIMIT 1"
 def encoded_entries(records: str, key: str, releases: str = NEWEST_RELEASE) -> str:
     """One row per release, record ``id`` and feature position ``i`` (from 1), with its scaled value ``x``."""
     levels = " ".join(
-        f"WHEN starts_with(name, '{column}_') THEN coalesce(name = '{column}_' || {column}, false)::DOUBLE" for column in ONE_HOT
+        f"WHEN starts_with(name, '{column}_') THEN coalesce(name = '{column}_' || {column}, false)::DOUBLE"
+        for column in ONE_HOT
     )
     numbers = " ".join(f"WHEN name = '{column}' THEN {column}" for column in SCALED)
     return f"""
@@ -74,7 +75,8 @@ SELECT *, avg(x) OVER (PARTITION BY i) AS mean, coefficient * (x - mean) AS cont
 """
 
 LINEAR_ATTRIBUTIONS = f"""
-SELECT id AS patient_id, intercept + sum(coefficient * mean) AS base_value, list(contribution ORDER BY i) AS attributions,
+SELECT id AS patient_id, intercept + sum(coefficient * mean) AS base_value,
+       list(contribution ORDER BY i) AS attributions,
        intercept + sum(coefficient * x) AS log_odds
 FROM ({_CONTRIBUTIONS}) GROUP BY id, intercept
 """
@@ -131,13 +133,17 @@ ASSESSMENT_VALIDITY = f"SELECT assessment_id, len(violations) = 0 AS valid, viol
 CARE_PLANS = f"""
 WITH accepted AS MATERIALIZED (FROM ({CHECKED_ASSESSMENTS}) WHERE len(violations) = 0),
 entries AS MATERIALIZED ({encoded_entries("FROM accepted", "assessment_id")}),
-strongest AS (SELECT id, list(name ORDER BY abs(x * coefficient) DESC, i DESC)[1:3] AS top_drivers FROM entries GROUP BY id),
+strongest AS (
+    SELECT id, list(name ORDER BY abs(x * coefficient) DESC, i DESC)[1:3] AS top_drivers FROM entries GROUP BY id),
 scored AS (
-    SELECT *, [CASE WHEN cluster_label LIKE '%Low-Adherence%' OR medication_adherence_pct < 70 THEN 'adherence_coaching' END,
-               CASE WHEN cluster_label LIKE '%Metabolic%' OR hba1c >= 8 OR systolic_bp >= 140 THEN 'metabolic_review' END,
+    SELECT *, [CASE WHEN cluster_label LIKE '%Low-Adherence%' OR medication_adherence_pct < 70
+                    THEN 'adherence_coaching' END,
+               CASE WHEN cluster_label LIKE '%Metabolic%' OR hba1c >= 8 OR systolic_bp >= 140
+                    THEN 'metabolic_review' END,
                CASE WHEN ckd_flag = 1 OR creatinine >= 1.5 THEN 'renal_safeguard' END,
                CASE WHEN probability < 0.45 THEN 'maintenance_plan' END] AS due
-    FROM ({LINEAR_SCORES}) JOIN ({NEAREST_SEGMENTS}) USING (id) JOIN strongest USING (id) JOIN accepted ON assessment_id = id)
+    FROM ({LINEAR_SCORES}) JOIN ({NEAREST_SEGMENTS}) USING (id)
+    JOIN strongest USING (id) JOIN accepted ON assessment_id = id)
 SELECT assessment_id, patient_id, probability AS risk_prob,
        CASE WHEN probability >= 0.45 THEN 'HIGH' ELSE 'LOW' END AS risk_tier, cluster_id, cluster_label, top_drivers,
        [name FOR name IN due IF name IS NOT NULL] AS actions
@@ -174,10 +180,12 @@ WITH tabular AS (
     WHERE probability BETWEEN 0 AND 1 AND isfinite(probability)
     QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY scored_at DESC, score_id DESC) = 1),
 imaging AS (
-    SELECT patient_id, [exp(logit - list_max(logits)) FOR logit IN logits] AS odds FROM severity_logits WHERE {SOUND_LOGITS}
+    SELECT patient_id, [exp(logit - list_max(logits)) FOR logit IN logits] AS odds
+    FROM severity_logits WHERE {SOUND_LOGITS}
     QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY read_at DESC, reading_id DESC) = 1)
 SELECT patient_id, p_tabular, (odds[3] + odds[4]) / list_sum(odds) AS p_imaging,
-       (coalesce(hypertension_flag, 0) + coalesce(diabetes_flag, 0) + coalesce(ckd_flag, 0)) * genetic_risk_score AS burden,
+       (coalesce(hypertension_flag, 0) + coalesce(diabetes_flag, 0) + coalesce(ckd_flag, 0))
+           * genetic_risk_score AS burden,
        0.55 * p_tabular + 0.35 * p_imaging + 0.10 * burden AS composite
 FROM patients JOIN tabular USING (patient_id) JOIN imaging USING (patient_id)
 """

@@ -36,7 +36,9 @@ def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each segment by its members' cleaned values, and derive a fresh label and care priority from them."""
     (encoded, release), rules = run_together(
-        spark, lambda: encoded_cohort(spark, data_dir), lambda: CleaningRules.fit(read_table(spark, data_dir, "patients"))
+        spark,
+        lambda: encoded_cohort(spark, data_dir),
+        lambda: CleaningRules.fit(read_table(spark, data_dir, "patients")),
     )
     return profile_segments(rules.apply(release.segments.assign(encoded, "vector")))
 
@@ -74,7 +76,7 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refine_segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the saved segments to the current cohort by k-means, starting from their centroids and keeping their ids."""
+    """Refit the saved segments to the current cohort by k-means from their centroids, keeping their ids."""
     encoded, release = encoded_cohort(spark, data_dir, costly=True)
     centroids = release.segments.centroids
     with VectorBlocks(encoded, "vector") as blocks:
@@ -83,4 +85,6 @@ def refine_segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
         (cluster_id, center.tolist(), int(size), float(cost), rounds)
         for cluster_id, center, size, cost in zip(centroids, fit.centers, fit.sizes, fit.costs)
     ]
-    return local_frame(spark, rows, "cluster_id int, centroid array<double>, n_patients bigint, inertia double, rounds int")
+    return local_frame(
+        spark, rows, "cluster_id int, centroid array<double>, n_patients bigint, inertia double, rounds int"
+    )

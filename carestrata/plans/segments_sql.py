@@ -52,7 +52,8 @@ moments AS (
     SELECT cluster_id AS other, i, count(*) AS size, avg(x) AS mean, avg(x * x) AS mean_square
     FROM entries JOIN members USING (id) GROUP BY ALL),
 reaches AS (
-    SELECT id, other, size, sum(x * x - 2 * x * mean + mean_square) AS reach FROM entries JOIN moments USING (i) GROUP BY ALL),
+    SELECT id, other, size, sum(x * x - 2 * x * mean + mean_square) AS reach
+    FROM entries JOIN moments USING (i) GROUP BY ALL),
 sides AS (
     SELECT id, cluster_id, min(reach * size / nullif(size - 1, 0)) FILTER (other = cluster_id) AS a,
            min(reach) FILTER (other != cluster_id) AS b,

@@ -74,19 +74,31 @@ def _save_model(folder: Workspace, trial: Trial) -> None:
 
 def _write_results(folder: Workspace, tried: Sequence[Trial], best: Mapping[str, Trial]) -> DataFrame:
     rows = [
-        (family, trial.number, json.dumps(trial.proposal.params(trial.size)), trial.fold_aucs, trial.cv_roc_auc, trial is winner)
+        (
+            family,
+            trial.number,
+            json.dumps(trial.proposal.params(trial.size)),
+            trial.fold_aucs,
+            trial.cv_roc_auc,
+            trial is winner,
+        )
         for family, winner in best.items()
         for trial in tried
         if trial.proposal.family == family
     ]
     table = folder.write_table("trials", local_frame(folder.spark, rows, _TRIALS).coalesce(1))
     summary = table.where("is_best").selectExpr(
-        "family AS model", "cv_roc_auc AS best_cv_roc_auc", f"{len(tried) // len(best)} AS n_trials", "params AS best_params"
+        "family AS model",
+        "cv_roc_auc AS best_cv_roc_auc",
+        f"{len(tried) // len(best)} AS n_trials",
+        "params AS best_params",
     )
     folder.write_csv("tuning_summary", summary)
     sections = {
         "Best setting of each family": reports.markdown_table(summary, F.desc("best_cv_roc_auc")),
-        "All trials": reports.markdown_table(table.select("family", "trial", "cv_roc_auc", "params"), "family", "trial"),
+        "All trials": reports.markdown_table(
+            table.select("family", "trial", "cv_roc_auc", "params"), "family", "trial"
+        ),
     }
     folder.write_lines("report.md", reports.markdown_report("Ensemble tuning", sections))
     return table
@@ -108,7 +120,9 @@ def tune_ensembles(
     proposals = [proposal for family in SEARCH_SPACES for proposal in propose(family, trials, sizes_per_setting)]
     tried = run_trials(prepare_cohort(workspace, data_dir), proposals)
     best = {
-        family: max((trial for trial in tried if trial.proposal.family == family), key=lambda trial: trial.cv_roc_auc or 0.0)
+        family: max(
+            (trial for trial in tried if trial.proposal.family == family), key=lambda trial: trial.cv_roc_auc or 0.0
+        )
         for family in SEARCH_SPACES
     }
     for trial in best.values():

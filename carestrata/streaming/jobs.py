@@ -26,7 +26,9 @@ __all__ = [
 ]
 
 
-def stream_care_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_care_plans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append one care plan per valid assessment, scored with the release that is newest at the start."""
     release = newest_release(spark, data_dir)
     arrivals = accepted(stream_table(spark, data_dir, "assessments")).dropDuplicates(["assessment_id"])
@@ -44,14 +46,18 @@ def stream_rejected_assessments(
     return tables["rejected"].select("assessment_id", PATIENT_ID, "submitted_at", "violations")
 
 
-def stream_latest_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_latest_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each patient's current risk, segment and actions. A late, older assessment never replaces a newer one."""
     arrivals = accepted(stream_table(spark, data_dir, "assessments")).where(F.col(PATIENT_ID).isNotNull())
     plans = plan_care(arrivals, newest_release(spark, data_dir)).select(
         PATIENT_ID, "assessment_id", "submitted_at", "risk_prob", "risk_tier", "cluster_id", "actions"
     )
     latest = latest_per_key(plans, [PATIENT_ID], ["submitted_at", "assessment_id"])
-    return sinks.upsert(latest, Workspace.open(spark, out_dir) / "stream_latest_risk", "current_risk", [PATIENT_ID], every)
+    return sinks.upsert(
+        latest, Workspace.open(spark, out_dir) / "stream_latest_risk", "current_risk", [PATIENT_ID], every
+    )
 
 
 def stream_daily_risk_tiers(

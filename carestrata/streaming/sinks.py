@@ -46,13 +46,17 @@ def route(
 
     def stored(name: str) -> DataFrame:
         schema = outputs[name](stream).schema
-        return folder.read_table(name, schema).drop("batch") if folder.exists(name) else local_frame(folder.spark, [], schema)
+        return folder.read_table(name, schema).drop("batch") if folder.exists(name) else local_frame(
+            folder.spark, [], schema
+        )
 
     _run(stream.writeStream.foreachBatch(write), folder, every)
     return {name: stored(name) for name in outputs}
 
 
-def upsert(aggregate: DataFrame, folder: Workspace, name: str, keys: Sequence[str], every: str | None = None) -> DataFrame:
+def upsert(
+    aggregate: DataFrame, folder: Workspace, name: str, keys: Sequence[str], every: str | None = None
+) -> DataFrame:
     """Keep a table equal to a streaming aggregate by storing the rows that each batch changes, and return it."""
     table = KeyedTable(folder / name, keys, aggregate.schema)
     _run(aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder, every)

@@ -13,7 +13,11 @@ WALK_IN = "P0000000000"
 
 FEATURE_NAMES = [
     *SCALED,
-    *(f"{name}_{level}" for name in ("sex", "smoking_status", "alcohol_use") for level in sorted(FORM_FIELDS[name].levels)),
+    *(
+        f"{name}_{level}"
+        for name in ("sex", "smoking_status", "alcohol_use")
+        for level in sorted(FORM_FIELDS[name].levels)
+    ),
     *(f"bmi_category_{level}" for level in ("normal", "obese", "overweight", "underweight")),
     "physical_activity_level",
 ]
@@ -98,7 +102,9 @@ def risk_scores(count: int, seed: int = 3) -> list[tuple]:
         if draw.random() < 0.08:
             probability = draw.choice([None, math.nan, -1.0, 45.0, math.inf])
         prediction = draw.choice([None, 7]) if draw.random() < 0.05 else int(fine > 0.5)
-        rows.append((number, model, _someone(draw), START + timedelta(days=draw.randrange(3)), label, prediction, probability))
+        rows.append(
+            (number, model, _someone(draw), START + timedelta(days=draw.randrange(3)), label, prediction, probability)
+        )
     return _with_repeats(rows, draw)
 
 
@@ -146,7 +152,9 @@ def tree_nodes(draw: random.Random, tree: int, features: list[int], depth: int,
 def release(release_id: int, with_trees: bool = True) -> dict:
     """Random saved state. Segment 3 repeats the centroid of segment 0, and segment 4 is too far away for anyone."""
     draw, width = random.Random(release_id), len(FEATURE_NAMES)
-    bounds = [FORM_FIELDS[name].bounds if name in FORM_FIELDS else (0, 100 if "adherence" in name else 3) for name in SCALED]
+    bounds = [
+        FORM_FIELDS[name].bounds if name in FORM_FIELDS else (0, 100 if "adherence" in name else 3) for name in SCALED
+    ]
     unscaled = width - len(SCALED)
     centers = [low + (high - low) / math.pi for low, high in bounds] + [0.0] * unscaled
     centroids = [[draw.gauss(0, 0.4) for _ in range(width)] for _ in range(3)]
@@ -155,7 +163,9 @@ def release(release_id: int, with_trees: bool = True) -> dict:
         {"cluster_id": i, "label": label, "centroid": centroid}
         for i, (label, centroid) in enumerate(zip(labels, [*centroids, centroids[0], [-1e4] * width]))
     ]
-    trees = [node for tree, depth in enumerate([3, 5, 0, 1]) for node in tree_nodes(draw, tree, [0, 2, 5, 20, 32], depth)]
+    trees = [
+        node for tree, depth in enumerate([3, 5, 0, 1]) for node in tree_nodes(draw, tree, [0, 2, 5, 20, 32], depth)
+    ]
     return {
         "release_id": release_id,
         "feature_names": FEATURE_NAMES,

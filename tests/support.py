@@ -69,13 +69,17 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
 
 def _same(actual, expected, tolerance: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=tolerance, abs_tol=tolerance) or (actual != actual and expected != expected)
+        return math.isclose(
+            actual, expected, rel_tol=tolerance, abs_tol=tolerance
+        ) or (actual != actual and expected != expected)
     if isinstance(actual, (list, tuple)) and isinstance(expected, (list, tuple)):
         return len(actual) == len(expected) and all(_same(a, e, tolerance) for a, e in zip(actual, expected))
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], keys: str, tolerance: float = 1e-9):
+def assert_same_rows(
+    actual: DataFrame | list[dict], expected: DataFrame | list[dict], keys: str, tolerance: float = 1e-9
+):
     """The same columns in the same order, and the same rows in any order. ``keys`` are separated by spaces."""
     actual, expected = (
         sorted(rows if isinstance(rows, list) else rows_of(rows), key=lambda row: [row[key] for key in keys.split()])

@@ -23,7 +23,9 @@ def squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, int]:
     for rounds in range(1, 301):
         labels = ((centers**2).sum(axis=1) - 2 * points @ centers.T).round(9).argmin(axis=1)
-        moved = np.array([points[labels == i].mean(axis=0) if i in labels else center for i, center in enumerate(centers)])
+        moved = np.array(
+            [points[labels == i].mean(axis=0) if i in labels else center for i, center in enumerate(centers)]
+        )
         centers, movement = moved, ((moved - centers) ** 2).sum()
         if movement <= 1e-4:
             break
@@ -115,7 +117,9 @@ def test_segments_are_profiled_from_their_own_members(spark, cohort_dir, out_dir
 
 
 def test_few_distinct_patients_limit_the_number_of_segments(spark, tmp_path):
-    copies = [{**row, "patient_id": f"{row['patient_id']}-{copy}"} for row in samples.patients(5, dirt=0) for copy in range(9)]
+    copies = [
+        {**row, "patient_id": f"{row['patient_id']}-{copy}"} for row in samples.patients(5, dirt=0) for copy in range(9)
+    ]
     data_dir = write_tables(tmp_path / "data", 2, patients=copies)
     assert list(by_key(clustering.kmeans_sweep(spark, data_dir, tmp_path), "k")) == [2, 3, 4]
     assert clustering.ward_hierarchy(spark, data_dir, tmp_path).isEmpty()
@@ -133,7 +137,9 @@ def test_saved_segments_are_refined_and_measured_like_on_one_machine(spark, requ
     distances = squared_distances(points, centers)
     refined = by_key(segments.refine_segment_centroids(spark, data_dir), "cluster_id")
     np.testing.assert_allclose(column(refined, "centroid"), centers, atol=1e-9)
-    np.testing.assert_allclose(column(refined, "inertia"), np.bincount(distances.argmin(axis=1), distances.min(axis=1), len(saved)))
+    np.testing.assert_allclose(
+        column(refined, "inertia"), np.bincount(distances.argmin(axis=1), distances.min(axis=1), len(saved))
+    )
     assert set(column(refined, "rounds")) == {rounds}
 
     labels = squared_distances(points, saved).argmin(axis=1)
@@ -150,7 +156,9 @@ def test_silhouettes_hold_up_with_a_third_copies_a_pair_and_a_loner(spark):
     points = np.vstack([cloud, np.tile(cloud[0], (1000, 1)), 30 + cloud[:2], -30 + cloud[:1]])
     centers = np.vstack([cloud[0], -cloud[0], np.full((3, 20), [[30], [-30], [900]])])
     with VectorBlocks(local_frame(spark, zip(points.tolist()), "vector array<double>"), "vector") as blocks:
-        found, alone = euclidean_silhouettes(blocks, kmeans.condense(blocks), [Partition(centers), Partition(centers[[0, 4]])])
+        found, alone = euclidean_silhouettes(
+            blocks, kmeans.condense(blocks), [Partition(centers), Partition(centers[[0, 4]])]
+        )
     labels = squared_distances(points, centers).argmin(axis=1)
     exact = silhouettes(points, labels)
     assert [found.mean(i) for i in range(4)] == pytest.approx([exact[labels == i].mean() for i in range(4)], abs=0.01)

@@ -55,7 +55,9 @@ def test_exact_areas_do_not_depend_on_the_bands(scores, logs, edges):
 
 def test_estimated_areas_keep_their_tolerance_even_for_crowded_scores(scores, logs):
     estimates = by_key(ranking.estimate_curve_areas(scores, ["model"]), "model")
-    assert estimates.pop("one class") == {"model": "one class", "n_positive": 0, "n_negative": 50, "roc_auc": None, "pr_auc": None}
+    assert estimates.pop("one class") == {
+        "model": "one class", "n_positive": 0, "n_negative": 50, "roc_auc": None, "pr_auc": None
+    }
     assert estimates.keys() == logs.keys() - {"one class"}
     for model, row in estimates.items():
         assert row["n_positive"] == logs[model][0].sum()
@@ -85,19 +87,25 @@ def test_platt_scaling_is_at_the_optimum_of_the_exact_loss(scores, logs):
         remaining_step = np.linalg.solve(design.T * fitted * (1 - fitted) @ design, design.T @ (fitted - targets))
         assert np.abs(remaining_step).max() < 1e-3, model
         assert fit["loss_after"] == pytest.approx(np.mean(np.logaddexp(0, log_odds) - targets * log_odds), abs=1e-9)
-        assert fit["loss_before"] == pytest.approx(np.mean(np.logaddexp(0, design[:, 0]) - targets * design[:, 0]), abs=1e-9)
+        assert fit["loss_before"] == pytest.approx(
+            np.mean(np.logaddexp(0, design[:, 0]) - targets * design[:, 0]), abs=1e-9
+        )
         assert fit["loss_after"] <= fit["loss_before"]
 
 
 def test_confusion_matrices_read_back_from_json(spark, awkward_dir, tmp_path):
-    matrices = {row.model: row.matrix for row in evaluation.binary_confusion_matrices(spark, awkward_dir, tmp_path).collect()}
+    matrices = {
+        row.model: row.matrix for row in evaluation.binary_confusion_matrices(spark, awkward_dir, tmp_path).collect()
+    }
     assert json.loads((tmp_path / "evaluation/confusion_matrices.json").read_text()) == matrices
 
 
 def test_the_evaluation_report_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
     (tmp_path / "evaluation").mkdir()
     (tmp_path / "evaluation/report.md").write_text("stale\n" * 1000)
-    lines = [row.line for row in evaluation.evaluation_report(spark, awkward_dir, tmp_path).orderBy("line_no").collect()]
+    lines = [
+        row.line for row in evaluation.evaluation_report(spark, awkward_dir, tmp_path).orderBy("line_no").collect()
+    ]
     report = (tmp_path / "evaluation/report.md").read_text()
     assert "\n".join(lines) in report and "stale" not in report
     assert "| model | tn | fp | fn | tp |" in report and "| cluster_label | care_priority |" in report

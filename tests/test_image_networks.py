@@ -20,7 +20,9 @@ SMALL = Network(channels=(3, 4), residual=True, grid=2, hidden=(6,), dropout=0.2
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(9)
-    weights = {name: value + random.uniform(0, 0.1, value.shape) for name, value in initial_weights(SMALL, 3, 1).items()}
+    weights = {
+        name: value + random.uniform(0, 0.1, value.shape) for name, value in initial_weights(SMALL, 3, 1).items()
+    }
     images, labels = random.normal(size=(5, 16, 16, 3)), np.array([0, 1, 2, 1, 0])
 
     def evaluate(**changes):
@@ -76,7 +78,9 @@ def test_a_network_learns_across_tasks_and_reloads(spark, data_dir, backbone):
 def test_fine_tuning_changes_only_the_last_block_and_the_head(spark, data_dir, backbone, tmp_path):
     scored = rows_of(finetune_backbone(spark, data_dir, backbone[0].root, tmp_path))
     assert (column(scored, "prediction") == column(scored, "label")).mean() > 0.9
-    before, after = load_network(backbone[0]).weights, load_network(Workspace.open(spark, tmp_path) / "finetuned_network").weights
+    before, after = load_network(backbone[0]).weights, load_network(
+        Workspace.open(spark, tmp_path) / "finetuned_network"
+    ).weights
     np.testing.assert_allclose(after["block0.kernel"], before["block0.kernel"], rtol=1e-5)
     assert not np.allclose(after["block1.kernel"], before["block1.kernel"], rtol=1e-5)
     log = json.loads((tmp_path / "finetuned_network/training_logs.json").read_text())["transfer"]

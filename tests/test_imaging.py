@@ -19,14 +19,16 @@ from carestrata.sources.workspace import MissingModelError
 from carestrata.streaming.jobs import stream_screen_uploads
 from tests import samples
 from tests.pictures import blotches, encode_png
-from tests.support import assert_same_rows, by_key, column, deliver_in_parts, read_rows, rows_of, write_tables
+from tests.support import assert_same_rows, by_key, column, deliver_in_parts, read_rows, write_tables
 
 
 def resize_by_hand(image: np.ndarray) -> np.ndarray:
     for _ in ("rows", "columns"):
         scale, lines = len(image) / 128, []
         for target in range(128):
-            weights = [max(0, 1 - abs(source + 0.5 - (target + 0.5) * scale) / max(scale, 1)) for source in range(len(image))]
+            weights = [
+                max(0, 1 - abs(source + 0.5 - (target + 0.5) * scale) / max(scale, 1)) for source in range(len(image))
+            ]
             lines.append(np.average(image, axis=0, weights=weights))
         image = np.stack(lines, axis=1)
     return image
@@ -49,7 +51,9 @@ def tensor_by_hand(image: np.ndarray) -> np.ndarray:
 
 
 def block_means(tensor: np.ndarray) -> list[float]:
-    return [plane[y : y + 32, x : x + 32].mean() for plane in tensor for y in range(0, 128, 32) for x in range(0, 128, 32)]
+    return [
+        plane[y : y + 32, x : x + 32].mean() for plane in tensor for y in range(0, 128, 32) for x in range(0, 128, 32)
+    ]
 
 
 @pytest.mark.parametrize("filters", [(0,), (4,), (3, 1, 4, 2, 0)])
@@ -162,12 +166,18 @@ def test_batch_and_stream_screen_each_upload_once(spark, data_root, classified,
     assert column(results, "status").tolist() == [status for *_, status in cases]
     assert column(results, "predicted_class_id").tolist() == [0, 1, 2, 3] + [None] * 6
     assert column(results, "refer_to_specialist").tolist() == [False, False, True, True] + [None] * 6
-    assert [share for _, share in results[3]["confidence_scores"]] == pytest.approx(examples[3]["probabilities"], abs=5e-5)
+    assert [
+        share for _, share in results[3]["confidence_scores"]
+    ] == pytest.approx(examples[3]["probabilities"], abs=5e-5)
     assert len(read_rows(tmp_path / "screening/rejected")) == 6
 
     data_dir, out_dir = str(tmp_path / "stream"), tmp_path / "out"
     streamed = deliver_in_parts(
-        data_dir, "fundus_uploads", uploads, out_dir, lambda: stream_screen_uploads(spark, data_dir, out_dir, str(model_dir))
+        data_dir,
+        "fundus_uploads",
+        uploads,
+        out_dir,
+        lambda: stream_screen_uploads(spark, data_dir, out_dir, str(model_dir)),
     )
     assert by_key(streamed, "upload_id") == results
 

@@ -26,7 +26,9 @@ def skewed(spark):
 def test_literals_read_back_unchanged(spark):
     texts = ["", "it's", "a\\nb\\", "${spark.master}", "line\nbreak", '"%_', "é\U0001f600", "\\u0041", None]
     numbers = [0.1, -1e-320, 1.7976931348623157e308, float("-inf"), None]
-    assert list(spark.range(1).selectExpr(*map(literals.text, texts), *map(literals.number, numbers)).first()) == texts + numbers
+    assert list(
+        spark.range(1).selectExpr(*map(literals.text, texts), *map(literals.number, numbers)).first()
+    ) == texts + numbers
 
 
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed):
@@ -48,7 +50,9 @@ def test_top_rows_per_key_span_all_partitions(skewed):
 
 
 def test_rows_are_numbered_across_many_ranges(spark):
-    rows = spark.range(0, 400_000, numPartitions=7).selectExpr("(id * 7919) % 400000 AS rank", "md5(string(id)) AS padding")
+    rows = spark.range(0, 400_000, numPartitions=7).selectExpr(
+        "(id * 7919) % 400000 AS rank", "md5(string(id)) AS padding"
+    )
     numbered = number_rows(rows, "rank")
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.where("position = rank + 1").count() == 400_000

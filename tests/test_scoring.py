@@ -20,7 +20,9 @@ def expected_score(nodes: dict, vector: list[float], known: tuple[int, ...]) ->
             return node["leaf"]
         if node["feature"] in known:
             return below(tree, 2 * number + (1 if vector[node["feature"]] <= node["threshold"] else 2))
-        return sum(below(tree, child) * nodes[tree, child]["cover"] for child in (2 * number + 1, 2 * number + 2)) / node["cover"]
+        return sum(
+            below(tree, child) * nodes[tree, child]["cover"] for child in (2 * number + 1, 2 * number + 2)
+        ) / node["cover"]
 
     return sum(below(tree, 0) for tree, number in nodes if number == 0)
 
@@ -47,14 +49,18 @@ def test_tree_attributions_equal_the_average_over_all_feature_subsets(spark, tmp
 
 
 def test_a_release_without_trees_explains_nothing(spark, tmp_path):
-    data_dir = write_tables(tmp_path, patients=samples.patients(3), model_releases=[samples.release(1, with_trees=False)])
+    data_dir = write_tables(
+        tmp_path, patients=samples.patients(3), model_releases=[samples.release(1, with_trees=False)]
+    )
     assert scoring.tree_attributions(spark, data_dir).isEmpty()
 
 
 def test_every_assessment_is_planned_or_rejected_once_after_a_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
         scoring.score_care_plans(spark, awkward_dir, tmp_path)
-    planned, refused = (by_key(read_rows(tmp_path / "scoring" / name), "assessment_id") for name in ("care_plans", "rejected"))
+    planned, refused = (
+        by_key(read_rows(tmp_path / "scoring" / name), "assessment_id") for name in ("care_plans", "rejected")
+    )
     assert sorted([*planned, *refused]) == list(range(300))
     assert all(row["violations"] for row in refused.values())
 

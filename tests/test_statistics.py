@@ -59,14 +59,18 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, data_root):
 def test_density_curves_match_the_sum_over_all_kernels(spark):
     random = np.random.default_rng(2)
     groups = [random.lognormal(size=3000), np.array([1.0, 2.0]), np.append(random.normal(size=20_000), 1e6), np.ones(5)]
-    rows = [(label, float(value)) for label, values in enumerate(groups) for value in values] + [(0, None), (4, math.nan)]
+    rows = [
+        (label, float(value)) for label, values in enumerate(groups) for value in values
+    ] + [(0, None), (4, math.nan)]
     curves = rows_of(density_curves(local_frame(spark, rows, "y int, x double"), "y", ["x"]).orderBy("point"))
     assert {row["label"] for row in curves} == {0, 1, 2}
     for label, values in enumerate(groups[:3]):
         curve = [row for row in curves if row["label"] == label]
         grid = np.linspace(values.min() - np.ptp(values) / 2, values.max() + np.ptp(values) / 2, 1000)
         bandwidth = values.std(ddof=1) * len(values) ** -0.2
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        exact = np.exp(
+            -(((grid[:, None] - values) / bandwidth) ** 2) / 2
+        ).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
         np.testing.assert_allclose(column(curve, "x"), grid, atol=1e-9)
         np.testing.assert_allclose(column(curve, "density"), exact, atol=0.001 * exact.max())
 

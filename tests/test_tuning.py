@@ -37,7 +37,9 @@ def rows(spark, sample):
 @pytest.fixture(scope="module")
 def trees(rows) -> dict[int, list[dict]]:
     """One tree, a forest and boosted trees, each grown in a single shard on the rows outside fold 0."""
-    _, nodes = grow_ensembles(rows.where("fold != 0"), 5, [Fit(spec, None, 2.3) for spec in (ONE_TREE, FOREST, BOOSTED)])
+    _, nodes = grow_ensembles(
+        rows.where("fold != 0"), 5, [Fit(spec, None, 2.3) for spec in (ONE_TREE, FOREST, BOOSTED)]
+    )
     return {number: table.to_pylist() for number, table in nodes.items()}
 
 
@@ -71,9 +73,13 @@ def test_trees_keep_their_limits(trees):
         covers = {(node["tree"], node["node"]): node["cover"] for node in nodes}
         leaves = Counter(node["tree"] for node in nodes if node["leaf"] is not None)
         assert len(leaves) == 8 and 4 < max(leaves.values()) <= spec.max_leaves
-        assert min(covers.values()) >= spec.min_leaf_rows and column(nodes, "node").max() < 2 ** (spec.max_depth + 1) - 1
+        assert min(covers.values()) >= spec.min_leaf_rows and column(nodes, "node").max() < 2 ** (
+            spec.max_depth + 1
+        ) - 1
         for node in (node for node in nodes if node["leaf"] is None):
-            assert sum(covers[node["tree"], 2 * node["node"] + side] for side in (1, 2)) == node["cover"] >= spec.min_split_rows
+            assert sum(
+                covers[node["tree"], 2 * node["node"] + side] for side in (1, 2)
+            ) == node["cover"] >= spec.min_split_rows
         assert np.mean([covers[tree, 0] for tree in leaves]) == pytest.approx(480 * spec.subsample, rel=0.06)
 
 
