@@ -1,15 +1,17 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.literals import text
 from carestrata.operators.frames import local_frame
 from carestrata.session import checkpoint
 
 _TOP_K_FAN_IN = 256
+_BUCKETS_PER_TASK = 64
+_MIN_PART_ROWS = 64
 
 
 def shuffle_width(frame: DataFrame) -> int:
@@ -40,23 +42,44 @@ def top_per_key(frame: DataFrame, key: str, order: Sequence[Column], count: int)
     return heats.drop("heat")
 
 
-def hot_keys(frame: DataFrame, key: str) -> list[str]:
-    """A bounded list that includes every text key with more rows than half a task's fair share."""
-    share = max(0.5 / shuffle_width(frame), 1e-4)
-    return frame.select(key).dropna().freqItems([key], share).first()[0]
+def _key_bucket(frame: DataFrame, key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_TASK * shuffle_width(frame)))
 
 
-def salted_left_join(facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence[str], salt_by: str) -> DataFrame:
-    """Left-join ``facts`` to ``lookup``, scattering the facts of ``hot`` and null keys over all tasks.
+def salt_counts(frame: DataFrame, key: str) -> dict[int, int]:
+    """Into how many parts each overfull hash bucket of keys must be split, in proportion to its rows.
 
-    Only the lookup rows of hot keys are replicated. The salt is a hash of ``salt_by``, so a retried task
-    sends each row to the same place.
+    A part is half a task's fair share, so there are at most two such buckets per task. Counting buckets
+    rather than keys is exact and still shuffles only a bounded number of rows from each task.
     """
-    salts = shuffle_width(facts)
-    is_hot = F.expr(f"coalesce({key} IN ({', '.join(map(text, hot))}), true)") if hot else F.col(key).isNull()
-    scattered = facts.withColumn("salt", F.when(is_hot, F.pmod(F.hash(salt_by), F.lit(salts))).otherwise(0))
-    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return scattered.join(replicated, [key, "salt"], "left").drop("salt")
+    parts = 2 * shuffle_width(frame)
+    counts = frame.select(_key_bucket(frame, key).alias("bucket")).rollup("bucket").count()
+    largest = dict(counts.orderBy(F.desc("count"), "bucket").take(parts + 1))
+    part_rows = max(largest.pop(None, 0) / parts, _MIN_PART_ROWS)
+    return {bucket: math.ceil(rows / part_rows) for bucket, rows in largest.items() if rows > part_rows}
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, salt_by: str, how: str = "inner", salts: dict[int, int] | None = None
+) -> DataFrame:
+    """An inner or left join that scatters the facts of hot keys, null among them, over several tasks.
+
+    Only lookup rows in the buckets of ``salt_counts`` are replicated. The salt is a hash of ``salt_by``, so a
+    retried task sends each row to the same place. ``key`` must have the same type on both sides.
+    """
+    salts = salt_counts(facts, key) if salts is None else salts
+    if not salts:
+        return facts.join(lookup, key, how)
+    hot = F.broadcast(local_frame(facts.sparkSession, salts.items(), "_bucket bigint, _salts int"))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.withColumn("_bucket", _key_bucket(facts, key)).join(hot, "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    scattered = salted(facts, F.pmod(F.hash(salt_by), n_salts))
+    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return scattered.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
 def number_rows(frame: DataFrame, order: str) -> DataFrame:

@@ -19,7 +19,7 @@ from carestrata.functions.classification import (
 from carestrata.operators import attribution, ranking, reports
 from carestrata.operators.calibration import platt_scaling
 from carestrata.operators.frames import local_frame, position_by, spread, without_copies
-from carestrata.operators.keyed import hot_keys, salted_left_join
+from carestrata.operators.keyed import salt_counts, salted_join
 from carestrata.operators.release import score_with_all
 from carestrata.plans.segments import assign_segments, segment_profiles
 from carestrata.schema import PATIENT_ID, TARGET
@@ -112,15 +112,13 @@ def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every model within each patient segment. Scores of unknown patients form segment -1."""
     groups = ["model", "cluster_id"]
     log = read_table(spark, data_dir, "risk_scores").where(is_ranked())
-    segments, shared_ids, edges = run_together(
+    segments, salts, edges = run_together(
         spark,
         lambda: checkpoint(assign_segments(spark, data_dir).select(PATIENT_ID, "cluster_id")),
-        lambda: hot_keys(log, PATIENT_ID),
+        lambda: salt_counts(log, PATIENT_ID),
         lambda: ranking.band_edges(log),
     )
-    scores = salted_left_join(
-        _rankable_scores(spark, data_dir, PATIENT_ID), segments, PATIENT_ID, shared_ids, "score_id"
-    )
+    scores = salted_join(_rankable_scores(spark, data_dir, PATIENT_ID), segments, PATIENT_ID, "score_id", "left", salts)
     rows = F.col("positives") + F.col("negatives")
     metrics = ranking.curve_areas(
         ranking.rank_scores(scores.fillna({"cluster_id": NO_SEGMENT}), groups, edges),

@@ -9,7 +9,7 @@ from carestrata import cli
 from carestrata.functions import literals
 from carestrata.operators.column_stats import distinct_levels
 from carestrata.operators.frames import broadcast_if_small, local_frame
-from carestrata.operators.keyed import hot_keys, number_rows, salted_left_join, top_per_key
+from carestrata.operators.keyed import number_rows, salt_counts, salted_join, shuffle_width, top_per_key
 from carestrata.session import shared_folder
 from carestrata.sources.keyed_table import KeyedTable
 from carestrata.sources.workspace import Workspace
@@ -33,9 +33,7 @@ def test_literals_read_back_unchanged(spark):
 
 def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed):
     lookup = local_frame(spark, [("hot", -1), *((f"k{i}", i) for i in range(500))], "key string, value int")
-    hot = hot_keys(skewed, "key")
-    joined = salted_left_join(skewed, lookup.hint("merge"), "key", hot, "id")
-    assert "hot" in hot
+    joined = salted_join(skewed, lookup.hint("merge"), "key", "id", "left")
     assert_same_rows(joined, skewed.join(lookup, "key", "left"), "id")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -44,6 +42,12 @@ def test_a_salted_join_equals_a_plain_one_and_is_balanced(spark, skewed):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_hot_keys_are_salted_in_proportion_to_their_share(skewed):
+    parts = 2 * shuffle_width(skewed)
+    assert sorted(salt_counts(skewed, "key").values()) == pytest.approx([parts / 6, parts / 3], abs=1.1)
+    assert salt_counts(skewed, "id") == salt_counts(skewed.limit(0), "key") == {}
+
+
 def test_top_rows_per_key_span_all_partitions(skewed):
     top = top_per_key(skewed, "key", [F.desc("id")], 3).where("key = 'hot'")
     assert sorted((row.position, row.id) for row in top.collect()) == [(1, 29_997), (2, 29_994), (3, 29_991)]
