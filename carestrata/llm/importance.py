@@ -23,10 +23,14 @@ from carestrata.session import checkpoint
 # A word's shape keeps its punctuation, and one symbol for each run of capitals, other letters or digits.
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "0"))
 _REPEATED_WORD = 1
-_PSEUDO_COUNT = 4
+_PSEUDO_COUNT = 16
 # Longer documents are weighed as a passage of this many words, so that length alone doesn't decide.
 _PASSAGE_WORDS = 128
 _SLICE_BYTES = 8 << 20
+# Languages are hashed into this many groups.
+_STRATA = 61
+# A text too short to judge has a log weight near 0, so a few mislabelled ones must not lift the cut that far.
+_HIGHEST_CUT = -15.0
 
 
 def resample_by_importance(
@@ -45,10 +49,12 @@ def resample_by_importance(
     target model, and k is the number of documents above the weight that best parts them from the poor ones.
     If either kind of label is lacking, that is all documents.
 
-    A null or blank text has no weight and is never kept. Repeated rows get equal keys, and rows that tie with
-    the k-th key are all kept.
+    The raw model takes on the target's mix of ``lang``, if there is such a column, so that no language is
+    rejected for having few labels; null is a language of its own. A null or blank text has no weight and is
+    never kept. Repeated rows get equal keys, and rows that tie with the k-th key are all kept.
     """
-    texts, labelled = document_texts(docs), _label_sample(labels, max_labels, seed)
+    stratum = F.pmod(F.hash("lang"), F.lit(_STRATA)) if "lang" in docs.columns else F.lit(0)
+    texts, labelled = document_texts(docs, stratum.alias("stratum")), _label_sample(labels, max_labels, seed)
     is_good = labelled["is_good"].to_numpy()
     in_target = is_good if k is not None else is_good & (np.cumsum(is_good) % 2 == 1)
     log_ratios = _fit_log_ratios(texts, labelled["doc_id"].to_numpy()[in_target], n_buckets)
@@ -100,23 +106,25 @@ def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _fit_log_ratios(texts: DataFrame, target_ids: np.ndarray, n_buckets: int) -> np.ndarray:
     """Per bucket, the log of its probability under the target model over that under the raw model."""
+    n_cells = _STRATA * n_buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros((2, n_buckets), np.int64)
+        raw, target = np.zeros((2, n_cells), np.int64)
         for batch in text_slices(batches, _SLICE_BYTES):
             buckets, n_words = _features(batch["text"], n_buckets)
+            cells = buckets + np.repeat(batch["stratum"].to_numpy() * n_buckets, n_words)
             is_target = np.repeat(np.isin(batch["doc_id"].to_numpy(), target_ids), n_words)
-            raw += np.bincount(buckets.ravel(), minlength=n_buckets)
-            target += np.bincount(buckets[:, is_target].ravel(), minlength=n_buckets)
+            raw += np.bincount(cells.ravel(), minlength=n_cells)
+            target += np.bincount(cells[:, is_target].ravel(), minlength=n_cells)
         seen = np.flatnonzero(raw)
-        yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
+        yield pa.record_batch({"cell": seen, "raw": raw[seen], "target": target[seen]})
 
-    partial = texts.mapInArrow(count, "bucket bigint, raw bigint, target bigint")
-    buckets, *totals = partial.groupBy("bucket").sum("raw", "target").toArrow().columns
-    raw, target = (np.bincount(buckets.to_numpy(), total.to_numpy(), n_buckets) for total in totals)
+    partial = texts.mapInArrow(count, "cell bigint, raw bigint, target bigint")
+    seen, *totals = (column.to_numpy() for column in partial.groupBy("cell").sum("raw", "target").toArrow().columns)
+    raw, target = (np.bincount(seen, total, n_cells).reshape(_STRATA, n_buckets) for total in totals)
+    expected = target.sum(axis=1) / np.maximum(raw.sum(axis=1), 1) @ raw
     # Both models are smoothed on the target's scale, so a bucket with little evidence has a ratio near 1.
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    return np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
+    return np.log((target.sum(axis=0) + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
 
 
 def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -140,5 +148,7 @@ def _separating_weight(weighted: DataFrame, held_out: pa.Table) -> float:
     if not is_good.any():
         return -math.inf
     n_rejected = np.argmin(np.r_[0, np.cumsum(np.where(is_good, 1, -1))[:-1]])
+    if not n_rejected:
+        return -math.inf
     # Log weights span orders of magnitude, so the middle is taken on a signed logarithmic scale.
-    return float(np.sinh(np.arcsinh(weights[n_rejected - 1 : n_rejected + 1]).mean())) if n_rejected else -math.inf
+    return min(float(np.sinh(np.arcsinh(weights[n_rejected - 1 : n_rejected + 1]).mean())), _HIGHEST_CUT)
