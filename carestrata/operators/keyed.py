@@ -42,8 +42,8 @@ def top_per_key(frame: DataFrame, key: str, order: Sequence[Column], count: int)
     return heats.drop("heat")
 
 
-def _key_bucket(frame: DataFrame, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_TASK * shuffle_width(frame)))
+def _key_bucket(frame: DataFrame, key: str) -> str:
+    return f"pmod(xxhash64(`{key}`), {_BUCKETS_PER_TASK * shuffle_width(frame)})"
 
 
 def salt_counts(frame: DataFrame, key: str) -> dict[int, int]:
@@ -53,7 +53,7 @@ def salt_counts(frame: DataFrame, key: str) -> dict[int, int]:
     rather than keys is exact and still shuffles only a bounded number of rows from each task.
     """
     parts = 2 * shuffle_width(frame)
-    counts = frame.select(_key_bucket(frame, key).alias("bucket")).rollup("bucket").count()
+    counts = frame.selectExpr(f"{_key_bucket(frame, key)} AS bucket").rollup("bucket").count()
     largest = dict(counts.orderBy(F.desc("count"), "bucket").take(parts + 1))
     part_rows = max(largest.pop(None, 0) / parts, _MIN_PART_ROWS)
     return {bucket: math.ceil(rows / part_rows) for bucket, rows in largest.items() if rows > part_rows}
@@ -70,15 +70,11 @@ def salted_join(
     salts = salt_counts(facts, key) if salts is None else salts
     if not salts:
         return facts.join(lookup, key, how)
-    hot = F.broadcast(local_frame(facts.sparkSession, salts.items(), "_bucket bigint, _salts int"))
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.withColumn("_bucket", _key_bucket(facts, key)).join(hot, "_bucket", "left")
-        return marked.withColumn("_salt", salt).drop("_bucket", "_salts")
-
-    scattered = salted(facts, F.pmod(F.hash(salt_by), n_salts))
-    replicated = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    bucket, entries = _key_bucket(facts, key), ", ".join(f"{hot}L, {parts}" for hot, parts in salts.items())
+    # IN is a hash lookup, so only the rows of hot buckets search the map.
+    n_salts = F.expr(f"IF({bucket} IN ({', '.join(map(str, salts))}), map({entries})[{bucket}], 1)")
+    scattered = facts.withColumn("_salt", F.pmod(F.hash(salt_by), n_salts))
+    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return scattered.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
