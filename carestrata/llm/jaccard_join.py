@@ -114,11 +114,16 @@ def _form_blocks(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFr
 
 
 def _visits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each ``text_id`` with every ``host`` block, its own too, in which another text shares a node with it."""
-    placed = checkpoint(nodes.join(blocks, "text_id").select("text_id", "node", "block"))
-    hosts = placed.groupBy("node", F.col("block").alias("host")).agg(F.count("*").alias("n_texts"))
-    visits = salted_join(placed, hosts, "node", "text_id").where("host != block OR n_texts > 1")
-    return visits.select("text_id", "host").distinct()
+    """Each ``text_id`` with every ``host`` block, its own too, in which another text shares a node with it.
+
+    Blocks rather than texts are paired in a node. Every list here holds texts of one block, so it is bounded.
+    """
+    parties = nodes.join(blocks, "text_id").groupBy("node", "block").agg(F.collect_list("text_id").alias("text_ids"))
+    parties = checkpoint(parties)
+    paired = salted_join(parties, parties.selectExpr("node", "block AS host"), "node", "block")
+    visitors = paired.where("host != block OR size(text_ids) > 1").groupBy("block", "host")
+    visitors = visitors.agg(F.array_distinct(F.flatten(F.collect_set("text_ids"))).alias("text_ids"))
+    return visitors.select(F.explode("text_ids").alias("text_id"), "host")
 
 
 def _verify(meeting: pa.Table, n_words: int, threshold: float) -> pa.Table:
