@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.classification import CELLS
-from carestrata.functions.delimited import csv_fields, json_members, strict_number_sql, without_carriage_return
+from carestrata.functions.delimited import (
+    csv_fields,
+    json_members,
+    json_scalars,
+    strict_number_sql,
+    without_carriage_return,
+)
 from carestrata.functions.literals import array, text
 
 _EPOCH = "struct<epoch: int, phase: string, train_loss: double, train_acc: double, val_loss: double, val_acc: double>"
@@ -56,17 +62,16 @@ def _records(files: DataFrame) -> DataFrame:
 def tuned_settings(files: DataFrame) -> DataFrame:
     """One typed row per setting inside the JSON column of CSV tuning summaries."""
     records = _records(files).withColumn("fields", csv_fields(F.col("line")))
-    settings = json_members(F.when(F.size("fields") == 4, F.get("fields", 3)), "variant")
-    rows = records.select("file_id", "line_no", "fields", F.inline(settings).alias("param", "value"))
-    kind = "schema_of_variant(value)"
+    settings = json_scalars(F.when(F.size("fields") == 4, F.get("fields", 3)))
+    rows = records.select("*", F.inline(settings).alias("param", "number_value", "text_value"))
     return rows.selectExpr(
         "file_id",
         "line_no",
         "param",
         "fields[0] AS model",
         f"{strict_number_sql('fields[1]', 'double', _WHITE_SPACE)} AS best_cv_roc_auc",
-        f"IF({kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)', CAST(value AS DOUBLE), NULL) AS number_value",
-        f"IF({kind} = 'STRING', CAST(value AS STRING), NULL) AS text_value",
+        "number_value",
+        "text_value",
     )
 
 
