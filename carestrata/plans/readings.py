@@ -18,15 +18,15 @@ __all__ = [
     "severity_cross_entropy",
 ]
 
+CURRENT_IMAGE_MODEL = "current_image_model.json"
+
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading once. ``predicted`` is null unless its logits are four finite numbers."""
+    """Each reading once. ``predicted`` and ``probabilities`` are null unless its logits are four finite numbers."""
     log = spread(read_table(spark, data_dir, "severity_logits"), "reading_id", bytes_per_task=128 << 10)
+    results = {"predicted": first_largest("logits"), "probabilities": softmax("logits", SEVERITIES)}
     return without_copies(log, "reading_id", "logits").withColumns(
-        {
-            "predicted": F.when(is_finite_vector("logits", SEVERITIES), first_largest("logits")),
-            "probabilities": softmax("logits", SEVERITIES),
-        }
+        {name: F.when(is_finite_vector("logits", SEVERITIES), result) for name, result in results.items()}
     )
 
 
@@ -77,7 +77,7 @@ def write_severity_comparison(folder: Workspace, graded: DataFrame) -> DataFrame
     comparison = folder.write_table("comparison", severity_metrics.compare_models(matrices))
     champion = comparison.where("is_champion").first()
     if champion is not None:
-        folder.write_json("current_image_model.json", champion.asDict())
+        folder.write_json(CURRENT_IMAGE_MODEL, champion.asDict())
     sections = {
         "Champion": [f"{champion.model} has the best macro F1." if champion else "No model has graded readings."],
         "All models": reports.markdown_table(comparison, F.desc("macro_f1"), "model"),
