@@ -1,59 +1,102 @@
 """Upserts on plain Parquet."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.operators.frames import local_frame
 from carestrata.operators.keyed import latest_per_key
-from carestrata.session import checkpoint
 from carestrata.sources.workspace import Workspace
 
-_COMMITTED = "_committed"
+
+class _Pointer(NamedTuple):
+    """The folders that make up a version: its snapshot, then the changes since."""
+
+    version: int = -1
+    parts: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null key, changed in numbered versions that count up from 0.
 
-    A version normally stores only its changed rows, so an upsert costs as much as the change rather than
-    the table. Every ``snapshot_every``-th version stores all rows, which bounds the work of a read. Earlier
-    versions are never touched, so a failed write loses nothing and repeating a version is harmless.
+    A version stores only its changed rows. They are folded into a new snapshot once they amount to
+    ``compact_at`` of the old one, so the work of upserts follows the changes rather than the table. Short of
+    that, more than ``max_changes`` folders of changes are merged into one, which bounds the work of a read.
+
+    A version counts once its pointer is written. Two pointer files take turns, so a failed write loses
+    nothing. Folders that this object wrote are deleted when neither pointer needs them any more; those of
+    earlier runs are only listed, by ``replaced_folders``.
     """
 
     folder: Workspace
     keys: Sequence[str]
     schema: StructType
-    snapshot_every: int = 16
+    compact_at: float = 0.5
+    max_changes: int = 16
+    _written: set[str] = field(default_factory=set, init=False)
 
     def next_version(self) -> int:
-        markers = self.folder.find(f"version=*/{_COMMITTED}")
-        return max((int(marker.split("/")[-2].removeprefix("version=")) for marker in markers), default=-1) + 1
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store ``version``, in which ``rows`` replace the rows with their keys or are added."""
-        if version and version % self.snapshot_every == 0:
-            rows = self._replace(self._read_before(version), checkpoint(rows))
-        self.folder.write_table(f"version={version}", rows.select(*self.schema.names))
-        self.folder.write_lines(f"version={version}/{_COMMITTED}", [])
+        return self._pointers()[-1].version + 1
 
     def read(self) -> DataFrame:
         """The rows as of the newest complete version."""
-        return self._read_before(self.next_version())
-
-    def _read_before(self, stop: int) -> DataFrame:
-        spark = self.folder.spark
-        if stop == 0:
-            return local_frame(spark, [], self.schema)
-        base = (stop - 1) // self.snapshot_every * self.snapshot_every
-        snapshot = self.folder.read_table(f"version={base}", self.schema)
-        later = [self.folder.path(f"version={version}") for version in range(base + 1, stop)]
-        if not later:
-            return snapshot
-        changes = spark.read.schema(self.schema).option("basePath", self.folder.root).parquet(*later)
-        return self._replace(snapshot, latest_per_key(changes, self.keys, ["version"]).drop("version"))
-
-    def _replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(rows, list(self.keys), "left_anti").unionByName(rows).select(*self.schema.names)
+        return self._rows(self._pointers()[-1].parts)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Store ``version``, in which ``rows`` replace the rows with their keys or are added. A repeat does nothing."""
+        newest = self._pointers()[-1]
+        if version <= newest.version:
+            # A stream that replays a batch still has to compute it, to bring its state up to date.
+            rows.write.format("noop").mode("append").save()
+            return
+        rows = rows.select(*self.schema.names, F.lit(version).cast("bigint").alias("_version"))
+        snapshot, *changes = parts = [*newest.parts, self._write(f"rows-{version}", rows)]
+        if sum(map(self.folder.size, changes)) > self.compact_at * self.folder.size(snapshot):
+            parts = [self._write(f"snapshot-{version}", self._rows(parts))]
+        elif len(changes) > self.max_changes:
+            parts = [snapshot, self._write(f"merged-{version}", self._latest(changes))]
+        self.folder.write_json(f"_pointer_{version % 2}.json", _Pointer(version, parts)._asdict())
+        for name in self._written - self._needed():
+            self.folder.delete(name)
+            self._written.remove(name)
+
+    def replaced_folders(self) -> list[str]:
+        """The paths that earlier runs wrote and no reader needs any more, for a retention job to remove."""
+        needed = self._needed()
+        return sorted(path for path in self.folder.find("*-[0-9]*") if path.rpartition("/")[2] not in needed)
+
+    def _pointers(self) -> list[_Pointer]:
+        """The readable pointers, oldest first."""
+        found = [_Pointer()]
+        for name in filter(self.folder.exists, ("_pointer_0.json", "_pointer_1.json")):
+            with suppress(json.JSONDecodeError):
+                found.append(_Pointer(**self.folder.read_json(name)))
+        return sorted(found)
+
+    def _needed(self) -> set[str]:
+        return {name for pointer in self._pointers() for name in pointer.parts}
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        self.folder.write_table(name, rows)
+        self._written.add(name)
+        return name
+
+    def _latest(self, changes: Sequence[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType([*self.schema]).add("_version", "long"))
+        return latest_per_key(reader.parquet(*map(self.folder.path, changes)), self.keys, ["_version"])
+
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return local_frame(self.folder.spark, [], self.schema)
+        stored = self.folder.read_table(parts[0], self.schema)
+        if len(parts) == 1:
+            return stored
+        changed = self._latest(parts[1:]).drop("_version")
+        return stored.join(changed, list(self.keys), "left_anti").unionByName(changed).select(*self.schema.names)

@@ -73,6 +73,16 @@ class Workspace:
         files, location = _locate(self.spark, self.path(pattern))
         return [status.getPath().toString() for status in files.globStatus(location) or []]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        files, location = _locate(self.spark, self.path(name))
+        return files.getContentSummary(location).getLength()
+
+    def delete(self, name: str) -> None:
+        """Remove an output that the caller has itself written in this run."""
+        files, location = _locate(self.spark, self.path(name))
+        files.delete(location, True)
+
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a frame as Parquet and return the stored copy, whose lineage starts at the files."""
         frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
@@ -133,9 +143,13 @@ class Workspace:
         listing = reader.load([self.path(name) for name in names])
         return listing.select("path", (F.col("length") / 1000).alias("size_kb"))
 
+    def was_built_from(self, inputs: str) -> bool:
+        """Whether ``run_stage`` last filled this folder from ``inputs``, and finished."""
+        return self.exists(_FINISHED) and self.read_text(_FINISHED) == f"{inputs}\n"
+
     def run_stage(self, inputs: str, build: Callable[[Workspace], object], resume: bool = True) -> Workspace:
         """Fill this folder with ``build``. With ``resume``, a finished build from the same ``inputs`` is kept."""
-        if not (resume and self.exists(_FINISHED) and self.read_text(_FINISHED) == f"{inputs}\n"):
+        if not (resume and self.was_built_from(inputs)):
             self.write_lines(_FINISHED, [])
             build(self)
             self.write_lines(_FINISHED, [inputs])
