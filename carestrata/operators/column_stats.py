@@ -7,7 +7,7 @@ such pass, and a trillion distinct values need about three.
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.literals import array
 from carestrata.functions.numeric import present_sql
-from carestrata.operators.frames import SMALL_TABLE_ROWS, collect_if_small, local_frame
+from carestrata.operators.frames import collect_if_small, local_frame
 
 HISTOGRAM_CELLS = 1 << 16
+MAX_LEVELS = 10_000
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -35,6 +36,10 @@ class NumericSummary(NamedTuple):
     population_std: float | None = None
 
 
+# Summaries by column, then by class label.
+ClassSummaries = Mapping[str, Mapping[int, NumericSummary]]
+
+
 class TextSummary(NamedTuple):
     """Counts of one text column and its most frequent value; ties go to the smallest by code point."""
 
@@ -64,8 +69,7 @@ def _stacked_texts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.select(F.posexplode(F.array(*columns)).alias("key", "value"))
 
 
-def summarize_numbers(frame: DataFrame, columns: Sequence[str]) -> dict[str, NumericSummary]:
-    """Counts, range and moments of each column, in one pass."""
+def _summary_rows(values: DataFrame, *groups: str) -> DataFrame:
     statistics = (
         "count(*)",
         "count(value)",
@@ -75,11 +79,40 @@ def summarize_numbers(frame: DataFrame, columns: Sequence[str]) -> dict[str, Num
         "stddev_samp(value)",
         "stddev_pop(value)",
     )
-    rows = stacked_numbers(frame, columns).groupBy("key").agg(*map(F.expr, statistics)).collect()
+    return values.groupBy(*groups).agg(*map(F.expr, statistics))
+
+
+def summarize_numbers(frame: DataFrame, columns: Sequence[str]) -> dict[str, NumericSummary]:
+    """Counts, range and moments of each column, in one pass."""
+    rows = _summary_rows(stacked_numbers(frame, columns), "key").collect()
     found = {key: NumericSummary(*values) for key, *values in rows}
     return {column: found.get(key, NumericSummary()) for key, column in enumerate(columns)}
 
 
+def summarize_by_class(frame: DataFrame, target: str, columns: Sequence[str], max_classes: int = 100) -> ClassSummaries:
+    """``summarize_numbers`` within each class of an integer ``target``, in one pass."""
+    values = stacked_numbers(frame, columns, f"{target} AS label")
+    rows = collect_if_small(_summary_rows(values, "key", "label"), max_classes * len(columns))
+    if rows is None:
+        raise ValueError(f"{target} has more than max_classes={max_classes} classes.")
+    summaries = {column: {} for column in columns}
+    for key, label, *statistics in rows:
+        summaries[columns[key]][label] = NumericSummary(*statistics)
+    return summaries
+
+
+def pool_summaries(parts: Collection[NumericSummary]) -> NumericSummary:
+    """The summary of a whole column from those of its parts."""
+    n_rows, parts = sum(part.n_rows for part in parts), [part for part in parts if part.n_present]
+    if not parts:
+        return NumericSummary(n_rows)
+    n, low, high = sum(p.n_present for p in parts), min(p.low for p in parts), max(p.high for p in parts)
+    mean = min(max(sum(p.n_present / n * p.mean for p in parts), low), high)
+    squares = sum(p.n_present * (p.population_std**2 + (p.mean - mean) ** 2) for p in parts)
+    sample_std = math.sqrt(squares / (n - 1)) if n > 1 else None
+    return NumericSummary(n_rows, n, low, high, mean, sample_std, math.sqrt(squares / n))
+
+
 def summarize_texts(frame: DataFrame, columns: Sequence[str]) -> dict[str, TextSummary]:
     """Counts and the mode of each text column, in one pass."""
     top = "min(IF(value IS NULL, NULL, named_struct('rarity', -count, 'value', value)))"
@@ -91,11 +124,11 @@ def summarize_texts(frame: DataFrame, columns: Sequence[str]) -> dict[str, TextS
     return {column: found.get(key, TextSummary()) for key, column in enumerate(columns)}
 
 
-def distinct_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The non-null levels of each category in code-point order. Free text in such a column is an error."""
-    rows = collect_if_small(_stacked_texts(frame, columns).dropna().distinct())
+def distinct_levels(frame: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """The non-null levels of each category in code-point order. More than ``max_levels`` in all is an error."""
+    rows = collect_if_small(_stacked_texts(frame, columns).dropna().distinct(), max_levels)
     if rows is None:
-        raise ValueError(f"The columns {', '.join(columns)} hold more than {SMALL_TABLE_ROWS} levels between them.")
+        raise ValueError(f"The columns {', '.join(columns)} hold more than max_levels={max_levels} levels between them.")
     return {column: sorted(row.value for row in rows if row.key == key) for key, column in enumerate(columns)}
 
 
@@ -191,13 +224,19 @@ def exact_quantiles(
     frame: DataFrame, columns: Sequence[str], levels: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
     """Each column's summary and its exact quantiles at ``levels``. Null and NaN count as gaps."""
-    summaries = list(summarize_numbers(frame, columns).values())
+    return quantiles_from(frame, summarize_numbers(frame, columns), levels)
+
+
+def quantiles_from(
+    frame: DataFrame, summaries: Mapping[str, NumericSummary], levels: Sequence[float] = QUARTILES
+) -> dict[str, Quantiles]:
+    """``exact_quantiles`` of columns whose summaries are already known."""
     brackets = [
         Bracket(key, summary.low, summary.high, 0, _ranks_needed(summary, levels))
-        for key, summary in enumerate(summaries)
+        for key, summary in enumerate(summaries.values())
     ]
-    found = values_at_ranks(stacked_numbers(frame, columns), brackets)
+    found = values_at_ranks(stacked_numbers(frame, list(summaries)), brackets)
     return {
         column: Quantiles(summary, {rank: found[bracket.key, rank] for rank in bracket.ranks})
-        for column, summary, bracket in zip(columns, summaries, brackets)
+        for (column, summary), bracket in zip(summaries.items(), brackets)
     }

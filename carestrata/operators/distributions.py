@@ -1,4 +1,7 @@
-"""Histograms and smooth density curves of numeric columns, per class."""
+"""Histograms and smooth density curves of numeric columns, per class.
+
+Both need each column's summary by class, and take it as ``known`` where another job has already computed it.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,28 +9,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.operators.column_stats import stacked_numbers
-from carestrata.operators.frames import broadcast_if_small, name_at
+from carestrata.operators.column_stats import ClassSummaries, stacked_numbers, summarize_by_class
+from carestrata.operators.frames import local_frame, name_at
 
 _CURVE = ["key", "label"]
 _CELLS_PER_BANDWIDTH = 32
 _KERNEL_REACH = 6
 
 
-def _values_and_ranges(frame: DataFrame, target: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _values_and_ranges(
+    frame: DataFrame, target: str, columns: Sequence[str], known: ClassSummaries | None
+) -> tuple[DataFrame, DataFrame]:
+    known = known or summarize_by_class(frame, target, columns)
+    rows = [
+        (key, label, summary.n_present, summary.low, summary.high, summary.sample_std)
+        for key, column in enumerate(columns)
+        for label, summary in known[column].items()
+        if summary.n_present
+    ]
+    schema = "key int, label int, total bigint, low double, high double, std double"
     values = stacked_numbers(frame, columns, f"{target} AS label").where("value IS NOT NULL")
-    ranges = values.groupBy(*_CURVE).agg(
-        F.count("*").alias("total"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.stddev_samp("value").alias("std"),
-    )
-    return values, broadcast_if_small(ranges)
+    return values, F.broadcast(local_frame(frame.sparkSession, rows, schema))
 
 
-def histograms(frame: DataFrame, target: str, columns: Sequence[str], bins: int = 35) -> DataFrame:
+def histograms(
+    frame: DataFrame, target: str, columns: Sequence[str], bins: int = 35, known: ClassSummaries | None = None
+) -> DataFrame:
     """Equal-width histograms of area 1, empty bins included. A constant column gets a range of width 1."""
-    values, ranges = _values_and_ranges(frame, target, columns)
+    values, ranges = _values_and_ranges(frame, target, columns, known)
     ranges = ranges.selectExpr(
         *_CURVE, "total", "IF(low = high, low - 0.5D, low) AS low", "IF(low = high, high + 0.5D, high) AS high"
     )
@@ -45,13 +54,15 @@ def histograms(frame: DataFrame, target: str, columns: Sequence[str], bins: int
     )
 
 
-def density_curves(frame: DataFrame, target: str, columns: Sequence[str], points: int = 1000) -> DataFrame:
+def density_curves(
+    frame: DataFrame, target: str, columns: Sequence[str], points: int = 1000, known: ClassSummaries | None = None
+) -> DataFrame:
     """Gaussian kernel densities with Scott's bandwidth, on a grid that is twice as wide as the data.
 
     All values are first pooled into cells far narrower than the bandwidth. Each cell then adds its weight
     to the grid points within the kernel's reach, so the cost per row doesn't depend on the grid.
     """
-    values, ranges = _values_and_ranges(frame, target, columns)
+    values, ranges = _values_and_ranges(frame, target, columns, known)
     curves = ranges.where("low < high").selectExpr(
         *_CURVE,
         "total",

@@ -1,14 +1,21 @@
 """Exploratory statistics of a table and of its classes. Null and NaN count as missing throughout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.literals import array, text
 from carestrata.functions.numeric import present_sql
 from carestrata.operators.cleaning import tukey_fences
-from carestrata.operators.column_stats import QUARTILES, exact_quantiles, stacked_numbers, summarize_texts
+from carestrata.operators.column_stats import (
+    QUARTILES,
+    ClassSummaries,
+    NumericSummary,
+    quantiles_from,
+    stacked_numbers,
+    summarize_texts,
+)
 from carestrata.operators.frames import local_frame, name_at, position_by, whole_summary
 from carestrata.session import run_together
 
@@ -19,12 +26,12 @@ _COLUMN_SUMMARY_SCHEMA = (
 )
 
 
-def describe_columns(frame: DataFrame) -> DataFrame:
-    """One row per column: moments and exact quartiles of numbers, or distinct count and mode of text."""
+def describe_columns(frame: DataFrame, summaries: Mapping[str, NumericSummary]) -> DataFrame:
+    """One row per column: the ``summaries`` and exact quartiles of numbers, or distinct count and mode of text."""
     types = dict(frame.dtypes)
     numbers, texts = run_together(
         frame.sparkSession,
-        lambda: exact_quantiles(frame, [name for name in types if types[name] != "string"]),
+        lambda: quantiles_from(frame, summaries),
         lambda: summarize_texts(frame, [name for name in types if types[name] == "string"]),
     )
 
@@ -70,7 +77,11 @@ def missing_values(frame: DataFrame) -> DataFrame:
         f"count_if({present_sql(name) if data_type in ('float', 'double') else f'`{name}`'} IS NULL) AS n_missing)"
         for name, data_type in frame.dtypes
     )
-    counts = frame.selectExpr("count(*) AS n_rows", f"{array(gaps)} AS gaps").selectExpr("n_rows", "inline(gaps)")
+    return rank_gaps(frame.selectExpr("count(*) AS n_rows", f"{array(gaps)} AS gaps").selectExpr("*", "inline(gaps)"))
+
+
+def rank_gaps(counts: DataFrame) -> DataFrame:
+    """``missing_values`` from rows of ``column_name``, ``n_rows`` and ``n_missing``."""
     return counts.where("n_missing > 0").select(
         "column_name",
         position_by(F.desc("n_missing"), "column_name").alias("position"),
@@ -80,12 +91,11 @@ def missing_values(frame: DataFrame) -> DataFrame:
     )
 
 
-def class_shares(frame: DataFrame, target: str) -> DataFrame:
-    """Each class's size and share, the weight that balances it, and negatives per positive."""
+def class_shares(sizes: DataFrame) -> DataFrame:
+    """Add to each ``label`` and its size ``n`` its share, the weight that balances it, and negatives per positive."""
     n, label, classes = F.col("n"), F.col("label"), whole_summary()
     total = F.sum(n).over(classes)
     negatives, positives = (F.sum(F.when(label == value, n).otherwise(0)).over(classes) for value in (0, 1))
-    sizes = frame.groupBy(F.col(target).alias("label")).agg(F.count("*").alias("n"))
     return sizes.withColumns(
         {
             "pct": 100.0 * n / total,
@@ -95,28 +105,20 @@ def class_shares(frame: DataFrame, target: str) -> DataFrame:
     )
 
 
-def mean_differences(frame: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+def mean_differences(spark: SparkSession, known: ClassSummaries, columns: Sequence[str]) -> DataFrame:
     """Each column's mean in class 0 and class 1, and how far they lie apart."""
-    means = stacked_numbers(frame, columns, target).groupBy("key").agg(
-        F.expr(f"avg(value) FILTER (WHERE {target} = 0) AS mean_low"),
-        F.expr(f"avg(value) FILTER (WHERE {target} = 1) AS mean_high"),
-    )
+    rows = [(name, *(known[name].get(label, NumericSummary()).mean for label in (0, 1))) for name in columns]
     delta = F.col("mean_high") - F.col("mean_low")
-    return _with_every_key(means, len(columns)).select(
-        name_at(columns, "key").alias("feature"),
-        "mean_low",
-        "mean_high",
-        delta.alias("delta"),
-        F.try_divide(100.0 * delta, F.col("mean_low")).alias("delta_pct"),
+    return local_frame(spark, rows, "feature string, mean_low double, mean_high double").withColumns(
+        {"delta": delta, "delta_pct": F.try_divide(100.0 * delta, F.col("mean_low"))}
     )
 
 
-def prevalence_by_class(frame: DataFrame, target: str, flags: Sequence[str]) -> DataFrame:
+def prevalence_by_class(spark: SparkSession, known: ClassSummaries, flags: Sequence[str]) -> DataFrame:
     """How common each 0/1 flag is in each class, among the rows where it is known."""
-    counts = stacked_numbers(frame, flags, f"{target} AS label").groupBy("label", "key").agg(
-        F.count("value").alias("n_known"), (100.0 * F.avg("value")).alias("prevalence_pct")
-    )
-    return counts.select("label", name_at(flags, "key").alias("flag"), "n_known", "prevalence_pct")
+    rows = [(label, flag, found.n_present, found.mean) for flag in flags for label, found in known[flag].items()]
+    shares = local_frame(spark, rows, "label int, flag string, n_known bigint, prevalence_pct double")
+    return shares.withColumn("prevalence_pct", 100.0 * F.col("prevalence_pct"))
 
 
 def ordered_crosstab(frame: DataFrame, target: str, column: str, levels: Sequence[str]) -> DataFrame:
@@ -161,12 +163,12 @@ def correlations(frame: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     )
 
 
-def rank_by_correlation(frame: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
-    """The columns from most protective to most risk-increasing."""
+def rank_by_correlation(pairs: DataFrame, target: str) -> DataFrame:
+    """The columns that ``correlations`` has paired with ``target``, from most protective to most risk-increasing."""
     r = F.col("r")
-    return correlations(frame, [(name, target) for name in columns]).select(
-        F.col("column_a").alias("feature"),
-        position_by(r.asc_nulls_last(), "column_a").alias("position"),
+    return pairs.where(F.col("column_a") == target).select(
+        F.col("column_b").alias("feature"),
+        position_by(r.asc_nulls_last(), "column_b").alias("position"),
         r,
         F.when(r > 0, "risk").when(r <= 0, "protective").alias("direction"),
     )

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.operators import distributions, profiling
+from carestrata.operators.column_stats import pool_summaries, summarize_by_class
+from carestrata.operators.frames import local_frame
 from carestrata.schema import ACTIVITY, ACTIVITY_LEVELS, FLAGS, PATIENT_ID, PATIENT_TYPES, TARGET
 from carestrata.session import run_together
 from carestrata.sources.tables import read_table
@@ -51,17 +53,19 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how unequal the risk classes are, and the training weights that even them out."""
-    return profiling.class_shares(read_table(spark, data_dir, "patients"), TARGET)
+    return profiling.class_shares(read_table(spark, data_dir, "patients").groupBy(TARGET).count().toDF("label", "n"))
 
 
 def class_mean_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each measure's mean between low-risk and high-risk patients."""
-    return profiling.mean_differences(read_table(spark, data_dir, "patients"), TARGET, MEASURES)
+    known = summarize_by_class(read_table(spark, data_dir, "patients"), TARGET, MEASURES)
+    return profiling.mean_differences(spark, known, MEASURES)
 
 
 def flag_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how common each comorbidity and a family history are in each risk class."""
-    return profiling.prevalence_by_class(read_table(spark, data_dir, "patients"), TARGET, FLAGS)
+    known = summarize_by_class(read_table(spark, data_dir, "patients"), TARGET, FLAGS)
+    return profiling.prevalence_by_class(spark, known, FLAGS)
 
 
 def activity_risk_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +82,8 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the measures from most protective to most risk-increasing."""
-    return profiling.rank_by_correlation(read_table(spark, data_dir, "patients"), TARGET, MEASURES)
+    pairs = profiling.correlations(read_table(spark, data_dir, "patients"), [(TARGET, name) for name in MEASURES])
+    return profiling.rank_by_correlation(pairs, TARGET)
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,29 +103,47 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every table of the exploratory profile under ``profile/`` and return the summary of each column."""
+    """Write every table of the exploratory profile under ``profile/`` and return the summary of each column.
+
+    One pass takes the moments of all numeric columns by class. Several tables follow from it alone, and it
+    gives the quantiles, histograms and density curves their ranges.
+    """
     patients = read_table(spark, data_dir, "patients")
     folder = Workspace.open(spark, out_dir) / "profile"
-    sections = (
-        missing_value_profile,
-        class_balance,
-        class_mean_differences,
-        flag_prevalence,
-        activity_risk_crosstab,
-        correlation_matrix,
-        target_correlations,
-        class_histograms,
-        class_density_curves,
-    )
 
-    def write_section(section) -> None:
-        folder.write_table(section.__name__, section(spark, data_dir))
+    def write_correlations() -> None:
+        matrix = folder.write_table("correlation_matrix", correlation_matrix(spark, data_dir))
+        folder.write_table("target_correlations", profiling.rank_by_correlation(matrix, TARGET))
 
     summary, *_ = run_together(
         spark,
-        lambda: profiling.describe_columns(patients),
+        lambda: _write_moment_sections(folder, patients),
         lambda: folder.write_table("preview", patients.orderBy(PATIENT_ID).limit(PREVIEW_ROWS)),
-        *(partial(write_section, section) for section in sections),
+        lambda: folder.write_table("activity_risk_crosstab", activity_risk_crosstab(spark, data_dir)),
+        write_correlations,
     )
-    folder.write_json("schema.json", {"n_rows": summary.first().n_rows, "columns": dict(patients.dtypes)})
-    return folder.write_table("column_summary", summary.coalesce(1))
+    return summary
+
+
+def _write_moment_sections(folder: Workspace, patients: DataFrame) -> DataFrame:
+    spark = folder.spark
+    known = summarize_by_class(patients, TARGET, [name for name, kind in patients.dtypes if kind != "string"])
+
+    def write_summary() -> DataFrame:
+        pooled = {name: pool_summaries(by_class.values()) for name, by_class in known.items()}
+        summary = profiling.describe_columns(patients, pooled).coalesce(1)
+        gaps = summary.selectExpr("column_name", "n_rows", "n_rows - n_present AS n_missing")
+        folder.write_table("missing_value_profile", profiling.rank_gaps(gaps))
+        folder.write_json("schema.json", {"n_rows": pooled[TARGET].n_rows, "columns": dict(patients.dtypes)})
+        return folder.write_table("column_summary", summary)
+
+    sizes = local_frame(spark, [(label, found.n_rows) for label, found in known[TARGET].items()], "label int, n bigint")
+    sections = {
+        "class_balance": profiling.class_shares(sizes),
+        "class_mean_differences": profiling.mean_differences(spark, known, MEASURES).coalesce(1),
+        "flag_prevalence": profiling.prevalence_by_class(spark, known, FLAGS).coalesce(1),
+        "class_histograms": distributions.histograms(patients, TARGET, KEY_MEASURES, known=known),
+        "class_density_curves": distributions.density_curves(patients, TARGET, KEY_MEASURES, known=known),
+    }
+    writes = (partial(folder.write_table, name, table) for name, table in sections.items())
+    return run_together(spark, write_summary, *writes)[0]

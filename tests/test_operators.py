@@ -68,24 +68,49 @@ def test_only_small_sides_are_broadcast(spark):
     assert broadcast_if_small(rows, max_rows=6).collect() == rows.collect()
 
 
-def test_free_text_is_refused_as_a_category(spark):
-    with pytest.raises(ValueError, match="levels"):
-        distinct_levels(spark.range(20_000).selectExpr("string(id) AS note"), ["note"])
+def test_the_limit_on_category_levels_is_a_parameter(spark):
+    notes = spark.range(20_000).selectExpr("string(id) AS note")
+    with pytest.raises(ValueError, match="max_levels=10000"):
+        distinct_levels(notes, ["note"])
+    assert len(distinct_levels(notes, ["note"], max_levels=20_000)["note"]) == 20_000
 
 
-def test_a_keyed_table_survives_replays_and_unfinished_writes(spark, tmp_path):
-    def rows(pairs):
-        return local_frame(spark, pairs, "key int, value string")
+def keyed_rows(spark, values: dict):
+    return local_frame(spark, values.items(), "key int, value string").coalesce(1)
+
 
-    table, expected = KeyedTable(Workspace.open(spark, tmp_path), ["key"], rows([]).schema, snapshot_every=3), {}
+def test_a_keyed_table_survives_replays_and_unfinished_writes(spark, tmp_path):
+    table, states = KeyedTable(Workspace.open(spark, tmp_path), ["key"], keyed_rows(spark, {}).schema), [{}]
     assert table.read().isEmpty()
     for version in (0, 1, 2, 2, 3, 3, 4):
         changes = {version: "new", 0: f"v{version}"}
-        table.upsert(rows(changes.items()), version)
-        expected.update(changes)
-        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    rows([(0, "unfinished")]).write.parquet(str(tmp_path / "version=5"))
-    assert table.next_version() == 5 and dict(table.read().collect()) == expected
+        table.upsert(keyed_rows(spark, changes), version)
+        states.append(states[-1] | changes)
+        assert sorted(map(tuple, table.read().collect())) == sorted(states[-1].items())
+    keyed_rows(spark, {0: "unfinished"}).write.parquet(str(tmp_path / "rows-5"))
+    table.folder.write_lines("_pointer_1.json", ['{"version": 5, "par'])
+    assert table.next_version() == 5 and dict(table.read().collect()) == states[-1]
+
+
+def test_a_keyed_table_is_rewritten_only_for_large_changes_and_keeps_few_folders(spark, tmp_path):
+    def open_table() -> KeyedTable:
+        return KeyedTable(Workspace.open(spark, tmp_path), ["key"], keyed_rows(spark, {}).schema, max_changes=2)
+
+    def folders() -> list[str]:
+        return sorted(path.name for path in tmp_path.iterdir() if path.is_dir())
+
+    table, expected = open_table(), {}
+    for version, n_rows in enumerate([5000, 1, 2, 3, 4, 5, 4000, 1]):
+        changes = {key: f"{version} {key**3}" for key in range(n_rows)}
+        table.upsert(keyed_rows(spark, changes), version)
+        expected |= changes
+        assert len(folders()) <= 4 and any(name.startswith("snapshot") for name in folders()) == (version >= 6)
+    assert dict(table.read().collect()) == expected and folders() == ["rows-7", "snapshot-6"]
+
+    later_run = open_table()
+    for version in (8, 9):
+        later_run.upsert(keyed_rows(spark, expected), version)
+    assert [path.rpartition("/")[2] for path in later_run.replaced_folders()] == ["rows-7", "snapshot-6"]
 
 
 def test_a_stage_is_rebuilt_only_if_unfinished_or_outdated(spark, tmp_path):
@@ -98,8 +123,9 @@ def test_a_stage_is_rebuilt_only_if_unfinished_or_outdated(spark, tmp_path):
     assert builds == ["a", "b", "again"]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -11,7 +11,7 @@ from carestrata.operators.column_stats import Bracket, exact_quantiles, values_a
 from carestrata.operators.distributions import density_curves
 from carestrata.operators.frames import local_frame
 from carestrata.plans import profiling
-from tests.support import column, read_rows, rows_of
+from tests.support import assert_same_rows, column, read_rows, rows_of
 
 
 def test_ranks_are_exact_for_hostile_values_and_a_tiny_histogram(spark):
@@ -92,3 +92,5 @@ def test_the_profile_stores_every_section(spark, awkward_dir, tmp_path):
         "class_density_curves": 12_000,
     }
     assert '"n_rows": 240' in (tmp_path / "profile/schema.json").read_text()
+    for name, key in (("missing_value_profile", "position"), ("class_balance", "label"), ("target_correlations", "r")):
+        assert_same_rows(read_rows(tmp_path / "profile" / name), getattr(profiling, name)(spark, awkward_dir), key)
