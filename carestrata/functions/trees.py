@@ -45,6 +45,20 @@ class TreeEnsemble(NamedTuple):
             np.array([node.cover for node in nodes], dtype=float),
         )
 
+    def to_nodes(self) -> list[dict]:
+        """The records that ``from_nodes`` reads."""
+
+        def below(tree: int, node: int, at: int) -> Iterator[dict]:
+            record = {"tree": tree, "node": node, "cover": int(self.cover[at])}
+            if self.children[at, 0] == at:
+                yield record | {"leaf": float(self.value[at])}
+                return
+            yield record | {"feature": int(self.feature[at]), "threshold": float(self.threshold[at])}
+            for side, child in enumerate(self.children[at], start=1):
+                yield from below(tree, 2 * node + side, child)
+
+        return [record for tree, root in enumerate(self.roots) for record in below(tree, 0, root)]
+
     @property
     def base_value(self) -> float:
         """The mean score over the training rows."""
@@ -54,12 +68,12 @@ class TreeEnsemble(NamedTuple):
 
 def ensemble_scores(trees: TreeEnsemble, points: np.ndarray) -> np.ndarray:
     """The sum of the leaves that each row of ``points`` reaches."""
-    rows, scores = np.arange(len(points)), np.zeros(len(points))
+    rows, scores, children = np.arange(len(points)), np.zeros(len(points)), trees.children.ravel()
     for root in trees.roots:
         node, previous = np.full(len(points), root), None
         while not np.array_equal(node, previous):
             goes_right = points[rows, trees.feature[node]] > trees.threshold[node]
-            node, previous = trees.children.ravel()[2 * node + goes_right], node
+            node, previous = children[2 * node + goes_right], node
         scores += trees.value[node]
     return scores
 

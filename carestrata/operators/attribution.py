@@ -1,4 +1,4 @@
-"""Why a patient got their score. Inputs carry the ``vector`` that a release's ``encode`` adds."""
+"""Why a patient got their score. Inputs carry the model's feature vector."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.functions.literals import array, number
-from carestrata.functions.trees import tree_shapley_values
-from carestrata.functions.vectors import compiled_apart
+from carestrata.functions.trees import TreeEnsemble, tree_score, tree_shapley_values
+from carestrata.functions.vectors import affine, compiled_apart
 from carestrata.operators.frames import local_frame, name_at, position_by
 from carestrata.operators.release import Release
 from carestrata.schema import PATIENT_ID
@@ -17,32 +17,42 @@ TOP_FEATURES = 15
 _EXPLANATION = "patient_id string, base_value double, attributions array<double>, log_odds double"
 
 
-def explain_linear(encoded: DataFrame, release: Release) -> DataFrame:
-    """Split each linear score into the cohort's mean score and one contribution per feature."""
-    width = len(release.coefficients)
-    means = encoded.selectExpr(*(f"coalesce(avg(vector[{i}]), 0D)" for i in range(width))).first()
-    terms = list(zip(release.coefficients, means))
-    contributions = (f"{number(weight)} * (vector[{i}] - {number(mean)})" for i, (weight, mean) in enumerate(terms))
-    return encoded.select(
-        PATIENT_ID,
-        F.lit(release.intercept + sum(weight * mean for weight, mean in terms)).alias("base_value"),
-        F.expr(array(contributions)).alias("attributions"),
-        release.log_odds("linear").alias("log_odds"),
+def explain_linear(rows: DataFrame, coefficients: Sequence[float], intercept: float, vector: str) -> DataFrame:
+    """Add the linear ``score``, its mean over the rows as ``base_value``, and each feature's ``attributions``."""
+    means = rows.selectExpr(*(f"coalesce(avg({vector}[{i}]), 0D)" for i in range(len(coefficients)))).first()
+    terms = list(zip(coefficients, means))
+    contributions = (f"{number(weight)} * ({vector}[{i}] - {number(mean)})" for i, (weight, mean) in enumerate(terms))
+    return rows.withColumns(
+        {
+            "score": affine(vector, coefficients, intercept),
+            "base_value": F.lit(intercept + sum(weight * mean for weight, mean in terms)),
+            "attributions": F.expr(array(contributions)),
+        }
     )
 
 
-def explain_trees(encoded: DataFrame, release: Release) -> DataFrame:
-    """Split each boosted score into its base value and exact Shapley values. A release without trees gives no rows."""
-    if release.trees is None:
-        return local_frame(encoded.sparkSession, [], _EXPLANATION)
-    return encoded.select(
-        PATIENT_ID,
-        F.lit(release.trees.base_value).alias("base_value"),
-        tree_shapley_values(release.trees, "vector").alias("attributions"),
-        release.log_odds("trees").alias("log_odds"),
+def explain_trees(rows: DataFrame, trees: TreeEnsemble, vector: str) -> DataFrame:
+    """Add the trees' ``score``, their ``base_value``, and exact Shapley values as ``attributions``."""
+    return rows.withColumns(
+        {
+            "score": tree_score(trees, vector),
+            "base_value": F.lit(trees.base_value),
+            "attributions": tree_shapley_values(trees, vector),
+        }
     )
 
 
+def explain_release(encoded: DataFrame, release: Release, kind: str) -> DataFrame:
+    """Split each patient's log-odds under one model of a release. Without such a model there are no rows."""
+    if kind not in release.kinds:
+        return local_frame(encoded.sparkSession, [], _EXPLANATION)
+    if kind == "linear":
+        explained = explain_linear(encoded, release.coefficients, release.intercept, "vector")
+    else:
+        explained = explain_trees(encoded, release.trees, "vector")
+    return explained.selectExpr(PATIENT_ID, "base_value", "attributions", "score AS log_odds")
+
+
 def rank_features(explained: DataFrame, names: Sequence[str], count: int = TOP_FEATURES) -> DataFrame:
     """The features with the largest mean absolute attribution, and the range of their attributions."""
     features = explained.select(F.posexplode("attributions").alias("index", "value")).groupBy("index").agg(
@@ -57,14 +67,14 @@ def rank_features(explained: DataFrame, names: Sequence[str], count: int = TOP_F
     ).where(F.col("position") <= count)
 
 
-def with_strongest(encoded: DataFrame, weights: Sequence[float], count: int = TOP_DRIVERS) -> DataFrame:
+def with_strongest(encoded: DataFrame, weights: Sequence[float], vector: str, count: int = TOP_DRIVERS) -> DataFrame:
     """Add ``strongest``: the largest ``struct<impact, index>`` in descending order, with ties to the later feature.
 
     An impact is the absolute vector entry times its weight. The plain numbers are sorted and then looked up
     again, which is several times faster than sorting structs.
     """
     width = len(weights)
-    backwards = array(f"coalesce(abs(vector[{i}]) * {number(weights[i])}, 0D)" for i in reversed(range(width)))
+    backwards = array(f"coalesce(abs({vector}[{i}]) * {number(weights[i])}, 0D)" for i in reversed(range(width)))
     found = encoded.withColumn("backwards", compiled_apart(backwards)).withColumn("ranked", F.sort_array("backwards"))
     entries = []
     for place in range(count):
@@ -76,10 +86,16 @@ def with_strongest(encoded: DataFrame, weights: Sequence[float], count: int = TO
     return found.select(*encoded.columns, F.expr(array(entries)).alias("strongest"))
 
 
+def with_top_drivers(encoded: DataFrame, names: Sequence[str], weights: Sequence[float], vector: str) -> DataFrame:
+    """Add ``top_drivers``, the names of the features that ``with_strongest`` finds."""
+    drivers = F.array(*(name_at(names, f"strongest[{place}].index") for place in range(TOP_DRIVERS)))
+    return with_strongest(encoded, weights, vector).withColumn("top_drivers", drivers).drop("strongest")
+
+
 def strongest_drivers(encoded: DataFrame, release: Release) -> DataFrame:
     """Each patient's most unusual features, weighted by the model's importances or else by its coefficients."""
     weights = release.coefficient_sizes if release.importances is None else release.importances
-    drivers = with_strongest(encoded, weights).select("*", F.posexplode("strongest").alias("rank", "entry"))
+    drivers = with_strongest(encoded, weights, "vector").select("*", F.posexplode("strongest").alias("rank", "entry"))
     return drivers.select(
         PATIENT_ID,
         (F.col("rank") + 1).alias("position"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.care_rules import care_actions, risk_tier
 from carestrata.functions.clinical import form_violations, passes_form
-from carestrata.operators.attribution import TOP_DRIVERS, with_strongest
-from carestrata.operators.frames import name_at
+from carestrata.operators.attribution import with_top_drivers
 from carestrata.operators.release import Release
 
 PLAN_COLUMNS = (
@@ -36,14 +35,11 @@ def decide_care(scored: DataFrame) -> DataFrame:
     return scored.withColumn("risk_tier", risk_tier(F.col("risk_prob"))).withColumn("actions", care_actions())
 
 
-def plan_care(assessments: DataFrame, release: Release) -> DataFrame:
-    """Add the columns of a care plan to accepted assessments."""
+def plan_care(assessments: DataFrame, release: Release, kind: str = "linear") -> DataFrame:
+    """Add the columns of a care plan to accepted assessments, by one ``kind`` of a release's risk models."""
     segmented = release.segments.assign(release.encode(assessments), "vector")
-    drivers = [name_at(release.feature_names, f"strongest[{i}].index") for i in range(TOP_DRIVERS)]
-    scored = with_strongest(segmented, release.coefficient_sizes).withColumns(
-        {"risk_prob": release.probability("linear"), "top_drivers": F.array(*drivers)}
-    )
-    return decide_care(scored).drop("vector", "strongest", "squared_distance")
+    explained = with_top_drivers(segmented, release.feature_names, release.driver_weights(kind), "vector")
+    return decide_care(explained.withColumn("risk_prob", release.probability(kind))).drop("vector", "squared_distance")
 
 
 def action_workload(plans: DataFrame) -> DataFrame:

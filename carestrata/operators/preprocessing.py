@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from carestrata.functions.clinical import activity_value_sql, has_level_sql
 from carestrata.functions.literals import array, number
 from carestrata.operators.cleaning import CleaningRules, clean
-from carestrata.operators.column_stats import NumericSummary, distinct_levels, summarize_numbers
-from carestrata.schema import ACTIVITY, ACTIVITY_LEVELS, ONE_HOT, SCALED
+from carestrata.operators.column_stats import MAX_LEVELS, NumericSummary, distinct_levels, summarize_numbers
+from carestrata.schema import ACTIVITY, ACTIVITY_LEVELS, FLAGS, ONE_HOT, SCALED
 from carestrata.session import run_together
 
 
@@ -41,13 +41,19 @@ def _scaling(summary: NumericSummary) -> tuple[float, float]:
 class CohortPreprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns fill values, outlier fences, scaling and category levels from a cohort."""
 
+    maxLevels = Param(Params._dummy(), "maxLevels", "most one-hot levels in all; more point to free text and are refused")
+
+    def __init__(self, maxLevels: int = MAX_LEVELS):
+        super().__init__()
+        self._set(maxLevels=maxLevels)
+
     def _fit(self, dataset: DataFrame) -> CohortPreprocessorModel:
         rules = CleaningRules.fit(dataset)
         cleaned = rules.apply(dataset)
         summaries, levels = run_together(
             dataset.sparkSession,
             lambda: summarize_numbers(cleaned, SCALED),
-            lambda: distinct_levels(cleaned, ONE_HOT),
+            lambda: distinct_levels(cleaned, ONE_HOT, self.getOrDefault(self.maxLevels)),
         )
         scaling = {name: _scaling(summary) for name, summary in summaries.items()}
         return CohortPreprocessorModel()._set(fills=rules.fills, fences=rules.fences, scaling=scaling, levels=levels)
@@ -78,6 +84,15 @@ class CohortPreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritabl
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
+    def stand_in(self, feature: Feature) -> float:
+        """The unscaled number that takes the place of a missing value: the column's fill, else its mean, else 0."""
+        fill = self.getOrDefault(self.fills).get(feature.name)
+        if feature.name == ACTIVITY:
+            return float(ACTIVITY_LEVELS.index(fill)) if fill in ACTIVITY_LEVELS else 0.0
+        if fill is not None:
+            return fill
+        return 0.0 if feature.name in FLAGS else feature.center or 0.0
+
     def clean(self, records: DataFrame) -> DataFrame:
         """All records, filled, capped and with the derived columns, but unscaled."""
         return clean(records, self.getOrDefault(self.fills), self.getOrDefault(self.fences))

@@ -20,6 +20,7 @@ from carestrata.session import checkpoint
 
 _BANDS_PER_TASK = 4
 _BINS_PER_LOG_ODD = 256
+_CLASSES = ("positives", "negatives")
 
 # The positive-negative pairs that a row of counts settles in the positives' favour; ties count half.
 _PAIRS_WON = "negatives * (running_positives - positives / 2)"
@@ -33,25 +34,38 @@ def band_edges(scores: DataFrame) -> list[float]:
     return sorted(set(scores.where(is_ranked()).approxQuantile("probability", levels, 0.25 / bands)))
 
 
-def _with_running_sums(banded: DataFrame, groups: Sequence[str], *columns: str) -> DataFrame:
-    """Add each column's ``running_`` sum from the group's highest threshold down, and the group's ``total_``."""
-    keys = [*groups, "band"]
-    group = Window.partitionBy(*groups)
-    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    within_band = Window.partitionBy(*keys).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    bands = banded.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
-    bands = bands.select(
-        *keys,
-        *(F.coalesce(F.sum(name).over(higher_bands), F.lit(0)).alias(f"above_{name}") for name in columns),
-        *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
+def _down_the_band(name: str, groups: Sequence[str]) -> Column:
+    """A column's running sum from its band's highest threshold down."""
+    band = Window.partitionBy(*groups, "band").orderBy(F.desc("threshold"))
+    return F.sum(name).over(band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _in_higher_bands(amount: Column | str, groups: Sequence[str]) -> Column:
+    """In a table with a row per band, the sum over the group's higher bands."""
+    higher = Window.partitionBy(*groups).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(higher), F.lit(0))
+
+
+def _band_totals(counts: DataFrame, groups: Sequence[str], *also: str) -> DataFrame:
+    """Per band, its ``band_`` sums, and each class's count ``above_`` it and in ``total_``."""
+    bands = counts.groupBy(*groups, "band").agg(*(F.sum(name).alias(f"band_{name}") for name in (*_CLASSES, *also)))
+    return bands.select(
+        "*",
+        *(_in_higher_bands(f"band_{name}", groups).alias(f"above_{name}") for name in _CLASSES),
+        *(F.sum(f"band_{name}").over(Window.partitionBy(*groups)).alias(f"total_{name}") for name in _CLASSES),
     )
-    inside = banded.withColumns({f"running_{name}": F.sum(name).over(within_band) for name in columns})
-    running = {f"running_{name}": F.col(f"running_{name}") + F.col(f"above_{name}") for name in columns}
-    return inside.join(bands, keys).withColumns(running).drop(*(f"above_{name}" for name in columns))
 
 
-def rank_scores(scores: DataFrame, groups: Sequence[str], edges: Sequence[float], *also: Column) -> DataFrame:
-    """One row per group and distinct ``probability``, as ``threshold``, with its own and its running class counts.
+def _running_in_band(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return counts.withColumns({f"running_{name}": _down_the_band(name, groups) for name in _CLASSES})
+
+
+def _running_in_group(joined: DataFrame) -> DataFrame:
+    return joined.withColumns({f"running_{name}": F.expr(f"running_{name} + above_{name}") for name in _CLASSES})
+
+
+def count_scores(scores: DataFrame, groups: Sequence[str], edges: Sequence[float], *also: Column) -> DataFrame:
+    """One row per group and distinct ``probability``, as ``threshold``, with its class counts and its ``band``.
 
     Rows that can't be ranked share a null threshold and count as neither class. They still reach the
     aggregates in ``also``, which saves a second pass over the scores.
@@ -63,7 +77,14 @@ def rank_scores(scores: DataFrame, groups: Sequence[str], edges: Sequence[float]
     )
     splits = [-math.inf, 0.0, *(edge for edge in edges if edge > 0), math.inf]
     banded = Bucketizer(splits=splits, inputCol="threshold", outputCol="band").transform(counts)
-    return _with_running_sums(banded.fillna({"band": 0.0}), groups, "positives", "negatives")
+    return banded.fillna({"band": 0.0})
+
+
+def rank_scores(scores: DataFrame, groups: Sequence[str], edges: Sequence[float], *also: Column) -> DataFrame:
+    """``count_scores`` with each class's ``running_`` count from the highest threshold down, and its ``total_``."""
+    counts = count_scores(scores, groups, edges, *also)
+    joined = _running_in_band(counts, groups).join(_band_totals(counts, groups), [*groups, "band"])
+    return _running_in_group(joined).drop(*(f"{part}_{name}" for part in ("band", "above") for name in _CLASSES))
 
 
 def _area_aggregates() -> list[Column]:
@@ -80,9 +101,19 @@ def curve_areas(ranked: DataFrame, groups: Sequence[str], *also: Column) -> Data
     return ranked.groupBy(*groups).agg(*counts, *_area_aggregates(), *also)
 
 
-def roc_points(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Every point of each ROC curve, with the trapezoid area up to it. Groups that lack a class are left out."""
-    points = _with_running_sums(ranked.withColumn("pairs_won", F.expr(_PAIRS_WON)), groups, "pairs_won")
+def roc_points(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Every point of each ROC curve, with the trapezoid area up to it. Groups that lack a class are left out.
+
+    The ``count_scores`` are sorted once. The pairs won up to a point are those won inside its band, those that
+    the band's negatives so far lose to all positives above it, and those of the higher bands.
+    """
+    inside = _running_in_band(counts.select(*groups, "band", "threshold", *_CLASSES), groups)
+    inside = inside.withColumn("won", F.expr(_PAIRS_WON))
+    inside = checkpoint(inside.withColumn("running_won", _down_the_band("won", groups)))
+    above_won = _in_higher_bands(F.expr("band_won + double(band_negatives) * above_positives"), groups)
+    bands = broadcast_if_small(_band_totals(inside, groups, "won").withColumn("above_won", above_won))
+    pairs_won = F.expr("running_won + double(running_negatives) * above_positives + above_won")
+    points = _running_in_group(inside.join(bands, [*groups, "band"]).withColumn("running_pairs_won", pairs_won))
     return points.where("positives + negatives > 0 AND total_positives > 0 AND total_negatives > 0").selectExpr(
         *groups,
         "threshold",

@@ -55,6 +55,10 @@ class Release:
     def coefficient_sizes(self) -> list[float]:
         return [abs(coefficient) for coefficient in self.coefficients]
 
+    def driver_weights(self, kind: str) -> Sequence[float]:
+        """How much each feature counts in one of the models. Trees without importances count all alike."""
+        return self.coefficient_sizes if kind == "linear" else self.importances or [1.0] * len(self.feature_names)
+
     def encode(self, records: DataFrame, vector: str = "vector") -> DataFrame:
         """Add the scaled feature vector. Missing values take the saved fills, and nothing is capped."""
         features = zip(self.feature_names, self.fills, self.centers, self.spreads, strict=True)

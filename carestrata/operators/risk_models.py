@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from carestrata.functions.classification import decision
 from carestrata.operators.frames import local_frame
 from carestrata.schema import PATIENT_ID, SEED
 
+FIT_COLUMNS = {"featuresCol": "vector", "weightCol": "weight"}
+
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -31,11 +33,12 @@ def laid_out_for_fitting(
 ) -> DataFrame:
     """Rows in even partitions and in a fixed order.
 
-    Fits draw their random samples by row position, so this is what makes a rerun, or a partition rebuilt
-    after the loss of an executor, draw the same rows.
+    Fits draw their random samples by row position. The layout depends on the rows alone, so a rerun, a
+    cluster of another size, or a partition rebuilt after the loss of an executor draws the same rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / min_rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    # Every pass pays for each task, so their number grows only with the root of the rows until they are full.
+    most = n_rows / min_rows_per_task
+    tasks = math.ceil(max(min(most, 2 * math.sqrt(most)), n_rows / _MAX_ROWS_PER_TASK, 1))
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
@@ -72,10 +75,10 @@ class TrainingSet:
             frame.unpersist()
 
 
-_COLUMNS = {"featuresCol": "vector", "weightCol": "weight"}
-
-
-def _fit(estimator: Estimator, train: TrainingSet, min_rows_per_task: int = _MIN_ROWS_PER_TASK) -> PipelineModel:
+def fit_weighted(
+    estimator: Estimator, train: TrainingSet, min_rows_per_task: int = _MIN_ROWS_PER_TASK
+) -> PipelineModel:
+    """Fit an estimator that reads ``FIT_COLUMNS`` on the class-balanced rows."""
     with train.weighted(min_rows_per_task) as rows:
         return PipelineModel([estimator.fit(rows)])
 
@@ -85,22 +88,22 @@ def fit_logistic_regression(train: TrainingSet) -> PipelineModel:
 
     Spark averages the loss instead, so the same optimum needs a penalty of one over the total weight.
     """
-    estimator = LogisticRegression(regParam=1 / train.size, standardization=False, maxIter=1000, tol=1e-8, **_COLUMNS)
-    return _fit(estimator, train)
+    estimator = LogisticRegression(regParam=1 / train.size, standardization=False, maxIter=1000, **FIT_COLUMNS)
+    return fit_weighted(estimator, train)
 
 
 def fit_random_forest(train: TrainingSet) -> PipelineModel:
     """Grow 200 bootstrapped trees of depth 10. Its passes are few and heavy, so it uses smaller tasks."""
     estimator = RandomForestClassifier(
-        numTrees=200, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED, **_COLUMNS
+        numTrees=200, maxDepth=10, minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=SEED, **FIT_COLUMNS
     )
-    return _fit(estimator, train, min_rows_per_task=1000)
+    return fit_weighted(estimator, train, min_rows_per_task=1000)
 
 
 def fit_gradient_boosting(train: TrainingSet) -> PipelineModel:
     """Boost 200 trees of depth 4 on log loss, each on a random 80% of the rows."""
-    estimator = GBTClassifier(maxIter=200, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, seed=SEED, **_COLUMNS)
-    return _fit(estimator, train)
+    estimator = GBTClassifier(maxIter=200, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, seed=SEED, **FIT_COLUMNS)
+    return fit_weighted(estimator, train)
 
 
 RISK_MODELS: Mapping[str, Callable[[TrainingSet], PipelineModel]] = {
@@ -117,13 +120,15 @@ def score_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", decision(F.col("probability")))
 
 
-def feature_weights(model: PipelineModel, names: Sequence[str]) -> list[tuple[str, float]]:
-    """Each feature's name with its coefficient in a linear model, or its importance in a tree model."""
+def feature_weights(model: PipelineModel) -> list[float]:
+    """Each feature's coefficient in a linear model, or its importance in a tree model."""
     classifier = model.stages[-1]
-    weights = classifier.featureImportances if hasattr(
-        type(classifier), "featureImportances"
-    ) else classifier.coefficients
-    return list(zip(names, weights.toArray().tolist(), strict=True))
+    is_linear = isinstance(classifier, LogisticRegressionModel)
+    return (classifier.coefficients if is_linear else classifier.featureImportances).toArray().tolist()
+
+
+def weight_sizes(model: PipelineModel) -> list[float]:
+    return [abs(weight) for weight in feature_weights(model)]
 
 
 def extreme_coefficients(spark: SparkSession, weights: Sequence[tuple[str, float]], count: int = 10) -> DataFrame:

@@ -1,23 +1,25 @@
-"""The settings that are searched for each family of tree ensembles."""
+"""The settings that are searched for each family of tree ensembles, and the estimators they stand for."""
 
 import math
 import random
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
 
-from carestrata.operators.tree_growth import EnsembleSpec
+from pyspark.ml import Estimator
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+
+from carestrata.operators.risk_models import FIT_COLUMNS
 from carestrata.schema import SEED
 
-TRIALS = 30
-SIZES_PER_SETTING = 6
+# Per family and setting, the value that lies at a given share of the setting's range.
+SearchSpace = Mapping[str, Mapping[str, Callable[[float], object]]]
 
 
-def _one_of(values) -> Callable[[float], object]:
+def _one_of(values: Sequence) -> Callable[[float], object]:
     return lambda share: values[int(share * len(values))]
 
 
-def _whole(low: int, high: int) -> Callable[[float], int]:
-    return _one_of(range(low, high + 1))
+def _whole(low: int, high: int, step: int = 1) -> Callable[[float], int]:
+    return _one_of(range(low, high + 1, step))
 
 
 def _uniform(low: float, high: float) -> Callable[[float], float]:
@@ -28,65 +30,84 @@ def _log_uniform(low: float, high: float) -> Callable[[float], float]:
     return lambda share: round(low * (high / low) ** share, 4)
 
 
-# The numbers of trees that every family tries, and each family's other settings with their inclusive ranges.
-N_ESTIMATORS = range(100, 401, 50)
+# Each family's settings with their inclusive ranges.
+_SIZE = {"n_estimators": _whole(100, 400, 50)}
 _BOOSTING = {
-    "learning_rate": _log_uniform(0.01, 0.2), "subsample": _uniform(0.6, 1), "colsample_bytree": _uniform(0.6, 1)
+    "learning_rate": _log_uniform(0.01, 0.2),
+    "subsample": _uniform(0.6, 1),
+    "colsample_bytree": _uniform(0.6, 1),
 }
-SEARCH_SPACES = {
+FULL_SEARCH: SearchSpace = {
     "random_forest": {
+        **_SIZE,
         "max_depth": _whole(5, 20),
         "min_samples_split": _whole(2, 12),
         "min_samples_leaf": _whole(1, 8),
         "max_features": _one_of(("sqrt", "log2", "all")),
     },
     "boosted_depthwise": {
-        "max_depth": _whole(3, 10), **_BOOSTING, "min_child_weight": _whole(1, 8), "gamma": _uniform(0, 2)
+        **_SIZE,
+        "max_depth": _whole(3, 10),
+        **_BOOSTING,
+        "min_child_weight": _whole(1, 8),
+        "gamma": _uniform(0, 2),
     },
     "boosted_leafwise": {
-        "max_depth": _whole(3, 12), "num_leaves": _whole(15, 127), **_BOOSTING, "min_child_samples": _whole(5, 30)
+        **_SIZE,
+        "max_depth": _whole(3, 12),
+        "num_leaves": _whole(15, 127),
+        **_BOOSTING,
+        "min_child_samples": _whole(5, 30),
     },
 }
 
+# The same settings for small models. Boosting costs a pass per tree and level, so it takes few, long steps.
+_FEW_STEPS = {"n_estimators": _whole(10, 25, 5), "max_depth": _whole(2, 3), "learning_rate": _log_uniform(0.15, 0.4)}
+COMPACT_SEARCH: SearchSpace = {
+    "random_forest": {**FULL_SEARCH["random_forest"], "n_estimators": _whole(20, 60, 10), "max_depth": _whole(4, 8)},
+    "boosted_depthwise": {**FULL_SEARCH["boosted_depthwise"], **_FEW_STEPS},
+    "boosted_leafwise": {**FULL_SEARCH["boosted_leafwise"], **_FEW_STEPS, "num_leaves": _whole(4, 15)},
+}
+
 
-class Proposal(NamedTuple):
-    """Trials that differ only in their number of trees. A smaller ensemble is the start of a larger one."""
-
-    family: str
-    settings: Mapping[str, object]
-    trial_of_size: Mapping[int, int]
-
-    def params(self, size: int) -> dict:
-        return {"n_estimators": size, **self.settings}
-
-    def spec(self, width: int) -> EnsembleSpec:
-        """How to grow these trials' ensemble on ``width`` features."""
-        settings, sizes = self.settings, sorted(self.trial_of_size)
-        if self.family == "random_forest":
-            tried = {"sqrt": math.sqrt(width), "log2": math.log2(width), "all": width}[settings["max_features"]]
-            limits = {"min_split_rows": settings["min_samples_split"], "min_leaf_rows": settings["min_samples_leaf"]}
-        else:
-            tried = width * settings["colsample_bytree"]
-            limits = {"learning_rate": settings["learning_rate"], "subsample": settings["subsample"]}
-            if self.family == "boosted_depthwise":
-                limits.update(l2=1.0, min_leaf_weight=settings["min_child_weight"], min_gain=settings["gamma"])
-            else:
-                limits.update(max_leaves=settings["num_leaves"], min_leaf_rows=settings["min_child_samples"])
-        return EnsembleSpec(sizes, settings["max_depth"], max(int(tried), 1), **limits)
-
-
-def propose(
-    family: str, trials: int = TRIALS, sizes_per_setting: int = SIZES_PER_SETTING, seed: int = SEED
-) -> list[Proposal]:
-    """Trials 1 to ``trials`` of a family. Settings form a Latin hypercube, so that a few cover every range."""
-    draw, firsts = random.Random(f"{seed} {family}"), range(1, trials + 1, sizes_per_setting)
-    strata = {name: draw.sample(range(len(firsts)), len(firsts)) for name in SEARCH_SPACES[family]}
-    proposals = []
-    for index, first in enumerate(firsts):
-        settings = {
-            name: value_at((strata[name][index] + draw.random()) / len(firsts))
-            for name, value_at in SEARCH_SPACES[family].items()
-        }
-        sizes = sorted(draw.sample(N_ESTIMATORS, min(sizes_per_setting, trials + 1 - first)))
-        proposals.append(Proposal(family, settings, {size: trial for trial, size in enumerate(sizes, start=first)}))
-    return proposals
+def propose(space: SearchSpace, family: str, trials: int, seed: int = SEED) -> list[dict]:
+    """The settings of each trial, repeatably. They form a Latin hypercube, so together they cover every range."""
+    draw = random.Random(f"{seed} {family}")
+    strata = {name: draw.sample(range(trials), trials) for name in space[family]}
+    return [
+        {name: value_at((strata[name][trial] + draw.random()) / trials) for name, value_at in space[family].items()}
+        for trial in range(trials)
+    ]
+
+
+def estimator_for(family: str, settings: Mapping, n_rows: int) -> Estimator:
+    """The ``pyspark.ml`` estimator for one trial. Five settings have no exact counterpart there:
+
+    * ``min_samples_split`` is kept by asking half as many rows of each child.
+    * ``colsample_bytree`` draws its share of the features for every split rather than for every tree.
+    * ``min_child_weight`` counts rows rather than curvature.
+    * ``gamma`` is a total gain in log loss; it becomes the variance gain per row that equals it at the root.
+    * ``num_leaves`` is kept by limiting the depth, since trees grow level by level.
+    """
+    if family == "random_forest":
+        return RandomForestClassifier(
+            numTrees=settings["n_estimators"],
+            maxDepth=settings["max_depth"],
+            minInstancesPerNode=max(settings["min_samples_leaf"], math.ceil(settings["min_samples_split"] / 2)),
+            featureSubsetStrategy=settings["max_features"],
+            seed=SEED,
+            **FIT_COLUMNS,
+        )
+    boosted = GBTClassifier(
+        maxIter=settings["n_estimators"],
+        maxDepth=settings["max_depth"],
+        stepSize=settings["learning_rate"],
+        subsamplingRate=settings["subsample"],
+        featureSubsetStrategy=str(float(settings["colsample_bytree"])),
+        seed=SEED,
+        **FIT_COLUMNS,
+    )
+    if family == "boosted_depthwise":
+        return boosted.setMinInstancesPerNode(settings["min_child_weight"]).setMinInfoGain(8 * settings["gamma"] / n_rows)
+    depth = min(settings["max_depth"], int(math.log2(settings["num_leaves"])))
+    return boosted.setMinInstancesPerNode(settings["min_child_samples"]).setMaxDepth(depth)

@@ -1,37 +1,21 @@
 """The whole tabular flow, from the raw cohort to care plans for new assessments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from carestrata.operators.care_plans import PLAN_COLUMNS, decide_care
-from carestrata.operators.risk_models import score_risk
-from carestrata.plans.clustering import SegmentedCohort, segment_cohort
+from carestrata.operators.care_plans import PLAN_COLUMNS
+from carestrata.plans.clustering import segment_cohort
 from carestrata.plans.evaluation import write_evaluation_report
-from carestrata.plans.preparation import PreparedCohort, prepare_cohort
+from carestrata.plans.preparation import prepare_cohort
 from carestrata.plans.scoring import accepted_assessments
-from carestrata.plans.training import RiskModelStore, train_cohort
-from carestrata.session import checkpoint, run_together
+from carestrata.plans.serving import plan_with_trained_model
+from carestrata.plans.training import train_cohort
+from carestrata.session import checkpoint
 from carestrata.sources.tables import table_path
 from carestrata.sources.workspace import Workspace, fingerprint
 
 __all__ = ["raw_to_care_plans"]
 
-_MODEL_FILES = ("prepared/preprocessor", "segments/kmeans_model.json", "segments/ward_model.json", "risk_models/models")
-
-
-def plan_with_trained_models(
-    assessments: DataFrame, prepared: PreparedCohort, segmented: SegmentedCohort, store: RiskModelStore
-) -> DataFrame:
-    """Care plans from the stored models. The models see cleaned values; the care rules see the submitted ones."""
-    preprocessor, segments, champion = run_together(
-        assessments.sparkSession, prepared.preprocessor, segmented.model, store.current
-    )
-    encoded = preprocessor.transform(assessments.withColumn("submitted", F.struct("*")))
-    scored = score_risk(champion, segments.assign(encoded.select("submitted", "features"), "features"))
-    plans = decide_care(
-        scored.select("submitted.*", "cluster_id", "cluster_label", F.col("probability").alias("risk_prob"))
-    )
-    return plans.select(*(column for column in PLAN_COLUMNS if column != "top_drivers"))
+_MODEL_FILES = ("prepared/preprocessor", "segments/kmeans_model.json", "segments/ward_model.json", "models")
 
 
 def raw_to_care_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,15 +27,15 @@ def raw_to_care_plans(spark: SparkSession, data_dir: str, out_dir: str | None =
     prepared = prepare_cohort(workspace, data_dir)
     prepared.check()
     segmented = segment_cohort(workspace, prepared)
-    store = train_cohort(workspace, prepared)
+    trained = train_cohort(workspace, prepared)
 
     def report(folder: Workspace) -> None:
-        write_evaluation_report(folder, checkpoint(store.ranked_test_scores()), segmented.profiles())
+        write_evaluation_report(folder, checkpoint(trained.ranked_test_scores()), segmented.profiles())
         folder.write_csv("model_files", workspace.list_files(*_MODEL_FILES).orderBy("path"))
 
     def score(folder: Workspace) -> None:
-        plans = plan_with_trained_models(accepted_assessments(spark, data_dir), prepared, segmented, store)
-        folder.write_table("care_plans", plans)
+        plans = plan_with_trained_model(accepted_assessments(spark, data_dir), workspace, prepared, trained.champion())
+        folder.write_table("care_plans", plans.select(*PLAN_COLUMNS).drop("top_drivers"))
 
     (workspace / "training_report").run_stage(prepared.inputs, report)
     scoring_inputs = f"{prepared.inputs} {fingerprint(spark, table_path(data_dir, 'assessments'))}"

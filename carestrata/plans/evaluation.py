@@ -1,8 +1,9 @@
 """Judging risk models: metrics, curves, calibration, the evaluation report and the choice of a champion."""
 
+from collections.abc import Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.care_rules import HIGH_RISK_THRESHOLD
@@ -24,7 +25,8 @@ from carestrata.operators.release import score_with_all
 from carestrata.plans.segments import assign_segments, segment_profiles
 from carestrata.schema import PATIENT_ID, TARGET
 from carestrata.session import checkpoint, run_together
-from carestrata.sources.releases import all_releases
+from carestrata.sources.model_store import ModelStore
+from carestrata.sources.releases import release_groups, release_table
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import Workspace
 
@@ -85,7 +87,8 @@ def binary_confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str |
 
 def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every model's full ROC curve and the running area under it."""
-    return ranking.roc_points(_ranked_scores(spark, data_dir), _MODEL)
+    counts = ranking.count_scores(_rankable_scores(spark, data_dir), _MODEL, _log_edges(spark, data_dir))
+    return ranking.roc_points(counts, _MODEL)
 
 
 def precision_recall_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +122,16 @@ def segment_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: ranking.band_edges(log),
     )
     scores = salted_join(_rankable_scores(spark, data_dir, PATIENT_ID), segments, PATIENT_ID, "score_id", "left", salts)
+    scores = scores.fillna({"cluster_id": NO_SEGMENT})
     rows = F.col("positives") + F.col("negatives")
     metrics = ranking.curve_areas(
-        ranking.rank_scores(scores.fillna({"cluster_id": NO_SEGMENT}), groups, edges),
+        ranking.rank_scores(scores, groups, edges),
         groups,
         F.sum(rows).alias("n"),
         F.sum(rows * F.col("threshold")).alias("probability_sum"),
         F.sum(F.when(F.col("threshold") < HIGH_RISK_THRESHOLD, F.col("positives")).otherwise(0)).alias("n_missed"),
     )
-    seen = log.select("model", PATIENT_ID).distinct().join(segments, PATIENT_ID, "left")
-    patients = seen.fillna({"cluster_id": NO_SEGMENT}).groupBy(*groups).agg(F.count(PATIENT_ID).alias("n_patients"))
+    patients = scores.groupBy(*groups).agg(F.count_distinct(PATIENT_ID).alias("n_patients"))
     return metrics.join(patients, groups).selectExpr(
         *groups,
         "n",
@@ -183,41 +186,58 @@ def evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_evaluation_report(Workspace.open(spark, out_dir) / "evaluation", ranked, profiles)
 
 
+def _standing() -> list[Column]:
+    return [reports.printed(name).desc() for name in ("roc_auc", "pr_auc", "recall")]
+
+
+def with_champion(metrics: DataFrame, *tie_breaks: Column | str) -> DataFrame:
+    """Add ``is_champion`` for the one model that leads by ROC-AUC, average precision and recall as printed."""
+    return metrics.withColumn("is_champion", position_by(*_standing(), *tie_breaks) == 1)
+
+
+def write_champion_report(
+    folder: Workspace, champion: str, comparison: DataFrame, ranked: DataFrame, keys: Sequence[str], features: DataFrame
+) -> None:
+    """Write the curves of all compared models, the champion's most influential ``features`` and ``report.md``."""
+    stored_features, *_ = run_together(
+        folder.spark,
+        lambda: folder.write_table("top_features", features),
+        lambda: folder.write_table("roc_points", ranking.roc_points(ranked, keys)),
+        lambda: folder.write_table("precision_recall_points", ranking.precision_recall_points(ranked, keys)),
+    )
+    sections = {
+        "Champion": [f"The current risk model is now {champion}."],
+        "All models": reports.markdown_table(comparison, F.desc("is_champion"), *_standing(), *keys),
+        "What moves the champion's scores": reports.markdown_table(stored_features, "position"),
+    }
+    folder.write_lines("report.md", reports.markdown_report("Risk model comparison", sections))
+
+
 def select_champion_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge every saved risk model on the cohort and promote the best by ROC-AUC, average precision and recall.
 
-    ``champion/`` receives the promoted release with its ``kind`` as ``current_model``, all curves, the
-    champion's most influential features and a report.
+    A group of releases shares each scan of the cohort. ``champion/`` receives all curves, the champion's most
+    influential features and a report.
     """
-    releases = all_releases(spark, data_dir)
-    folder = Workspace.open(spark, out_dir) / "champion"
+    workspace = Workspace.open(spark, out_dir)
+    store, folder = ModelStore(workspace), workspace / "champion"
     patients = spread(read_table(spark, data_dir, "patients"), PATIENT_ID, bytes_per_task=128 << 10)
-    scores = folder.write_table("scores", score_with_all(patients, releases, F.col(TARGET).alias("label")))
-    scores = scores.withColumn("prediction", decision(F.col("probability")))
+    for number, releases in enumerate(release_groups(spark, data_dir)):
+        scores = score_with_all(patients, releases, F.col(TARGET).alias("label"))
+        scores.write.mode("append" if number else "overwrite").parquet(folder.path("scores"))
+    scores = folder.read_table("scores", scores.schema).withColumn("prediction", decision(F.col("probability")))
     ranked = checkpoint(ranking.rank_predictions(scores, _SAVED_MODEL, ranking.band_edges(scores)))
 
-    standing = [*(reports.printed(name).desc() for name in ("roc_auc", "pr_auc", "recall")), *_SAVED_MODEL]
     metrics = ranking.classifier_metrics(ranked, _SAVED_MODEL).select(*_SAVED_MODEL, *RATES, "roc_auc", "pr_auc")
-    comparison = folder.write_table("comparison", metrics.withColumn("is_champion", position_by(*standing) == 1))
+    comparison = folder.write_table("comparison", with_champion(metrics, *_SAVED_MODEL))
     champion = comparison.where("is_champion").first()
     if champion is None:
         raise ValueError("The cohort is empty, so the saved models can't be judged.")
 
-    release = next(release for release in releases if release.release_id == champion.release_id)
-    explain = attribution.explain_linear if champion.kind == "linear" else attribution.explain_trees
-    features = attribution.rank_features(explain(release.encode(patients), release), release.feature_names)
-    promoted = read_table(spark, data_dir, "model_releases").where(F.col("release_id") == champion.release_id)
-    features, *_ = run_together(
-        spark,
-        lambda: folder.write_table("top_features", features),
-        lambda: folder.write_table("current_model", promoted.withColumn("kind", F.lit(champion.kind))),
-        lambda: folder.write_table("roc_points", ranking.roc_points(ranked, _SAVED_MODEL)),
-        lambda: folder.write_table("precision_recall_points", ranking.precision_recall_points(ranked, _SAVED_MODEL)),
-    )
-    sections = {
-        "Champion": [f"The {champion.kind} model of release {champion.release_id} is now the current risk model."],
-        "All saved models": reports.markdown_table(comparison, *standing),
-        "What moves the champion's scores": reports.markdown_table(features, "position"),
-    }
-    folder.write_lines("report.md", reports.markdown_report("Risk model comparison", sections))
+    store.promote_release(release_table(spark, data_dir), champion.release_id, champion.kind)
+    release = store.promoted_release(champion.release_id)
+    explained = attribution.explain_release(release.encode(patients), release, champion.kind)
+    features = attribution.rank_features(explained, release.feature_names)
+    name = f"the {champion.kind} model of release {champion.release_id}"
+    write_champion_report(folder, name, comparison, ranked, _SAVED_MODEL, features)
     return comparison

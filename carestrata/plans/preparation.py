@@ -1,5 +1,7 @@
 """From the raw cohort to model input: cleaning, splitting and feature encoding."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.clinical import BMI_CATEGORIES, derived_features
 from carestrata.operators.cleaning import CleaningRules, fence_report, imputation_report
+from carestrata.operators.column_stats import MAX_LEVELS
 from carestrata.operators.frames import local_frame, spread
 from carestrata.operators.keyed import number_rows
 from carestrata.operators.preprocessing import CohortPreprocessor, CohortPreprocessorModel, is_encodable
@@ -14,7 +17,7 @@ from carestrata.operators.splits import StratifiedSplit, sample_exactly
 from carestrata.schema import ACTIVITY, PATIENT_ID, TARGET
 from carestrata.session import run_together
 from carestrata.sources.tables import read_table, table_path
-from carestrata.sources.workspace import Workspace, fingerprint
+from carestrata.sources.workspace import MissingModelError, Workspace, fingerprint
 
 __all__ = [
     "bmi_category_profile",
@@ -42,10 +45,21 @@ class PreparedCohort:
     folder: Workspace
     inputs: str
 
+    @classmethod
+    def stored(cls, workspace: Workspace, inputs: str) -> PreparedCohort:
+        """The cohort as an earlier run prepared it from ``inputs``. It is an error if that has been replaced."""
+        folder = workspace / "prepared"
+        if not folder.was_built_from(inputs):
+            raise MissingModelError(f"The preprocessing in {folder.root} isn't the one this model needs. Train it again.")
+        return cls(folder, inputs)
+
     def features(self) -> DataFrame:
         """``patient_id``, ``label``, ``fold``, ``features`` and ``split`` of every encodable patient."""
         return self.folder.read_table("features", _FEATURE_TABLE)
 
+    def test_rows(self) -> DataFrame:
+        return spread(self.features(), PATIENT_ID).where("split = 'test'")
+
     def cleaned(self) -> DataFrame:
         return self.folder.read_table("cleaned")
 
@@ -64,30 +78,29 @@ class PreparedCohort:
 
 
 def prepare_cohort(
-    workspace: Workspace, data_dir: str, fit_on_train: bool = False, resume: bool = True
+    workspace: Workspace, data_dir: str, fit_on_train: bool = False, resume: bool = True, max_levels: int = MAX_LEVELS
 ) -> PreparedCohort:
     """Run the preparation stage, or with ``resume`` reuse its outputs if the cohort hasn't changed since."""
     spark = workspace.spark
 
     def build(folder: Workspace) -> None:
-        patients = read_table(spark, data_dir, "patients")
+        patients, preprocessor = read_table(spark, data_dir, "patients"), CohortPreprocessor(max_levels)
         if fit_on_train:
             split = StratifiedSplit.fit(patients)
-            model = CohortPreprocessor().fit(patients.where(split.fold().isNotNull()))
+            model = preprocessor.fit(patients.where(split.fold().isNotNull()))
         else:
-            split, model = run_together(
-                spark, lambda: StratifiedSplit.fit(patients), lambda: CohortPreprocessor().fit(patients)
-            )
-        cleaned = model.clean(patients)
+            split, model = run_together(spark, lambda: StratifiedSplit.fit(patients), lambda: preprocessor.fit(patients))
+        cleaned, _ = run_together(
+            spark,
+            lambda: folder.write_table("cleaned", model.clean(spread(patients, PATIENT_ID))),
+            lambda: folder.save_model("preprocessor", model),
+        )
         rejected = cleaned.where(~is_encodable()).withColumn("reason", F.lit(f"unknown {ACTIVITY}"))
-        features = model.transform(split.assign(spread(patients, PATIENT_ID)))
-        features = features.select(PATIENT_ID, "label", "fold", "features", "split")
+        features = model.encode(split.assign(cleaned)).select(PATIENT_ID, "label", "fold", "features", "split")
         run_together(
             spark,
             lambda: folder.write_table("features", features, partition_by=["split"]),
-            lambda: folder.write_table("cleaned", cleaned),
             lambda: folder.write_table("rejected", rejected),
-            lambda: folder.save_model("preprocessor", model),
         )
         folder.write_lines("feature_names.txt", model.feature_names)
         folder.write_json("feature_names.json", model.feature_names)
@@ -97,13 +110,16 @@ def prepare_cohort(
     return PreparedCohort(folder.run_stage(inputs, build, resume), inputs)
 
 
-def prepare_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Turn the raw cohort into split, labelled feature vectors, with statistics taken from all patients.
 
     ``prepared/`` receives the features, their names, the cleaned cohort, the fitted preprocessing and the
-    patients who were rejected for an unknown activity level.
+    patients who were rejected for an unknown activity level. Every category level becomes a feature, so more
+    than ``max_levels`` of them is an error.
     """
-    prepared = prepare_cohort(Workspace.open(spark, out_dir), data_dir, resume=False)
+    prepared = prepare_cohort(Workspace.open(spark, out_dir), data_dir, resume=False, max_levels=max_levels)
     return prepared.features().select(PATIENT_ID, "split", "label", "features")
 
 

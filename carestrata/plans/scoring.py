@@ -1,4 +1,7 @@
-"""Scoring patients and assessments, and turning the scores into work for care teams."""
+"""Scoring patients and assessments, and turning the scores into work for care teams.
+
+Jobs use the newest release among the input tables or, where they take a ``release_dir``, the newest one there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +44,14 @@ SCORE_DECIMALS = 6
 OUTREACH_LIST_LENGTH = 100
 
 
-def encoded_cohort(spark: SparkSession, data_dir: str, costly: bool = False) -> tuple[DataFrame, Release]:
+def encoded_cohort(
+    spark: SparkSession, data_dir: str, release_dir: str | None = None, costly: bool = False
+) -> tuple[DataFrame, Release]:
     """The raw patients with their ``vector`` under the newest release, and that release.
 
     For ``costly`` work per row, a cohort of only a few files is first spread over all cores.
     """
-    patients, release = read_table(spark, data_dir, "patients"), newest_release(spark, data_dir)
+    patients, release = read_table(spark, data_dir, "patients"), newest_release(spark, release_dir or data_dir)
     return release.encode(spread(patients, PATIENT_ID) if costly else patients), release
 
 
@@ -55,15 +60,15 @@ def accepted_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(spread(read_table(spark, data_dir, "assessments"), "assessment_id")).distinct()
 
 
-def encode_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_patients(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Apply the newest release's preprocessing to the raw cohort, giving the vectors its models expect."""
-    encoded, _ = encoded_cohort(spark, data_dir)
+    encoded, _ = encoded_cohort(spark, data_dir, release_dir)
     return encoded.select(PATIENT_ID, "vector")
 
 
-def score_cohort_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cohort_risk(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Give every patient a probability and a tier from both the linear and the boosted risk model."""
-    encoded, release = encoded_cohort(spark, data_dir)
+    encoded, release = encoded_cohort(spark, data_dir, release_dir)
     scored = encoded.withColumns(
         {"linear_prob": release.probability("linear"), "tree_prob": release.probability("trees")}
     )
@@ -76,25 +81,25 @@ def score_cohort_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_risk_drivers(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Name the three features that weigh most on each patient's risk, with their values and impacts."""
-    return attribution.strongest_drivers(*encoded_cohort(spark, data_dir))
+    return attribution.strongest_drivers(*encoded_cohort(spark, data_dir, release_dir))
 
 
-def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attributions(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Explain each patient's linear score as a sum of contributions relative to the average patient."""
-    return attribution.explain_linear(*encoded_cohort(spark, data_dir))
+    return attribution.explain_release(*encoded_cohort(spark, data_dir, release_dir), "linear")
 
 
-def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_attributions(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Rank the fifteen features that move the linear score most across the cohort."""
-    encoded, release = encoded_cohort(spark, data_dir)
-    return attribution.rank_features(attribution.explain_linear(encoded, release), release.feature_names)
+    encoded, release = encoded_cohort(spark, data_dir, release_dir)
+    return attribution.rank_features(attribution.explain_release(encoded, release, "linear"), release.feature_names)
 
 
-def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_attributions(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Explain each patient's boosted-tree score by exact Shapley values."""
-    return attribution.explain_trees(*encoded_cohort(spark, data_dir, costly=True))
+    return attribution.explain_release(*encoded_cohort(spark, data_dir, release_dir, costly=True), "trees")
 
 
 def outreach_top_patients(spark: SparkSession, data_dir: str, per_segment: int = OUTREACH_LIST_LENGTH) -> DataFrame:
@@ -115,18 +120,24 @@ def validate_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.distinct().select("assessment_id", (F.size("violations") == 0).alias("valid"), "violations")
 
 
-def score_care_plans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_care_plans(folder: Workspace, data_dir: str, plans: DataFrame) -> DataFrame:
+    """Store care plans beside the rejected assessments and their violations, and return the stored plans."""
+    refused = rejected(read_table(folder.spark, data_dir, "assessments")).distinct()
+    stored, _ = run_together(
+        folder.spark, lambda: folder.write_table("care_plans", plans), lambda: folder.write_table("rejected", refused)
+    )
+    return stored
+
+
+def score_care_plans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, release_dir: str | None = None
+) -> DataFrame:
     """Give each valid assessment its risk, tier, segment, top drivers and care actions.
 
     ``scoring/`` receives the care plans and the rejected assessments with their violations.
     """
-    plans = plan_care(accepted_assessments(spark, data_dir), newest_release(spark, data_dir)).select(*PLAN_COLUMNS)
-    refused = rejected(read_table(spark, data_dir, "assessments")).distinct()
-    folder = Workspace.open(spark, out_dir) / "scoring"
-    stored, _ = run_together(
-        spark, lambda: folder.write_table("care_plans", plans), lambda: folder.write_table("rejected", refused)
-    )
-    return stored
+    plans = plan_care(accepted_assessments(spark, data_dir), newest_release(spark, release_dir or data_dir))
+    return write_care_plans(Workspace.open(spark, out_dir) / "scoring", data_dir, plans.select(*PLAN_COLUMNS))
 
 
 def care_action_workload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,9 @@ __all__ = [
 ]
 
 
-def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_segments(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
     """Assign every patient to the nearest saved segment, with its label and their distance from its centre."""
-    encoded, release = encoded_cohort(spark, data_dir)
+    encoded, release = encoded_cohort(spark, data_dir, release_dir)
     distance = F.sqrt("squared_distance").alias("distance")
     return release.segments.assign(encoded, "vector").select(PATIENT_ID, "cluster_id", "cluster_label", distance)
 

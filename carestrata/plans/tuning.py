@@ -1,130 +1,178 @@
-"""Tuning three families of tree ensembles by cross-validation."""
+"""Tuning three families of tree ensembles by cross-validation, and judging the winners against the baseline."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators import ranking, reports
-from carestrata.operators.ensembles import Fit, grow_ensembles
+from carestrata.functions.classification import CELLS, RATES
+from carestrata.operators import attribution, ranking, reports
 from carestrata.operators.frames import local_frame
-from carestrata.operators.search import SEARCH_SPACES, SIZES_PER_SETTING, TRIALS, Proposal, propose
+from carestrata.operators.risk_models import TrainingSet, fit_weighted, score_risk
+from carestrata.operators.search import COMPACT_SEARCH, FULL_SEARCH, SearchSpace, estimator_for, propose
 from carestrata.operators.splits import FOLDS
+from carestrata.plans.evaluation import with_champion, write_champion_report
 from carestrata.plans.preparation import PreparedCohort, prepare_cohort
+from carestrata.plans.training import fit_risk_model, held_out_scores, training_set
+from carestrata.session import checkpoint, run_together
+from carestrata.sources.model_store import ModelStore
 from carestrata.sources.workspace import Workspace
 
-__all__ = ["tune_ensembles"]
+__all__ = ["compare_compact_models", "compare_tuned_models", "tune_compact_ensembles", "tune_ensembles"]
+
+TRIALS = 30
+COMPACT_TRIALS = 3
+CONCURRENT_FITS = 12
+BASELINE = "logistic_regression"
 
 _TRIALS = "family string, trial int, params string, fold_aucs array<double>, cv_roc_auc double, is_best boolean"
-_HELD_OUT = (*range(FOLDS), None)
+_FIT = ["family", "trial", "fold"]
 
 
 class Trial(NamedTuple):
-    """One tried setting, its ROC-AUC on each fold, and the nodes of its proposal's fit on all train rows."""
-
-    proposal: Proposal
-    size: int
-    fold_aucs: Sequence[float | None]
-    nodes: pa.Table
+    family: str
+    number: int
+    settings: dict
 
     @property
-    def number(self) -> int:
-        return self.proposal.trial_of_size[self.size]
+    def params(self) -> str:
+        return json.dumps(self.settings)
 
-    @property
-    def cv_roc_auc(self) -> float | None:
-        known = [auc for auc in self.fold_aucs if auc is not None]
-        return fmean(known) if known else None
-
-
-def run_trials(prepared: PreparedCohort, proposals: Sequence[Proposal]) -> list[Trial]:
-    """Cross-validate all proposals. Their fits on all train rows share the same passes, which saves a refit."""
-    train, width = prepared.features().where("split = 'train'"), len(prepared.feature_names())
-    counts = train.groupBy("fold", "label").count().collect()
-    if not counts:
-        raise ValueError("There are no rows to train on.")
-
-    def balancing_weight(held_out: int | None) -> float:
-        negatives, positives = (sum(n for fold, y, n in counts if y == label and fold != held_out) for label in (0, 1))
-        return max(negatives, 1) / max(positives, 1)
-
-    fits = [Fit(proposal.spec(width), fold, balancing_weight(fold)) for proposal in proposals for fold in _HELD_OUT]
-    scores, nodes = grow_ensembles(train, width, fits)
-    ranked = ranking.rank_scores(scores, ["fit", "size"], ranking.band_edges(scores))
-    areas = {(row.fit, row.size): row.roc_auc for row in ranking.curve_areas(ranked, ["fit", "size"]).collect()}
-    return [
-        Trial(proposal, size, [areas.get((first + fold, size)) for fold in range(FOLDS)], nodes[first + FOLDS])
-        for proposal, first in zip(proposals, range(0, len(fits), len(_HELD_OUT)))
-        for size in proposal.trial_of_size
-    ]
 
+def cross_validate(folder: Workspace, prepared: PreparedCohort, trials: Sequence[Trial]) -> list[list[float | None]]:
+    """Each trial's held-out ROC-AUC on every fold.
 
-def _save_model(folder: Workspace, trial: Trial) -> None:
-    """Store the trial's trees. A forest's leaves add up to a probability, and boosted leaves to log-odds."""
-    nodes = folder.spark.createDataFrame(trial.nodes.filter(pc.field("tree") < trial.size))
-    if trial.proposal.family == "random_forest":
-        nodes = nodes.withColumn("leaf", F.col("leaf") / trial.size)
-    folder.write_table(f"models/{trial.proposal.family}", nodes)
+    The rows of one fold's fits are cached once, and the fits run side by side. Each stores its held-out scores
+    and drops its model, so memory doesn't grow with the trials and a stopped search resumes where it was.
+    """
+    spark, train = folder.spark, training_set(prepared)
+
+    def score_held_out(trial: Trial, fold: int, rows: DataFrame, n_rows: int) -> str:
+        def build(stage: Workspace) -> None:
+            model = PipelineModel([estimator_for(trial.family, trial.settings, n_rows).fit(rows)])
+            scored = score_risk(model, train.rows.where(F.col("fold") == fold))
+            scored = scored.withColumns({"family": F.lit(trial.family), "trial": F.lit(trial.number)})
+            stage.write_table("scores", scored.select(*_FIT, "label", "probability"))
+
+        stage = folder / f"held_out/{trial.family}-{trial.number}-{fold}"
+        return stage.run_stage(f"{prepared.inputs} {trial.params}", build).path("scores")
+
+    paths = []
+    for fold in range(FOLDS):
+        others = TrainingSet.of(train.rows.where(F.col("fold") != fold))
+        with others.weighted() as rows:
+            fits = (partial(score_held_out, trial, fold, rows, others.size) for trial in trials)
+            paths += run_together(spark, *fits, at_once=CONCURRENT_FITS)
+    scores = spark.read.parquet(*paths)
+    ranked = ranking.rank_scores(scores, _FIT, ranking.band_edges(scores))
+    areas = {row[: len(_FIT)]: row.roc_auc for row in ranking.curve_areas(ranked, _FIT).collect()}
+    return [[areas.get((trial.family, trial.number, fold)) for fold in range(FOLDS)] for trial in trials]
+
+
+def search_ensembles(workspace: Workspace, prepared: PreparedCohort, space: SearchSpace, n_trials: int) -> DataFrame:
+    """Try ``n_trials`` settings per family, and save each family's best, refitted, as the model ``tuned/FAMILY``."""
+    spark, folder = workspace.spark, workspace / "tuning"
+    trials = [
+        Trial(family, number, settings)
+        for family in space
+        for number, settings in enumerate(propose(space, family, n_trials), start=1)
+    ]
+    fold_aucs = cross_validate(folder, prepared, trials)
+    means = [fmean(known) if (known := [auc for auc in aucs if auc is not None]) else None for aucs in fold_aucs]
+    ranked = [trial for trial, _ in sorted(zip(trials, means), key=lambda tried: -(tried[1] or 0.0))]
+    winners = [next(trial for trial in ranked if trial.family == family) for family in space]
 
+    def refit(trial: Trial) -> None:
+        train = training_set(prepared)
+        fit = partial(fit_weighted, estimator_for(trial.family, trial.settings, train.size), train)
+        ModelStore(workspace).fit(f"tuned/{trial.family}", f"{prepared.inputs} {trial.params}", fit)
 
-def _write_results(folder: Workspace, tried: Sequence[Trial], best: Mapping[str, Trial]) -> DataFrame:
+    run_together(spark, *(partial(refit, trial) for trial in winners))
     rows = [
-        (
-            family,
-            trial.number,
-            json.dumps(trial.proposal.params(trial.size)),
-            trial.fold_aucs,
-            trial.cv_roc_auc,
-            trial is winner,
-        )
-        for family, winner in best.items()
-        for trial in tried
-        if trial.proposal.family == family
+        (trial.family, trial.number, trial.params, aucs, mean, trial in winners)
+        for trial, aucs, mean in zip(trials, fold_aucs, means)
     ]
-    table = folder.write_table("trials", local_frame(folder.spark, rows, _TRIALS).coalesce(1))
-    summary = table.where("is_best").selectExpr(
-        "family AS model",
-        "cv_roc_auc AS best_cv_roc_auc",
-        f"{len(tried) // len(best)} AS n_trials",
-        "params AS best_params",
+    table = folder.write_table("trials", local_frame(spark, rows, _TRIALS).coalesce(1))
+    _write_summary(folder, table, n_trials)
+    return table
+
+
+def _write_summary(folder: Workspace, trials: DataFrame, n_trials: int) -> None:
+    summary = trials.where("is_best").selectExpr(
+        "family AS model", "cv_roc_auc AS best_cv_roc_auc", f"{n_trials} AS n_trials", "params AS best_params"
     )
     folder.write_csv("tuning_summary", summary)
     sections = {
         "Best setting of each family": reports.markdown_table(summary, F.desc("best_cv_roc_auc")),
-        "All trials": reports.markdown_table(
-            table.select("family", "trial", "cv_roc_auc", "params"), "family", "trial"
-        ),
+        "All trials": reports.markdown_table(trials.drop("fold_aucs", "is_best"), "family", "trial"),
     }
     folder.write_lines("report.md", reports.markdown_report("Ensemble tuning", sections))
-    return table
 
 
-def tune_ensembles(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    trials: int = TRIALS,
-    sizes_per_setting: int = SIZES_PER_SETTING,
+def judge_winners(workspace: Workspace, prepared: PreparedCohort, trials: DataFrame) -> DataFrame:
+    """Compare the baseline and a search's winners, reloaded, on the test patients, and promote the best."""
+    spark, store, folder = workspace.spark, ModelStore(workspace), workspace / "tuned_comparison"
+    fit_risk_model(workspace, prepared, BASELINE)
+    winners = dict(trials.where("is_best").select("family", "params").collect())
+    saved_as = {BASELINE: BASELINE} | {family: f"tuned/{family}" for family in FULL_SEARCH if family in winners}
+    models = dict(zip(saved_as, run_together(spark, *(partial(store.load, name) for name in saved_as.values()))))
+    scores = folder.write_table("test_scores", held_out_scores(prepared, models))
+    ranked = checkpoint(ranking.rank_predictions(scores, ["model"], ranking.band_edges(scores)))
+
+    listed_order = F.array_position(F.lit(list(models)), F.col("model"))
+    params = F.get(F.lit([winners.get(name) for name in models]), listed_order.cast("int") - 1).alias("params")
+    metrics = ranking.classifier_metrics(ranked, ["model"]).select("model", params, *CELLS, *RATES, "roc_auc", "pr_auc")
+    comparison = folder.write_table("comparison", with_champion(metrics, listed_order))
+    champion = saved_as[comparison.where("is_champion").first().model]
+    store.promote_trained(champion, prepared.inputs)
+    features = attribution.rank_features(store.explain(champion, prepared.test_rows()), prepared.feature_names())
+    write_champion_report(folder, champion, comparison, ranked, ["model"], features)
+    return comparison
+
+
+def tune_ensembles(spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = TRIALS) -> DataFrame:
+    """Search the settings of a forest and two kinds of boosted trees, 100 to 400 trees each, on five folds.
+
+    ``tuning/`` receives the trials, the summary and a report. Boosting takes a pass per tree and level, about
+    half a million in all, so this runs for hours even on a small cohort. Give it an output folder to resume from.
+    """
+    workspace = Workspace.open(spark, out_dir)
+    return search_ensembles(workspace, prepare_cohort(workspace, data_dir), FULL_SEARCH, trials)
+
+
+def tune_compact_ensembles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = COMPACT_TRIALS
 ) -> DataFrame:
-    """Search the settings of a forest and two kinds of boosted trees by five-fold cross-validation.
+    """Search small ensembles on five folds, to learn cheaply whether trees are worth a full search.
 
-    Each proposed setting is tried at ``sizes_per_setting`` numbers of trees, for the price of the largest.
-    ``tuning/`` receives each family's best model, fitted on all train rows, the summary and a report.
+    Forests have 20 to 60 trees of depth 4 to 8. Boosted models have 10 to 25 trees of depth 2 or 3, a learning
+    rate of 0.15 to 0.4 and at most 4 to 15 leaves. Other ranges and all outputs are those of ``tune_ensembles``.
     """
     workspace = Workspace.open(spark, out_dir)
-    proposals = [proposal for family in SEARCH_SPACES for proposal in propose(family, trials, sizes_per_setting)]
-    tried = run_trials(prepare_cohort(workspace, data_dir), proposals)
-    best = {
-        family: max(
-            (trial for trial in tried if trial.proposal.family == family), key=lambda trial: trial.cv_roc_auc or 0.0
-        )
-        for family in SEARCH_SPACES
-    }
-    for trial in best.values():
-        _save_model(workspace / "tuning", trial)
-    return _write_results(workspace / "tuning", tried, best)
+    return search_ensembles(workspace, prepare_cohort(workspace, data_dir), COMPACT_SEARCH, trials)
+
+
+def compare_tuned_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = TRIALS
+) -> DataFrame:
+    """Judge the winners of ``tune_ensembles`` and the logistic baseline on the test patients, and promote the best.
+
+    ``tuned_comparison/`` receives all curves, the champion's most influential features and a report.
+    """
+    workspace = Workspace.open(spark, out_dir)
+    tried = tune_ensembles(spark, data_dir, workspace.root, trials)
+    return judge_winners(workspace, prepare_cohort(workspace, data_dir), tried)
+
+
+def compare_compact_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials: int = COMPACT_TRIALS
+) -> DataFrame:
+    """Do as ``compare_tuned_models`` does, with the winners of ``tune_compact_ensembles``."""
+    workspace = Workspace.open(spark, out_dir)
+    tried = tune_compact_ensembles(spark, data_dir, workspace.root, trials)
+    return judge_winners(workspace, prepare_cohort(workspace, data_dir), tried)

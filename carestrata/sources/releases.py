@@ -1,19 +1,22 @@
 """Loading saved model releases. The table has one row per release and doesn't grow with the cohort."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestrata.operators.frames import collect_if_small
+from carestrata.operators.frames import local_frame
 from carestrata.operators.release import Release
+from carestrata.schema import TABLE_SCHEMAS
 from carestrata.sources.tables import read_table, table_path
 from carestrata.sources.workspace import MissingModelError, path_exists
 
-MAX_RELEASES = 100
-
 
-def _release_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases in a folder of tables; none if it has no such table."""
     if not path_exists(spark, table_path(data_dir, "model_releases")):
-        raise _no_release(data_dir)
+        return local_frame(spark, [], TABLE_SCHEMAS["model_releases"])
     return read_table(spark, data_dir, "model_releases")
 
 
@@ -23,17 +26,17 @@ def _no_release(data_dir: str) -> MissingModelError:
 
 def newest_release(spark: SparkSession, data_dir: str) -> Release:
     """The release with the greatest id."""
-    row = _release_table(spark, data_dir).orderBy(F.desc("release_id")).first()
+    row = release_table(spark, data_dir).orderBy(F.desc("release_id")).first()
     if row is None:
         raise _no_release(data_dir)
     return Release.from_row(row)
 
 
-def all_releases(spark: SparkSession, data_dir: str) -> list[Release]:
-    """Every release, oldest first."""
-    rows = collect_if_small(_release_table(spark, data_dir).orderBy("release_id"), MAX_RELEASES)
-    if rows is None:
-        raise ValueError(f"More than {MAX_RELEASES} releases can't be loaded at once. Archive the retired ones.")
-    if not rows:
+def release_groups(spark: SparkSession, data_dir: str, size: int = 8) -> Iterator[list[Release]]:
+    """Every release, oldest first, with only ``size`` of them in memory at a time."""
+    table = release_table(spark, data_dir)
+    ids = sorted(row.release_id for row in table.select("release_id").collect())
+    if not ids:
         raise _no_release(data_dir)
-    return [Release.from_row(row) for row in rows]
+    for group in batched(ids, size):
+        yield list(map(Release.from_row, table.where(F.col("release_id").isin(*group)).collect()))

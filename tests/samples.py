@@ -180,6 +180,31 @@ def release(release_id: int, with_trees: bool = True) -> dict:
     }
 
 
+def small_release(release_id: int, **changes) -> dict:
+    """A release that can be followed by hand: its vector is HbA1c - 8, (age - 50) / 10 and the kidney flag."""
+    return {
+        "release_id": release_id,
+        "feature_names": ["hba1c", "age", "ckd_flag"],
+        "fills": [8.0, 50.0, 0.0],
+        "centers": [8.0, 50.0, 0.0],
+        "spreads": [1.0, 10.0, 1.0],
+        "intercept": 0.0,
+        "coefficients": [1.0, 0.0, 0.0],
+        "segments": [
+            {"cluster_id": 0, "label": "Younger", "centroid": [0.0, -1.0, 0.0]},
+            {"cluster_id": 1, "label": None, "centroid": [0.0, 1.0, 0.0]},
+        ],
+        "trees": None,
+        "importances": None,
+    } | changes
+
+
+def plain_inputs(**changes) -> dict:
+    """Form inputs that set off no care rule."""
+    values = (50, "F", 25.0, "never", "none", 5.0, 0, 0, 0, 0, 6.5, 100.0, 120.0, 80.0, 100.0, 50.0, 1.0, "low", 5.0, 80.0, 0.5)
+    return dict(zip(FORM_FIELDS, values, strict=True)) | changes
+
+
 def write_awkward_tables(folder: Path) -> str:
     return write_tables(
         folder,

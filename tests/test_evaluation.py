@@ -10,7 +10,8 @@ from carestrata.operators import ranking
 from carestrata.operators.calibration import platt_scaling
 from carestrata.operators.frames import local_frame
 from carestrata.plans import evaluation, evaluation_sql, readings
-from tests.support import by_key, pairwise_auc, read_rows, rows_of, run_sql
+from tests import samples
+from tests.support import by_key, pairwise_auc, read_rows, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -115,12 +116,19 @@ def test_the_evaluation_report_replaces_an_earlier_one(spark, awkward_dir, tmp_p
 def test_the_champion_release_is_promoted_and_explained(spark, awkward_dir, tmp_path):
     comparison = evaluation.select_champion_model(spark, awkward_dir, tmp_path)
     champion = comparison.where("is_champion").first()
-    (current,) = read_rows(tmp_path / "champion/current_model")
+    current = json.loads((tmp_path / "current_risk_model.json").read_text())
     assert (current["release_id"], current["kind"]) == (champion.release_id, champion.kind)
     assert len(read_rows(tmp_path / "champion/top_features")) == 15
     for curves in ("roc_points", "precision_recall_points"):
         assert len({(row["release_id"], row["kind"]) for row in read_rows(tmp_path / "champion" / curves)}) == 5
-    assert f"release {champion.release_id} is now" in (tmp_path / "champion/report.md").read_text()
+    assert f"of release {champion.release_id}." in (tmp_path / "champion/report.md").read_text()
+
+
+def test_any_number_of_releases_is_judged(spark, tmp_path):
+    releases = [samples.small_release(number, coefficients=[-1.0, 0.0, 0.0]) for number in range(1, 101)]
+    data_dir = write_tables(tmp_path, patients=samples.patients(40), model_releases=[*releases, samples.small_release(101)])
+    comparison = by_key(evaluation.select_champion_model(spark, data_dir), "release_id")
+    assert [row["is_champion"] for row in comparison.values()] == [False] * 100 + [True]
 
 
 def test_the_champion_image_model_is_recorded(spark, awkward_dir, tmp_path):

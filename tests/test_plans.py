@@ -4,9 +4,13 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from carestrata.operators import ranking
 from carestrata.operators.blocks import VectorBlocks
 from carestrata.plans import evaluation, preparation, profiling, readings, run_history, scoring, segments
+from carestrata.session import checkpoint
+from carestrata.sources.tables import read_table
 
 
 def plan_of(frame) -> str:
@@ -58,10 +62,29 @@ def test_scans_read_only_what_a_job_needs(spark, cohort_dir):
     assert "ReadSchema: struct<high_risk_complication:int>" in plan_of(profiling.class_balance(spark, cohort_dir))
 
 
-def test_curves_scan_the_log_once(spark, cohort_dir):
-    curves = evaluation.roc_curve_points(spark, cohort_dir)
-    curves.collect()
-    assert plan_of(curves).split("== Initial Plan ==")[0].count("FileScan") == 1
+def final_plan_of(frame) -> str:
+    frame.collect()
+    return plan_of(frame).split("== Initial Plan ==")[0]
+
+
+def test_curves_scan_and_sort_the_log_once(spark, cohort_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ranking, "checkpoint", lambda frame: plans.append(final_plan_of(frame)) or checkpoint(frame))
+    plans.append(final_plan_of(evaluation.roc_curve_points(spark, cohort_dir)))
+    assert [" ".join(plans).count(step) for step in ("FileScan", " Sort [", "Window [", "Join")] == [1, 1, 2, 1]
+
+
+def test_segment_metrics_share_one_scan_of_the_log(spark, cohort_dir):
+    assert final_plan_of(evaluation.segment_model_metrics(spark, cohort_dir)).count("FileScan") == 1
+
+
+def test_the_profile_s_sections_share_their_passes(spark, awkward_dir, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(profiling, "read_table", lambda *table: read_table(*table).where(counted("age")))
+    profiling.profile_cohort(spark, awkward_dir)
+    # Seven passes make eleven tables, and two more narrow in on the quartiles among these far outliers.
+    assert rows_read.value <= (7 + 2) * 240
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, cohort_dir):

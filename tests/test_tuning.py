@@ -1,117 +1,86 @@
-"""The shared-pass tree learner against exhaustive search, and the tuning job."""
+"""The search over tree ensembles, and the comparison of its winners with the baseline."""
 
 import json
-from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
-
-from carestrata.functions.trees import TreeEnsemble, ensemble_scores
-from carestrata.operators.ensembles import Fit, grow_ensembles
-from carestrata.operators.frames import local_frame
-from carestrata.operators.search import SEARCH_SPACES, propose
-from carestrata.operators.tree_growth import EnsembleSpec
-from carestrata.plans.tuning import tune_ensembles
+from pyspark.sql import functions as F
+
+from carestrata.operators.risk_models import TrainingSet, fit_weighted, score_risk
+from carestrata.operators.search import FULL_SEARCH, estimator_for, propose
+from carestrata.plans import tuning
+from carestrata.plans.preparation import prepare_cohort
+from carestrata.sources.model_store import ModelStore
+from carestrata.sources.workspace import Workspace
 from tests.support import by_key, column, pairwise_auc, read_rows, rows_of
 
-ONE_TREE = EnsembleSpec([1], 4, 5, learning_rate=0.1, l2=1.0, min_gain=0.5, min_leaf_weight=4.0)
-FOREST = EnsembleSpec([3, 8], 6, 2, min_split_rows=12, min_leaf_rows=4)
-BOOSTED = EnsembleSpec([3, 8], 6, 4, learning_rate=0.2, subsample=0.7, max_leaves=7, min_leaf_rows=9)
 
+def auc_of(model, rows) -> float:
+    scored = rows_of(score_risk(model, rows))
+    return pairwise_auc(column(scored, "label"), column(scored, "probability"))
 
-@pytest.fixture(scope="module")
-def sample() -> tuple[np.ndarray, np.ndarray]:
-    """Features with so few values that binning loses nothing, one of them constant."""
-    random = np.random.default_rng(8)
-    features = random.integers(0, [6, 2, 5, 1, 8], (600, 5)).astype(float)
-    return features, (features @ [1, 2, -0.7, 0, 0.1] + random.normal(size=600) > 3.5).astype(int)
+
+@pytest.mark.parametrize("family", FULL_SEARCH)
+def test_every_trial_is_its_own_draw_from_the_whole_ranges(spark, family):
+    trials = propose(FULL_SEARCH, family, tuning.TRIALS)
+    assert trials == propose(FULL_SEARCH, family, tuning.TRIALS)
+    assert len({json.dumps(settings | {"n_estimators": None}) for settings in trials}) == 30
+    assert set(column(trials, "n_estimators")) == set(range(100, 401, 50))
+    lowest, highest = {"random_forest": (5, 20), "boosted_depthwise": (3, 10), "boosted_leafwise": (3, 12)}[family]
+    assert (column(trials, "max_depth").min(), column(trials, "max_depth").max()) == (lowest, highest)
+    for settings in trials:
+        estimator = estimator_for(family, settings, 1000)
+        n_trees = estimator.getNumTrees() if family == "random_forest" else estimator.getMaxIter()
+        assert n_trees == settings["n_estimators"]
+        assert 2 ** estimator.getMaxDepth() <= min(2 ** settings["max_depth"], settings.get("num_leaves", np.inf))
+
+
+def test_the_full_jobs_ask_for_the_full_search(spark, awkward_dir, workspace, monkeypatch):
+    monkeypatch.setattr(tuning, "search_ensembles", lambda *arguments: arguments[2:])
+    monkeypatch.setattr(tuning, "judge_winners", lambda *arguments: arguments[2])
+    assert tuning.compare_tuned_models(spark, awkward_dir, workspace.root) == (FULL_SEARCH, 30)
 
 
 @pytest.fixture(scope="module")
-def rows(spark, sample):
-    records = [(f"P{i}", int(label), i % 5, features.tolist()) for i, (features, label) in enumerate(zip(*sample))]
-    return local_frame(spark, records, "patient_id string, label int, fold int, features array<double>")
+def workspace(spark, tmp_path_factory) -> Workspace:
+    return Workspace.open(spark, tmp_path_factory.mktemp("tuning"))
 
 
 @pytest.fixture(scope="module")
-def trees(rows) -> dict[int, list[dict]]:
-    """One tree, a forest and boosted trees, each grown in a single shard on the rows outside fold 0."""
-    _, nodes = grow_ensembles(
-        rows.where("fold != 0"), 5, [Fit(spec, None, 2.3) for spec in (ONE_TREE, FOREST, BOOSTED)]
-    )
-    return {number: table.to_pylist() for number, table in nodes.items()}
-
-
-def scores_of(nodes: list[dict], features: np.ndarray) -> np.ndarray:
-    return ensemble_scores(TreeEnsemble.from_nodes([Row(**node) for node in nodes]), features)
-
-
-def first_tree_by_search(features: np.ndarray, labels: np.ndarray, depth: int) -> np.ndarray:
-    residual, weight = np.where(labels, 2.3, -1.0) / 2, np.where(labels, 2.3, 1.0) / 4
-
-    def worth(members: np.ndarray) -> float:
-        return residual[members].sum() ** 2 / (weight[members].sum() + 1)
-
-    splits = [values <= cut for values in features.T for cut in np.unique(values)]
-    splits = [left for left in splits if depth and min(weight[left].sum(), weight[~left].sum()) >= 4]
-    left = max(splits, key=lambda left: worth(left) + worth(~left), default=None)
-    scores = np.full(len(labels), 0.1 * residual.sum() / (weight.sum() + 1))
-    if left is not None and worth(left) + worth(~left) - worth(left | ~left) > 0.5:
-        for side in (left, ~left):
-            scores[side] = first_tree_by_search(features[side], labels[side], depth - 1)
-    return scores
-
-
-def test_a_boosted_tree_equals_the_exhaustive_search(sample, trees):
-    features, labels = (values[np.arange(600) % 5 != 0] for values in sample)
-    np.testing.assert_allclose(scores_of(trees[0], features), first_tree_by_search(features, labels, 4), atol=1e-9)
-
-
-def test_trees_keep_their_limits(trees):
-    for nodes, spec in ((trees[1], FOREST), (trees[2], BOOSTED)):
-        covers = {(node["tree"], node["node"]): node["cover"] for node in nodes}
-        leaves = Counter(node["tree"] for node in nodes if node["leaf"] is not None)
-        assert len(leaves) == 8 and 4 < max(leaves.values()) <= spec.max_leaves
-        assert min(covers.values()) >= spec.min_leaf_rows and column(nodes, "node").max() < 2 ** (
-            spec.max_depth + 1
-        ) - 1
-        for node in (node for node in nodes if node["leaf"] is None):
-            assert sum(
-                covers[node["tree"], 2 * node["node"] + side] for side in (1, 2)
-            ) == node["cover"] >= spec.min_split_rows
-        assert np.mean([covers[tree, 0] for tree in leaves]) == pytest.approx(480 * spec.subsample, rel=0.06)
-
-
-def test_held_out_scores_on_many_shards_equal_those_of_trees_grown_without_the_fold(rows, sample, trees):
-    scores, _ = grow_ensembles(rows, 5, [Fit(FOREST, 0, 2.3), Fit(BOOSTED, 0, 2.3)], shard_rows=150)
-    scores = rows_of(scores)
-    for fit, size in ((0, 3), (0, 8), (1, 3), (1, 8)):
-        total = scores_of([node for node in trees[fit + 1] if node["tree"] < size], sample[0][::5])
-        expected = 1 / (1 + np.exp(-total)) if fit else total / size
-        found = [row["probability"] for row in scores if (row["fit"], row["size"]) == (fit, size)]
-        np.testing.assert_allclose(sorted(found), sorted(expected), atol=1e-9)
-
-
-@pytest.mark.parametrize("family", SEARCH_SPACES)
-def test_thirty_distinct_trials_are_proposed_repeatably(family):
-    proposals = propose(family)
-    tried = {trial: proposal.params(size) for proposal in proposals for size, trial in proposal.trial_of_size.items()}
-    assert list(tried) == list(range(1, 31)) and len(set(map(json.dumps, tried.values()))) == 30
-    assert all(params.keys() == {"n_estimators", *SEARCH_SPACES[family]} for params in tried.values())
-    assert propose(family) == proposals
-
-
-def test_the_search_saves_each_family_s_best_model(spark, awkward_dir, tmp_path):
-    tried = rows_of(tune_ensembles(spark, awkward_dir, tmp_path, trials=2))
-    test = read_rows(tmp_path / "prepared/features/split=test")
-    summary = by_key(spark.read.csv(str(tmp_path / "tuning/tuning_summary"), header=True, escape='"'), "model")
-    assert len(tried) == 6
-    for family in SEARCH_SPACES:
-        (best,) = (row for row in tried if row["family"] == family and row["is_best"])
-        assert best["cv_roc_auc"] == max(row["cv_roc_auc"] for row in tried if row["family"] == family) > 0.85
-        assert len(best["fold_aucs"]) == 5 and best["cv_roc_auc"] == pytest.approx(np.mean(best["fold_aucs"]))
-        nodes = read_rows(tmp_path / "tuning/models" / family)
-        assert len(set(column(nodes, "tree"))) == json.loads(summary[family]["best_params"])["n_estimators"]
-        assert pairwise_auc(column(test, "label"), scores_of(nodes, column(test, "features"))) > 0.85
-        assert best["params"] in (tmp_path / "tuning/report.md").read_text()
+def tried(spark, awkward_dir, workspace) -> list[dict]:
+    return rows_of(tuning.tune_compact_ensembles(spark, awkward_dir, workspace.root, trials=2))
+
+
+@pytest.mark.parametrize("family", FULL_SEARCH)
+def test_a_family_s_winner_equals_direct_fits(spark, awkward_dir, workspace, tried, family):
+    trials = [row for row in tried if row["family"] == family]
+    (best,) = (row for row in trials if row["is_best"])
+    assert len(trials) == 2 and best["cv_roc_auc"] == column(trials, "cv_roc_auc").max() > 0.85
+    assert len(best["fold_aucs"]) == 5 and best["cv_roc_auc"] == pytest.approx(np.mean(best["fold_aucs"]))
+
+    def fit(rows):
+        train = TrainingSet.of(rows)
+        return fit_weighted(estimator_for(family, json.loads(best["params"]), train.size), train)
+
+    features, fold = prepare_cohort(workspace, awkward_dir).features(), F.col("fold")
+    assert best["fold_aucs"][3] == pytest.approx(auc_of(fit(features.where(fold != 3)), features.where(fold == 3)))
+    saved, direct = ModelStore(workspace).load(f"tuned/{family}"), fit(features.where("split = 'train'"))
+    assert by_key(score_risk(saved, features), "patient_id") == by_key(score_risk(direct, features), "patient_id")
+    summary = by_key(spark.read.csv(workspace.path("tuning/tuning_summary"), header=True, escape='"'), "model")
+    assert summary[family]["best_params"] == best["params"] in workspace.read_text("tuning/report.md")
+
+
+def test_the_comparison_resumes_the_search_and_promotes_the_best(spark, awkward_dir, workspace, tried, monkeypatch):
+    monkeypatch.setattr(tuning, "PipelineModel", lambda _: pytest.fail("A finished fit was repeated."))
+    comparison = by_key(tuning.compare_compact_models(spark, awkward_dir, workspace.root, trials=2), "model")
+    winners = {row["family"]: row["params"] for row in tried if row["is_best"]}
+    assert {name: row["params"] for name, row in comparison.items()} == winners | {"logistic_regression": None}
+
+    store, test = ModelStore(workspace), prepare_cohort(workspace, awkward_dir).test_rows()
+    (champion,) = (row for row in comparison.values() if row["is_champion"])
+    assert champion["roc_auc"] == column(comparison, "roc_auc").max()
+    assert auc_of(store.load(store.current().kind), test) == pytest.approx(champion["roc_auc"])
+    assert {row["tn"] + row["fp"] + row["fn"] + row["tp"] for row in comparison.values()} == {test.count()}
+    assert len(read_rows(workspace.path("tuned_comparison/top_features"))) == 15
+    for curves in ("roc_points", "precision_recall_points"):
+        assert set(column(read_rows(workspace.path(f"tuned_comparison/{curves}")), "model")) == comparison.keys()
