@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -20,10 +20,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in (*modules, streams) for name in getattr(module, "__all__", ())}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carestrata", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -42,9 +42,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run the chosen job, store its result if there is an output folder, and show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs or find_jobs()).parse_args(arguments))
     job, spark = options["job"], build_session(options["master"])
     result = job(spark, **{name: options[name] for name in list(inspect.signature(job).parameters)[1:]})
     if options["out_dir"]:

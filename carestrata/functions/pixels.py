@@ -1,4 +1,7 @@
-"""Resizing, augmenting and describing one image, given as height x width x RGB bytes."""
+"""Resizing, augmenting and describing one image, held as three planes of red, green and blue."""
+
+from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 
@@ -14,23 +17,32 @@ GREY_WEIGHTS = (0.299, 0.587, 0.114)
 _SPOT_RADII = (2, 4, 7)
 _SPOT_CONTRASTS = (0.08, 0.2, 0.35, 0.5)
 DESCRIPTORS = len(_SPOT_RADII) * len(_SPOT_CONTRASTS) * 2 * 3
+# Spots are sought in a tensor rounded to this many steps per unit, at which it just fits in signed bytes.
+_STEPS_PER_UNIT = 48
+_TILE = 4096
 
 
-def _resampling_weights(length: int) -> np.ndarray:
-    """Triangle weights from ``length`` source pixels to ``SIZE``, widened when shrinking so that none is skipped."""
+def _resampling_weights(length: int, start: int, count: int) -> np.ndarray:
+    """Triangle weights from some of ``length`` source pixels to ``SIZE``, widened when shrinking to skip none."""
     scale = length / SIZE
-    offsets = (np.arange(length) + 0.5) - (np.arange(SIZE)[:, None] + 0.5) * scale
-    weights = np.maximum(1 - np.abs(offsets) / max(scale, 1), 0).astype(np.float32)
-    return weights / weights.sum(axis=1, keepdims=True)
-
-
-def resize(image: np.ndarray) -> np.ndarray:
-    """Bilinear resize to three planes of ``SIZE`` x ``SIZE`` bytes."""
-    planes = np.ascontiguousarray(image.transpose(2, 0, 1))
-    if image.shape[:2] == (SIZE, SIZE):
-        return planes
-    down, across = map(_resampling_weights, image.shape[:2])
-    return (down @ planes.astype(np.float32) @ across.T + 0.5).astype(np.uint8)
+    offsets = (np.arange(start, start + count) + 0.5) - (np.arange(SIZE)[:, None] + 0.5) * scale
+    return np.maximum(1 - np.abs(offsets) / max(scale, 1), 0).astype(np.float32)
+
+
+def resize(width: int, height: int, strips: Iterable[np.ndarray]) -> np.ndarray:
+    """Bilinear resize to planes of ``SIZE`` x ``SIZE`` bytes, from strips of rows x width x RGB, a tile at a time."""
+    if (width, height) == (SIZE, SIZE):
+        return np.ascontiguousarray(np.concatenate(list(strips)).transpose(2, 0, 1))
+    sums, weights, top = np.zeros((3, SIZE, SIZE)), np.zeros((SIZE, SIZE)), 0
+    for rows in (strip[start : start + _TILE] for strip in strips for start in range(0, len(strip), _TILE)):
+        down = _resampling_weights(height, top, len(rows))
+        for left in range(0, width, _TILE):
+            tile = rows[:, left : left + _TILE].transpose(2, 0, 1).astype(np.float32, order="C")
+            across = _resampling_weights(width, left, tile.shape[2])
+            sums += down @ tile @ across.T
+            weights += np.outer(down.sum(axis=1), across.sum(axis=1))
+        top += len(rows)
+    return (sums / weights + 0.5).astype(np.uint8)
 
 
 def normalize(planes: np.ndarray) -> np.ndarray:
@@ -68,24 +80,26 @@ def augment(
     return np.rint(np.clip(grey + contrast * (levels - grey), 0, 255)).astype(np.uint8).take(turned)
 
 
-def lesion_descriptors(planes: np.ndarray) -> np.ndarray:
-    """How much of the image lies in small dark or bright spots, by spot size, colour channel and contrast.
+def lesion_descriptors(tensor: np.ndarray) -> np.ndarray:
+    """How much of a normalised image lies in small dark or bright spots, by spot size, colour channel and contrast.
 
     A pixel is in a spot if it differs from all eight points of a ring around it, which vessels and edges
     don't. The counts hardly change when an image is mirrored, turned or brightened.
     """
-    reach = max(_SPOT_RADII)
+    planes, reach = np.rint(tensor * _STEPS_PER_UNIT).astype(np.int8), max(_SPOT_RADII)
     framed = np.pad(planes, ((0, 0), (reach, reach), (reach, reach)), mode="edge")
-    retina = np.median(planes[0, SIZE // 4 : -SIZE // 4 : 2, SIZE // 4 : -SIZE // 4 : 2])
+    middle = slice(SIZE // 4, -SIZE // 4, 2)
+    retina = float(np.median(tensor[0, middle, middle])) * CHANNEL_STDS[0] + CHANNEL_MEANS[0]
     areas = []
     for radius in _SPOT_RADII:
         turns = np.arange(8) * np.pi / 4
         corners = reach + np.rint(radius * np.column_stack([np.sin(turns), np.cos(turns)])).astype(int)
-        ring = np.stack([framed[:, top : top + SIZE, left : left + SIZE] for top, left in corners])
-        darker, brighter = np.maximum(ring.min(axis=0), planes) - planes, planes - np.minimum(ring.max(axis=0), planes)
+        ring = [framed[:, top : top + SIZE, left : left + SIZE] for top, left in corners]
+        darker = np.maximum(reduce(np.minimum, ring), planes) - planes
+        brighter = planes - np.minimum(reduce(np.maximum, ring), planes)
         areas += [
-            np.count_nonzero(plane > int(contrast * retina))
-            for plane in (*darker, *brighter)
+            np.count_nonzero(plane.view(np.uint8) > int(contrast * retina / std * _STEPS_PER_UNIT))
+            for plane, std in zip((*darker, *brighter), CHANNEL_STDS * 2)
             for contrast in _SPOT_CONTRASTS
         ]
     return np.log1p(areas)

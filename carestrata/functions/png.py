@@ -2,28 +2,42 @@
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-MAX_PIXELS = 1 << 26
-
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Bytes per pixel by PNG colour type: grey, RGB, palette, grey with alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
+_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_STRIP_BYTES = 8 << 20
+
+# What reading a file that isn't a complete, intact PNG can raise.
+PNG_ERRORS = (ValueError, LookupError, struct.error, zlib.error)
+
 
+def open_png(content: bytes | None, strip_bytes: int = _STRIP_BYTES) -> tuple[int, int, Iterator[np.ndarray]]:
+    """The width, the height, and the image from the top in strips of rows x width x RGB bytes. Alpha is dropped.
+
+    Only one strip is inflated at a time, so the size of an image needs no limit.
+    """
+    chunks = _chunks(content or b"")
+    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or any(methods) or not width * height:
+        raise ValueError("unsupported layout")
 
-def decode_png(content: bytes | None) -> np.ndarray | None:
-    """The image as height x width x RGB bytes, or None unless the file is complete and intact. Alpha is dropped."""
-    if not content or not content.startswith(_SIGNATURE):
-        return None
-    try:
-        return _decode(_chunks(content))
-    except (ValueError, LookupError, struct.error, zlib.error):
-        return None
+    def to_rgb(pixels: np.ndarray) -> np.ndarray:
+        if colour == _PALETTE:
+            return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
+        return pixels[..., :3] if pixels.shape[2] >= 3 else pixels[..., [0, 0, 0]]
+
+    return width, height, map(to_rgb, _strips(chunks[b"IDAT"], height, width, _CHANNELS[colour], strip_bytes))
 
 
 def _chunks(content: bytes) -> dict[bytes, bytes]:
+    if not content.startswith(_SIGNATURE):
+        raise ValueError("not a PNG file")
     parts, at = {}, len(_SIGNATURE)
     while b"IEND" not in parts:
         length, kind = struct.unpack_from(">I4s", content, at)
@@ -35,34 +49,46 @@ def _chunks(content: bytes) -> dict[bytes, bytes]:
     return {kind: b"".join(pieces) for kind, pieces in parts.items()}
 
 
-def _decode(chunks: dict[bytes, bytes]) -> np.ndarray:
-    width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if depth != 8 or any(methods) or not 0 < width * height <= MAX_PIXELS:
-        raise ValueError("unsupported layout")
-    size = height * (1 + width * _CHANNELS[colour])
-    stream = zlib.decompressobj()
-    data = stream.decompress(chunks[b"IDAT"], size + 1)
-    if len(data) != size or not stream.eof:
+def _strips(packed: bytes, height: int, width: int, channels: int, strip_bytes: int) -> Iterator[np.ndarray]:
+    stream, line_bytes, above = zlib.decompressobj(), 1 + width * channels, 0
+    strip_rows = max(strip_bytes // line_bytes, 1)
+    for top in range(0, height, strip_rows):
+        rows = min(strip_rows, height - top)
+        lines = np.frombuffer(stream.decompress(packed, rows * line_bytes), np.uint8).reshape(rows, line_bytes)
+        pixels = _unfilter(lines[:, 1:].reshape(rows, width, channels), lines[:, 0], above)
+        packed, above = stream.unconsumed_tail, pixels[-1]
+        yield pixels
+    if stream.decompress(packed, 1) or not stream.eof:
         raise ValueError("wrong amount of pixel data")
-    lines = np.frombuffer(data, np.uint8).reshape(height, -1)
-    pixels = _unfilter(lines[:, 1:].reshape(height, width, -1), lines[:, 0])
-    if colour == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[pixels[..., 0]]
-    return pixels[..., :3] if pixels.shape[2] >= 3 else pixels[..., [0, 0, 0]]
 
 
-def _unfilter(stored: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Undo the row filters. A pixel depends on its left and upper neighbours, so one diagonal is restored at a time."""
-    if not filters.any():
-        return stored
+def _unfilter(stored: np.ndarray, filters: np.ndarray, above: np.ndarray | int) -> np.ndarray:
+    """Undo the row filters. Rows that add only their left or their upper neighbour are restored whole."""
+    if filters.max() > _PAETH:
+        raise ValueError("unknown row filter")
+    if filters.max() > _UP:
+        return _unfilter_by_diagonals(stored, filters, above)
+    pixels = stored.copy()
+    pixels[filters == _SUB] = stored[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    for row in np.flatnonzero(filters == _UP):
+        pixels[row] += pixels[row - 1] if row else above
+    return pixels
+
+
+def _unfilter_by_diagonals(stored: np.ndarray, filters: np.ndarray, above: np.ndarray | int) -> np.ndarray:
+    """A pixel needs its left and upper neighbours, so a diagonal is restored at a time: a slice of the flat planes."""
     height, width, channels = stored.shape
-    pixels = np.zeros((height + 1, width + 1, channels), np.int16)
+    planes = np.zeros((channels, height + 1, width + 1), np.int16)
+    pixels, flat = planes.transpose(1, 2, 0), planes.reshape(channels, -1)
+    pixels[0, 1:], pixels[1:, 1:] = above, stored
+    left_halves, up_halves = (np.int16(2) * (filters == kind) + (filters == _AVERAGE) for kind in (_SUB, _UP))
+    is_paeth = filters == _PAETH
     for diagonal in range(height + width - 1):
-        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
-        x = diagonal - y
-        left, up, corner = pixels[y + 1, x], pixels[y, x + 1], pixels[y, x]
-        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        rows = slice(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        first, last = rows.start * width + diagonal, (rows.stop - 1) * width + diagonal
+        corner, up, left, here = (flat[:, first + by : last + by + 1 : width] for by in (0, 1, width + 1, width + 2))
+        off_left, off_up, off_corner = abs(up - corner), abs(left - corner), abs(left + up - corner - corner)
         paeth = np.where(off_left <= np.minimum(off_up, off_corner), left, np.where(off_up <= off_corner, up, corner))
-        predicted = np.choose(filters[y, None], [0, left, up, (left + up) // 2, paeth])
-        pixels[y + 1, x + 1] = (stored[y, x] + predicted) & 255
+        here += np.where(is_paeth[rows], paeth, (left * left_halves[rows] + up * up_halves[rows]) >> 1)
+        here &= 255
     return pixels[1:, 1:].astype(np.uint8)

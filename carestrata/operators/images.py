@@ -5,6 +5,7 @@ unreadable file gives null results instead of an error.
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.functions.literals import number
 from carestrata.functions.pixels import augment, grid_means, lesion_descriptors, normalize, resize
-from carestrata.functions.png import decode_png
+from carestrata.functions.png import PNG_ERRORS, open_png
 from carestrata.schema import SEED
 
 # The ranges from which an augmented view's rotation in degrees and its colour factors are drawn.
@@ -24,13 +25,30 @@ VIEW_RANGES = {"angle": (-180, 180), "brightness": (0.8, 1.2), "contrast": (0.8,
 _IMAGES_PER_BATCH = 64
 
 
+class Image(NamedTuple):
+    """An image's original size, and its resized ``planes``."""
+
+    width: int
+    height: int
+    planes: np.ndarray
+
+
+def load_image(content: bytes | None) -> Image | None:
+    """Decode and resize a file of any size; None unless it is complete and intact."""
+    try:
+        width, height, strips = open_png(content)
+        return Image(width, height, resize(width, height, strips))
+    except PNG_ERRORS:
+        return None
+
+
 def map_images(files: DataFrame, measure: Callable[..., Mapping], results: str, *arguments: str) -> DataFrame:
     """Replace ``content`` by ``readable`` and the ``results`` columns of ``measure(image, *arguments)``."""
     added = StructType.fromDDL(f"readable boolean, {results}")
     added_arrow = to_arrow_schema(added)
 
     def outcome(content: bytes | None, *values) -> dict:
-        image = decode_png(content)
+        image = load_image(content)
         return {"readable": False} if image is None else {"readable": True, **measure(image, *values)}
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,23 +63,23 @@ def map_images(files: DataFrame, measure: Callable[..., Mapping], results: str,
 
 
 def with_tensors(files: DataFrame) -> DataFrame:
-    """The full normalised ``tensor`` of each image, flattened by channel, then row, then column."""
-    return map_images(files, lambda image: {"tensor": normalize(resize(image)).ravel()}, "tensor array<float>")
-
+    """Each image's original size, and its normalised ``tensor`` with that tensor's block means and deviations.
 
-def summarize_tensors(files: DataFrame) -> DataFrame:
-    """Each image's original size, and the block means and channel deviations of its tensor."""
+    The tensor is flattened by channel, then row, then column.
+    """
 
-    def summary(image: np.ndarray) -> dict:
-        tensor = normalize(resize(image))
+    def convert(image: Image) -> dict:
+        tensor = normalize(image.planes)
         return {
-            "width": image.shape[1],
-            "height": image.shape[0],
+            "width": image.width,
+            "height": image.height,
             "grid_means": grid_means(tensor),
             "channel_stds": tensor.std(axis=(1, 2), dtype=np.float64),
+            "tensor": tensor.ravel(),
         }
 
-    return map_images(files, summary, "width int, height int, grid_means array<double>, channel_stds array<double>")
+    results = "width int, height int, grid_means array<double>, channel_stds array<double>, tensor array<float>"
+    return map_images(files, convert, results)
 
 
 def random_view(epoch: int, seed: int = SEED) -> Column:
@@ -80,8 +98,8 @@ def random_view(epoch: int, seed: int = SEED) -> Column:
 def summarize_views(files: DataFrame, epoch: int) -> DataFrame:
     """The draws of each readable image's augmented view, and the block means of that view's tensor."""
 
-    def summary(image: np.ndarray, view: dict) -> dict:
-        return {"grid_means": grid_means(normalize(augment(resize(image), **view)))}
+    def summary(image: Image, view: dict) -> dict:
+        return {"grid_means": grid_means(normalize(augment(image.planes, **view)))}
 
     views = map_images(files.withColumn("view", random_view(epoch)), summary, "grid_means array<double>", "view")
     return views.where("readable").select(*files.drop("content").columns, "view.*", "grid_means")
@@ -90,12 +108,10 @@ def summarize_views(files: DataFrame, epoch: int) -> DataFrame:
 def describe_images(files: DataFrame, views: Column | None = None) -> DataFrame:
     """The lesion ``descriptors`` of each image, and ``view_descriptors`` for each of its augmented ``views``."""
 
-    def describe(image: np.ndarray, wanted: list[dict] | None) -> dict:
-        planes = resize(image)
-        return {
-            "descriptors": lesion_descriptors(planes),
-            "view_descriptors": [lesion_descriptors(augment(planes, **view)) for view in wanted or []],
-        }
+    def describe(image: Image, wanted: list[dict] | None) -> dict:
+        views_wanted = (augment(image.planes, **view) for view in wanted or [])
+        plain, *augmented = (lesion_descriptors(normalize(planes)) for planes in (image.planes, *views_wanted))
+        return {"descriptors": plain, "view_descriptors": augmented}
 
     requests = files.withColumn("views", F.lit(None).cast("array<int>") if views is None else views)
     results = "descriptors array<double>, view_descriptors array<array<double>>"

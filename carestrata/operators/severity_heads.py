@@ -18,7 +18,7 @@ EMBEDDING_WIDTH = 64
 HIDDEN_UNITS = 256
 
 _STEPS_PER_CHECK = 15
-_MAX_CHECKS = 8
+_LEAST_GAIN = 1e-4
 
 
 def usable(images: DataFrame) -> DataFrame:
@@ -71,21 +71,23 @@ def fit_linear_head(images: DataFrame) -> PipelineModel:
 
 
 def fit_perceptron(images: DataFrame) -> PipelineModel:
-    """A network with one hidden layer. Training continues in stages for as long as the validation loss falls."""
+    """A network with one hidden layer. Training continues in stages for as long as the validation loss falls.
+
+    A fall counts from 0.0001. Without validation images, the training loss is followed instead.
+    """
     estimator = MultilayerPerceptronClassifier(
         featuresCol="vector", layers=[EMBEDDING_WIDTH, HIDDEN_UNITS, SEVERITIES], maxIter=_STEPS_PER_CHECK, seed=SEED
     )
     best, best_loss = None, float("inf")
     with _training_rows(images, min_rows_per_task=500) as (rows, _):
-        for _ in range(_MAX_CHECKS):
+        while True:
             model = PipelineModel([estimator.fit(rows)])
             figures = loss_and_accuracy(model, images, "val") or loss_and_accuracy(model, images, "train")
             (loss,) = (values["loss"] for values in figures.values())
-            if best is not None and loss >= best_loss:
-                break
+            if best is not None and not loss < best_loss - _LEAST_GAIN:
+                return model if loss < best_loss else best
             best, best_loss = model, loss
             estimator.setInitialWeights(model.stages[0].weights)
-    return best
 
 
 SEVERITY_HEADS = {"linear_head": fit_linear_head, "perceptron": fit_perceptron}

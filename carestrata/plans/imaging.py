@@ -2,15 +2,17 @@
 
 from dataclasses import asdict
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.functions.severity import grading
 from carestrata.operators import images, screening
 from carestrata.operators.frames import spread
 from carestrata.operators.image_classifier import EPOCHS, ImageClassifier, fit_image_classifier
 from carestrata.operators.keyed import number_rows
 from carestrata.operators.severity_heads import SEVERITY_HEADS, graded_in, loss_and_accuracy, predict_severity, usable
-from carestrata.plans.readings import write_severity_comparison
+from carestrata.plans.readings import CURRENT_IMAGE_MODEL, write_severity_comparison
 from carestrata.session import run_together
 from carestrata.sources.image_folder import class_folders, label_images, locate_images
 from carestrata.sources.tables import read_table
@@ -19,15 +21,20 @@ from carestrata.sources.workspace import Workspace
 __all__ = [
     "augment_training_images",
     "compare_severity_heads",
+    "grade_with_current_head",
     "image_tensors",
     "index_image_folder",
     "list_test_images",
     "screen_uploads",
+    "serve_current_head",
+    "train_and_screen_uploads",
     "train_image_classifier",
     "train_severity_head",
     "train_severity_mlp",
 ]
 
+MAX_CLASSES = 100
+
 _IMAGE_MODEL = "image_classifier/model.json"
 _IMAGE_BYTES_PER_TASK = 64 << 10
 
@@ -36,11 +43,11 @@ def _image_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "fundus_files"), "path", _IMAGE_BYTES_PER_TASK).select("path", "content")
 
 
-def labelled_images(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def labelled_images(spark: SparkSession, data_dir: str, max_classes: int) -> tuple[DataFrame, list[str]]:
     """``path``, ``split``, ``label`` and ``content`` of the graded images, and the class folders in label order."""
-    classes = class_folders(locate_images(read_table(spark, data_dir, "fundus_files")))
+    classes = class_folders(locate_images(read_table(spark, data_dir, "fundus_files")), max_classes)
     if classes is None:
-        raise ValueError("The image folder has too many class folders to train a classifier on.")
+        raise ValueError(f"The image folder has more than max_classes={max_classes} class folders.")
     labelled = label_images(locate_images(_image_files(spark, data_dir)), classes)
     return labelled.select("path", "split", "label", "content"), classes
 
@@ -63,12 +70,10 @@ def list_test_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_tensors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode, resize and normalise every file, and return a compact summary of each tensor.
 
-    Models get the full tensors from ``images.with_tensors``. Given ``out_dir``, they are also stored there.
+    The full tensors are stored as ``image_tensors``, for models to read. Each file is decoded once.
     """
-    files = _image_files(spark, data_dir)
-    if out_dir:
-        Workspace.open(spark, out_dir).write_table("image_tensors", images.with_tensors(files))
-    return images.summarize_tensors(files)
+    tensors = images.with_tensors(_image_files(spark, data_dir))
+    return Workspace.open(spark, out_dir).write_table("image_tensors", tensors).drop("tensor")
 
 
 def augment_training_images(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
@@ -77,15 +82,18 @@ def augment_training_images(spark: SparkSession, data_dir: str, epoch: int = 1)
     return images.summarize_views(train.select("path", "content"), epoch)
 
 
-def train_image_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_image_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Learn severity from the pixels of the train images, and score every readable image of the folder.
 
     Each file is decoded once, for the views of all epochs. ``image_classifier/`` receives the model, its
-    epoch log and the list of unreadable files.
+    epoch log and the list of unreadable files. A fit's memory grows with the square of the class folders, so
+    more than ``max_classes`` of them is an error.
     """
     workspace = Workspace.open(spark, out_dir)
     folder = workspace / "image_classifier"
-    labelled, classes = labelled_images(spark, data_dir)
+    labelled, classes = labelled_images(spark, data_dir, max_classes)
     views = F.when(F.col("split") == "train", F.array(*(images.random_view(epoch) for epoch in range(1, EPOCHS + 1))))
     described = folder.write_table("descriptors", images.describe_images(labelled, views))
     readable = described.where("readable")
@@ -99,16 +107,10 @@ def train_image_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     return model.classify(readable).select("path", "split", "label", "probabilities", "prediction")
 
 
-def saved_image_model(workspace: Workspace, data_dir: str, model_dir: str | None) -> ImageClassifier:
-    """Load the classifier that ``train_image_classifier`` saved in ``model_dir``; it is an error if there is none.
-
-    Without ``model_dir`` the job's own workspace is used, and the model is trained there if it has none yet.
-    """
-    source = Workspace(workspace.spark, model_dir) if model_dir else workspace
-    if not model_dir and not source.exists(_IMAGE_MODEL):
-        train_image_classifier(workspace.spark, data_dir, workspace.root)
-    source.require_model(_IMAGE_MODEL)
-    return ImageClassifier(**source.read_json(_IMAGE_MODEL))
+def saved_image_model(workspace: Workspace) -> ImageClassifier:
+    """Load the classifier that ``train_image_classifier`` saved in a workspace. It is an error if there is none."""
+    workspace.require_model(_IMAGE_MODEL)
+    return ImageClassifier(**workspace.read_json(_IMAGE_MODEL))
 
 
 def screen_uploads(
@@ -116,17 +118,26 @@ def screen_uploads(
 ) -> DataFrame:
     """Reject bad uploads, grade the rest with the saved image model and decide on referral.
 
-    ``screening/`` receives one result per upload, and the rejected uploads with their reason.
+    The model is the one trained into ``model_dir``, or else into the output folder; it is an error if there is
+    none. ``screening/`` receives one result per upload, and the rejected uploads with their reason.
     """
     workspace = Workspace.open(spark, out_dir)
+    model = saved_image_model(Workspace.open(spark, model_dir or workspace.root))
     uploads = spread(read_table(spark, data_dir, "fundus_uploads"), "upload_id", _IMAGE_BYTES_PER_TASK)
     # Retries are rare, so grading them again costs less than shuffling all image bytes to find them first.
-    results = screening.screen(uploads, saved_image_model(workspace, data_dir, model_dir)).dropDuplicates(["upload_id"])
+    results = screening.screen(uploads, model).dropDuplicates(["upload_id"])
     stored = workspace.write_table("screening/results", results)
     workspace.write_table("screening/rejected", screening.rejected(stored))
     return stored
 
 
+def train_and_screen_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the image classifier on the graded folder, then screen the uploads with it."""
+    root = Workspace.open(spark, out_dir).root
+    train_image_classifier(spark, data_dir, root)
+    return screen_uploads(spark, data_dir, root)
+
+
 def _train_head(workspace: Workspace, data_dir: str, name: str) -> DataFrame:
     embedded = usable(spread(read_table(workspace.spark, data_dir, "fundus_features"), "image_id"))
     model, folder = SEVERITY_HEADS[name](embedded), workspace / "severity_heads" / name
@@ -160,3 +171,20 @@ def compare_severity_heads(spark: SparkSession, data_dir: str, out_dir: str | No
 
     linear, perceptron = run_together(spark, lambda: test_results("linear_head"), lambda: test_results("perceptron"))
     return write_severity_comparison(workspace / "severity_heads", linear.unionByName(perceptron))
+
+
+def grade_with_current_head(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Grade every usable image embedding, with a referral, by the head last recorded in the output folder."""
+    folder = Workspace.open(spark, out_dir) / "severity_heads"
+    folder.require_model(CURRENT_IMAGE_MODEL)
+    name = folder.read_json(CURRENT_IMAGE_MODEL)["model"]
+    model = (folder / name).load_model("model", PipelineModel)
+    scored = predict_severity(model, usable(read_table(spark, data_dir, "fundus_features")))
+    return scored.select("image_id", F.lit(name).alias("model"), *grading(F.col("prediction"), "probabilities"))
+
+
+def serve_current_head(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Promote the better of the two severity heads, and grade every usable image embedding with it."""
+    root = Workspace.open(spark, out_dir).root
+    compare_severity_heads(spark, data_dir, root)
+    return grade_with_current_head(spark, data_dir, root)

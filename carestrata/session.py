@@ -4,37 +4,24 @@ import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import RDD, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs rely on for speed. None of them changes a result.
-JOB_DEFAULTS = {
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # HotSpot never compiles a method above 8000 bytes. Scoring expressions exceed that once fused into
     # a single stage method; with this limit Spark splits them into small methods instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams remember every id they have seen, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark removes a checkpoint's files once no frame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("carestrata").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_job_defaults(spark)
-    return spark
-
-
-def apply_job_defaults(spark: SparkSession) -> None:
-    """Set each of ``JOB_DEFAULTS`` that the session's owner has left unset."""
-    for key, value in JOB_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Start or join a session with ``SESSION_DEFAULTS``. Without ``master``, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("carestrata").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,15 +46,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def discard_checkpoint(rdd: RDD | None) -> None:
-    """Delete the files that this run wrote to checkpoint an RDD, once a later checkpoint has replaced them."""
-    if rdd is not None and (path := rdd.getCheckpointFile()):
-        location = rdd.context._jvm.org.apache.hadoop.fs.Path(path)
-        location.getFileSystem(rdd.context._jsc.hadoopConfiguration()).delete(location, True)
-
-
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+def run_together(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions side by side, all or ``at_once`` at a time, and return their results in order."""
+    pool = ThreadPoolExecutor(max_workers=at_once or max(len(steps), 1))
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.schema import TABLE_SCHEMAS
-from carestrata.session import apply_job_defaults
+from carestrata.sources.delivery import DELIVERED_TABLES
+from carestrata.sources.files import list_files
+from carestrata.sources.workspace import path_exists, qualified_path
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -12,14 +14,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of ``TABLE_SCHEMAS``."""
-    apply_job_defaults(spark)
+    """One of the tables of ``TABLE_SCHEMAS``. Where it is absent, a folder of delivered files may stand in for it."""
+    if name in DELIVERED_TABLES and not path_exists(spark, table_path(data_dir, name)):
+        root, (subfolder, read) = qualified_path(spark, data_dir), DELIVERED_TABLES[name]
+        if path_exists(spark, f"{root}/{subfolder}"):
+            return read(root, list_files(spark, root, subfolder))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
     """The same table as a stream of arriving files. A backlog is taken in batches of bounded size."""
-    apply_job_defaults(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
     # A file stream refuses the path of a single file, but accepts a pattern that matches just that path.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

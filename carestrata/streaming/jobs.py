@@ -9,7 +9,7 @@ from carestrata.functions.clinical import passes_form
 from carestrata.operators import screening
 from carestrata.operators.care_plans import PLAN_COLUMNS, accepted, plan_care, rejected
 from carestrata.operators.keyed import latest_per_key
-from carestrata.plans.imaging import saved_image_model
+from carestrata.plans.imaging import saved_image_model, train_image_classifier
 from carestrata.schema import PATIENT_ID
 from carestrata.sources.releases import newest_release
 from carestrata.sources.tables import stream_table
@@ -23,14 +23,19 @@ __all__ = [
     "stream_model_confusion",
     "stream_rejected_assessments",
     "stream_screen_uploads",
+    "train_and_stream_uploads",
 ]
 
 
 def stream_care_plans(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    release_dir: str | None = None,
 ) -> DataFrame:
     """Append one care plan per valid assessment, scored with the release that is newest at the start."""
-    release = newest_release(spark, data_dir)
+    release = newest_release(spark, release_dir or data_dir)
     arrivals = accepted(stream_table(spark, data_dir, "assessments")).dropDuplicates(["assessment_id"])
     plans = plan_care(arrivals, release).select(*PLAN_COLUMNS)
     return sinks.append(plans, Workspace.open(spark, out_dir) / "stream_care_plans", "care_plans", every)
@@ -97,7 +102,16 @@ def stream_screen_uploads(
 ) -> DataFrame:
     """Screen each upload once as it arrives. Graded and rejected uploads go to separate tables; both are returned."""
     workspace = Workspace.open(spark, out_dir)
-    model = saved_image_model(workspace, data_dir, model_dir)
+    model = saved_image_model(Workspace.open(spark, model_dir or workspace.root))
     results = screening.screen(stream_table(spark, data_dir, "fundus_uploads"), model).dropDuplicates(["upload_id"])
     tables = sinks.route(results, workspace / "stream_screen_uploads", screening.OUTPUTS, every)
     return tables["graded"].unionByName(tables["rejected"], allowMissingColumns=True)
+
+
+def train_and_stream_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Train the image classifier on the graded folder, then screen the uploads with it as they arrive."""
+    root = Workspace.open(spark, out_dir).root
+    train_image_classifier(spark, data_dir, root)
+    return stream_screen_uploads(spark, data_dir, root, every=every)

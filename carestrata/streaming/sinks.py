@@ -2,17 +2,37 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carestrata.operators.frames import local_frame
 from carestrata.sources.keyed_table import KeyedTable
 from carestrata.sources.workspace import Workspace
 
+# Streams remember every id they have seen, so their state belongs on disk rather than on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start with those ``_STATE_DEFAULTS`` that the session leaves unset. A query keeps its own copy of them."""
+    borrowed = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in borrowed:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        return writer.start()
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
 
 def _run(writer: DataStreamWriter, folder: Workspace, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(**trigger).start()
+    query = _start(writer.option("checkpointLocation", folder.path("checkpoint")).trigger(**trigger), folder.spark)
     try:
         query.awaitTermination()
     finally:

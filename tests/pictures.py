@@ -16,7 +16,11 @@ def encode_png(values: np.ndarray, colour: int = 2, filters: tuple = (0,), palet
             (corner, up), (left, here) = padded[y : y + 2, x : x + 2, channel].tolist()
             paeth = min((left, up, corner), key=lambda guess: abs(left + up - corner - guess))
             data.append((here - {1: left, 2: up, 3: (left + up) // 2, 4: paeth}.get(kind, 0)) % 256)
-    packed = zlib.compress(data)
+    return framed_png(width, height, colour, data, palette)
+
+
+def framed_png(width: int, height: int, colour: int, lines: bytes, palette: np.ndarray | None = None) -> bytes:
+    packed = zlib.compress(lines)
     chunks = [b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, colour, 0, 0, 0), b"gAMA\0\0\xb1\x8f"]
     chunks += [] if palette is None else [b"PLTE" + palette.tobytes()]
     chunks += [b"IDAT" + packed[:9], b"IDAT" + packed[9:], b"IEND"]

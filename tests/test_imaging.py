@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -9,16 +10,16 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from carestrata.functions import pixels
-from carestrata.functions.png import decode_png
+from carestrata.functions.png import open_png
 from carestrata.operators import images
 from carestrata.operators.severity_heads import predict_severity, usable
 from carestrata.plans import imaging
-from carestrata.sources.image_folder import label_images, locate_images, scan_image_folder
+from carestrata.sources.image_folder import label_images, locate_images
 from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import MissingModelError
-from carestrata.streaming.jobs import stream_screen_uploads
+from carestrata.streaming.jobs import stream_screen_uploads, train_and_stream_uploads
 from tests import samples
-from tests.pictures import blotches, encode_png
+from tests.pictures import blotches, encode_png, framed_png
 from tests.support import assert_same_rows, by_key, column, deliver_in_parts, read_rows, write_tables
 
 
@@ -56,7 +57,7 @@ def block_means(tensor: np.ndarray) -> list[float]:
     ]
 
 
-@pytest.mark.parametrize("filters", [(0,), (4,), (3, 1, 4, 2, 0)])
+@pytest.mark.parametrize("filters", [(0,), (4,), (2, 1, 2), (3, 1, 4, 2, 0)])
 @pytest.mark.parametrize("shape", [(1, 1), (9, 4), (3, 11)])
 def test_every_colour_type_and_row_filter_decodes_exactly(filters, shape):
     random = np.random.default_rng(6)
@@ -65,7 +66,20 @@ def test_every_colour_type_and_row_filter_decodes_exactly(filters, shape):
     grey = rgba[..., [0, 0, 0]]
     cases = [(0, 1, grey), (4, 2, grey), (2, 3, rgba[..., :3]), (6, 4, rgba[..., :3]), (3, 1, palette[rgba[..., 0]])]
     for colour, channels, expected in cases:
-        np.testing.assert_array_equal(decode_png(encode_png(rgba[..., :channels], colour, filters, palette)), expected)
+        for strip_bytes in (1, 40, 10_000):
+            *_, strips = open_png(encode_png(rgba[..., :channels], colour, filters, palette), strip_bytes)
+            np.testing.assert_array_equal(np.concatenate(list(strips)), expected)
+
+
+def test_a_huge_image_is_read_without_ever_being_whole_in_memory():
+    line = bytes([0]) + bytes([40] * 4096 + [200] * 4097)
+    content = framed_png(8193, 8192, 0, line * 8192)
+    tracemalloc.start()
+    image = images.load_image(content)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (image.width, image.height) == (8193, 8192) and peak_bytes < 3 * 8193 * 8192
+    assert (image.planes[:, :, :63] == 40).all() and (image.planes[:, :, 65:] == 200).all()
 
 
 def test_cut_off_and_damaged_files_are_unreadable():
@@ -74,15 +88,15 @@ def test_cut_off_and_damaged_files_are_unreadable():
     damaged += [sound[:at] + bytes([sound[at] ^ 1]) + sound[at + 1 :] for at in range(len(sound))]
     damaged += [None, encode_png(blotches(5, 5), filters=(7,)), encode_png(blotches(5, 5), colour=6)]
     damaged += [encode_png(blotches(5, 5, 1), 3, palette=palette) for palette in (None, np.zeros((2, 3), np.uint8))]
-    assert all(decode_png(content) is None for content in damaged)
+    assert all(images.load_image(content) is None for content in damaged)
 
 
 def test_tensors_and_augmented_views_match_direct_computation(spark, tmp_path):
     drawn = {f"images/train/a/{h}x{w}.png": blotches(h, w) for h, w in [(128, 128), (64, 64), (200, 90), (1, 3)]}
     files = [(path, samples.START, encode_png(image)) for path, image in drawn.items()]
     data_dir = write_tables(tmp_path / "data", fundus_files=[*files, ("images/train/a/empty.png", samples.START, b"")])
-    summaries = by_key(imaging.image_tensors(spark, data_dir, tmp_path), "path")
-    tensors = by_key(read_rows(tmp_path / "image_tensors"), "path")
+    result = imaging.image_tensors(spark, data_dir)
+    summaries, tensors = by_key(result, "path"), by_key(spark.read.parquet(*result.inputFiles()), "path")
     views = by_key(imaging.augment_training_images(spark, data_dir), "path")
 
     assert list(summaries["images/train/a/empty.png"].values())[1:] == [False, None, None, None, None]
@@ -99,7 +113,7 @@ def test_tensors_and_augmented_views_match_direct_computation(spark, tmp_path):
 
 
 def test_a_quarter_turn_is_counter_clockwise():
-    planes = pixels.resize(blotches(128, 128))
+    planes = pixels.resize(128, 128, [blotches(128, 128)])
     np.testing.assert_array_equal(pixels.augment(planes, False, False, 90, 1, 1), np.rot90(planes, axes=(1, 2)))
 
 
@@ -118,7 +132,7 @@ def test_a_real_folder_is_indexed_with_or_without_broadcasting_its_classes(spark
     for path in [*labels, "images/train/loose.png", "images/train/c/notes.txt", "other/train/a/3.png"]:
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(b"x")
-    located = locate_images(scan_image_folder(spark, str(tmp_path)))
+    located = locate_images(read_table(spark, str(tmp_path), "fundus_files"))
     for classes in (["B", "a", "b"], None):
         assert dict(label_images(located, classes).select("path", "label").collect()) == labels
 
@@ -182,9 +196,16 @@ def test_batch_and_stream_screen_each_upload_once(spark, data_root, classified,
     assert by_key(streamed, "upload_id") == results
 
 
-def test_screening_without_a_saved_model_fails_clearly(spark, cohort_dir, tmp_path):
+@pytest.mark.parametrize("job", [imaging.screen_uploads, stream_screen_uploads, imaging.grade_with_current_head])
+def test_grading_without_a_saved_model_fails_clearly(spark, cohort_dir, job):
     with pytest.raises(MissingModelError, match="no saved model"):
-        imaging.screen_uploads(spark, cohort_dir, model_dir=str(tmp_path))
+        job(spark, cohort_dir)
+
+
+def test_training_and_screening_in_one_go_agree_between_batch_and_stream(spark, data_root):
+    jobs = imaging.train_and_screen_uploads, train_and_stream_uploads
+    batch, stream = (by_key(job(spark, str(data_root / "sf0.001")), "upload_id") for job in jobs)
+    assert batch == stream and "graded" in column(batch, "status")
 
 
 def test_severity_heads_learn_and_reload(spark, cohort_dir, tmp_path):
@@ -195,6 +216,7 @@ def test_severity_heads_learn_and_reload(spark, cohort_dir, tmp_path):
         for row in read_rows(f"{cohort_dir}/fundus_features.parquet")
         if np.isfinite(np.array(row["embedding"] or [], dtype=float)).sum() == 64 == len(row["embedding"])
     ]
+    served = by_key(imaging.grade_with_current_head(spark, cohort_dir, tmp_path), "image_id")
     for name in ("linear_head", "perceptron"):
         folder = tmp_path / "severity_heads" / name
         model = PipelineModel.load(str(folder / "model"))
@@ -203,6 +225,16 @@ def test_severity_heads_learn_and_reload(spark, cohort_dir, tmp_path):
         assert list(scored) == sorted(sound)
         assert (column(test, "prediction") == column(test, "severity")).mean() == comparison[name]["accuracy"]
         assert json.loads((folder / "metrics.json").read_text()).keys() == {"train", "val"}
+        if comparison[name]["is_champion"]:
+            assert set(column(served, "model")) == {name}
+            assert (column(served, "predicted_class_id") == column(scored, "prediction")).all()
+
+
+def test_the_promoted_head_refers_the_severe_images(spark, tmp_path):
+    random = np.random.default_rng(8)
+    rows = [(i, ("train", "val", "test")[i % 3], 3 * (i % 2), random.normal(i % 2, 0.3, 64).tolist()) for i in range(30)]
+    served = by_key(imaging.serve_current_head(spark, write_tables(tmp_path, fundus_features=rows)), "image_id")
+    assert column(served, "refer_to_specialist").tolist() == [False, True] * 15
 
 
 @pytest.mark.parametrize("job", [imaging.train_severity_head, imaging.train_severity_mlp])

@@ -32,6 +32,8 @@ def test_late_repeated_and_replayed_rows_change_nothing(spark, tmp_path, job, ta
     rows = getattr(samples, table)(300)
     result = deliver_in_parts(data_dir, table, rows, out_dir, lambda: job(spark, data_dir, out_dir))
     assert_same_rows(result, run_sql(data_dir, statement), keys)
+    assert "RocksDB" in next(out_dir.glob("*/checkpoint/offsets/0")).read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
     if job is jobs.stream_rejected_assessments:
         accepted = spark.read.parquet(str(out_dir / "stream_rejected_assessments/accepted")).drop("batch")
