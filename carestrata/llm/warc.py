@@ -1,46 +1,31 @@
 """Writing web pages to WARC archives and reading archives back, each file streamed by one task."""
 
 import itertools
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from carestrata.llm.tables import valid_text
 from carestrata.llm.warc_records import labelled_digest, read_records, record_member
 from carestrata.operators.frames import broadcast_if_small
-from carestrata.operators.keyed import salted_join, shuffle_width
+from carestrata.operators.keyed import salted_join
 from carestrata.session import checkpoint
+from carestrata.sources.files import locate, read_each
 from carestrata.sources.workspace import Workspace, qualified_path
 
-_MANIFEST = pa.schema({"path": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
-_RECORDS = pa.schema(
-    {
-        "path": pa.string(),
-        "offset": pa.int64(),
-        "record_id": pa.string(),
-        "record_type": pa.string(),
-        "target_uri": pa.string(),
-        "date": pa.string(),
-        "refers_to": pa.string(),
-        "payload_digest": pa.string(),
-        "payload": pa.binary(),
-        "problem": pa.string(),
-    }
+_RECORDS = (
+    "path string, offset bigint, record_id string, record_type string, target_uri string, date string, "
+    "refers_to string, payload_digest string, payload binary, problem string"
 )
 _RECORD_ID = "<urn:carestrata:page:{}>"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 4096
 
 
 def write_archives(
@@ -72,10 +57,9 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (_page_member(**page, date=date, level=level) for batch in batches for page in batch.to_pylist())
         for first in members:
-            entry = _write_file(root, itertools.chain([first], members), max_file_bytes)
-            yield pa.RecordBatch.from_pylist([entry], _MANIFEST)
+            yield pa.RecordBatch.from_pylist([_write_file(root, itertools.chain([first], members), max_file_bytes)])
 
-    return folder.write_table("manifest", records.mapInArrow(write, from_arrow_schema(_MANIFEST)))
+    return folder.write_table("manifest", records.mapInArrow(write, "path string, n_records bigint, n_bytes bigint"))
 
 
 def read_archives(files: DataFrame) -> DataFrame:
@@ -87,21 +71,13 @@ def read_archives(files: DataFrame) -> DataFrame:
     Null paths and empty files give no rows, and a repeated path is read once.
     """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            store, location = _locate(path)
-            with store.open_input_file(location) as archive:
-                records, n_bytes = [], 0
-                for record in read_records(archive):
-                    records.append({"path": path, **record})
-                    n_bytes += len(record.get("payload", b""))
-                    if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_ROWS:
-                        yield pa.RecordBatch.from_pylist(records, _RECORDS)
-                        records, n_bytes = [], 0
-                yield pa.RecordBatch.from_pylist(records, _RECORDS)
+    def read(archives: Iterator[dict]) -> Iterator[dict]:
+        for archive in archives:
+            store, location = locate(archive["path"])
+            with store.open_input_file(location) as stream:
+                yield from (archive | record for record in read_records(stream))
 
-    paths = files.select("path").dropna().distinct().repartition(shuffle_width(files))
-    return paths.mapInArrow(read, from_arrow_schema(_RECORDS))
+    return read_each(files.select("path").dropna().distinct(), read, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -160,7 +136,7 @@ def _page_member(page_id: int, url: str, payload: bytes, refers_to: int | None,
 def _write_file(root: str, members: Iterator[bytes], max_bytes: int) -> dict:
     """Write members until the file is full. It gets its final name only once it is complete."""
     name = f"{uuid.uuid4().hex}.warc.gz"
-    store, location = _locate(root)
+    store, location = locate(root)
     store.create_dir(location)
     entry = {"path": f"{root}/{name}", "n_records": 0, "n_bytes": 0}
     with store.open_output_stream(f"{location}/{name}.open", compression=None, buffer_size=1 << 20) as archive:
@@ -171,11 +147,3 @@ def _write_file(root: str, members: Iterator[bytes], max_bytes: int) -> dict:
                 break
     store.move(f"{location}/{name}.open", f"{location}/{name}")
     return entry
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and location of a path in Hadoop's notation, which doesn't escape characters."""
-    scheme, authority, location = re.fullmatch(r"(?:([a-z][a-z0-9+]*):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
-    if scheme in (None, "file"):
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}{quote(location)}")
