@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -21,7 +22,8 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _WORDS_PER_CALL = 256
-_WHITE_SPACE_PROBE = "It's  a\tprobe,\n\n of 12 34 white-space rules . \r\nThe end "
+_PUNCTUATION_AFTER_LETTER = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;?@])"
+_PROBE = "It's  a\tprobe,\n\n of 12 34 white-space rules . \r\nCafé?! The end "
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,8 @@ class Vocabulary:
         """Encode whole texts, without added special tokens, truncation or padding.
 
         ``by_word`` encodes each distinct word of a batch once, which is several times faster. It suits only
-        ``.json`` tokenizers that drop white space, and is refused for others.
+        ``.json`` tokenizers that drop white space and part letters from punctuation; one that fails a probe of
+        this is refused.
         """
         if self.library == "sentencepiece":
             if by_word:
@@ -59,7 +62,7 @@ class Vocabulary:
         whole = _text_encoder(lambda text: tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
         if not by_word:
             return whole
-        wordwise, probe = _word_encoder(tokenizer), pa.array([_WHITE_SPACE_PROBE])
+        wordwise, probe = _word_encoder(tokenizer, whole), pa.array([_PROBE])
         if not np.array_equal(wordwise(probe)[0], whole(probe)[0]):
             raise ValueError("This tokenizer encodes white space, so it can't encode word by word.")
         return wordwise
@@ -77,15 +80,41 @@ def _text_encoder(encode_text: Callable[[str], list[int]]) -> Encoder:
     return encode
 
 
-def _word_encoder(tokenizer: tokenizers.Tokenizer) -> Encoder:
+def _gather(ids: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and counts of the ``chosen`` texts of an encoder's result."""
+    lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(counts, dtype=np.int64)), ids).take(chosen)
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+
+
+def _once_per_word(encode_words: Encoder) -> Encoder:
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, ids, counts = split_words(texts, ascii_only=True), [], [[0]]
-        for start in range(0, len(words.distinct), _WORDS_PER_CALL):
-            some = words.distinct.slice(start, _WORDS_PER_CALL).to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        encoded = pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(counts)), _joined(ids)).take(words.indices)
-        return encoded.flatten().to_numpy(), run_sums(encoded.value_lengths().to_numpy(), words.per_text)
+        words = split_words(texts, ascii_only=True)
+        ids, counts = _gather(*encode_words(words.distinct), words.indices)
+        return ids, run_sums(counts, words.per_text)
 
     return encode
+
+
+def _word_encoder(tokenizer: tokenizers.Tokenizer, whole: Encoder) -> Encoder:
+    """Distinct words lose their punctuation, and the distinct rest is encoded, many words to a call."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[number for token, number in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode_together(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            ids, _ = whole(pa.array([" ".join(words.to_pylist())], pa.string()))
+            ends = np.flatnonzero(ends_word[ids])
+            # Every word has an end, so with no more ends than words, they tell the words apart.
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        return whole(words)
+
+    def encode_bare(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        order = pc.array_sort_indices(pc.utf8_is_alpha(words)).to_numpy()
+        groups = np.split(order, range(_WORDS_PER_CALL, len(order), _WORDS_PER_CALL))
+        ids, counts = map(np.concatenate, zip(*(encode_together(words.take(group)) for group in groups)))
+        return _gather(ids, counts, np.argsort(order, kind="stable"))
+
+    bare = _once_per_word(encode_bare)
+    return _once_per_word(lambda words: bare(pc.replace_substring_regex(words, _PUNCTUATION_AFTER_LETTER, r"\1 \2")))

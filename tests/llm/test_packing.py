@@ -17,6 +17,8 @@ from carestrata.llm.vocabulary import Vocabulary
 from carestrata.operators.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
+FRAGMENTS = [" ", "\x0b", "\u0301", "'s", "<|endoftext|>", "Word", "é", "İ", "\u0958", ".", "!!", "7", " many words" * 300]
+
 
 @pytest.fixture(scope="module")
 def library_ids():
@@ -52,8 +54,8 @@ def pack(spark, lengths, capacity: int, partitions: int = 3):
     return pack_best_fit(items, capacity).collect()
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.text() | st.sampled_from([" ", "\x0b", "́", "'s", "<|endoftext|>"])).map("".join)))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.lists(st.text() | st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_equals_encoding_whole_texts(library_ids, word_encoder, texts):
     ids, counts = word_encoder(pa.array(texts, pa.string()))
     assert ids.tolist() == [token for text in texts for token in library_ids(text)]
