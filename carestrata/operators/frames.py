@@ -42,7 +42,7 @@ def spread(scan: DataFrame, key: str, bytes_per_task: int = 512 << 10) -> DataFr
     cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     tasks = min(cores, math.ceil(size / bytes_per_task))
-    if tasks <= 1 or size >= cores * _SCAN_SPLIT_BYTES or len(scan.inputFiles()) >= tasks:
+    if tasks <= 1 or size >= cores * _SCAN_SPLIT_BYTES or not 0 < len(scan.inputFiles()) < tasks:
         return scan
     return scan.repartition(tasks, key)
 

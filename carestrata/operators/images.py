@@ -4,7 +4,7 @@ Pixels never leave the task that read the file: only the requested results retur
 unreadable file gives null results instead of an error.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +23,7 @@ from carestrata.schema import SEED
 VIEW_RANGES = {"angle": (-180, 180), "brightness": (0.8, 1.2), "contrast": (0.8, 1.2)}
 
 _IMAGES_PER_BATCH = 64
+_DECODED = b"decoded pixels:"
 
 
 class Image(NamedTuple):
@@ -33,10 +34,25 @@ class Image(NamedTuple):
     planes: np.ndarray
 
 
+def decoded_content(image: Column) -> Column:
+    """A row of Spark's image source as ``content``: a line with its shape, then its grey or BGR pixels."""
+    shape = F.format_string("%d %d %d\n", image["height"], image["width"], image["nChannels"])
+    return F.concat(F.lit(_DECODED), shape.cast("binary"), image["data"])
+
+
+def _open(content: bytes | None) -> tuple[int, int, Iterable[np.ndarray]]:
+    if not content or not content.startswith(_DECODED):
+        return open_png(content)
+    shape, _, data = content.partition(b"\n")
+    height, width, channels = (max(int(size), 1) for size in shape.removeprefix(_DECODED).split())
+    pixels = np.frombuffer(data, np.uint8).reshape(height, width, channels)
+    return width, height, [pixels[..., [2, 1, 0] if channels >= 3 else [0, 0, 0]]]
+
+
 def load_image(content: bytes | None) -> Image | None:
     """Decode and resize a file of any size; None unless it is complete and intact."""
     try:
-        width, height, strips = open_png(content)
+        width, height, strips = _open(content)
         return Image(width, height, resize(width, height, strips))
     except PNG_ERRORS:
         return None

@@ -14,9 +14,11 @@ from carestrata.operators.keyed import number_rows
 from carestrata.operators.severity_heads import SEVERITY_HEADS, graded_in, loss_and_accuracy, predict_severity, usable
 from carestrata.plans.readings import CURRENT_IMAGE_MODEL, write_severity_comparison
 from carestrata.session import run_together
+from carestrata.sources.delivery import IMAGES, read_model_images
+from carestrata.sources.files import list_files
 from carestrata.sources.image_folder import class_folders, label_images, locate_images
-from carestrata.sources.tables import read_table
-from carestrata.sources.workspace import Workspace
+from carestrata.sources.tables import is_delivered, read_table
+from carestrata.sources.workspace import Workspace, qualified_path
 
 __all__ = [
     "augment_training_images",
@@ -40,6 +42,9 @@ _IMAGE_BYTES_PER_TASK = 64 << 10
 
 
 def _image_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    if is_delivered(spark, data_dir, "fundus_files"):
+        root = qualified_path(spark, data_dir)
+        return read_model_images(root, list_files(spark, root, IMAGES))
     return spread(read_table(spark, data_dir, "fundus_files"), "path", _IMAGE_BYTES_PER_TASK).select("path", "content")
 
 

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.operators.images import decoded_content
 from carestrata.operators.keyed import number_rows
 from carestrata.schema import TABLE_SCHEMAS
-from carestrata.sources.files import locate, read_each
+from carestrata.sources.files import locate, read_each, split_path
 
 EXTRACTS = "extracts"
 IMAGES = "images"
@@ -55,6 +56,19 @@ def read_image_files(root: str, files: DataFrame) -> DataFrame:
     return read_each(files.select("path", "modified_at"), contents, TABLE_SCHEMAS["fundus_files"])
 
 
+def read_model_images(root: str, files: DataFrame) -> DataFrame:
+    """``path`` and ``content`` for the image operators, with JPEG files decoded by Spark's image source."""
+    is_jpeg = F.col("path").rlike(r"(?i)\.jpe?g\z")
+    options = {"dropInvalid": True, "recursiveFileLookup": True, "pathGlobFilter": "*.[jJ][pP]{[gG],[eE][gG]}"}
+    jpegs = files.sparkSession.read.format("image").options(**options).load(f"{root}/{IMAGES}")
+    # Origins are URIs, in which a plus stands for itself.
+    origin = F.url_decode(F.replace(F.parse_url("image.origin", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    path = F.substr(origin, F.lit(len(split_path(root)[-1]) + 2))
+    decoded = jpegs.select(path.alias("path"), decoded_content(F.col("image")).alias("content"))
+    others = read_image_files(root, files.where(~is_jpeg)).select("path", "content")
+    return others.union(files.where(is_jpeg).select("path").join(decoded.hint("merge"), "path", "left"))
+
+
 def read_digests(root: str, files: DataFrame) -> DataFrame:
     """``path``, ``n_bytes`` and ``sha256`` of files of any size."""
 

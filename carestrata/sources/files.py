@@ -23,9 +23,14 @@ _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 4096
 
 
+def split_path(path: str) -> tuple[str | None, str | None, str]:
+    """The scheme, the authority and the rest of a path in Hadoop's notation, which escapes nothing."""
+    return re.fullmatch(r"(?:([a-z][a-z0-9+]*):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and location of a qualified path in Hadoop's notation, which escapes nothing."""
-    scheme, authority, location = re.fullmatch(r"(?:([a-z][a-z0-9+]*):)?(//[^/]*)?(.*)", path, re.DOTALL).groups()
+    """The Arrow file system of a qualified path, and the location in it."""
+    scheme, authority, location = split_path(path)
     if scheme in (None, "file"):
         return fs.LocalFileSystem(), location
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority or '//'}{quote(location)}")

@@ -13,12 +13,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_delivered(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table is absent, and a subfolder of delivered files stands in for it."""
+    if name not in DELIVERED_TABLES or path_exists(spark, table_path(data_dir, name)):
+        return False
+    return path_exists(spark, f"{data_dir}/{DELIVERED_TABLES[name][0]}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables of ``TABLE_SCHEMAS``. Where it is absent, a folder of delivered files may stand in for it."""
-    if name in DELIVERED_TABLES and not path_exists(spark, table_path(data_dir, name)):
+    """One of the tables of ``TABLE_SCHEMAS``, from Parquet or from delivered files."""
+    if is_delivered(spark, data_dir, name):
         root, (subfolder, read) = qualified_path(spark, data_dir), DELIVERED_TABLES[name]
-        if path_exists(spark, f"{root}/{subfolder}"):
-            return read(root, list_files(spark, root, subfolder))
+        return read(root, list_files(spark, root, subfolder))
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -41,7 +41,9 @@ def delivery(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def lines() -> list[tuple[str, str]]:
-    extracts = {path[9:]: content.decode() for path, content in FILES.items() if path.startswith("extracts/") and content}
+    extracts = {
+        path[9:]: content.decode() for path, content in FILES.items() if path.startswith("extracts/") and content
+    }
     return [(name, line) for name, text in extracts.items() for line in text.removesuffix("\n").split("\n")]
 
 
@@ -51,7 +53,8 @@ def test_every_file_is_accounted_for_once_after_a_rerun(spark, delivery, tmp_pat
     assert {path: (row["n_bytes"], row["sha256"]) for path, row in files.items()} == {
         path: (len(content), hashlib.sha256(content).hexdigest()) for path, content in FILES.items()
     }
-    assert [tuple(files[path][name] for name in ("kind", "n_ok", "n_quarantined", "split", "label")) for path in FILES] == [
+    described = ("kind", "n_ok", "n_quarantined", "split", "label")
+    assert [tuple(files[path][name] for name in described) for path in FILES] == [
         ("extract", 1, 2, None, None),
         ("extract", 2, 0, None, None),
         ("extract", 0, 0, None, None),
@@ -60,7 +63,9 @@ def test_every_file_is_accounted_for_once_after_a_rerun(spark, delivery, tmp_pat
         ("other", None, None, None, None),
         ("other", None, None, None, None),
     ]
-    outputs = ["intake/patients", "intake/quarantine", "delivery/patient_lines.parquet", "delivery/fundus_files.parquet"]
+    outputs = [
+        "intake/patients", "intake/quarantine", "delivery/patient_lines.parquet", "delivery/fundus_files.parquet"
+    ]
     assert [len(read_rows(tmp_path / name)) for name in outputs] == [3, 2, 7, 3]
 
 
@@ -76,11 +81,25 @@ def test_jobs_read_a_folder_of_files_like_the_tables(spark, delivery, lines, tmp
         patient_lines=[(number, name, samples.START, line) for number, (name, line) in enumerate(lines)],
         fundus_files=[(path, samples.START, content) for path, content in FILES.items() if path.startswith("images/")],
     )
-    from_files, from_table = (intake.ingest_patient_csv(spark, source).orderBy("line_id") for source in (delivery, tables))
+    from_files, from_table = (
+        intake.ingest_patient_csv(spark, source).orderBy("line_id") for source in (delivery, tables)
+    )
     assert rows_of(from_files.drop("line_id")) == rows_of(from_table.drop("line_id"))
     for job in (imaging.index_image_folder, imaging.image_tensors):
         assert_same_rows(job(spark, delivery), job(spark, tables), "path")
 
 
+def test_jpeg_files_of_a_folder_give_the_tensors_of_their_originals(spark, tmp_path):
+    folder, codec = tmp_path / "in put/images/train/a", spark._jvm.javax.imageio.ImageIO
+    folder.mkdir(parents=True)
+    (folder / "original.png").write_bytes(encode_png(blotches(112, 224)))
+    (folder / "broken.jpg").write_bytes(b"\xff\xd8 no image")
+    source, copy = (spark._jvm.java.io.File(str(folder / name)) for name in ("original.png", "a+b c.JPEG"))
+    codec.write(codec.read(source), "jpg", copy)
+    jpeg, broken, png = by_key(imaging.image_tensors(spark, str(tmp_path / "in put")), "path").values()
+    assert not broken["readable"] and (jpeg["width"], jpeg["height"]) == (224, 112)
+    assert jpeg["grid_means"] == pytest.approx(png["grid_means"], abs=0.05)
+
+
 def test_an_empty_delivery_has_no_files(spark, tmp_path):
     assert load_delivery(spark, str(tmp_path)).isEmpty()
