@@ -4,6 +4,8 @@ A rolling hash over the hashes of neighbouring lines decides where chunks end. T
 three lines, so a shared passage is cut at the same places wherever it stands in a document.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,56 +63,59 @@ def remove_repeated_chunks(docs: DataFrame, divisor: int = 2, paragraph_words: i
     Lines end at line feeds, and all remaining lines are left exactly as they were. A null text gives an empty
     one, a text may lose all its lines, and repeated rows are one document with one result.
     """
-    texts = document_texts(docs)
-    lines = F.split("text", "\n")
-
-    def chunks_besides(all_lines: Column, cleared: Column) -> Column:
-        """The chunks whose ``number`` isn't in ``cleared``."""
-        numbered = F.transform(
-            line_chunks(all_lines, divisor, paragraph_words), lambda chunk, number: chunk.withField("number", number)
-        )
-        return bind(numbered, lambda chunks: _pick(chunks, F.array_except(positions(chunks), cleared)))
-
-    def contents(frame: DataFrame, cleared: Column) -> DataFrame:
-        def with_content(all_lines: Column) -> Column:
-            return F.transform(
-                chunks_besides(all_lines, cleared),
-                lambda chunk: F.struct(
-                    chunk["number"].alias("number"),
-                    F.array_join(_pick(all_lines, _line_numbers(chunk)), "\n").alias("content"),
-                ),
-            )
+    texts, nothing = document_texts(docs), F.array().cast("array<int>")
+    unique, original = (F.coalesce(name, nothing) for name in ("unique", "original"))
 
-        return frame.select("doc_id", F.inline(bind(lines, with_content))).withColumn("hash", F.xxhash64("content"))
+    def over_chunks(frame: DataFrame, cleared: Column, rows_of: Callable[[Column, Column], Column]) -> DataFrame:
+        """``rows_of(lines, chunks)`` for each text, given the chunks whose numbers aren't ``cleared``."""
 
-    def per_document(chunks: DataFrame, name: str) -> DataFrame:
-        return chunks.groupBy("doc_id").agg(F.collect_list("number").alias(name))
+        def apply(lines: Column) -> Column:
+            chunks = _numbered_besides(line_chunks(lines, divisor, paragraph_words), cleared)
+            return bind(chunks, lambda remaining: rows_of(lines, remaining))
 
-    nothing = F.array().cast("array<int>")
-    unique, first = (F.coalesce(name, nothing) for name in ("unique", "first"))
-    by_hash = contents(texts, nothing).groupBy("hash")
+        return frame.select("doc_id", F.inline(bind(F.split("text", "\n"), apply)))
+
+    by_hash = over_chunks(texts, nothing, _contents).groupBy(F.xxhash64("content"))
     once = by_hash.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("number").alias("number"))
     # Texts are shuffled only here, and Spark reads this one exchange both to compare and to rebuild.
     documents = texts.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    documents = documents.join(per_document(once.where("n = 1"), "unique"), "doc_id", "left")
-
-    by_bytes = contents(documents, unique).groupBy("hash", "content")
-    originals = by_bytes.agg(F.min(F.struct("doc_id", "number")).alias("original")).select("original.*")
-    judged = documents.join(per_document(originals, "first"), "doc_id", "left")
-
-    def rebuild(all_lines: Column, removed: Column) -> Column:
-        return bind(
-            F.array_except(positions(all_lines), F.flatten(F.transform(removed, _line_numbers))),
-            lambda kept: F.struct(
-                F.array_join(_pick(all_lines, kept), "\n").alias("text"),
-                F.size(all_lines).alias("n_lines"),
-                (F.size(all_lines) - F.size(kept)).alias("n_removed_lines"),
-                F.sort_array(F.transform(removed, lambda chunk: chunk.dropFields("number"))).alias("removed"),
-            ),
-        )
-
-    rebuilt = bind(lines, lambda own: bind(chunks_besides(own, F.concat(unique, first)), lambda gone: rebuild(own, gone)))
-    return judged.select("doc_id", F.inline(F.array(rebuilt)))
+    documents = documents.join(_per_document(once.where("n = 1"), "unique"), "doc_id", "left")
+
+    by_bytes = over_chunks(documents, unique, _contents).groupBy(F.xxhash64("content"), "content")
+    originals = by_bytes.agg(F.min(F.struct("doc_id", "number")).alias("earliest")).select("earliest.*")
+    judged = documents.join(_per_document(originals, "original"), "doc_id", "left")
+    return over_chunks(judged, F.concat(unique, original), _without)
+
+
+def _numbered_besides(chunks: Column, cleared: Column) -> Column:
+    numbered = F.transform(chunks, lambda chunk, number: chunk.withField("number", number))
+    return bind(numbered, lambda every: _pick(every, F.array_except(positions(every), cleared)))
+
+
+def _per_document(chunks: DataFrame, name: str) -> DataFrame:
+    return chunks.groupBy("doc_id").agg(F.collect_list("number").alias(name))
+
+
+def _contents(lines: Column, chunks: Column) -> Column:
+    def with_content(chunk: Column) -> Column:
+        content = F.array_join(_pick(lines, _line_numbers(chunk)), "\n")
+        return F.struct(chunk["number"].alias("number"), content.alias("content"))
+
+    return F.transform(chunks, with_content)
+
+
+def _without(lines: Column, removed: Column) -> Column:
+    """The one row that describes a text after the ``removed`` chunks have gone."""
+    kept_lines = F.array_except(positions(lines), F.flatten(F.transform(removed, _line_numbers)))
+    return F.transform(
+        F.array(kept_lines),
+        lambda kept: F.struct(
+            F.array_join(_pick(lines, kept), "\n").alias("text"),
+            F.size(lines).alias("n_lines"),
+            (F.size(lines) - F.size(kept)).alias("n_removed_lines"),
+            F.sort_array(F.transform(removed, lambda chunk: chunk.dropFields("number"))).alias("removed"),
+        ),
+    )
 
 
 def _pick(array: Column, chosen: Column) -> Column:

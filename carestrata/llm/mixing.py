@@ -58,8 +58,7 @@ class Mixture:
             rated = rows.join(F.broadcast(self.probabilities), "cell", "left")
         else:
             rated = salted_join(rows, self.probabilities, "cell", "draw", "left")
-        probability = F.coalesce("probability", F.lit(0.0))
-        return rated.select("row", "cell", probability.alias("probability"), (F.col("draw") < probability).alias("keep"))
+        return rated.fillna({"probability": 0.0}).selectExpr("row", "cell", "probability", "draw < probability AS keep")
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The kept rows with all their columns. Draws depend on ``doc_id``, so repeated rows share their fate."""
@@ -90,7 +89,7 @@ def fit_mixture(
         raise ValueError("token_share must be above 0 and at most 1.")
     spark = docs.sparkSession
     cell = F.array(*(F.coalesce(dimension.level.cast("string"), F.lit("")) for dimension in dimensions))
-    counted = docs.where(F.col("doc_id").isNotNull()).select(cell.alias("cell"), F.greatest(tokens, F.lit(0)).alias("n"))
+    counted = docs.where("doc_id IS NOT NULL").select(cell.alias("cell"), F.greatest(tokens, F.lit(0)).alias("n"))
     cells = checkpoint(counted.groupBy("cell").agg(F.sum("n").cast("double").alias("tokens")))
     rates = _target_rates(cells, dimensions, token_share)
 
@@ -164,7 +163,7 @@ class _LocalTable:
 
     def __init__(self, cells: list[Row], rates: list[Row], n_dimensions: int, start: float):
         numbers = {(row.dimension, row.level): number for number, row in enumerate(rates)}
-        self.levels = [np.array([numbers[index, row.cell[index]] for row in cells], int) for index in range(n_dimensions)]
+        self.levels = [np.array([numbers[i, row.cell[i]] for row in cells], int) for i in range(n_dimensions)]
         self.rates = np.array([row.rate for row in rates])
         self.tokens = np.array([row.tokens for row in cells])
         self.probabilities = np.full(len(cells), start / 2)

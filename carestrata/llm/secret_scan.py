@@ -21,8 +21,9 @@ class Rule(NamedTuple):
 
 
 # Assigned passwords and keys, cloud access key ids and long hexadecimal strings. These are always reported.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
+    Rule("assign", _ASSIGNMENT, 12, group=2),
     Rule("access", r"AKIA[A-Z0-9]{14,}", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
 )

@@ -93,7 +93,8 @@ def _parse_into(record: dict, member: bytes) -> None:
         raise ValueError("Content-Length doesn't frame the block")
     block = rest[: int(length)]
     _checked_digest(fields, "warc-block-digest", block)
-    payload = block.partition(_BLANK_LINE)[2] if fields.get("content-type", "").startswith("application/http") else block
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     # The payload digest of a revisit or a truncated record is that of content which isn't here.
     is_whole = record["record_type"] != "revisit" and "warc-truncated" not in fields
     record["payload_digest"] = _checked_digest(fields, "warc-payload-digest", payload if is_whole else None)

@@ -47,7 +47,8 @@ def _sliding_minima(values: Column, window: int) -> Column:
 
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints' hashes, from 0 to 1. Two empty fingerprints give 1."""
-    shared, either = (F.size(combine(fingerprint["hash"], other["hash"])) for combine in (F.array_intersect, F.array_union))
+    hashes = fingerprint["hash"], other["hash"]
+    shared, either = F.size(F.array_intersect(*hashes)), F.size(F.array_union(*hashes))
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 

@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 ODD_TEXTS = [None, "", " \n\t\n", "one", "Ünï ¢ödé 😀 é   ΣΑΣ\r\n漢字かな", "x" * 5000, "a\x00b <|endoftext|> <s>"]
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu".split()
 # Names that the operators use for columns of their own.
-_CLASHING = "keep cell row draw length size piece digest hash block start end kind owner kept_id probability text_id".split()
+_CLASHING = "keep cell row draw length size piece digest hash block start end kind owner kept_id probability text_id"
 
 
 def words(seed: int, count: int) -> list[str]:
@@ -38,7 +38,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None] | dict) -> DataFr
 def with_clutter(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     """The same rows with extra columns whose names clash, and one more row that is null throughout."""
     blank = local_frame(frame.sparkSession, [(None,)], f"{key} bigint")
-    extra = {name: F.lit("clash") for name in _CLASHING if name not in frame.columns}
+    extra = {name: F.lit("clash") for name in _CLASHING.split() if name not in frame.columns}
     return frame.unionByName(blank, allowMissingColumns=True).withColumns(extra)
 
 

@@ -43,7 +43,8 @@ def test_odd_rows_equal_a_sequential_reader(spark):
     draw, pool = random.Random(4), [*lines(1, 4), "", " ", "end\r", prose(2, 50), prose(3, 51)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *("\n".join(draw.choices(pool, k=size)) for size in [*range(40), 50_000])]
     docs = documents(spark, texts)
-    assert texts_of(remove_repeated_chunks(with_clutter(docs.union(docs.where("doc_id = 30"))))) == sequential_dedup(texts)
+    docs = with_clutter(docs.union(docs.where("doc_id = 30")))
+    assert texts_of(remove_repeated_chunks(docs)) == sequential_dedup(texts)
 
 
 def test_a_shared_passage_goes_wherever_it_stands_and_nothing_else(spark):

@@ -44,7 +44,10 @@ def test_expected_and_drawn_tokens_meet_every_marginal(corpus):
 
 
 def test_a_scarce_level_is_kept_whole_and_an_unnamed_one_dropped(corpus):
-    fitted = {row.cell[0]: row.probability for row in fit(corpus, 0.5, {"source": {"web": 1, "books": 9}}).probabilities.collect()}
+    fitted = {
+        row.cell[0]: row.probability
+        for row in fit(corpus, 0.5, {"source": {"web": 1, "books": 9}}).probabilities.collect()
+    }
     assert fitted == pytest.approx({"books": 1, "web": 0.5, "news": 0}, abs=1e-3)
 
 
@@ -75,12 +78,15 @@ def test_the_job_flattens_the_languages_of_the_supplied_corpus(spark, data_root)
 
 def test_topics_and_word_counts(spark):
     topic = keyword_topic(F.col("text"), {"law": ["license"], "code": ["def ", "import"]})
-    found = documents(spark, ["import the LICENSE", " import\nthis ", None]).select("doc_id", topic, word_count(F.col("text")))
+    docs = documents(spark, ["import the LICENSE", " import\nthis ", None])
+    found = docs.select("doc_id", topic, word_count(F.col("text")))
     assert sorted(map(tuple, found.collect())) == [(0, "law", 3), (1, "code", 2), (2, "general", 0)]
 
 
 def test_a_full_budget_keeps_every_odd_row_as_it_is(spark):
-    docs = documents(spark, [*ODD_TEXTS, prose(1, 200_000)]).withColumn("source", F.expr("if(doc_id > 1, source, null)"))
+    docs = documents(spark, [*ODD_TEXTS, prose(1, 200_000)]).withColumn(
+        "source", F.expr("if(doc_id > 1, source, null)")
+    )
     docs = with_clutter(docs.union(docs))
     kept = balanced_mixture(docs, token_share=1.0).sample(docs)
     assert kept.columns == docs.columns

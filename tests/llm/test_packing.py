@@ -17,7 +17,9 @@ from carestrata.llm.vocabulary import Vocabulary
 from carestrata.operators.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
-FRAGMENTS = [" ", "\x0b", "\u0301", "'s", "<|endoftext|>", "Word", "é", "İ", "\u0958", ".", "!!", "7", " many words" * 300]
+FRAGMENTS = [
+    " ", "\x0b", "\u0301", "'s", "<|endoftext|>", "Word", "é", "İ", "\u0958", ".", "!!", "7", " many words" * 300
+]
 
 
 @pytest.fixture(scope="module")

@@ -22,7 +22,9 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, data_root, tmp_p
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]
 
     texts = dict(zip(good, sequential_dedup([row["text"] for row in good.values()])))
-    assert trimmed == {key: good[key] | {"text": text, "n_chars": len(text)} for key, text in texts.items() if text.strip()}
+    assert trimmed == {
+        key: good[key] | {"text": text, "n_chars": len(text)} for key, text in texts.items() if text.strip()
+    }
     classes = brute_force([(doc_id, row["text"]) for doc_id, row in trimmed.items()])
     assert distinct == {class_id: trimmed[class_id] for _, class_id, _ in classes}
 

@@ -14,7 +14,9 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 )
-FRAGMENTS = ["token", "Api_Key", "PASSWD", "ſecret", ": ", "=", '"', " ", "AKIA", "Q7W8E9R", "0a1b2c3d", "😀", "é", "\n", "-x."]
+FRAGMENTS = [
+    "token", "Api_Key", "PASSWD", "ſecret", ": ", "=", '"', " ", "AKIA", "Q7W8E9R", "0a1b2c3d", "😀", "é", "\n", "-x."
+]
 OPAQUE = "zq_9Hk2LmP0wXr7TtYv41Nn"
 
 

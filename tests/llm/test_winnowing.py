@@ -47,7 +47,13 @@ def test_twelve_shared_words_are_always_found_and_located(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     start, other = prose(1, 2000), prose(2, 1000)
-    pairs = [(start, start.upper()), (None, ""), (start, ""), (start, other), (f"{start} {other}", f"{start} {prose(3, 1000)}")]
+    pairs = [
+        (start, start.upper()),
+        (None, ""),
+        (start, ""),
+        (start, other),
+        (f"{start} {other}", f"{start} {prose(3, 1000)}"),
+    ]
     compared = local_frame(spark, pairs, "a string, b string").select(likeness(winnow(F.col("a")), winnow(F.col("b"))))
     assert [row[0] for row in compared.collect()] == [1, 1, 0, 0, pytest.approx(0.5, abs=0.05)]
 
