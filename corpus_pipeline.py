@@ -31,7 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     cleaned = remove_repeated_chunks(docs)
     cleaned = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S")).select("doc_id", "text")
-    return docs.drop("text").join(cleaned, "doc_id").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
+    updated = docs.drop("text").join(cleaned, "doc_id").withColumn("n_chars", F.length("text"))
+    return updated.to(docs.schema.toNullable())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
