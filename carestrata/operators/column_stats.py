@@ -128,7 +128,7 @@ def distinct_levels(frame: DataFrame, columns: Sequence[str], max_levels: int =
     """The non-null levels of each category in code-point order. More than ``max_levels`` in all is an error."""
     rows = collect_if_small(_stacked_texts(frame, columns).dropna().distinct(), max_levels)
     if rows is None:
-        raise ValueError(f"The columns {', '.join(columns)} hold more than max_levels={max_levels} levels between them.")
+        raise ValueError(f"The columns {', '.join(columns)} hold more than max_levels={max_levels} levels in all.")
     return {column: sorted(row.value for row in rows if row.key == key) for key, column in enumerate(columns)}
 
 

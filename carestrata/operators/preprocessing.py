@@ -41,7 +41,7 @@ def _scaling(summary: NumericSummary) -> tuple[float, float]:
 class CohortPreprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
     """Learns fill values, outlier fences, scaling and category levels from a cohort."""
 
-    maxLevels = Param(Params._dummy(), "maxLevels", "most one-hot levels in all; more point to free text and are refused")
+    maxLevels = Param(Params._dummy(), "maxLevels", "most one-hot levels in all; more are refused as free text")
 
     def __init__(self, maxLevels: int = MAX_LEVELS):
         super().__init__()

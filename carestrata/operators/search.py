@@ -108,6 +108,7 @@ def estimator_for(family: str, settings: Mapping, n_rows: int) -> Estimator:
         **FIT_COLUMNS,
     )
     if family == "boosted_depthwise":
-        return boosted.setMinInstancesPerNode(settings["min_child_weight"]).setMinInfoGain(8 * settings["gamma"] / n_rows)
+        least_gain = 8 * settings["gamma"] / n_rows
+        return boosted.setMinInstancesPerNode(settings["min_child_weight"]).setMinInfoGain(least_gain)
     depth = min(settings["max_depth"], int(math.log2(settings["num_leaves"])))
     return boosted.setMinInstancesPerNode(settings["min_child_samples"]).setMaxDepth(depth)

@@ -50,7 +50,7 @@ class PreparedCohort:
         """The cohort as an earlier run prepared it from ``inputs``. It is an error if that has been replaced."""
         folder = workspace / "prepared"
         if not folder.was_built_from(inputs):
-            raise MissingModelError(f"The preprocessing in {folder.root} isn't the one this model needs. Train it again.")
+            raise MissingModelError(f"The preprocessing in {folder.root} has been replaced. Train the model again.")
         return cls(folder, inputs)
 
     def features(self) -> DataFrame:
@@ -89,7 +89,9 @@ def prepare_cohort(
             split = StratifiedSplit.fit(patients)
             model = preprocessor.fit(patients.where(split.fold().isNotNull()))
         else:
-            split, model = run_together(spark, lambda: StratifiedSplit.fit(patients), lambda: preprocessor.fit(patients))
+            split, model = run_together(
+                spark, lambda: StratifiedSplit.fit(patients), lambda: preprocessor.fit(patients)
+            )
         cleaned, _ = run_together(
             spark,
             lambda: folder.write_table("cleaned", model.clean(spread(patients, PATIENT_ID))),

@@ -201,7 +201,29 @@ def small_release(release_id: int, **changes) -> dict:
 
 def plain_inputs(**changes) -> dict:
     """Form inputs that set off no care rule."""
-    values = (50, "F", 25.0, "never", "none", 5.0, 0, 0, 0, 0, 6.5, 100.0, 120.0, 80.0, 100.0, 50.0, 1.0, "low", 5.0, 80.0, 0.5)
+    values = (
+        50,
+        "F",
+        25.0,
+        "never",
+        "none",
+        5.0,
+        0,
+        0,
+        0,
+        0,
+        6.5,
+        100.0,
+        120.0,
+        80.0,
+        100.0,
+        50.0,
+        1.0,
+        "low",
+        5.0,
+        80.0,
+        0.5,
+    )
     return dict(zip(FORM_FIELDS, values, strict=True)) | changes
 
 

@@ -126,7 +126,9 @@ def test_the_champion_release_is_promoted_and_explained(spark, awkward_dir, tmp_
 
 def test_any_number_of_releases_is_judged(spark, tmp_path):
     releases = [samples.small_release(number, coefficients=[-1.0, 0.0, 0.0]) for number in range(1, 101)]
-    data_dir = write_tables(tmp_path, patients=samples.patients(40), model_releases=[*releases, samples.small_release(101)])
+    data_dir = write_tables(
+        tmp_path, patients=samples.patients(40), model_releases=[*releases, samples.small_release(101)]
+    )
     comparison = by_key(evaluation.select_champion_model(spark, data_dir), "release_id")
     assert [row["is_champion"] for row in comparison.values()] == [False] * 100 + [True]
 

@@ -232,7 +232,9 @@ def test_severity_heads_learn_and_reload(spark, cohort_dir, tmp_path):
 
 def test_the_promoted_head_refers_the_severe_images(spark, tmp_path):
     random = np.random.default_rng(8)
-    rows = [(i, ("train", "val", "test")[i % 3], 3 * (i % 2), random.normal(i % 2, 0.3, 64).tolist()) for i in range(30)]
+    rows = [
+        (i, ("train", "val", "test")[i % 3], 3 * (i % 2), random.normal(i % 2, 0.3, 64).tolist()) for i in range(30)
+    ]
     served = by_key(imaging.serve_current_head(spark, write_tables(tmp_path, fundus_features=rows)), "image_id")
     assert column(served, "refer_to_specialist").tolist() == [False, True] * 15
 

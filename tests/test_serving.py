@@ -22,7 +22,9 @@ STUMP = [
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     patients = [
-        {"patient_id": f"P{i}", **samples.plain_inputs(hba1c=6.0 + i), "high_risk_complication": i // 2} for i in range(4)
+        {
+            "patient_id": f"P{i}", **samples.plain_inputs(hba1c=6.0 + i), "high_risk_complication": i // 2
+        } for i in range(4)
     ]
     form = {"assessment_id": 1, "submitted_at": samples.START, **samples.plain_inputs(hba1c=9.0, age=60)}
     releases = [samples.small_release(1), samples.small_release(2, coefficients=[-1.0, 0.0, 0.0], trees=STUMP)]

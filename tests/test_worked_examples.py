@@ -61,7 +61,12 @@ def result(spark, tmp_path_factory):
 
 
 CASES = [
-    (profiling.missing_value_profile, "position column_name missing_pct", "true", [(1, "sex", 50), (2, "ckd_flag", 25), (3, "hba1c", 25)]),
+    (
+        profiling.missing_value_profile,
+        "position column_name missing_pct",
+        "true",
+        [(1, "sex", 50), (2, "ckd_flag", 25), (3, "hba1c", 25)],
+    ),
     (profiling.class_balance, "label balanced_weight imbalance_ratio", "true", [(0, 0.6667, 3), (1, 2, 3)]),
     (profiling.class_mean_differences, "mean_low delta delta_pct", "feature = 'hba1c'", [(13, -4, -30.7692)]),
     (profiling.flag_prevalence, "label n_known prevalence_pct", "flag = 'ckd_flag'", [(0, 2, 0), (1, 1, 100)]),
@@ -73,23 +78,63 @@ CASES = [
     (preparation.imputation_summary, "fill_text n_filled", "column_name = 'sex'", [("F", 2)]),
     (preparation.outlier_fences, "q1 q3 upper_fence n_above", "column_name = 'hba1c'", [(8.25, 11.75, 17, 1)]),
     (preparation.clean_patients, "patient_id hba1c ckd_flag", "age IN (50, 70)", [("b", 9, 0), ("d", 17, 0)]),
-    (preparation.derive_clinical_features, "bmi_category metabolic_syndrome_proxy", "patient_id < 'd'", [("normal", 0), ("obese", 1), ("overweight", 0)]),
+    (
+        preparation.derive_clinical_features,
+        "bmi_category metabolic_syndrome_proxy",
+        "patient_id < 'd'",
+        [("normal", 0), ("obese", 1), ("overweight", 0)],
+    ),
     (preparation.bmi_category_profile, "n_patients avg_hba1c", "bmi_category = 'overweight'", [(2, 13)]),
     (preparation.feature_catalog, "position center spread", "feature = 'age'", [(5, 55, 11.1803)]),
     (preparation.number_patients, "export_id", "patient_id = 'c'", [("P00003",)]),
     (scoring.encode_patients, "vector", "patient_id < 'c'", [([-2, -1, 0],), ([0, 0, 0],)]),
     (scoring.score_cohort_risk, "linear_prob linear_tier tree_tier", "patient_id = 'b'", [(0.5, "HIGH", None)]),
-    (scoring.top_risk_drivers, "position feature impact value_text", "patient_id = 'c' AND position < 3", [(1, "age", 0.5, "+1.00"), (2, "hba1c", 0.5, "+1.00")]),
+    (
+        scoring.top_risk_drivers,
+        "position feature impact value_text",
+        "patient_id = 'c' AND position < 3",
+        [(1, "age", 0.5, "+1.00"), (2, "hba1c", 0.5, "+1.00")],
+    ),
     (scoring.linear_attributions, "base_value attributions log_odds", "patient_id = 'c'", [(2.75, [-1.75, 0, 0], 1)]),
-    (scoring.top_attributions, "position feature mean_abs_attribution", "position < 3", [(1, "hba1c", 4.625), (2, "age", 0)]),
+    (
+        scoring.top_attributions,
+        "position feature mean_abs_attribution",
+        "position < 3",
+        [(1, "hba1c", 4.625), (2, "age", 0)],
+    ),
     (scoring.outreach_top_patients, "cluster_id position patient_id", "true", [(0, 1, "b"), (1, 1, "d"), (1, 2, "c")]),
-    (scoring.validate_assessments, "assessment_id violations", "true", [(0, []), (1, []), (2, ["age", "sex", "hba1c"])]),
-    (scoring.score_care_plans, "risk_tier actions", "true", [("HIGH", ["metabolic_review"]), ("LOW", ["adherence_coaching", "renal_safeguard", "maintenance_plan"])]),
-    (scoring.care_action_workload, "action n_assessments mean_risk_prob", "cluster_id = 0", [("metabolic_review", 1, 0.5)]),
+    (
+        scoring.validate_assessments,
+        "assessment_id violations",
+        "true",
+        [(0, []), (1, []), (2, ["age", "sex", "hba1c"])],
+    ),
+    (
+        scoring.score_care_plans,
+        "risk_tier actions",
+        "true",
+        [("HIGH", ["metabolic_review"]), ("LOW", ["adherence_coaching", "renal_safeguard", "maintenance_plan"])],
+    ),
+    (
+        scoring.care_action_workload,
+        "action n_assessments mean_risk_prob",
+        "cluster_id = 0",
+        [("metabolic_review", 1, 0.5)],
+    ),
     (scoring.flag_top_risk_scores, "patient_id score", "flagged = 1", [("d", 2.42)]),
     (scoring.composite_risk_index, "patient_id p_tabular p_imaging composite", "true", [("c", 0.45, 0.6, 0.5075)]),
-    (segments.assign_segments, "cluster_label distance", "patient_id IN ('b', 'c')", [("Cluster 1", 1.4142), ("Younger", 1)]),
-    (segments.segment_profiles, "avg_age risk_rate cluster_label", "true", [(45, 0, "Low-Risk Well-Managed"), (65, 0.5, "Moderate-Risk Metabolic")]),
+    (
+        segments.assign_segments,
+        "cluster_label distance",
+        "patient_id IN ('b', 'c')",
+        [("Cluster 1", 1.4142), ("Younger", 1)],
+    ),
+    (
+        segments.segment_profiles,
+        "avg_age risk_rate cluster_label",
+        "true",
+        [(45, 0, "Low-Risk Well-Managed"), (65, 0.5, "Moderate-Risk Metabolic")],
+    ),
     (segments.segment_heatmap, "scaled_value risk_band", "measure = 'risk_rate'", [(0, "low"), (1, "moderate")]),
     (segments.segment_inertia, "inertia total_inertia", "true", [(5, 152), (147, 152)]),
     (segments.patient_silhouette_squared, "neighbor_cluster_id silhouette", "patient_id = 'b'", [(1, 0.9338)]),
@@ -98,10 +143,25 @@ CASES = [
     (evaluation.roc_curve_points, "tp fp area", "true", [(1, 0, 0), (2, 1, 0.25), (3, 1, 0.25), (3, 2, 0.75)]),
     (evaluation.precision_recall_points, "n_flagged precision no_skill", "threshold = 0.45", [(3, 0.6667, 0.6)]),
     (evaluation.threshold_sweep, "threshold_pct tp fp fn", "threshold_pct IN (45, 50)", [(45, 2, 1, 1), (50, 1, 0, 2)]),
-    (evaluation.segment_model_metrics, "cluster_id n n_patients n_missed roc_auc", "true", [(-1, 1, 1, 0, None), (0, 1, 1, 1, None), (1, 3, 2, 0, 0.75)]),
+    (
+        evaluation.segment_model_metrics,
+        "cluster_id n n_patients n_missed roc_auc",
+        "true",
+        [(-1, 1, 1, 0, None), (0, 1, 1, 1, None), (1, 3, 2, 0, 0.75)],
+    ),
     (evaluation.evaluation_report, "line", "line_no = 3", [("| m | 0.4000 | 0.5000 | 0.3333 | 0.4000 | 0.7500 |",)]),
-    (readings.grade_severity_readings, "reading_id status predicted_class_id refer_to_specialist", "true", [(0, "graded", 1, False), (1, "graded", 0, False), (2, "graded", 2, True), (3, "bad_logits", None, None)]),
-    (readings.severity_confidence_rows, "reading_id percent_text", "class_id = 2", [(0, "49.8%"), (1, "25.0%"), (2, "40.0%")]),
+    (
+        readings.grade_severity_readings,
+        "reading_id status predicted_class_id refer_to_specialist",
+        "true",
+        [(0, "graded", 1, False), (1, "graded", 0, False), (2, "graded", 2, True), (3, "bad_logits", None, None)],
+    ),
+    (
+        readings.severity_confidence_rows,
+        "reading_id percent_text",
+        "class_id = 2",
+        [(0, "49.8%"), (1, "25.0%"), (2, "40.0%")],
+    ),
     (readings.severity_confusion, "grade predicted n", "n > 0", [(0, 0, 1), (1, 1, 1), (3, 2, 1)]),
     (readings.severity_cross_entropy, "grade cross_entropy", "true", [(0, 1.3863), (1, 0.6965), (3, 1.6094)]),
     (run_history.epoch_training_log, "train_loss train_acc val_loss", "true", [(2, 0.75, None)]),
@@ -129,7 +189,9 @@ def test_known_figures_of_saved_runs(spark, tmp_path):
         "tuning_summary.csv": 'header\nforest,0.97,30,"{""n_estimators"": 250, ""max_features"": ""log2""}"',
     }
     data_dir = write_tables(tmp_path, run_files=[(number, 1, *file) for number, file in enumerate(files.items())])
-    assert run_history.confusion_file_metrics(spark, data_dir).first()[-4:] == approx((0.9225, 0.8217, 0.9472, 0.88), abs=5e-5)
+    assert run_history.confusion_file_metrics(spark, data_dir).first()[-4:] == approx(
+        (0.9225, 0.8217, 0.9472, 0.88), abs=5e-5
+    )
     assert run_history.elbow_best_k(spark, data_dir).first().best_k == 3
     curves = run_history.flatten_training_logs(spark, data_dir).collect()
     assert len(curves) == 20 and {(row.epoch, row.val_acc) for row in curves if row.is_best} == {(7, 0.995)}
@@ -158,8 +220,12 @@ def test_a_cohort_with_three_in_ten_at_risk(spark, tmp_path):
 
 
 def test_segment_labels_change_just_beyond_their_limits(spark):
-    profiles = [(0.501, 69.999, 60.0), (0.501, 70.0, 60.0), (0.5004, 50.0, 60.0), (0.3, 50.0, 44.999), (0.3, 50.0, 45.0)]
-    labelled = local_frame(spark, profiles, "risk_rate double, avg_adherence double, avg_age double").select(segment_rule())
+    profiles = [
+        (0.501, 69.999, 60.0), (0.501, 70.0, 60.0), (0.5004, 50.0, 60.0), (0.3, 50.0, 44.999), (0.3, 50.0, 45.0)
+    ]
+    labelled = local_frame(
+        spark, profiles, "risk_rate double, avg_adherence double, avg_age double"
+    ).select(segment_rule())
     assert [tuple(rule) for (rule,) in labelled.collect()] == [
         ("High-Risk Low-Adherence", "Urgent"),
         ("High-Risk Well-Managed", "Intensive"),
