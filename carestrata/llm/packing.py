@@ -21,7 +21,7 @@ from carestrata.operators.frames import local_frame
 from carestrata.session import checkpoint
 
 SEQUENCE_TOKENS = 4096
-_SLICE_BYTES = 40 << 20
+_SLICE_BYTES = 6 << 20
 
 
 def cut_into_pieces(

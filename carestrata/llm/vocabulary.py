@@ -22,6 +22,7 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _WORDS_PER_CALL = 256
+_REMEMBERED_WORDS = 1 << 20
 _PUNCTUATION_AFTER_LETTER = "([A-Za-zÀ-ÖØ-öø-ÿ])([!-/:;?@])"
 _PROBE = "It's  a\tprobe,\n\n of 12 34 white-space rules . \r\nCafé?! The end "
 
@@ -48,7 +49,7 @@ class Vocabulary:
     def encoder(self, by_word: bool = False) -> Encoder:
         """Encode whole texts, without added special tokens, truncation or padding.
 
-        ``by_word`` encodes each distinct word of a batch once, which is several times faster. It suits only
+        ``by_word`` encodes each distinct word once, which is several times faster. It suits only
         ``.json`` tokenizers that drop white space and part letters from punctuation; one that fails a probe of
         this is refused.
         """
@@ -95,6 +96,24 @@ def _once_per_word(encode_words: Encoder) -> Encoder:
     return encode
 
 
+class _Remembering:
+    """An encoder of distinct words that keeps its results between calls, and starts afresh when they are many."""
+
+    def __init__(self, encode_words: Encoder):
+        self._encode_words, self._words = encode_words, None
+
+    def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words is None or len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._encoded = words, self._encode_words(words)
+            return self._encoded
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._encoded = tuple(map(np.concatenate, zip(self._encoded, self._encode_words(unseen))))
+        return _gather(*self._encoded, places)
+
+
 def _word_encoder(tokenizer: tokenizers.Tokenizer, whole: Encoder) -> Encoder:
     """Distinct words lose their punctuation, and the distinct rest is encoded, many words to a call."""
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
@@ -116,5 +135,5 @@ def _word_encoder(tokenizer: tokenizers.Tokenizer, whole: Encoder) -> Encoder:
         ids, counts = map(np.concatenate, zip(*(encode_together(words.take(group)) for group in groups)))
         return _gather(ids, counts, np.argsort(order, kind="stable"))
 
-    bare = _once_per_word(encode_bare)
+    bare = _once_per_word(_Remembering(encode_bare))
     return _once_per_word(lambda words: bare(pc.replace_substring_regex(words, _PUNCTUATION_AFTER_LETTER, r"\1 \2")))
