@@ -40,9 +40,14 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A sampling ``probability`` for each ``cell``, the array of a document's levels."""
+    """A sampling ``probability`` for each ``cell``, the array of a document's levels.
+
+    ``targets`` lists what they were fitted to: per ``dimension`` (from 0) and ``level``, its ``tokens`` and the
+    ``rate`` at which they are to be kept.
+    """
 
     cell: Column
+    targets: DataFrame
     probabilities: DataFrame
     is_small: bool
     seed: int
@@ -105,9 +110,9 @@ def fit_mixture(
         warnings.warn("The target weights can't all be met. Try a lower token_share.", stacklevel=2)
 
     if few_cells is None:
-        return Mixture(cell, table.cells.select("cell", "probability"), False, seed)
+        return Mixture(cell, rates, table.cells.select("cell", "probability"), False, seed)
     fitted = zip((row.cell for row in few_cells), table.probabilities.tolist())
-    return Mixture(cell, local_frame(spark, fitted, "cell array<string>, probability double"), True, seed)
+    return Mixture(cell, rates, local_frame(spark, fitted, "cell array<string>, probability double"), True, seed)
 
 
 def word_count(text: Column) -> Column:
@@ -146,7 +151,7 @@ def _target_rates(cells: DataFrame, dimensions: Sequence[Dimension], token_share
         found = levels.groupBy("dimension").agg(scale.alias("scale"), F.count_if(is_exhausted).alias("n")).collect()
         if n_exhausted == (n_exhausted := sum(row.n for row in found)):
             rate = F.when(is_exhausted, 1.0).otherwise(F.coalesce(F.try_divide(wanted, F.col("tokens")), F.lit(0.0)))
-            return levels.select(*_LEVEL, rate.alias("rate"))
+            return levels.select(*_LEVEL, "tokens", rate.alias("rate"))
         for row in found:
             scales[row.dimension] = max(scales[row.dimension], row.scale or 0.0)
 
@@ -182,7 +187,7 @@ class _DistributedTable:
     """The cells as a DataFrame, for when they are too many to collect."""
 
     def __init__(self, cells: DataFrame, rates: DataFrame, start: float):
-        self.cells, self.rates = cells.withColumn("probability", F.lit(start / 2)), rates
+        self.cells, self.rates = cells.withColumn("probability", F.lit(start / 2)), rates.drop("tokens")
 
     def rake(self, dimension: int) -> float:
         """Fit one dimension, and return by how much its worst level was off."""

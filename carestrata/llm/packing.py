@@ -94,7 +94,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
 
 
 def assemble_sequences(pieces: DataFrame, placements: DataFrame) -> DataFrame:
-    """The training sequences themselves: ``sequence_id``, their ``ids``, and the ``doc_ids`` and ``offsets`` in them."""
+    """The training sequences themselves: ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` in them."""
     keys = ["doc_id", "piece"]
     content = pieces.select(*keys, "ids").dropDuplicates(keys)
     placed = placements.select(*keys, "sequence_id", "offset").join(content, keys)
@@ -165,7 +165,7 @@ def _match(entries: DataFrame) -> DataFrame:
     rank = [F.desc("size"), F.desc("step"), "room", "sequence_id", "slot", "piece"]
     ranges = entries.withColumn("step", step).repartitionByRange(*rank).sortWithinPartitions(*rank)
     # The checkpoint fixes the ranges, whose bounds Spark picks by sampling.
-    ranges = checkpoint(ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+    ranges = checkpoint(ranges.selectExpr("*", "spark_partition_id() range", "monotonically_increasing_id() serial"))
 
     run = ["range", "size", "step"]
     runs = ranges.groupBy(*run).agg(F.min("serial").alias("first"), F.count("*")).collect()

@@ -24,7 +24,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Workspace) -> D
     Counts are looked up in ``cache`` by the tokenizer's version and the SHA-256 of the normalised content.
     Normalising makes null empty and repairs broken UTF-8; it leaves case and white space alone, because they
     change the count. Each distinct miss is encoded once and appended. A failed run appends nothing, and
-    entries that two runs both append are harmless. An empty text has 0 tokens, and repeated rows stay repeated.
+    an entry that is appended twice, by two runs or for a repeated row, is harmless. An empty text has 0 tokens,
+    and repeated rows stay repeated.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
     entries = f"tokenizer_version={vocabulary.version()}"

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.jobs import balanced_mixture, mix_sources
 from carestrata.llm.mixing import Dimension, fit_mixture, keyword_topic, word_count
+from carestrata.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
 SOURCES = {"web": 0.4, "books": 0.3, "news": 0.3}
@@ -75,6 +76,12 @@ def test_the_job_flattens_the_languages_of_the_supplied_corpus(spark, data_root)
     assert decided.count() == 1000
     assert shares(decided, "lang", "n_words * probability") == pytest.approx(target, abs=1e-3)
 
+    targets = balanced_mixture(read_corpus_table(spark, str(data_root / "sf0.01"), "documents")).targets.collect()
+    for dimension, name in enumerate(("source", "lang", "topic")):
+        expected = dict(decided.groupBy(name).agg(F.expr("sum(n_words * probability)")).collect())
+        wanted = {row.level: row.tokens * row.rate for row in targets if row.dimension == dimension}
+        assert expected == pytest.approx(wanted, rel=1e-3)
+
 
 def test_topics_and_word_counts(spark):
     topic = keyword_topic(F.col("text"), {"law": ["license"], "code": ["def ", "import"]})
