@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # HotSpot never compiles a method above 8000 bytes. Scoring expressions exceed that once fused into
-    # a single stage method; with this limit Spark splits them into small methods instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark removes a checkpoint's files once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

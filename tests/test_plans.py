@@ -87,6 +87,12 @@ def test_the_profile_s_sections_share_their_passes(spark, awkward_dir, monkeypat
     assert rows_read.value <= (7 + 2) * 240
 
 
+def test_long_expressions_stay_out_of_whole_stage_code(spark, cohort_dir):
+    plan = final_plan_of(segments.assign_segments(spark, cohort_dir))
+    (step,) = (line for line in plan.splitlines() if "array_min(" in line)
+    assert "Project" in step and "*(" not in step.partition("Project")[0]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, cohort_dir):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(scoring.outreach_top_patients(spark, cohort_dir)))
 
