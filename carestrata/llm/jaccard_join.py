@@ -6,6 +6,7 @@ verifies two blocks against each other, and it returns only link counts and one
 """
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +19,13 @@ from carestrata.llm.components import connected_components
 from carestrata.llm.shingles import overlaps, shingle_sets
 from carestrata.llm.tables import document_texts
 from carestrata.llm.words import text_slices
-from carestrata.operators.keyed import salted_join
+from carestrata.operators.keyed import salted_join, shuffle_width
 from carestrata.session import checkpoint
 
 _SLICE_BYTES = 1 << 20
 # A text takes one place in a block for each so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 1024
+_SMALLEST_SPLIT = 64
 
 
 def jaccard_join(
@@ -103,12 +105,16 @@ def _sign(documents: DataFrame, n_words: int, n_trees: int, seed: int) -> DataFr
 def _form_blocks(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
     """``text_id``, ``n_rows`` and the one ``block`` of each candidate.
 
-    Near copies mostly follow the same leader. A leader with too many followers gets several blocks.
+    Near copies mostly follow the same leader. A crowd of followers is split into blocks of ``block_texts``,
+    or smaller ones if comparing two of those would be more than a task's fair share of all the work.
     """
     followers = nodes.groupBy("text_id").agg(F.min("leader").alias("leader"))
     followers = checkpoint(followers.join(texts.select("text_id", "n_rows", "n_shingles"), "text_id"))
     places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-    crowds = followers.groupBy("leader").agg(F.ceil(places / block_texts).alias("n_blocks"))
+    crowds, size = followers.groupBy("leader").agg(places.alias("size")), F.col("size")
+    work_per_task = (crowds.agg(F.sum(size * size / 2)).first()[0] or 1) / shuffle_width(texts)
+    block_size = min(block_texts, max(math.sqrt(work_per_task), _SMALLEST_SPLIT))
+    crowds = crowds.select("leader", F.ceil(size / block_size).alias("n_blocks"))
     block = F.xxhash64("leader", F.pmod(F.xxhash64("text_id"), F.col("n_blocks")))
     return salted_join(followers, crowds, "leader", "text_id").select("text_id", "n_rows", block.alias("block"))
 
