@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.operators.frames import local_frame
+from carestrata.functions.literals import array
 from carestrata.session import checkpoint
 
 _TOP_K_FAN_IN = 256
@@ -88,9 +88,9 @@ def number_rows(frame: DataFrame, order: str) -> DataFrame:
     ranges = checkpoint(
         ranges.withColumns({"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
     )
-    shifts, next_position = [], 1
+    shifts, next_position = {}, 1
     for index, first_serial, size in sorted(ranges.groupBy("range").agg(F.min("serial"), F.count("*")).collect()):
-        shifts.append((index, next_position - first_serial))
+        shifts[index] = next_position - first_serial
         next_position += size
-    shifted = ranges.join(F.broadcast(local_frame(frame.sparkSession, shifts, "range int, shift bigint")), "range")
-    return shifted.select(*frame.columns, (F.col("serial") + F.col("shift")).alias("position"))
+    shift = array(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return ranges.select(*frame.columns, F.expr(f"serial + {shift}[range] AS position"))
