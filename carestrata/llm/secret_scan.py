@@ -48,7 +48,8 @@ def scan_secrets(
     and overlaps none of them. Secrets are hashed where they are found and never shuffled.
 
     Null and empty texts have no rows, and repeated rows count once. A null owner is one unknown owner, and a
-    null repository one unknown repository of its owner.
+    null repository one unknown repository of its owner. Texts of any length are scanned whole. Rows without an
+    id and other columns are ignored, and an empty input gives no rows.
     """
     holders = [F.col(owner).alias("owner"), F.col(repository).alias("repository")]
     candidates = checkpoint(_candidates(document_texts(docs, *holders)))
@@ -101,7 +102,8 @@ def _looks_live(secret: Column) -> Column:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Every long enough match with its span and hash. A running sum turns advances into positions."""
     holder = ["doc_id", "owner", "repository"]
-    matches = texts.select(*holder, F.inline(F.concat(*map(_matches, RULES)))).withColumns(
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    matches = hashed.select(*holder, "text_hash", F.inline(F.concat(*map(_matches, RULES)))).withColumns(
         {
             "length": F.length("secret"),
             "secret_sha256": F.sha2("secret", 256),
@@ -112,7 +114,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
         matches.drop("secret")
         .repartition("doc_id")
         .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy(*holder, "kind").orderBy("index")))
+        .withColumn("end", F.sum("advance").over(Window.partitionBy(*holder, "text_hash", "kind").orderBy("index")))
     )
     could_be_reported = F.col("kind").isin(BASE_KINDS) | F.col("looks_live")
     return located.where((F.col("length") >= F.col("min_length")) & could_be_reported).select(

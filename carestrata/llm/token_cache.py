@@ -24,8 +24,10 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Workspace) -> D
     Counts are looked up in ``cache`` by the tokenizer's version and the SHA-256 of the normalised content.
     Normalising makes null empty and repairs broken UTF-8; it leaves case and white space alone, because they
     change the count. Each distinct miss is encoded once and appended. A failed run appends nothing, and
-    an entry that is appended twice, by two runs or for a repeated row, is harmless. An empty text has 0 tokens,
-    and repeated rows stay repeated.
+    an entry that is appended twice, by two runs or for a repeated row, is harmless.
+
+    An empty text has 0 tokens, a long one is encoded whole, and repeated rows stay repeated. Rows without an id
+    and other columns are ignored, and an empty input gives no rows.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
     entries = f"tokenizer_version={vocabulary.version()}"
@@ -33,18 +35,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: Workspace) -> D
     def stored() -> DataFrame:
         return cache.read_table(entries, _ENTRIES) if cache.exists(entries) else local_frame(spark, [], _ENTRIES)
 
-    digests = checkpoint(
-        texts.select(
-            "doc_id",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
-            F.octet_length("text").cast("bigint").alias("n_bytes"),
-        )
-    )
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = checkpoint(texts.select("doc_id", digest, F.octet_length("text").cast("bigint").alias("n_bytes")))
     contents = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    misses = checkpoint(contents.join(stored(), "digest", "left_anti"))
+    misses = checkpoint(contents.join(stored(), "digest", "left_anti").select("doc_id"))
     if not misses.isEmpty():
-        # Texts are fetched by document id, so copies of one text never meet in one task.
-        missed = texts.join(broadcast_if_small(misses), "doc_id").select("digest", "text")
+        # Texts are fetched by document id, so copies of one text never meet in one task. Hashing them again
+        # keeps the cache right even if an id stands for two texts.
+        missed = texts.join(broadcast_if_small(misses), "doc_id", "left_semi").select(digest, "text")
         _encode(missed, vocabulary).write.mode("append").parquet(cache.path(entries))
     counts = stored().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return salted_join(digests, counts, "digest", "doc_id").select("doc_id", "n_bytes", "n_tokens")

@@ -77,5 +77,10 @@ def test_a_value_in_very_many_repositories_of_one_owner_is_an_example(spark):
     assert {row.verdict for row in scan_secrets(docs, max_repositories=3).collect()} == {"example"}
 
 
+def test_two_texts_under_one_id_keep_their_own_positions(spark):
+    docs = documents(spark, ["a" * 16]).union(documents(spark, ["xyz " + "b" * 16]))
+    assert sorted(scan_secrets(docs).select("start", "end").collect()) == [(0, 16), (4, 20)]
+
+
 def test_an_empty_corpus_has_no_secrets(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
