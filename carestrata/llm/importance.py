@@ -47,11 +47,12 @@ def resample_by_importance(
     document labelled both ways as poor. A repeatable sample of at most ``max_labels`` labels is used, while the
     raw model and the selection cover all documents. Without ``k``, half of the good labels are held out of the
     target model, and k is the number of documents above the weight that best parts them from the poor ones.
-    If either kind of label is lacking, that is all documents.
+    That weight is never above a log of -15, and if either kind of label is lacking, k is all documents.
 
     The raw model takes on the target's mix of ``lang``, if there is such a column, so that no language is
     rejected for having few labels; null is a language of its own. A null or blank text has no weight and is
-    never kept. Repeated rows get equal keys, and rows that tie with the k-th key are all kept.
+    never kept. Repeated rows get equal keys, and rows that tie with the k-th key are all kept. Every word of
+    a long text counts. Rows without an id and other columns are ignored, and an empty input gives no rows.
     """
     stratum = F.pmod(F.hash("lang"), F.lit(_STRATA)) if "lang" in docs.columns else F.lit(0)
     texts, labelled = document_texts(docs, stratum.alias("stratum")), _label_sample(labels, max_labels, seed)

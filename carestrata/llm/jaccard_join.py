@@ -45,7 +45,8 @@ def jaccard_join(
     shingles. No link is false, and the expected share of links found is at least ``target_recall``.
 
     A text of fewer than ``n_words`` words is one shingle, so it links only to its copies; null and blank
-    texts are copies of each other. A repeated row counts as one more copy.
+    texts are copies of each other. A repeated row counts as one more copy. Every shingle of a long text counts.
+    Rows without an id and other columns are ignored, and an empty input gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < n_trees <= lsh_forest.MAX_TREES:
         raise ValueError(f"threshold must be above 0 and at most 1, and n_trees from 1 to {lsh_forest.MAX_TREES}.")

@@ -66,7 +66,10 @@ class Mixture:
         return rated.fillna({"probability": 0.0}).selectExpr("row", "cell", "probability", "draw < probability AS keep")
 
     def sample(self, docs: DataFrame) -> DataFrame:
-        """The kept rows with all their columns. Draws depend on ``doc_id``, so repeated rows share their fate."""
+        """The kept rows with all their columns, whatever their names; none for an empty input.
+
+        Draws depend on ``doc_id``, so repeated rows share their fate, and rows without one are never kept.
+        """
         return self.decide(docs, "*").where("keep").select("row.*")
 
 

@@ -31,7 +31,8 @@ def cut_into_pieces(
 
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id`` alone, and a repeated
-    row gives its pieces again. See ``Vocabulary.encoder`` for ``by_word``.
+    row gives its pieces again. Rows without an id and other columns are ignored, and an empty input gives no
+    rows. See ``Vocabulary.encoder`` for ``by_word``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +66,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFra
     All columns travel through the passes and break ties between equal lengths, so the packing doesn't depend
     on partitioning; pass keys rather than token ids. Repeated rows are each placed, and columns already named
     ``sequence_id`` or ``offset`` are replaced. Rows whose length is null or below 1 have nothing to pack and
-    are left out, and a length above ``capacity`` is a ValueError. Only counts per size and per sorted range
-    are ever collected.
+    are left out, and a length above ``capacity`` is a ValueError. An empty input gives no rows. Only counts
+    per size and per sorted range are ever collected.
     """
     pieces = pieces.drop("sequence_id", "offset").where(F.col("length") > 0)
     unplaced = F.lit(None).cast("bigint")

@@ -43,7 +43,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, block_rows:
     Both inputs are sparse rows: ``vec_id``, distinct integer ``terms`` and as many integer ``weights``. Every
     candidate is scored but the one with the query's own id; without a shared term it scores 0. Ties go to the
     smaller ``vec_id``, and with fewer than ``k`` candidates all are returned. Rows with a null take no part,
-    repeated rows count once, and scores beyond 64 bits are clamped. A task holds about ``block_rows`` of each side.
+    repeated rows count once, and scores beyond 64 bits are clamped. Other columns are ignored, and an empty
+    side gives no rows. A task holds about ``block_rows`` of each side.
     """
     queries, candidates = (side.select("vec_id", "terms", "weights").dropna() for side in (queries, candidates))
     spark = candidates.sparkSession

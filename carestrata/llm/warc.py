@@ -40,7 +40,8 @@ def write_archives(
 
     The payload is the html in UTF-8, with null as empty. Among pages with equal payloads of at least
     ``min_revisit_bytes``, the largest ``page_id`` is the response and the others are revisits of it. A null url
-    is written as ``about:blank``, rows without an id take no part, and a repeated row is written again.
+    is written as ``about:blank``, rows without an id take no part, and a repeated row is written again. Pages
+    of any length are stored whole, other columns are ignored, and an empty input gives no files.
 
     Every task attempt writes files of its own, and only those of successful attempts enter the manifest
     (``path``, ``n_records``, ``n_bytes``). It is stored in ``folder`` too, and is the list to read from.

@@ -59,5 +59,9 @@ def fingerprint_text(fingerprint: Column) -> Column:
 
 
 def winnow_documents(docs: DataFrame, k: int = GRAM_WORDS, window: int = WINDOW_GRAMS) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of ``winnow`` for every row, repeated or not. Nothing is shuffled."""
+    """``doc_id`` and the ``fingerprint`` of ``winnow`` for every row, repeated or not. Nothing is shuffled.
+
+    Texts of any length are read whole. Rows without an id and other columns are ignored, and an empty input
+    gives no rows.
+    """
     return document_texts(docs).select("doc_id", winnow(F.col("text"), k, window).alias("fingerprint"))

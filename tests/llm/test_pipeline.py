@@ -41,3 +41,10 @@ def test_stages_keep_the_columns_of_odd_and_empty_inputs(spark, data_root, name,
     assert result.dtypes == docs.dtypes
     assert set(Counter(row.doc_id for row in result.collect()).values()) == {1 if name == "jaccard_join" else 2}
     assert stage(spark, docs.limit(0), str(data_root / "sf0.001")).isEmpty()
+
+
+def test_the_last_stage_packs_odd_and_empty_inputs(spark):
+    docs = documents(spark, ODD_TEXTS)
+    packed = corpus_pipeline.pack_sequences(spark, with_clutter(docs.union(docs)), "").where("piece = 0")
+    assert Counter(row.doc_id for row in packed.collect()) == dict.fromkeys(range(len(ODD_TEXTS)), 2)
+    assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").isEmpty()
