@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.draws import uniform_draw
 from carestrata.llm.tables import document_texts
 from carestrata.llm.words import hash_strings, run_sums, scramble, split_words, text_slices
-from carestrata.operators.column_stats import Bracket, values_at_ranks
+from carestrata.operators.column_stats import Bracket, stacked_numbers, values_at_ranks
 from carestrata.session import checkpoint
 
 # A word's shape keeps its punctuation, and one symbol for each run of capitals, other letters or digits.
@@ -69,7 +69,7 @@ def resample_by_importance(
     rank = n_keys - (n_above if k is None else min(k, n_keys))
     if rank >= n_keys:
         return weighted.withColumn("keep", F.lit(False))
-    keys = weighted.select(F.lit(0).alias("key"), F.col("gumbel_key").alias("value"))
+    keys = stacked_numbers(weighted, ["gumbel_key"])
     kth_key = values_at_ranks(keys, [Bracket(0, lowest, highest, 0, [rank])])[0, rank]
     return weighted.withColumn("keep", F.coalesce(F.col("gumbel_key") >= kth_key, F.lit(False)))
 
