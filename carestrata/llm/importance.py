@@ -26,7 +26,7 @@ _REPEATED_WORD = 1
 _PSEUDO_COUNT = 16
 # Longer documents are weighed as a passage of this many words, so that length alone doesn't decide.
 _PASSAGE_WORDS = 128
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 # Languages are hashed into this many groups.
 _STRATA = 61
 # A text too short to judge has a log weight near 0, so a few mislabelled ones must not lift the cut that far.
@@ -92,7 +92,8 @@ def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     for pattern, symbol in _SHAPES:
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
     word_hashes = hash_strings(words.distinct)[words.indices]
-    shape_hashes = scramble(hash_strings(shapes))[words.indices]
+    shapes = shapes.dictionary_encode()
+    shape_hashes = scramble(hash_strings(shapes.dictionary))[shapes.indices.to_numpy()][words.indices]
     first_words = (np.cumsum(words.per_text) - words.per_text)[words.per_text > 0]
 
     def previous(hashes: np.ndarray) -> np.ndarray:
@@ -115,8 +116,8 @@ def _fit_log_ratios(texts: DataFrame, target_ids: np.ndarray, n_buckets: int) ->
             buckets, n_words = _features(batch["text"], n_buckets)
             cells = buckets + np.repeat(batch["stratum"].to_numpy() * n_buckets, n_words)
             is_target = np.repeat(np.isin(batch["doc_id"].to_numpy(), target_ids), n_words)
-            raw += np.bincount(cells.ravel(), minlength=n_cells)
-            target += np.bincount(cells[:, is_target].ravel(), minlength=n_cells)
+            np.add.at(raw, cells.ravel(), 1)
+            np.add.at(target, cells[:, is_target].ravel(), 1)
         seen = np.flatnonzero(raw)
         yield pa.record_batch({"cell": seen, "raw": raw[seen], "target": target[seen]})
 

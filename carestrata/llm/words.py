@@ -23,6 +23,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
         parts = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes
         _, starts, sizes = np.unique(parts, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)
+        # Workers outlive their tasks, and Arrow would otherwise hold on to all it has ever allocated.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, ascii_only: bool = False) -> Words:
