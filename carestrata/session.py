@@ -1,8 +1,9 @@
 """Spark session settings, the shared folder and concurrent job submission."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``defaults`` that the session's owner has left unset."""
+    borrowed = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in borrowed:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from carestrata.operators.frames import local_frame
+from carestrata.session import default_settings
 from carestrata.sources.keyed_table import KeyedTable
 from carestrata.sources.workspace import Workspace
 
@@ -18,21 +19,11 @@ _STATE_DEFAULTS = {
 }
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start with those ``_STATE_DEFAULTS`` that the session leaves unset. A query keeps its own copy of them."""
-    borrowed = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in borrowed:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        return writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
-
-
 def _run(writer: DataStreamWriter, folder: Workspace, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = _start(writer.option("checkpointLocation", folder.path("checkpoint")).trigger(**trigger), folder.spark)
+    # A query copies the session's settings when it starts.
+    with default_settings(folder.spark, _STATE_DEFAULTS):
+        query = writer.option("checkpointLocation", folder.path("checkpoint")).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
