@@ -76,8 +76,9 @@ def augment(
     """Mirror, rotate, brighten and change the contrast, in that order."""
     turned = _rotate(planes[:, :: -1 if flip_v else 1, :: -1 if flip_h else 1], angle)
     levels = np.minimum(np.arange(256) * brightness, 255)
-    grey = sum(weight * levels.take(plane).mean() for weight, plane in zip(GREY_WEIGHTS, turned))
-    return np.rint(np.clip(grey + contrast * (levels - grey), 0, 255)).astype(np.uint8).take(turned)
+    grey = np.minimum(turned * np.float32(brightness), 255).reshape(3, -1).mean(axis=1) @ GREY_WEIGHTS
+    recoloured = np.rint(np.clip(grey + contrast * (levels - grey), 0, 255)).astype(np.uint8)
+    return np.frombuffer(turned.tobytes().translate(recoloured), np.uint8).reshape(turned.shape)
 
 
 def lesion_descriptors(tensor: np.ndarray) -> np.ndarray:
@@ -86,20 +87,23 @@ def lesion_descriptors(tensor: np.ndarray) -> np.ndarray:
     A pixel is in a spot if it differs from all eight points of a ring around it, which vessels and edges
     don't. The counts hardly change when an image is mirrored, turned or brightened.
     """
-    planes, reach = np.rint(tensor * _STEPS_PER_UNIT).astype(np.int8), max(_SPOT_RADII)
-    framed = np.pad(planes, ((0, 0), (reach, reach), (reach, reach)), mode="edge")
+    reach = max(_SPOT_RADII)
+    framed = np.rint(tensor * _STEPS_PER_UNIT).astype(np.int8)
+    framed = np.pad(framed, ((0, 0), (reach, reach), (reach, reach)), mode="edge")
+    # In the flattened planes, a neighbour of every pixel is one shifted slice.
+    flat, side = framed.ravel(), SIZE + 2 * reach
+    first, last = reach * (side + 1), flat.size - reach * (side + 1)
+    own, spots = flat[first:last], np.empty((2, flat.size), np.int8)
     middle = slice(SIZE // 4, -SIZE // 4, 2)
     retina = float(np.median(tensor[0, middle, middle])) * CHANNEL_STDS[0] + CHANNEL_MEANS[0]
+    limits = [[int(contrast * retina / std * _STEPS_PER_UNIT) for contrast in _SPOT_CONTRASTS] for std in CHANNEL_STDS]
     areas = []
     for radius in _SPOT_RADII:
-        turns = np.arange(8) * np.pi / 4
-        corners = reach + np.rint(radius * np.column_stack([np.sin(turns), np.cos(turns)])).astype(int)
-        ring = [framed[:, top : top + SIZE, left : left + SIZE] for top, left in corners]
-        darker = np.maximum(reduce(np.minimum, ring), planes) - planes
-        brighter = planes - np.minimum(reduce(np.maximum, ring), planes)
-        areas += [
-            np.count_nonzero(plane.view(np.uint8) > int(contrast * retina / std * _STEPS_PER_UNIT))
-            for plane, std in zip((*darker, *brighter), CHANNEL_STDS * 2)
-            for contrast in _SPOT_CONTRASTS
-        ]
+        diagonal = round(radius / 2**0.5)
+        shifts = (radius, radius * side, diagonal * (side - 1), diagonal * (side + 1))
+        ring = [flat[first + by : last + by] for shift in shifts for by in (shift, -shift)]
+        spots[0, first:last] = np.maximum(reduce(np.minimum, ring), own) - own
+        spots[1, first:last] = own - np.minimum(reduce(np.maximum, ring), own)
+        planes = spots.view(np.uint8).reshape(-1, side, side)[:, reach:-reach, reach:-reach].reshape(-1, SIZE * SIZE)
+        areas += [np.count_nonzero(plane > limit) for plane, channel in zip(planes, limits * 2) for limit in channel]
     return np.log1p(areas)
