@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm.draws import uniform_draw
-from carestrata.llm.tables import document_texts
+from carestrata.llm.tables import document_texts, small_batches
 from carestrata.llm.words import hash_strings, run_sums, scramble, split_words, text_slices
 from carestrata.operators.column_stats import Bracket, stacked_numbers, values_at_ranks
 from carestrata.session import checkpoint
@@ -58,9 +58,10 @@ def resample_by_importance(
     texts, labelled = document_texts(docs, stratum.alias("stratum")), _label_sample(labels, max_labels, seed)
     is_good = labelled["is_good"].to_numpy()
     in_target = is_good if k is not None else is_good & (np.cumsum(is_good) % 2 == 1)
-    log_ratios = _fit_log_ratios(texts, labelled["doc_id"].to_numpy()[in_target], n_buckets)
     noise = -F.log(-F.log(uniform_draw("doc_id", "importance", seed)))
-    weighted = checkpoint(_weigh(texts, log_ratios).withColumn("gumbel_key", F.col("log_weight") + noise))
+    with small_batches(docs.sparkSession):
+        log_ratios = _fit_log_ratios(texts, labelled["doc_id"].to_numpy()[in_target], n_buckets)
+        weighted = checkpoint(_weigh(texts, log_ratios).withColumn("gumbel_key", F.col("log_weight") + noise))
 
     cut = _separating_weight(weighted, labelled.filter(~in_target)) if k is None else -math.inf
     n_keys, n_above, lowest, highest = weighted.agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from carestrata.llm import lsh_forest
 from carestrata.llm.components import connected_components
 from carestrata.llm.shingles import overlaps, shingle_sets
-from carestrata.llm.tables import document_texts
+from carestrata.llm.tables import document_texts, small_batches
 from carestrata.llm.words import text_slices
 from carestrata.operators.keyed import salted_join, shuffle_width
 from carestrata.session import checkpoint
@@ -51,7 +51,8 @@ def jaccard_join(
     if not 0 < threshold <= 1 or not 0 < n_trees <= lsh_forest.MAX_TREES:
         raise ValueError(f"threshold must be above 0 and at most 1, and n_trees from 1 to {lsh_forest.MAX_TREES}.")
     documents = document_texts(docs)
-    signed = checkpoint(_sign(documents, n_words, n_trees, seed))
+    with small_batches(docs.sparkSession):
+        signed = checkpoint(_sign(documents, n_words, n_trees, seed))
     texts = checkpoint(
         signed.groupBy("digest").agg(
             F.min("doc_id").alias("text_id"),

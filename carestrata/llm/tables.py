@@ -1,9 +1,12 @@
 """The corpus tables, and the view of documents that the operators start from."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators.frames import spread
+from carestrata.session import default_settings
 from carestrata.sources.tables import table_path
 
 TABLE_KEYS = {"documents": "doc_id", "labels": "doc_id", "embeddings": "vec_id", "pages": "page_id"}
@@ -14,6 +17,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(spark.read.parquet(table_path(data_dir, name)), TABLE_KEYS[name])
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """A block in which texts reach Python a few megabytes at a time. Their buffers lie outside the executor's heap."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"})
+
+
 def valid_text(column: str) -> Column:
     """A text column with null as empty, and with broken UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
