@@ -2,7 +2,8 @@
 
 Copies collapse into one text first. An LSH forest then says which texts may be alike, and those are verified
 exactly. Pairs never become rows: texts that are close in the forest form blocks of bounded size, a task
-verifies two blocks against each other, and it returns only link counts and one edge per text.
+verifies two blocks against each other, and it returns only link counts and one edge per text. Where many texts
+are slight variants of one template, each is verified against that alone, which proves all links among them.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestrata.llm import lsh_forest
+from carestrata.llm.cliques import clique_links, find_cliques
 from carestrata.llm.components import connected_components
 from carestrata.llm.shingles import overlaps, shingle_sets
 from carestrata.llm.tables import document_texts, small_batches
@@ -45,8 +47,9 @@ def jaccard_join(
     shingles. No link is false, and the expected share of links found is at least ``target_recall``.
 
     A text of fewer than ``n_words`` words is one shingle, so it links only to its copies; null and blank
-    texts are copies of each other. A repeated row counts as one more copy. Every shingle of a long text counts.
-    Rows without an id and other columns are ignored, and an empty input gives no rows.
+    texts are copies of each other. A repeated row counts as one more copy, and different texts under one id get
+    the links of one of them. Every shingle of a long text counts. Rows without an id and other columns are
+    ignored, and an empty input gives no rows.
     """
     if not 0 < threshold <= 1 or not 0 < n_trees <= lsh_forest.MAX_TREES:
         raise ValueError(f"threshold must be above 0 and at most 1, and n_trees from 1 to {lsh_forest.MAX_TREES}.")
@@ -63,15 +66,18 @@ def jaccard_join(
     )
     depth = lsh_forest.choose_depth(texts, threshold, target_recall, n_trees)
     nodes = checkpoint(lsh_forest.shared_nodes(texts, depth))
-    blocks = checkpoint(_form_blocks(nodes, texts, block_texts))
+    followers = _followers(nodes, texts)
+    candidates = checkpoint(followers.join(documents.toDF("text_id", "text"), "text_id").dropDuplicates(["text_id"]))
+    with small_batches(docs.sparkSession):
+        cliques = checkpoint(find_cliques(candidates, n_words, threshold, seed))
+    blocks = checkpoint(_form_blocks(candidates.drop("text"), cliques, block_texts))
 
-    visitors = _visits(nodes, blocks).join(blocks, "text_id").join(documents.toDF("text_id", "text"), "text_id")
+    visitors = _visits(nodes, blocks).join(blocks, "text_id").join(candidates.select("text_id", "text"), "text_id")
     meetings = visitors.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")})
-    links = checkpoint(
-        meetings.groupBy("low", "high").applyInArrow(
-            lambda meeting: _verify(meeting, n_words, threshold), "text_id bigint, partner bigint, n_links bigint"
-        )
+    verified = meetings.groupBy("low", "high").applyInArrow(
+        lambda meeting: _verify(meeting, n_words, threshold), "text_id bigint, partner bigint, n_links bigint"
     )
+    links = checkpoint(verified.unionByName(clique_links(cliques)))
     classes = connected_components(links.select("text_id", "partner")).toDF("text_id", "class_id")
     degrees = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     results = (
@@ -104,31 +110,48 @@ def _sign(documents: DataFrame, n_words: int, n_trees: int, seed: int) -> DataFr
     return documents.mapInArrow(sign, "doc_id bigint, digest binary, n_shingles bigint, leaves array<bigint>")
 
 
-def _form_blocks(nodes: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """``text_id``, ``n_rows`` and the one ``block`` of each candidate.
+def _followers(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each candidate's ``leader``, the first text that it shares a node with, and that leader's ``n_followers``.
 
-    Near copies mostly follow the same leader. A crowd of followers is split into blocks of ``block_texts``,
-    or smaller ones if comparing two of those would be more than a task's fair share of all the work.
+    Near copies mostly follow the same leader.
     """
-    followers = nodes.groupBy("text_id").agg(F.min("leader").alias("leader"))
+    leaders = nodes.groupBy("node").agg(F.min("text_id").alias("leader"))
+    followers = salted_join(nodes, leaders, "node", "text_id").groupBy("text_id").agg(F.min("leader").alias("leader"))
     followers = checkpoint(followers.join(texts.select("text_id", "n_rows", "n_shingles"), "text_id"))
+    crowds = followers.groupBy("leader").agg(F.count("*").alias("n_followers"))
+    return salted_join(followers, crowds, "leader", "text_id")
+
+
+def _form_blocks(followers: DataFrame, cliques: DataFrame, block_texts: int) -> DataFrame:
+    """``text_id``, ``n_rows``, the ``clique`` if any, and the one ``block`` of each candidate.
+
+    A clique, or what is left of a leader's followers, is split into blocks of ``block_texts``, or smaller ones
+    if comparing two of those would be more than a task's fair share of all the work.
+    """
+    members = followers.join(cliques.select("text_id", "clique"), "text_id", "left")
+    members = checkpoint(members.withColumn("crowd", F.coalesce("clique", "leader")))
     places = F.sum(F.greatest(F.col("n_shingles") / _SHINGLES_PER_PLACE, F.lit(1)))
-    crowds, size = followers.groupBy("leader").agg(places.alias("size")), F.col("size")
-    work_per_task = (crowds.agg(F.sum(size * size / 2)).first()[0] or 1) / shuffle_width(texts)
+    crowds, size = members.groupBy("crowd").agg(places.alias("size")), F.col("size")
+    work_per_task = (crowds.agg(F.sum(size * size / 2)).first()[0] or 1) / shuffle_width(members)
     block_size = min(block_texts, max(math.sqrt(work_per_task), _SMALLEST_SPLIT))
-    crowds = crowds.select("leader", F.ceil(size / block_size).alias("n_blocks"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("text_id"), F.col("n_blocks")))
-    return salted_join(followers, crowds, "leader", "text_id").select("text_id", "n_rows", block.alias("block"))
+    crowds = crowds.select("crowd", F.ceil(size / block_size).alias("n_blocks"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("text_id"), F.col("n_blocks")))
+    return salted_join(members, crowds, "crowd", "text_id").select("text_id", "n_rows", "clique", block.alias("block"))
 
 
 def _visits(nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each ``text_id`` with every ``host`` block, its own too, in which another text shares a node with it.
 
-    Blocks rather than texts are paired in a node. Every list here holds texts of one block, so it is bounded.
+    Blocks rather than texts are paired in a node, and never two of one clique: a node has a ``side`` for each
+    clique and one for all other blocks. Every list here holds texts of one block, so it is bounded.
     """
-    parties = nodes.join(blocks, "text_id").groupBy("node", "block").agg(F.collect_list("text_id").alias("text_ids"))
-    parties = checkpoint(parties)
-    paired = salted_join(parties, parties.selectExpr("node", "block AS host"), "node", "block")
+    parties = nodes.join(blocks, "text_id").groupBy("node", "block", "clique")
+    parties = checkpoint(parties.agg(F.collect_list("text_id").alias("text_ids")))
+    own_side = F.xxhash64("node", "clique")
+    hosts = parties.select("node", own_side.alias("side"), F.col("block").alias("host"))
+    facing = salted_join(parties, hosts.select("node", "side").distinct(), "node", "block")
+    facing = facing.where(F.col("clique").isNull() | (F.col("side") != own_side))
+    paired = salted_join(facing, hosts.drop("node"), "side", "block")
     visitors = paired.where("host != block OR size(text_ids) > 1").groupBy("block", "host")
     visitors = visitors.agg(F.array_distinct(F.flatten(F.collect_set("text_ids"))).alias("text_ids"))
     return visitors.select(F.explode("text_ids").alias("text_id"), "host")

@@ -59,21 +59,20 @@ def choose_depth(texts: DataFrame, threshold: float, target_recall: float, n_tre
 def shared_nodes(texts: DataFrame, depth: int) -> DataFrame:
     """``text_id`` and ``node`` for every node at ``depth`` that holds several texts, and a few that hold one.
 
-    ``leader`` is the smallest id nearby in the node. Sorting by range spreads a crowded node over many tasks.
+    Sorting by range spreads a crowded node over many tasks.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            starts, sizes = _runs(batch["node"].to_numpy())
+            _, sizes = _runs(batch["node"].to_numpy())
             is_shared = sizes > 1
             # The first and the last node may go on in another batch.
             is_shared[[0, -1]] = True
-            leaders = np.repeat(batch["text_id"].to_numpy()[starts], sizes)
-            yield batch.append_column("leader", pa.array(leaders)).filter(np.repeat(is_shared, sizes))
+            yield batch.filter(np.repeat(is_shared, sizes))
 
     leaves = texts.select("text_id", F.explode("leaves").alias("leaf"))
     nodes = leaves.select("text_id", F.shiftright("leaf", 8 * (MAX_DEPTH - depth)).alias("node"))
-    return _sorted(nodes, "node").mapInArrow(scan, "text_id bigint, node bigint, leader bigint")
+    return _sorted(nodes, "node").mapInArrow(scan, "text_id bigint, node bigint")
 
 
 def _sorted(frame: DataFrame, key: str) -> DataFrame:

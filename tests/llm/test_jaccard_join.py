@@ -1,9 +1,13 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from carestrata.llm.cliques import fits_template
 from carestrata.llm.components import connected_components
 from carestrata.llm.jaccard_join import jaccard_join
 from carestrata.llm.jobs import find_near_duplicates
@@ -65,6 +69,37 @@ def test_crowds_chains_and_odd_rows_equal_brute_force(spark):
     assert found(jaccard_join(docs, block_texts=30)) == brute_force(rows)
 
 
+def test_cliques_that_touch_each_other_and_their_fringes_equal_brute_force(spark):
+    first = words(5, 200)
+    bases = first, [*first[:180], *words(6, 20)], words(7, 200)
+    texts = [variant(bases[seed // 130], seed, 1 + seed % 3) for seed in range(390)]
+    rows = list(enumerate([*texts, *texts[::7]]))
+    docs = local_frame(spark, rows, "doc_id bigint, text string").repartition(3)
+    assert found(jaccard_join(docs, block_texts=40)) == brute_force(rows)
+
+
+def test_variants_of_one_template_are_linked_without_comparing_any_two(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("Two texts were compared.")
+
+    monkeypatch.setitem(jaccard_join.__globals__, "_verify", refuse)
+    form = F.concat_ws(" ", F.lit(prose(1, 100)), "id", F.lit(prose(2, 100)))
+    docs = spark.range(25_000, numPartitions=8).select(F.col("id").alias("doc_id"), form.alias("text"))
+    assert jaccard_join(docs).groupBy("class_id", "n_links").count().collect() == [(0, 24_999, 25_000)]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_any_two_sets_that_fit_a_template_reach_the_threshold(threshold):
+    subsets = (np.array(subset) for size in range(1, 12) for subset in combinations(range(11), size))
+    fitting = [set(subset) for subset in subsets if fits_template(subset, np.arange(8), threshold)]
+    assert threshold <= min(len(a & b) / len(a | b) for a, b in combinations(fitting, 2)) < threshold + 0.1
+
+
+def test_different_texts_under_one_id_get_the_links_of_one_of_them(spark):
+    rows = [(doc_id, variant(words(1, 200), seed, 1)) for seed, doc_id in enumerate([1, 2, 2])]
+    assert found(jaccard_join(local_frame(spark, rows, "doc_id bigint, text string"))) == [(1, 1, 1), *[(2, 1, 1)] * 2]
+
+
 def test_signatures_estimate_the_similarity():
     distinct = [f"w{number}" for number in range(504)]
     first, second = minhash_bytes(shingle_sets(pa.array([" ".join(distinct), " ".join(distinct[:404])]), 5), 4000, 1)
