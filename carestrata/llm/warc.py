@@ -40,8 +40,9 @@ def write_archives(
 
     The payload is the html in UTF-8, with null as empty. Among pages with equal payloads of at least
     ``min_revisit_bytes``, the largest ``page_id`` is the response and the others are revisits of it. A null url
-    is written as ``about:blank``, rows without an id take no part, and a repeated row is written again. Pages
-    of any length are stored whole, other columns are ignored, and an empty input gives no files.
+    is written as ``about:blank``, rows without an id take no part, and a repeated row is written again. An id
+    that stands for different payloads names none of them, so they are all responses that nothing revisits.
+    Pages of any length are stored whole, other columns are ignored, and an empty input gives no files.
 
     Every task attempt writes files of its own, and only those of successful attempts enter the manifest
     (``path``, ``n_records``, ``n_bytes``). It is stored in ``folder`` too, and is the list to read from.
@@ -111,8 +112,10 @@ def _fault() -> Column:
 
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """``page_id`` and ``refers_to`` of the pages whose payload another page stores. Only digests are shuffled."""
-    large = payloads.where(F.octet_length("payload") >= min_bytes)
-    digests = checkpoint(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    digest = F.when(F.octet_length("payload") >= min_bytes, F.unhex(F.sha2("payload", 256))).otherwise(b"")
+    per_page = payloads.select("page_id", digest.alias("digest")).groupBy("page_id")
+    per_page = per_page.agg(F.min("digest").alias("digest"), F.max("digest").alias("highest"))
+    digests = checkpoint(per_page.where("digest = highest AND length(digest) > 0").drop("highest"))
     copied = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = salted_join(digests, copied, "digest", "page_id").where("page_id != refers_to")
     return checkpoint(revisits.groupBy("page_id").agg(F.max("refers_to").alias("refers_to")))
