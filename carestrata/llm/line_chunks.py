@@ -61,8 +61,9 @@ def remove_repeated_chunks(docs: DataFrame, divisor: int = 2, paragraph_words: i
     compared by their bytes. Both steps are aggregations, so a chunk that is everywhere makes no hot key.
 
     Lines end at line feeds, and all remaining lines are left exactly as they were. A null text gives an empty
-    one, a text may lose all its lines, and repeated rows are one document with one result. Texts of any length
-    are read whole. Rows without an id and other columns are ignored, and an empty input gives no rows.
+    one, a text may lose all its lines, and repeated rows are one document with one result. Of different texts
+    under one id only the greatest is returned, and it may keep chunks that repeat. Texts of any length are read
+    whole. Rows without an id and other columns are ignored, and an empty input gives no rows.
     """
     texts, nothing = document_texts(docs), F.array().cast("array<int>")
     unique, original = (F.coalesce(name, nothing) for name in ("unique", "original"))

@@ -68,5 +68,10 @@ def test_colliding_hashes_remove_nothing_that_differs(spark, monkeypatch):
     assert texts_of(remove_repeated_chunks(documents(spark, ["a\nb", "c\nd", "c\nd"]))) == ["a\nb", "c\nd", ""]
 
 
+def test_the_greatest_of_different_texts_stands_for_their_id(spark):
+    docs = documents(spark, ["a\nb", "e\nf"]).union(documents(spark, ["c\nd"]))
+    assert texts_of(remove_repeated_chunks(docs)) == ["c\nd", "e\nf"]
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).isEmpty()
