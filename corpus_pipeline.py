@@ -13,7 +13,9 @@ from carestrata.llm.importance import resample_by_importance
 from carestrata.llm.jaccard_join import jaccard_join
 from carestrata.llm.line_chunks import remove_repeated_chunks
 from carestrata.llm.tables import keep_documents, read_corpus_table
-from carestrata.sources.workspace import Workspace
+from carestrata.llm.vocabulary import Vocabulary
+from carestrata.sources.tables import table_path
+from carestrata.sources.workspace import Workspace, fingerprint
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under ``corpus/`` and read back for the next."""
+    """Apply the stages to ``documents``. Each result is stored under ``corpus/`` and read back for the next.
+
+    Run again with the same ``out_dir`` after a stop: finished stages are skipped, unless the tables, the
+    tokenizer or the result of the stage before have changed since.
+    """
     folder = Workspace.open(spark, out_dir) / "corpus"
+    tables = (fingerprint(spark, table_path(sf_dir, name)) for name in ("documents", "labels"))
+    inputs = " ".join([*tables, Vocabulary.load(jobs.PACKING_TOKENIZER).version()])
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = folder.write_table(name, stage(spark, docs, sf_dir))
+        (folder / name).run_stage(inputs, lambda _: folder.write_table(name, stage(spark, docs, sf_dir)))
+        docs, inputs = folder.read_table(name), fingerprint(spark, folder.path(name))
     return docs
