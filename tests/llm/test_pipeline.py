@@ -48,3 +48,31 @@ def test_the_last_stage_packs_odd_and_empty_inputs(spark):
     packed = corpus_pipeline.pack_sequences(spark, with_clutter(docs.union(docs)), "").where("piece = 0")
     assert Counter(row.doc_id for row in packed.collect()) == dict.fromkeys(range(len(ODD_TEXTS)), 2)
     assert corpus_pipeline.pack_sequences(spark, docs.limit(0), "").isEmpty()
+
+
+def test_a_stopped_run_resumes_and_changed_tables_start_it_afresh(spark, tmp_path, monkeypatch):
+    tables, out_dir, calls = tmp_path / "tables", str(tmp_path / "out"), []
+
+    def deliver(n_documents: int) -> None:
+        documents(spark, ["text"] * n_documents).write.mode("overwrite").parquet(str(tables / "documents.parquet"))
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("drop")
+        return docs.where("doc_id > 0")
+
+    def stop_once(spark, docs, sf_dir):
+        calls.append("stop")
+        if calls.count("stop") == 1:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("stop", stop_once)])
+    spark.range(1).selectExpr("id AS doc_id", "1 AS quality").write.parquet(str(tables / "labels.parquet"))
+    deliver(3)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tables), out_dir)
+    assert [corpus_pipeline.run(spark, str(tables), out_dir).count() for _ in range(2)] == [2, 2]
+    assert calls == ["drop", "stop", "stop"]
+    deliver(1)
+    assert corpus_pipeline.run(spark, str(tables), out_dir).isEmpty()
+    assert calls[3:] == ["drop", "stop"]
