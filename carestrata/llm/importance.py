@@ -3,6 +3,7 @@
 Two bag-of-n-grams models are counted over hashed features: one of the target, the documents labelled as good,
 and one of the whole raw corpus. A document's importance weight is the ratio of its likelihoods under them.
 Adding Gumbel noise to the log weights and taking the top k samples k documents without replacement.
+Documents that use the words of the examples labelled as toxic take no part in that draw.
 """
 
 import math
@@ -14,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.llm.abuse import count_abusive_words, fit_abusive_terms
 from carestrata.llm.draws import uniform_draw
 from carestrata.llm.tables import document_texts, small_batches
-from carestrata.llm.words import hash_strings, run_sums, scramble, split_words, text_slices
+from carestrata.llm.words import Words, hash_strings, run_sums, scramble, split_words, text_slices
 from carestrata.operators.column_stats import Bracket, stacked_numbers, values_at_ranks
 from carestrata.session import checkpoint
 
@@ -31,6 +33,9 @@ _SLICE_BYTES = 2 << 20
 _STRATA = 61
 # A text too short to judge has a log weight near 0, so a few mislabelled ones must not lift the cut that far.
 _HIGHEST_CUT = -15.0
+# A single abusive word may be a quotation, or a harmless word with the same stem.
+_MIN_ABUSIVE_WORDS = 2
+_LABELS = "doc_id bigint, is_good boolean, is_toxic boolean"
 
 
 def resample_by_importance(
@@ -39,9 +44,10 @@ def resample_by_importance(
     k: int | None = None,
     n_buckets: int = 1 << 14,
     max_labels: int = 50_000,
+    abusive_share: float = 0.005,
     seed: int = 42,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``log_weight``, ``gumbel_key`` and ``keep``, true for the top ``k`` keys.
+    """Per document: ``doc_id``, ``n_words``, ``log_weight``, ``is_toxic``, ``gumbel_key`` and ``keep`` for the top k.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for poor; null counts as unlabelled, and a
     document labelled both ways as poor. A repeatable sample of at most ``max_labels`` labels is used, while the
@@ -49,6 +55,10 @@ def resample_by_importance(
     target model, and k is the number of documents above the weight that best parts them from the poor ones.
     That weight is never above a log of -15, and if either kind of label is lacking, k is all documents.
 
+    If the sampled labels also say which documents are ``toxic`` (1 or 0, null if unknown), abusive words are
+    learned from them. A text with two or more, that make up ``abusive_share`` of its words, is toxic: it has no
+    key and is never kept. Without such labels no text is toxic.
+
     The raw model takes on the target's mix of ``lang``, if there is such a column, so that no language is
     rejected for having few labels; null is a language of its own. A null or blank text has no weight and is
     never kept. Repeated rows get equal keys, and rows that tie with the k-th key are all kept. Every word of
@@ -58,13 +68,15 @@ def resample_by_importance(
     texts, labelled = document_texts(docs, stratum.alias("stratum")), _label_sample(labels, max_labels, seed)
     is_good = labelled["is_good"].to_numpy()
     in_target = is_good if k is not None else is_good & (np.cumsum(is_good) % 2 == 1)
-    noise = -F.log(-F.log(uniform_draw("doc_id", "importance", seed)))
+    noise, is_harmless = -F.log(-F.log(uniform_draw("doc_id", "importance", seed))), ~F.col("is_toxic")
     with small_batches(docs.sparkSession):
         log_ratios = _fit_log_ratios(texts, labelled["doc_id"].to_numpy()[in_target], n_buckets)
-        weighted = checkpoint(_weigh(texts, log_ratios).withColumn("gumbel_key", F.col("log_weight") + noise))
+        abusive_terms = fit_abusive_terms(_with_labels(texts, labelled.drop_null()))
+        weighted = _weigh(texts, log_ratios, abusive_terms, abusive_share)
+        weighted = checkpoint(weighted.withColumn("gumbel_key", F.when(is_harmless, F.col("log_weight") + noise)))
 
     cut = _separating_weight(weighted, labelled.filter(~in_target)) if k is None else -math.inf
-    n_keys, n_above, lowest, highest = weighted.agg(
+    n_keys, n_above, lowest, highest = weighted.where(is_harmless).agg(
         F.count("gumbel_key"), F.count_if(F.col("log_weight") >= cut), F.min("gumbel_key"), F.max("gumbel_key")
     ).first()
     rank = n_keys - (n_above if k is None else min(k, n_keys))
@@ -78,17 +90,22 @@ def resample_by_importance(
 def _label_sample(labels: DataFrame, max_labels: int, seed: int) -> pa.Table:
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     per_document = known.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
-    judged = per_document.agg((F.min("quality") == 1).alias("is_good"))
+    is_toxic = F.max("toxic") == 1 if "toxic" in labels.columns else F.lit(None).cast("boolean")
+    judged = per_document.agg((F.min("quality") == 1).alias("is_good"), is_toxic.alias("is_toxic"))
     return judged.orderBy(uniform_draw("doc_id", "labels", seed), "doc_id").limit(max_labels).toArrow()
 
 
-def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Four buckets per word, for the unigram and the bigram of the word and of its shape; and the words per text.
+def _with_labels(frame: DataFrame, sample: pa.Table) -> DataFrame:
+    """The rows that a part of the bounded label sample covers, with their labels."""
+    return frame.join(F.broadcast(frame.sparkSession.createDataFrame(sample, _LABELS)), "doc_id")
+
+
+def _features(words: Words, n_buckets: int) -> np.ndarray:
+    """Four buckets per word, for the unigram and the bigram of the word and of its shape.
 
     A word that repeats the one before has a shape of its own. Shapes are few and frequent, so they stay
     informative in a corpus so large that rare words are drowned by the others in their bucket.
     """
-    words = split_words(texts)
     shapes = words.distinct
     for pattern, symbol in _SHAPES:
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
@@ -104,7 +121,7 @@ def _features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
     shape_hashes[word_hashes == previous(word_hashes)] = _REPEATED_WORD
     grams = [gram for hashes in (word_hashes, shape_hashes) for gram in (hashes, scramble(~previous(hashes)) + hashes)]
-    return np.stack([(gram % n_buckets).astype(np.int32) for gram in grams]), words.per_text
+    return np.stack([(gram % n_buckets).astype(np.int32) for gram in grams])
 
 
 def _fit_log_ratios(texts: DataFrame, target_ids: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -114,9 +131,9 @@ def _fit_log_ratios(texts: DataFrame, target_ids: np.ndarray, n_buckets: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros((2, n_cells), np.int64)
         for batch in text_slices(batches, _SLICE_BYTES):
-            buckets, n_words = _features(batch["text"], n_buckets)
-            cells = buckets + np.repeat(batch["stratum"].to_numpy() * n_buckets, n_words)
-            is_target = np.repeat(np.isin(batch["doc_id"].to_numpy(), target_ids), n_words)
+            words = split_words(batch["text"])
+            cells = _features(words, n_buckets) + np.repeat(batch["stratum"].to_numpy() * n_buckets, words.per_text)
+            is_target = np.repeat(np.isin(batch["doc_id"].to_numpy(), target_ids), words.per_text)
             np.add.at(raw, cells.ravel(), 1)
             np.add.at(target, cells[:, is_target].ravel(), 1)
         seen = np.flatnonzero(raw)
@@ -130,22 +147,28 @@ def _fit_log_ratios(texts: DataFrame, target_ids: np.ndarray, n_buckets: int) ->
     return np.log((target.sum(axis=0) + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
 
 
-def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
+def _weigh(texts: DataFrame, log_ratios: np.ndarray, abusive_terms: np.ndarray, abusive_share: float) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            buckets, n_words = _features(batch["text"], len(log_ratios))
+            words = split_words(batch["text"])
+            buckets, n_words = _features(words, len(log_ratios)), words.per_text
             weights = run_sums(log_ratios[buckets].sum(axis=0), n_words) / np.maximum(n_words / _PASSAGE_WORDS, 1)
+            too_many = np.maximum(abusive_share * n_words, _MIN_ABUSIVE_WORDS)
             yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "n_words": n_words, "log_weight": pa.array(weights, mask=n_words == 0)}
+                {
+                    "doc_id": batch["doc_id"],
+                    "n_words": n_words,
+                    "log_weight": pa.array(weights, mask=n_words == 0),
+                    "is_toxic": count_abusive_words(words, abusive_terms) >= too_many,
+                }
             )
 
-    return texts.mapInArrow(weigh, "doc_id bigint, n_words bigint, log_weight double")
+    return texts.mapInArrow(weigh, "doc_id bigint, n_words bigint, log_weight double, is_toxic boolean")
 
 
 def _separating_weight(weighted: DataFrame, held_out: pa.Table) -> float:
     """The log weight that misjudges the fewest held-out labels; the lowest such, in the middle of its gap."""
-    labelled = F.broadcast(weighted.sparkSession.createDataFrame(held_out, "doc_id bigint, is_good boolean"))
-    judged = weighted.join(labelled, "doc_id").select("doc_id", "log_weight", "is_good").dropna().distinct()
+    judged = _with_labels(weighted, held_out).select("doc_id", "log_weight", "is_good").dropna().distinct()
     judged = judged.toArrow().sort_by([("log_weight", "ascending"), ("is_good", "descending")])
     weights, is_good = judged["log_weight"].to_numpy(), judged["is_good"].to_numpy()
     if not is_good.any():

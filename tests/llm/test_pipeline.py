@@ -18,8 +18,13 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, data_root, tmp_p
         by_key(read_rows(tmp_path / "corpus" / name), "doc_id") for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert all(row == raw[doc_id] for doc_id, row in good.items())
-    outcomes = Counter((row["quality"], row["doc_id"] in good) for row in read_rows(tables / "labels.parquet"))
-    assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]
+    outcomes = Counter(
+        ("poor" if not row["quality"] else "toxic" if row["toxic"] else "clean", row["doc_id"] in good)
+        for row in read_rows(tables / "labels.parquet")
+    )
+    assert outcomes["clean", False] <= 0.01 * outcomes["clean", True]
+    assert outcomes["poor", True] <= 0.05 * outcomes["poor", False]
+    assert outcomes["toxic", True] <= 0.25 * outcomes["toxic", False]
 
     texts = dict(zip(good, sequential_dedup([row["text"] for row in good.values()])))
     assert trimmed == {
