@@ -21,7 +21,7 @@ from carestrata.sources.workspace import Workspace, fingerprint
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling towards the good documents of ``labels`` selects.
 
-    Blank texts go, and repeated rows share their fate.
+    Toxic and blank texts go, and repeated rows share their fate.
     """
     return keep_documents(docs, resample_by_importance(docs, read_corpus_table(spark, sf_dir, "labels")).where("keep"))
 
