@@ -16,6 +16,8 @@ from carestrata.llm.arrays import rolling_hashes
 from carestrata.llm.words import Words, hash_strings, run_sums, split_words, text_slices
 
 _BUCKETS = 1 << 22
+# Every text has this last bucket, which therefore counts the texts.
+_EVERY_TEXT = _BUCKETS
 # A word also counts as its first so many letters, so that the forms of one stem share their evidence.
 _STEM_LETTERS = (3, 4, 5, 6)
 _PUNCTUATION = "!\"'(),.:;?[]«»“”„‘’"
@@ -33,30 +35,12 @@ def fit_abusive_terms(examples: DataFrame) -> np.ndarray:
     A term counts once per example, and copies of a toxic text are one example, or all its rare words would
     pass for abuse. Without examples of both kinds there are no terms.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The bucket after the last counts the examples themselves.
-        counts = np.zeros((2, _BUCKETS + 1), np.int32)
-        for batch in text_slices(batches, _SLICE_BYTES):
-            words, kinds = split_words(batch["text"]), batch["is_toxic"].cast(pa.int8()).to_numpy()
-            rows = np.repeat(np.arange(batch.num_rows), words.per_text)
-            held = np.sort(rows * _BUCKETS + _term_buckets(words)[:, words.indices], axis=None)
-            rows, buckets = np.divmod(held[np.diff(held, prepend=-1) > 0], _BUCKETS)
-            np.add.at(counts, (kinds[rows], buckets), 1)
-            np.add.at(counts, (kinds, _BUCKETS), 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch({"bucket": seen, "harmless": counts[0, seen], "toxic": counts[1, seen]})
-
-    distinct_toxic = _without_near_copies(examples.where("is_toxic")).select("text", F.lit(True))
-    examples = examples.where("NOT is_toxic").select("text", "is_toxic").union(distinct_toxic)
-    partial = examples.mapInArrow(count, "bucket bigint, harmless int, toxic int")
-    totals = partial.groupBy("bucket").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
-    frequent = totals.where(F.col("toxic") >= _MIN_EXAMPLES).toArrow().sort_by("bucket")
-    buckets, harmless, toxic = (column.to_numpy() for column in frequent.columns)
-    if not len(buckets):
-        return buckets
-    toxic_share, harmless_share = toxic / toxic[-1], (harmless + 1) / (harmless[-1] + 1)
-    return buckets[toxic_share >= np.maximum(_MIN_RATIO * harmless_share, _MIN_SHARE)]
+    terms, toxic = _texts_per_term(_without_near_copies(examples.where("is_toxic")), at_least=_MIN_EXAMPLES)
+    if not len(terms):
+        return terms
+    seen, counts = _texts_per_term(examples.where("NOT is_toxic"), among=terms)
+    harmless = np.bincount(np.searchsorted(terms, seen), counts, len(terms)) + 1
+    return terms[toxic / toxic[-1] >= np.maximum(_MIN_RATIO * harmless / harmless[-1], _MIN_SHARE)]
 
 
 def count_abusive_words(words: Words, terms: np.ndarray) -> np.ndarray:
@@ -65,6 +49,26 @@ def count_abusive_words(words: Words, terms: np.ndarray) -> np.ndarray:
     return run_sums(is_abusive[words.indices], words.per_text)
 
 
+def _texts_per_term(texts: DataFrame, at_least: int = 1, among: np.ndarray | None = None) -> list[np.ndarray]:
+    """The buckets, of all or ``among`` some, that ``at_least`` so many texts have, in order; and those numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_EVERY_TEXT + 1, np.int32)
+        for batch in text_slices(batches, _SLICE_BYTES):
+            words = split_words(batch["text"])
+            buckets = _term_buckets(words)
+            for indices in np.split(words.indices, np.cumsum(words.per_text)[:-1]):
+                # An indexed addition adds only once to a bucket, however often it is named.
+                counts[buckets[:, indices]] += 1
+            counts[_EVERY_TEXT] += batch.num_rows
+        seen = np.flatnonzero(counts) if among is None else among[counts[among] > 0]
+        yield pa.record_batch({"bucket": seen, "n": counts[seen]})
+
+    partial = texts.select("text").mapInArrow(count, "bucket bigint, n int")
+    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+    return [column.to_numpy() for column in totals.toArrow().sort_by("bucket").columns]
+
+
 def _without_near_copies(texts: DataFrame) -> DataFrame:
     """One ``text`` for each smallest shingle hash, and then for each largest. Near copies mostly share both."""
     shingles = rolling_hashes(F.split("text", r"\s+"), _SHINGLE_WORDS)
