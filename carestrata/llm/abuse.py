@@ -21,8 +21,8 @@ _EVERY_TEXT = _BUCKETS
 # A word also counts as its first so many letters, so that the forms of one stem share their evidence.
 _STEM_LETTERS = (3, 4, 5, 6)
 _PUNCTUATION = "!\"'(),.:;?[]«»“”„‘’"
-# An abusive term is in at least this number and share of the toxic examples, and so many times likelier there.
-_MIN_EXAMPLES = 5
+# An abusive term has at least this count, in all and per toxic example, and is so many times likelier there.
+_MIN_COUNT = 5
 _MIN_SHARE = 0.01
 _MIN_RATIO = 20
 _SHINGLE_WORDS = 5
@@ -32,13 +32,15 @@ _SLICE_BYTES = 1 << 20
 def fit_abusive_terms(examples: DataFrame) -> np.ndarray:
     """The buckets of the abusive words and stems, from rows of ``text`` and ``is_toxic``.
 
-    A term counts once per example, and copies of a toxic text are one example, or all its rare words would
-    pass for abuse. Without examples of both kinds there are no terms.
+    A term counts once for each of its forms in an example. Copies of a toxic text are one example, or all its
+    rare words would pass for abuse. Without examples of both kinds there are no terms.
     """
-    terms, toxic = _texts_per_term(_without_near_copies(examples.where("is_toxic")), at_least=_MIN_EXAMPLES)
+    terms, toxic = _count_terms(_without_near_copies(examples.where("is_toxic")), at_least=_MIN_COUNT)
     if not len(terms):
         return terms
-    seen, counts = _texts_per_term(examples.where("NOT is_toxic"), among=terms)
+    seen, counts = _count_terms(examples.where("NOT is_toxic"), among=terms)
+    if not len(seen):
+        return seen
     harmless = np.bincount(np.searchsorted(terms, seen), counts, len(terms)) + 1
     return terms[toxic / toxic[-1] >= np.maximum(_MIN_RATIO * harmless / harmless[-1], _MIN_SHARE)]
 
@@ -49,8 +51,8 @@ def count_abusive_words(words: Words, terms: np.ndarray) -> np.ndarray:
     return run_sums(is_abusive[words.indices], words.per_text)
 
 
-def _texts_per_term(texts: DataFrame, at_least: int = 1, among: np.ndarray | None = None) -> list[np.ndarray]:
-    """The buckets, of all or ``among`` some, that ``at_least`` so many texts have, in order; and those numbers."""
+def _count_terms(texts: DataFrame, at_least: int = 1, among: np.ndarray | None = None) -> list[np.ndarray]:
+    """The buckets, of all or ``among`` some, whose count is ``at_least`` so high, in order; and those counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_EVERY_TEXT + 1, np.int32)
@@ -58,8 +60,7 @@ def _texts_per_term(texts: DataFrame, at_least: int = 1, among: np.ndarray | Non
             words = split_words(batch["text"])
             buckets = _term_buckets(words)
             for indices in np.split(words.indices, np.cumsum(words.per_text)[:-1]):
-                # An indexed addition adds only once to a bucket, however often it is named.
-                counts[buckets[:, indices]] += 1
+                np.add.at(counts, buckets[:, np.unique(indices)].ravel(), np.int32(1))
             counts[_EVERY_TEXT] += batch.num_rows
         seen = np.flatnonzero(counts) if among is None else among[counts[among] > 0]
         yield pa.record_batch({"bucket": seen, "n": counts[seen]})
@@ -81,5 +82,5 @@ def _term_buckets(words: Words) -> np.ndarray:
     """A column for each distinct word, with the buckets of its stems and of the whole word."""
     plain = pc.utf8_lower(pc.utf8_trim(words.distinct, _PUNCTUATION))
     stems = (pc.utf8_slice_codeunits(plain, 0, letters).dictionary_encode() for letters in _STEM_LETTERS)
-    hashes = [*(hash_strings(stem.dictionary)[stem.indices.to_numpy()] for stem in stems), ~hash_strings(plain)]
-    return (np.stack(hashes) % _BUCKETS).astype(np.int32)
+    hashes = [*(hash_strings(stem.dictionary)[stem.indices.to_numpy()] for stem in stems), hash_strings(plain)]
+    return np.stack([(each + number) % _BUCKETS for number, each in enumerate(hashes)]).astype(np.int32)
