@@ -1,7 +1,8 @@
 """Removing repeated runs of lines, found by content-defined chunking.
 
 A rolling hash over the hashes of neighbouring lines decides where chunks end. The decision looks only at
-three lines, so a shared passage is cut at the same places wherever it stands in a document.
+three lines, so a shared passage is cut at the same places wherever it stands in a document. A short passage
+may hold no such chunk, and a long one has loose ends, so overlapping runs of a paragraph's length are chunks too.
 """
 
 from collections.abc import Callable
@@ -16,15 +17,22 @@ _HASHED_LINES = 2
 
 
 def line_chunks(lines: Column, divisor: int = 2, paragraph_words: int | None = 50) -> Column:
-    """The ``first`` and ``last`` line, from 0, of every chunk of an array of lines.
+    """The ``first`` and ``last`` line, from 0, of every chunk of an array of lines, once each and by position.
 
     Blank lines are passed over. A chunk ends where the rolling hash of two lines is divisible by ``divisor`` and
-    the hash before it is not, so chunks have at least two lines: four on average for a divisor of 2. A line of
-    more than ``paragraph_words`` words is an unwrapped paragraph, and is also listed as a chunk by itself.
+    the hash before it is not, so chunks have at least two lines: four on average for a divisor of 2.
+
+    The shortest runs of more than ``paragraph_words`` words that start or end at each line are listed as well.
+    Any run of whole lines with that many words is covered, from end to end, by those that lie inside it.
     """
 
+    # Spans are numbers until they are distinct, because Spark compares structs in pairs instead of hashing them.
     def span(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first"), last.alias("last"))
+        return first.cast("bigint") * F.size(lines) + last
+
+    def bounds(number: Column) -> Column:
+        first, last = F.call_function("div", number, F.size(lines)), number % F.size(lines)
+        return F.struct(first.cast("int").alias("first"), last.cast("int").alias("last"))
 
     def cut(filled: Column, hashes: Column) -> Column:
         def is_marked(index: Column) -> Column:
@@ -42,10 +50,9 @@ def line_chunks(lines: Column, divisor: int = 2, paragraph_words: int | None = 5
             )
 
         chunks = bind(F.filter(positions(filled), starts_chunk), between)
-        if paragraph_words is None:
-            return chunks
-        long_lines = F.filter(filled, lambda at: F.get(lines, at).rlike(rf"\A\s*+(?:\S++\s++){{{paragraph_words}}}\S"))
-        return F.concat(chunks, F.transform(long_lines, lambda at: span(at, at)))
+        if paragraph_words is not None:
+            chunks = F.array_union(chunks, _shortest_runs(lines, paragraph_words + 1, span))
+        return F.transform(F.sort_array(chunks), bounds)
 
     return bind(
         F.filter(positions(lines), lambda at: F.get(lines, at).rlike(r"\S")),
@@ -56,14 +63,16 @@ def line_chunks(lines: Column, divisor: int = 2, paragraph_words: int | None = 5
 def remove_repeated_chunks(docs: DataFrame, divisor: int = 2, paragraph_words: int | None = 50) -> DataFrame:
     """Per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed_lines`` and the ``removed`` chunks.
 
-    Of all ``line_chunks`` with the same bytes, the first by ``doc_id`` and position stays and the others are
-    removed, so no content leaves the corpus. Hashes only clear the chunks that occur once; all others are
-    compared by their bytes. Both steps are aggregations, so a chunk that is everywhere makes no hot key.
+    Of all ``line_chunks`` with the same bytes, all but the first by ``doc_id`` and position are removed, so a
+    repeated run of lines with more than ``paragraph_words`` words goes whole. A first chunk loses only the lines
+    that it shares with a removed one, and the first occurrence of every line stays in the corpus.
+    Hashes only clear the chunks that occur once; all others are compared by their bytes. Both steps are
+    aggregations, so a chunk that is everywhere makes no hot key.
 
     Lines end at line feeds, and all remaining lines are left exactly as they were. A null text gives an empty
     one, a text may lose all its lines, and repeated rows are one document with one result. Of different texts
-    under one id only the greatest is returned, and it may keep chunks that repeat. Texts of any length are read
-    whole. Rows without an id and other columns are ignored, and an empty input gives no rows.
+    under one id only the greatest counts. Texts of any length are read whole. Rows without an id and other
+    columns are ignored, and an empty input gives no rows.
     """
     texts, nothing = document_texts(docs), F.array().cast("array<int>")
     unique, original = (F.coalesce(name, nothing) for name in ("unique", "original"))
@@ -72,15 +81,17 @@ def remove_repeated_chunks(docs: DataFrame, divisor: int = 2, paragraph_words: i
         """``rows_of(lines, chunks)`` for each text, given the chunks whose numbers aren't ``cleared``."""
 
         def apply(lines: Column) -> Column:
-            chunks = _numbered_besides(line_chunks(lines, divisor, paragraph_words), cleared)
-            return bind(chunks, lambda remaining: rows_of(lines, remaining))
+            return bind(_numbered_besides(F.col("chunks"), cleared), lambda remaining: rows_of(lines, remaining))
 
         return frame.select("doc_id", F.inline(bind(F.split("text", "\n"), apply)))
 
-    by_hash = over_chunks(texts, nothing, _contents).groupBy(F.xxhash64("content"))
+    chunks = bind(F.split("text", "\n"), lambda lines: line_chunks(lines, divisor, paragraph_words))
+    # Texts are chunked and shuffled only here, and Spark reads this one exchange to hash, to compare and to rebuild.
+    by_id = texts.withColumn("chunks", chunks).repartition("doc_id").groupBy("doc_id")
+    documents = by_id.agg(F.max(F.struct("text", "chunks")).alias("greatest")).select("doc_id", "greatest.*")
+
+    by_hash = over_chunks(documents, nothing, _contents).groupBy(F.xxhash64("content"))
     once = by_hash.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("number").alias("number"))
-    # Texts are shuffled only here, and Spark reads this one exchange both to compare and to rebuild.
-    documents = texts.repartition("doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
     documents = documents.join(_per_document(once.where("n = 1"), "unique"), "doc_id", "left")
 
     by_bytes = over_chunks(documents, unique, _contents).groupBy(F.xxhash64("content"), "content")
@@ -89,6 +100,25 @@ def remove_repeated_chunks(docs: DataFrame, divisor: int = 2, paragraph_words: i
     return over_chunks(judged, F.concat(unique, original), _without)
 
 
+def _shortest_runs(lines: Column, n_words: int, span: Callable[[Column, Column], Column]) -> Column:
+    """``span(first, last)`` of the lines under every ``n_words`` consecutive words that begin or end a line."""
+
+    def line_of_words(line: Column, at: Column) -> Column:
+        # A line of n_words is a run by itself, so further words would give the same runs again.
+        return F.array_repeat(at, F.least(F.regexp_count(line, F.lit(r"\S+")), F.lit(n_words)))
+
+    def runs(line_of: Column) -> Column:
+        def beside(edges: Column) -> Column:
+            starts = F.concat(edges, F.transform(edges, lambda edge: edge - n_words))
+            fitting = F.filter(starts, lambda start: start.between(0, F.size(line_of) - n_words))
+            return F.transform(fitting, lambda start: span(F.get(line_of, start), F.get(line_of, start + n_words - 1)))
+
+        places = F.sequence(F.lit(0), F.size(line_of))
+        return bind(F.filter(places, lambda at: ~F.get(line_of, at).eqNullSafe(F.get(line_of, at - 1))), beside)
+
+    return bind(F.flatten(F.transform(lines, line_of_words)), runs)
+
+
 def _numbered_besides(chunks: Column, cleared: Column) -> Column:
     numbered = F.transform(chunks, lambda chunk, number: chunk.withField("number", number))
     return bind(numbered, lambda every: _pick(every, F.array_except(positions(every), cleared)))

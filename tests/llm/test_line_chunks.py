@@ -1,4 +1,6 @@
 import random
+from collections.abc import Iterator
+from itertools import combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -9,6 +11,17 @@ from tests.llm.corpus import ODD_TEXTS, documents, lines, prose, runs_python, wi
 from tests.support import read_rows
 
 
+def shortest_runs(own: list[bytes], order: list[int]) -> Iterator[range]:
+    """From each line of ``order``, the lines up to the one that brings the words to over 50."""
+    for place, start in enumerate(order):
+        n_words = 0
+        for at in order[place : place + 51]:
+            n_words += len(own[at].split())
+            if n_words > 50:
+                yield range(min(start, at), max(start, at) + 1)
+                break
+
+
 def sequential_dedup(texts: list[str | None]) -> list[str]:
     """One reader goes through the corpus and remembers the bytes of every chunk."""
     seen, results = set(), []
@@ -20,7 +33,7 @@ def sequential_dedup(texts: list[str | None]) -> list[str]:
         starts = [at for at in range(len(filled) - 1) if at == 0 or marked[at] and not marked[at - 1]]
         spans = [range(filled[start], filled[stop - 1] + 1) for start, stop in zip(starts, [*starts[1:], len(filled)])]
         removed = set()
-        for span in spans + [[at] for at in filled if len(own[at].split()) > 50]:
+        for span in sorted({*spans, *shortest_runs(own, filled), *shortest_runs(own, filled[::-1])}, key=tuple):
             content = tuple(own[at] for at in span)
             removed.update(span if content in seen else ())
             seen.add(content)
@@ -58,6 +71,34 @@ def test_a_shared_passage_goes_wherever_it_stands_and_nothing_else(spark):
         assert [line for line in row.text.split("\n") if line not in passage] == before + after
 
 
+def test_a_short_passage_of_over_50_words_goes_whole_between_different_lines(spark):
+    shapes = [[50 // n_lines + 1] * n_lines for n_lines in range(2, 7)]
+    shapes += [[50, 1], [1, 50], [60, 2, 3], [3, 2, 60], [2, 200, 2], [30, 0, 30, 4], [1] * 51]
+    texts, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = [f"{number}.{at}{prose(at, size)}" if size else "" for at, size in enumerate(shape)]
+        first, second = lines(100 + number, 4), lines(200 + number, 4)
+        texts += ["\n".join([*own[:2], *passage, *own[2:]]) for own in (first, second)]
+        expected += [texts[-2], "\n".join(second)]
+    assert texts_of(remove_repeated_chunks(documents(spark, texts))) == expected
+
+
+def test_every_repeated_run_of_over_50_words_goes_and_every_first_line_stays(spark):
+    draw, pool = random.Random(7), [prose(size, size) for size in (1, 3, 9, 17, 25, 26, 40, 50, 51, 80)]
+    split = [[pool[6]] * 3, *(draw.choices(pool, k=draw.randint(1, 12)) for _ in range(40))]
+    rows = sorted(remove_repeated_chunks(documents(spark, map("\n".join, split))).collect())
+    seen = set()
+    for row, own in zip(rows, split, strict=True):
+        removed = {at for first, last in row.removed for at in range(first, last + 1)}
+        for start, stop in combinations(range(len(own) + 1), 2):
+            run = "\n".join(own[start:stop])
+            if run in seen and len(run.split()) > 50:
+                assert removed.issuperset(range(start, stop))
+            if run not in seen and stop == start + 1:
+                assert start not in removed
+            seen.add(run)
+
+
 def test_a_copy_is_emptied_but_a_single_common_line_stays(spark):
     texts = ["a\nb\nc\nd\ne", "a\nb\nc\nd\ne", "Home\nfirst", "Home\nsecond", "Home", "Home"]
     assert texts_of(remove_repeated_chunks(documents(spark, texts))) == [texts[0], "", *texts[2:]]
