@@ -38,8 +38,9 @@ def choose_depth(texts: DataFrame, threshold: float, target_recall: float, n_tre
     """Shorten the prefix that has to match, from the whole leaf, until the corpus's recall reaches the target.
 
     The recall at a depth follows from how similar this corpus's links are, which is measured in the first tree.
-    Close copies are content with long prefixes, and so with few false candidates. The descent always ends where
-    a pair exactly at the threshold reaches the target.
+    Close copies are content with long prefixes, and so with few false candidates. The least similar link that was
+    measured has to reach the target as well as the average, so no crowd of close copies can outweigh it.
+    The descent always ends where a pair exactly at the threshold reaches the target.
     """
     depths = range(MAX_DEPTH, 0, -1)
     safe_depth = next((each for each in depths if match_probability(threshold, each, n_trees) >= target_recall), None)
@@ -51,7 +52,9 @@ def choose_depth(texts: DataFrame, threshold: float, target_recall: float, n_tre
     # One tree shows a link with the chance similarity ** depth, so each stands for the inverse of that.
     n_links = np.append(n_pairs[is_link], _ASSUMED_LINKS) / similarities**safe_depth
     for depth in range(MAX_DEPTH, safe_depth, -1):
-        if np.average(match_probability(similarities, depth, n_trees), weights=n_links) >= target_recall:
+        recalls = match_probability(similarities, depth, n_trees)
+        least_measured = recalls[:-1].min(initial=1)
+        if min(least_measured, np.average(recalls, weights=n_links)) >= target_recall:
             return depth
     return safe_depth
 

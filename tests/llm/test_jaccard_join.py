@@ -116,6 +116,14 @@ def test_prefixes_are_shortened_only_as_far_as_the_corpus_needs(spark):
     assert match_probability(0.8, 5, 32) >= 0.99999 > match_probability(0.8, 6, 32)
 
 
+def test_a_crowd_of_close_variants_does_not_lengthen_the_prefix_for_looser_pairs(spark):
+    crowd = [variant(words(1, 1000), seed, 1) for seed in range(2000)]
+    pairs = [prose(seed, size) for seed in range(2, 22) for size in (204, 168)]
+    texts = pa.array(crowd + pairs)
+    table = pa.table({"text_id": range(len(texts)), "leaves": leaves_of(shingle_sets(texts, 5), 32, 1)})
+    assert choose_depth(spark.createDataFrame(table), 0.8, 0.99999, 32) == 5
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *((500, spoke) for spoke in range(100, 400)), (700, 700)]
