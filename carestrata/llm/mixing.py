@@ -8,20 +8,24 @@ another while every cell keeps its total. The kept share of a cell is then a pro
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import bind
 from carestrata.llm.draws import uniform_draw
+from carestrata.llm.vocabulary import Vocabulary
+from carestrata.llm.words import text_slices
 from carestrata.operators.frames import SMALL_TABLE_ROWS, collect_if_small, local_frame
 from carestrata.operators.keyed import salted_join
 from carestrata.session import checkpoint
 
 _LEVEL = ["dimension", "level"]
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -118,8 +122,21 @@ def fit_mixture(
     return Mixture(cell, rates, local_frame(spark, fitted, "cell array<string>, probability double"), True, seed)
 
 
+def token_count(text: Column, vocabulary: Vocabulary, by_word: bool = False) -> Column:
+    """The tokens of a whole ``valid_text``, without special tokens. See ``Vocabulary.encoder`` for ``by_word``."""
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode = None
+        for batch in text_slices((pa.record_batch({"text": texts}) for texts in batches), _SLICE_BYTES):
+            encode = encode or vocabulary.encoder(by_word)
+            yield pa.array(encode(batch["text"])[1], pa.int64())
+
+    return count(text)
+
+
 def word_count(text: Column) -> Column:
-    """The words between white space: a stand-in for tokens that needs no tokenizer. Null has none."""
+    """The words between white space. Null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 

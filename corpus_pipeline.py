@@ -43,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the words, with flatter shares of sources, languages and topics.
+    """Sample half of the tokens, with flatter shares of sources, languages and topics.
 
     A null source or language is a level of its own, and repeated rows share their fate.
     """

@@ -1,9 +1,11 @@
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
-from carestrata.llm.jobs import balanced_mixture, mix_sources
+from carestrata.llm.jobs import PACKING_TOKENIZER, balanced_mixture, mix_sources
 from carestrata.llm.mixing import Dimension, fit_mixture, keyword_topic, word_count
 from carestrata.llm.tables import read_corpus_table
+from carestrata.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clutter
 
 SOURCES = {"web": 0.4, "books": 0.3, "news": 0.3}
@@ -71,18 +73,29 @@ def test_contradictory_targets_warn_and_favour_the_first_dimension(corpus):
 
 def test_the_job_flattens_the_languages_of_the_supplied_corpus(spark, data_root):
     decided = mix_sources(spark, str(data_root / "sf0.01"))
-    flattened = {name: share**0.7 for name, share in shares(decided, "lang", "n_words").items()}
+    flattened = {name: share**0.7 for name, share in shares(decided, "lang", "n_tokens").items()}
     target = {name: weight / sum(flattened.values()) for name, weight in flattened.items()}
     assert decided.count() == 1000
-    assert shares(decided, "lang", "n_words * probability") == pytest.approx(target, abs=1e-3)
+    assert shares(decided, "lang", "n_tokens * probability") == pytest.approx(target, abs=1e-3)
 
     targets = balanced_mixture(read_corpus_table(spark, str(data_root / "sf0.01"), "documents")).targets.collect()
     for dimension, name in enumerate(("source", "lang", "topic")):
-        expected = dict(decided.groupBy(name).agg(F.expr("sum(n_words * probability)")).collect())
+        expected = dict(decided.groupBy(name).agg(F.expr("sum(n_tokens * probability)")).collect())
         wanted = {row.level: row.tokens * row.rate for row in targets if row.dimension == dimension}
         assert expected == pytest.approx(wanted, rel=1e-3)
 
 
+def test_languages_with_equal_words_are_mixed_by_their_packed_tokens(spark):
+    texts = {"short": "the " * 100, "long": prose(1, 100)}
+    tokenizer = tokenizers.Tokenizer.from_buffer(Vocabulary.load(PACKING_TOKENIZER).content)
+    tokens = {lang: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for lang, text in texts.items()}
+    docs = documents(spark, texts.values()).withColumn("lang", F.expr("if(doc_id = 0, 'short', 'long')"))
+    fitted = balanced_mixture(docs).probabilities.collect()
+    kept = {lang: tokens[lang] * probability for (_, lang, _), probability in fitted}
+    scale = 0.5 * sum(tokens.values()) / sum(count**0.7 for count in tokens.values())
+    assert kept == pytest.approx({lang: scale * count**0.7 for lang, count in tokens.items()}, rel=1e-3)
+
+
 def test_topics_and_word_counts(spark):
     topic = keyword_topic(F.col("text"), {"law": ["license"], "code": ["def ", "import"]})
     docs = documents(spark, ["import the LICENSE", " import\nthis ", None])
