@@ -22,7 +22,7 @@ OPAQUE = "zq_9Hk2LmP0wXr7TtYv41Nn"
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -50,6 +50,14 @@ def test_base_spans_equal_those_of_a_plain_scan(spark, tmp_path):
         assert list(row[1:4]) == [sum(span.startswith(kind) for span in expected) for kind, *_ in PATTERNS]
 
 
+def test_an_assignment_s_span_begins_at_its_key_word(spark, tmp_path):
+    docs = documents(spark, ["😀 Token = '0123456789abcdef'", "password    =    elevenchars"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row.spans for row in sorted(find_secrets(spark, str(tmp_path)).collect())] == ["assign:2:27,hex:11:27", ""]
+    located = scan_secrets(docs).select("kind", "match_start", "start", "end")
+    assert sorted(located.collect()) == [("assign", 2, 11, 27), ("hex", 11, 11, 27)]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     copied = "token=Zx81kQp0LmW4 and yy_3Hk2LmP0wXr7TtYv41Nn"
     rows = [(doc_id, copied, f"owner{doc_id % 5}", f"repo{doc_id % 10}") for doc_id in range(300)]
