@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from carestrata.operators import risk_models, tree_growth
 from carestrata.operators.frames import local_frame
@@ -62,3 +62,9 @@ def test_every_tree_has_its_own_bootstrap_sample_of_all_rows(spark, train, tmp_p
 def test_a_forest_on_one_class_predicts_that_class(train):
     positives = TrainingSet.of(train.rows.where("label = 1"))
     assert (risks(fit_weighted(RandomForestClassifier(numTrees=3, **FIT_COLUMNS), positives), train) == 1).all()
+
+
+def test_boosted_trees_equal_spark_s(train, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_ROUNDS_PER_CHAIN", 8)
+    settings = {"maxIter": 34, "maxDepth": 3, "minInstancesPerNode": 30, "subsamplingRate": 0.8, "seed": 42}
+    assert_fits_like_spark(GBTClassifier(**settings, **FIT_COLUMNS), train, monkeypatch)
