@@ -1,7 +1,7 @@
 """Tuning three families of tree ensembles by cross-validation, and judging the winners against the baseline."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
@@ -52,9 +52,9 @@ def cross_validate(folder: Workspace, prepared: PreparedCohort, trials: Sequence
     """
     spark, train = folder.spark, training_set(prepared)
 
-    def score_held_out(trial: Trial, fold: int, rows: DataFrame, n_rows: int) -> str:
+    def score_held_out(trial: Trial, fold: int, fit: Callable, n_rows: int) -> str:
         def build(stage: Workspace) -> None:
-            model = PipelineModel([estimator_for(trial.family, trial.settings, n_rows).fit(rows)])
+            model = PipelineModel([fit(estimator_for(trial.family, trial.settings, n_rows))])
             scored = score_risk(model, train.rows.where(F.col("fold") == fold))
             scored = scored.withColumns({"family": F.lit(trial.family), "trial": F.lit(trial.number)})
             stage.write_table("scores", scored.select(*_FIT, "label", "probability"))
@@ -65,8 +65,8 @@ def cross_validate(folder: Workspace, prepared: PreparedCohort, trials: Sequence
     paths = []
     for fold in range(FOLDS):
         others = TrainingSet.of(train.rows.where(F.col("fold") != fold))
-        with others.weighted() as rows:
-            fits = (partial(score_held_out, trial, fold, rows, others.size) for trial in trials)
+        with others.tree_fitter() as fit:
+            fits = (partial(score_held_out, trial, fold, fit, others.size) for trial in trials)
             paths += run_together(spark, *fits, at_once=CONCURRENT_FITS)
     scores = spark.read.parquet(*paths)
     ranked = ranking.rank_scores(scores, _FIT, ranking.band_edges(scores))

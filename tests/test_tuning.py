@@ -4,8 +4,10 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from carestrata.operators import risk_models
 from carestrata.operators.risk_models import TrainingSet, fit_weighted, score_risk
 from carestrata.operators.search import FULL_SEARCH, estimator_for, propose
 from carestrata.plans import tuning
@@ -84,3 +86,12 @@ def test_the_comparison_resumes_the_search_and_promotes_the_best(spark, awkward_
     assert len(read_rows(workspace.path("tuned_comparison/top_features"))) == 15
     for curves in ("roc_points", "precision_recall_points"):
         assert set(column(read_rows(workspace.path(f"tuned_comparison/{curves}")), "model")) == comparison.keys()
+
+
+def test_a_large_cohort_s_trials_grow_from_histograms(spark, awkward_dir, workspace, tmp_path, monkeypatch):
+    monkeypatch.setitem(risk_models._BINNED_FROM_ROWS, RandomForestClassifier, 0)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("The rows were counted one by one."))
+    (settings,) = propose(FULL_SEARCH, "random_forest", 1)
+    trial = tuning.Trial("random_forest", 1, settings | {"n_estimators": 30, "max_depth": 3})
+    (areas,) = tuning.cross_validate(Workspace.open(spark, tmp_path), prepare_cohort(workspace, awkward_dir), [trial])
+    assert len(areas) == 5 and np.mean(areas) > 0.8
