@@ -1,8 +1,5 @@
 """Severity classifiers on the embeddings of a frozen image network, on ``pyspark.ml``."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,6 +8,8 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.severity import SEVERITIES
 from carestrata.functions.vectors import first_largest, is_finite_vector
+from carestrata.operators.frames import local_frame
+from carestrata.operators.perceptron import Point, cross_entropy_of, descend
 from carestrata.operators.risk_models import class_label, laid_out_for_fitting
 from carestrata.schema import SEED
 
@@ -30,18 +29,15 @@ def graded_in(images: DataFrame, *splits: str) -> DataFrame:
     return images.where(F.col("split").isin(*splits) & F.col("severity").between(0, SEVERITIES - 1))
 
 
-@contextmanager
-def _training_rows(images: DataFrame, min_rows_per_task: int) -> Iterator[tuple[DataFrame, int]]:
+def _training_rows(images: DataFrame, min_rows_per_task: int) -> tuple[DataFrame, int]:
     train = graded_in(images, "train")
     if not (size := train.count()):
         raise ValueError("There are no graded train images with a usable embedding.")
-    rows = laid_out_for_fitting(train, "image_id", size, min_rows_per_task).select(
-        array_to_vector("embedding").alias("vector"), class_label("severity", SEVERITIES)
-    )
-    try:
-        yield rows.persist(), size
-    finally:
-        rows.unpersist()
+    return laid_out_for_fitting(train, "image_id", size, min_rows_per_task).select("embedding", "severity"), size
+
+
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    return rows.select(array_to_vector("embedding").alias("vector"), class_label("severity", SEVERITIES))
 
 
 def predict_severity(model: PipelineModel, images: DataFrame) -> DataFrame:
@@ -65,9 +61,13 @@ def loss_and_accuracy(model: PipelineModel, images: DataFrame, *splits: str) ->
 
 def fit_linear_head(images: DataFrame) -> PipelineModel:
     """Multinomial logistic regression, with a light penalty that fades as the train set grows."""
-    with _training_rows(images, min_rows_per_task=5000) as (rows, size):
-        estimator = LogisticRegression(featuresCol="vector", family="multinomial", regParam=10 / size)
-        return PipelineModel([estimator.fit(rows)])
+    rows, size = _training_rows(images, min_rows_per_task=5000)
+    estimator = LogisticRegression(featuresCol="vector", family="multinomial", regParam=10 / size)
+    vectors = _as_vectors(rows).persist()
+    try:
+        return PipelineModel([estimator.fit(vectors)])
+    finally:
+        vectors.unpersist()
 
 
 def fit_perceptron(images: DataFrame) -> PipelineModel:
@@ -75,19 +75,23 @@ def fit_perceptron(images: DataFrame) -> PipelineModel:
 
     A fall counts from 0.0001. Without validation images, the training loss is followed instead.
     """
-    estimator = MultilayerPerceptronClassifier(
-        featuresCol="vector", layers=[EMBEDDING_WIDTH, HIDDEN_UNITS, SEVERITIES], maxIter=_STEPS_PER_CHECK, seed=SEED
-    )
+    layers = [EMBEDDING_WIDTH, HIDDEN_UNITS, SEVERITIES]
+    # A fit of no steps learns nothing from its row: it draws the first weights, or makes a model of given ones.
+    estimator = MultilayerPerceptronClassifier(featuresCol="vector", layers=layers, maxIter=0, seed=SEED)
+    rows, size = _training_rows(images, min_rows_per_task=500)
+    blank = _as_vectors(local_frame(images.sparkSession, [([0.0] * EMBEDDING_WIDTH, 0)], rows.schema))
+    weights = estimator.fit(blank).weights.toArray()
     best, best_loss = None, float("inf")
-    with _training_rows(images, min_rows_per_task=500) as (rows, _):
+    with cross_entropy_of(rows, size, layers) as objective:
+        point = Point(weights, *objective(weights))
         while True:
-            model = PipelineModel([estimator.fit(rows)])
+            point = descend(objective, point, _STEPS_PER_CHECK)
+            model = PipelineModel([estimator.setInitialWeights(point.weights).fit(blank)])
             figures = loss_and_accuracy(model, images, "val") or loss_and_accuracy(model, images, "train")
             (loss,) = (values["loss"] for values in figures.values())
             if best is not None and not loss < best_loss - _LEAST_GAIN:
                 return model if loss < best_loss else best
             best, best_loss = model, loss
-            estimator.setInitialWeights(model.stages[0].weights)
 
 
 SEVERITY_HEADS = {"linear_head": fit_linear_head, "perceptron": fit_perceptron}
