@@ -6,7 +6,7 @@ size. Running counts are taken inside each band, and the totals of the higher ba
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -101,19 +101,28 @@ def curve_areas(ranked: DataFrame, groups: Sequence[str], *also: Column) -> Data
     return ranked.groupBy(*groups).agg(*counts, *_area_aggregates(), *also)
 
 
-def roc_points(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Every point of each ROC curve, with the trapezoid area up to it. Groups that lack a class are left out.
+def _rank_with_pairs(counts: DataFrame, groups: Sequence[str], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rank ``count_scores`` and add ``running_pairs_won``. They are sorted once, and ``store`` keeps the result.
 
-    The ``count_scores`` are sorted once. The pairs won up to a point are those won inside its band, those that
-    the band's negatives so far lose to all positives above it, and those of the higher bands.
+    The pairs won up to a point are those won inside its band, those that the band's negatives so far lose to
+    all positives above it, and those of the higher bands.
     """
-    inside = _running_in_band(counts.select(*groups, "band", "threshold", *_CLASSES), groups)
-    inside = inside.withColumn("won", F.expr(_PAIRS_WON))
-    inside = checkpoint(inside.withColumn("running_won", _down_the_band("won", groups)))
+    inside = _running_in_band(counts, groups).withColumn("won", F.expr(_PAIRS_WON))
+    inside = store(inside.withColumn("running_won", _down_the_band("won", groups)))
     above_won = _in_higher_bands(F.expr("band_won + double(band_negatives) * above_positives"), groups)
     bands = broadcast_if_small(_band_totals(inside, groups, "won").withColumn("above_won", above_won))
     pairs_won = F.expr("running_won + double(running_negatives) * above_positives + above_won")
-    points = _running_in_group(inside.join(bands, [*groups, "band"]).withColumn("running_pairs_won", pairs_won))
+    return _running_in_group(inside.join(bands, [*groups, "band"]).withColumn("running_pairs_won", pairs_won))
+
+
+def roc_points(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Every point of each ROC curve, with the trapezoid area up to it. Groups that lack a class are left out.
+
+    ``count_scores`` are sorted once, and stored ``rank_predictions`` not at all.
+    """
+    points = counts
+    if "running_pairs_won" not in counts.columns:
+        points = _rank_with_pairs(counts.select(*groups, "band", "threshold", *_CLASSES), groups, checkpoint)
     return points.where("positives + negatives > 0 AND total_positives > 0 AND total_negatives > 0").selectExpr(
         *groups,
         "threshold",
@@ -137,8 +146,18 @@ def precision_recall_points(ranked: DataFrame, groups: Sequence[str]) -> DataFra
     )
 
 
-def rank_predictions(scores: DataFrame, groups: Sequence[str], edges: Sequence[float]) -> DataFrame:
-    """``rank_scores`` for rows that also have a ``prediction``, carrying the confusion counts along."""
+def rank_predictions(
+    scores: DataFrame,
+    groups: Sequence[str],
+    edges: Sequence[float],
+    store: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``rank_scores`` for rows that also have a ``prediction``, carrying the confusion counts along.
+
+    With ``store``, which saves a frame and returns the saved copy, the metrics and both curves share one sort.
+    """
+    if store:
+        return _rank_with_pairs(count_scores(scores, groups, edges, *cell_counts()), groups, store)
     return rank_scores(scores, groups, edges, *cell_counts())
 
 

@@ -226,7 +226,8 @@ def select_champion_model(spark: SparkSession, data_dir: str, out_dir: str | Non
         scores = score_with_all(patients, releases, F.col(TARGET).alias("label"))
         scores.write.mode("append" if number else "overwrite").parquet(folder.path("scores"))
     scores = folder.read_table("scores", scores.schema).withColumn("prediction", decision(F.col("probability")))
-    ranked = checkpoint(ranking.rank_predictions(scores, _SAVED_MODEL, ranking.band_edges(scores)))
+    edges = ranking.band_edges(scores)
+    ranked = ranking.rank_predictions(scores, _SAVED_MODEL, edges, lambda ranks: folder.write_table("ranks", ranks))
 
     metrics = ranking.classifier_metrics(ranked, _SAVED_MODEL).select(*_SAVED_MODEL, *RATES, "roc_auc", "pr_auc")
     comparison = folder.write_table("comparison", with_champion(metrics, *_SAVED_MODEL))

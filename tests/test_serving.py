@@ -4,7 +4,8 @@ import math
 
 import pytest
 
-from carestrata.plans import serving
+from carestrata.operators import ranking
+from carestrata.plans import evaluation, serving
 from carestrata.sources.model_store import ModelStore
 from carestrata.sources.releases import release_table
 from carestrata.sources.workspace import MissingModelError, Workspace
@@ -50,3 +51,13 @@ def test_serving_fails_clearly_without_a_model_or_its_preprocessing(spark, data_
     ModelStore(Workspace.open(spark, tmp_path)).promote_trained("random_forest", "an earlier cohort")
     with pytest.raises(MissingModelError, match="preprocessing"):
         serving.score_with_current_model(spark, data_dir, tmp_path)
+
+
+def test_judging_the_releases_sorts_their_scores_once(spark, data_dir, tmp_path, monkeypatch):
+    sorts, sort = [], ranking._running_in_band
+    monkeypatch.setattr(ranking, "_running_in_band", lambda *arguments: sorts.append(1) or sort(*arguments))
+    judged = evaluation.select_champion_model(spark, data_dir, tmp_path).collect()
+    areas = {(1, "linear"): 1.0, (2, "linear"): 0.0, (2, "trees"): 0.5}
+    assert len(sorts) == 1 and {(row.release_id, row.kind): row.roc_auc for row in judged} == areas
+    ends = [row for row in read_rows(tmp_path / "champion/roc_points") if row["tpr"] == row["fpr"] == 1]
+    assert {(row["release_id"], row["kind"]): row["area"] for row in ends} == areas
