@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
+from carestrata.functions.joint_bins import JointBins
+from carestrata.functions.splits import BINS
 from carestrata.operators import risk_models, tree_growth
 from carestrata.operators.frames import local_frame
 from carestrata.operators.risk_models import FIT_COLUMNS, TrainingSet, feature_weights, fit_weighted, score_risk
@@ -68,3 +71,20 @@ def test_boosted_trees_equal_spark_s(train, monkeypatch):
     monkeypatch.setattr(tree_growth, "_ROUNDS_PER_CHAIN", 8)
     settings = {"maxIter": 34, "maxDepth": 3, "minInstancesPerNode": 30, "subsamplingRate": 0.8, "seed": 42}
     assert_fits_like_spark(GBTClassifier(**settings, **FIT_COLUMNS), train, monkeypatch)
+
+
+def test_boosting_does_not_copy_the_rows_in_every_round(train, monkeypatch):
+    cached, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rows, level: cached.append(rows) or persist(rows, level))
+    model = fit_weighted(GBTClassifier(maxIter=10, maxDepth=1, **FIT_COLUMNS), train, ROWS_PER_TASK)
+    assert model.stages[0].getNumTrees == 10
+    assert len(cached) == 3 and not any(rows.is_cached for rows in cached)
+
+
+def test_packed_bins_keep_every_feature_and_its_counts():
+    sizes, draw = [BINS, 2, 1, BINS, 5, 2, 17, BINS], np.random.default_rng(1)
+    joint, bins = JointBins.of(sizes), draw.integers(0, sizes, (5000, len(sizes))).T.astype(np.uint8)
+    codes, rows = joint.pack(bins), np.arange(0, 5000, 3)
+    np.testing.assert_array_equal(joint.unpack(codes, range(len(sizes))), bins)
+    expected = [[np.bincount(own[rows[cell::2]], minlength=BINS) for own in bins] for cell in (0, 1)]
+    np.testing.assert_array_equal(joint.sums([(codes, rows, rows % 2, np.ones(len(rows)))], 2, float), expected)
