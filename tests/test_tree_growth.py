@@ -1,5 +1,7 @@
 """Trees grown from histograms against those of ``pyspark.ml``. The patients are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -7,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from carestrata.functions.joint_bins import JointBins
-from carestrata.functions.splits import BINS
+from carestrata.functions.splits import BINS, Tree
 from carestrata.operators import risk_models, tree_growth
 from carestrata.operators.frames import local_frame
 from carestrata.operators.risk_models import FIT_COLUMNS, TrainingSet, feature_weights, fit_weighted, score_risk
@@ -88,3 +90,27 @@ def test_packed_bins_keep_every_feature_and_its_counts():
     np.testing.assert_array_equal(joint.unpack(codes, range(len(sizes))), bins)
     expected = [[np.bincount(own[rows[cell::2]], minlength=BINS) for own in bins] for cell in (0, 1)]
     np.testing.assert_array_equal(joint.sums([(codes, rows, rows % 2, np.ones(len(rows)))], 2, float), expected)
+
+
+def test_a_wide_level_counts_the_bootstrap_samples_of_all_blocks_in_one_table():
+    draw, width, size = np.random.default_rng(3), 9, 300
+    own, depth = np.arange(1023), np.repeat(np.arange(10), 2 ** np.arange(10))
+    is_inner, nodes = depth < width, own[depth == width]
+    tree = Tree.root()._replace(
+        left=np.where(is_inner, 2 * own + 1, own), feature=depth % width, cut=np.where(is_inner, 16, BINS), depth=depth
+    )
+    bins, labels = draw.integers(BINS, size=(4, width, size), dtype=np.uint8), draw.integers(2, size=(4, size))
+    part = [tree_growth.Block(place=(0, number), bins=bins[number], labels=labels[number]) for number in range(4)]
+    tried, expected = draw.integers(width, size=(len(nodes), 6)), np.zeros((len(nodes), 6, BINS, 2))
+    for block in part:
+        draws = np.random.default_rng([7, *block.place]).integers(1 << 16, size=size, dtype="uint16")
+        for row, label, copies in zip(block.bins.T, block.labels, tree_growth._COPIES[draws]):
+            slot = (row > 16) @ 2 ** np.arange(width)[::-1]
+            expected[slot, range(6), row[tried[slot]], label] += copies
+    tracemalloc.start()
+    try:
+        counts, peak = tree_growth._class_counts(part, tree, nodes, tried, [7]), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(counts, expected)
+    assert peak < expected.nbytes
