@@ -121,7 +121,8 @@ def judge_winners(workspace: Workspace, prepared: PreparedCohort, trials: DataFr
     winners = dict(trials.where("is_best").select("family", "params").collect())
     saved_as = {BASELINE: BASELINE} | {family: f"tuned/{family}" for family in FULL_SEARCH if family in winners}
     models = dict(zip(saved_as, run_together(spark, *(partial(store.load, name) for name in saved_as.values()))))
-    scores = folder.write_table("test_scores", held_out_scores(prepared, models))
+    scorers = {name: partial(store.score, saved_as[name], model) for name, model in models.items()}
+    scores = folder.write_table("test_scores", held_out_scores(prepared, scorers))
     ranked = checkpoint(ranking.rank_predictions(scores, ["model"], ranking.band_edges(scores)))
 
     listed_order = F.array_position(F.lit(list(models)), F.col("model"))
