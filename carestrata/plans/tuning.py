@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
@@ -47,28 +48,37 @@ class Trial(NamedTuple):
 def cross_validate(folder: Workspace, prepared: PreparedCohort, trials: Sequence[Trial]) -> list[list[float | None]]:
     """Each trial's held-out ROC-AUC on every fold.
 
-    The rows of one fold's fits are cached once, and the fits run side by side. Each stores its held-out scores
+    A fold's rows are cached once, and its trials are fitted a group at a time. Each stores its held-out scores
     and drops its model, so memory doesn't grow with the trials and a stopped search resumes where it was.
     """
     spark, train = folder.spark, training_set(prepared)
 
-    def score_held_out(trial: Trial, fold: int, fit: Callable, n_rows: int) -> str:
+    def stage_of(trial: Trial, fold: int) -> Workspace:
+        return folder / f"held_out/{trial.family}-{trial.number}-{fold}"
+
+    def inputs_of(trial: Trial) -> str:
+        return f"{prepared.inputs} {trial.params}"
+
+    def score_held_out(fold: int, held_out: DataFrame, trial: Trial, fit: Callable) -> None:
         def build(stage: Workspace) -> None:
-            model = PipelineModel([fit(estimator_for(trial.family, trial.settings, n_rows))])
-            scored = score_risk(model, train.rows.where(F.col("fold") == fold))
+            scored = score_risk(PipelineModel([fit()]), held_out)
             scored = scored.withColumns({"family": F.lit(trial.family), "trial": F.lit(trial.number)})
             stage.write_table("scores", scored.select(*_FIT, "label", "probability"))
 
-        stage = folder / f"held_out/{trial.family}-{trial.number}-{fold}"
-        return stage.run_stage(f"{prepared.inputs} {trial.params}", build).path("scores")
+        stage_of(trial, fold).run_stage(inputs_of(trial), build)
 
-    paths = []
     for fold in range(FOLDS):
+        waiting = [trial for trial in trials if not stage_of(trial, fold).was_built_from(inputs_of(trial))]
         others = TrainingSet.of(train.rows.where(F.col("fold") != fold))
-        with others.tree_fitter() as fit:
-            fits = (partial(score_held_out, trial, fold, fit, others.size) for trial in trials)
-            paths += run_together(spark, *fits, at_once=CONCURRENT_FITS)
-    scores = spark.read.parquet(*paths)
+        held_out = train.rows.where(F.col("fold") == fold).select("fold", "label", "features").persist()
+        try:
+            with others.tree_fitter() as fits_of:
+                for group in batched(waiting, CONCURRENT_FITS):
+                    fits = fits_of([estimator_for(trial.family, trial.settings, others.size) for trial in group])
+                    run_together(spark, *(partial(score_held_out, fold, held_out, *one) for one in zip(group, fits)))
+        finally:
+            held_out.unpersist()
+    scores = spark.read.parquet(*(stage_of(trial, fold).path("scores") for fold in range(FOLDS) for trial in trials))
     ranked = ranking.rank_scores(scores, _FIT, ranking.band_edges(scores))
     areas = {row[: len(_FIT)]: row.roc_auc for row in ranking.curve_areas(ranked, _FIT).collect()}
     return [[areas.get((trial.family, trial.number, fold)) for fold in range(FOLDS)] for trial in trials]

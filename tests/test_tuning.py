@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from carestrata.operators import risk_models
+from carestrata.operators import risk_models, tree_growth
 from carestrata.operators.risk_models import TrainingSet, fit_weighted, score_risk
 from carestrata.operators.search import FULL_SEARCH, estimator_for, propose
 from carestrata.plans import tuning
@@ -95,3 +95,22 @@ def test_a_large_cohort_s_trials_grow_from_histograms(spark, awkward_dir, worksp
     trial = tuning.Trial("random_forest", 1, settings | {"n_estimators": 30, "max_depth": 3})
     (areas,) = tuning.cross_validate(Workspace.open(spark, tmp_path), prepare_cohort(workspace, awkward_dir), [trial])
     assert len(areas) == 5 and np.mean(areas) > 0.8
+
+
+def test_a_large_cohort_is_binned_once_per_fold(spark, awkward_dir, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(risk_models, "_BINNED_FROM_ROWS", dict.fromkeys(risk_models._BINNED_FROM_ROWS, 0))
+    monkeypatch.setattr(tuning, "FOLDS", 1)
+    binnings, cached_blocks = [], tree_growth.cached_blocks
+    monkeypatch.setattr(tree_growth, "cached_blocks", lambda *given: binnings.append(1) or cached_blocks(*given))
+    trials = [
+        tuning.Trial(family, 1, propose(FULL_SEARCH, family, 1)[0] | {"n_estimators": trees, "max_depth": depth})
+        for family, trees, depth in zip(FULL_SEARCH, (3, 7, 2), (2, 1, 3))
+    ]
+    prepared = prepare_cohort(workspace, awkward_dir)
+    together = tuning.cross_validate(Workspace.open(spark, tmp_path), prepared, trials)
+    assert len(binnings) == 1
+
+    train, held_out = TrainingSet.of(prepared.features().where("fold != 0")), prepared.features().where("fold = 0")
+    for trial, (area,) in zip(trials, together, strict=True):
+        alone = fit_weighted(estimator_for(trial.family, trial.settings, train.size), train)
+        assert area == pytest.approx(auc_of(alone, held_out))
