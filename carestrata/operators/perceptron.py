@@ -25,6 +25,7 @@ _BLOCK_ROWS = 64 * _STACK_ROWS
 _HISTORY = 10
 _TRIALS = 10
 _TOLERANCE = 1e-6
+_LEAST_LOG_SHARE = np.log(1e-300)
 
 
 class Point(NamedTuple):
@@ -39,36 +40,56 @@ class _Trial(NamedTuple):
     point: Point
 
 
-def _sums(layers: Sequence[int], weights: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> list:
-    """A block's number of stacks of rows, and the sums of their mean cross-entropies and gradients."""
-    (width, units, classes), loss, gradient = layers, 0.0, np.zeros(len(weights))
-    (first, second), (first_gradient, second_gradient) = (
-        (flat[: (width + 1) * units].reshape(-1, units), flat[(width + 1) * units :].reshape(-1, classes))
-        for flat in (weights, gradient)
-    )
-    stacks = np.arange(len(block[1])) // _STACK_ROWS
-    all_shares, negated = 1 / np.bincount(stacks)[stacks], -first
-    buffers = [np.ones((_ROWS_PER_PRODUCT, size)) for size in (width + 1, units, units)]
-    for start in range(0, len(stacks), _ROWS_PER_PRODUCT):
-        embeddings, labels, shares = (values[start : start + _ROWS_PER_PRODUCT] for values in (*block, all_shares))
-        inputs, hidden, back = (buffer[: len(labels)] for buffer in buffers)
-        inputs[:, :-1] = embeddings
+def _matrices(layers: Sequence[int], flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of both layers' weights, each with its biases as the last row."""
+    width, units, classes = layers
+    return flat[: (width + 1) * units].reshape(-1, units), flat[(width + 1) * units :].reshape(-1, classes)
+
+
+def _forward(layers: Sequence[int], weights: np.ndarray, embeddings: np.ndarray) -> Iterator[tuple]:
+    """For a few rows at a time: their slice, inputs and hidden values, and log-probabilities by class and row."""
+    first, second = _matrices(layers, weights)
+    negated, buffers = -first, [np.ones((_ROWS_PER_PRODUCT, size)) for size in first.shape]
+    for start in range(0, len(embeddings), _ROWS_PER_PRODUCT):
+        rows = slice(start, start + _ROWS_PER_PRODUCT)
+        inputs, hidden = (buffer[: len(embeddings) - start] for buffer in buffers)
+        inputs[:, :-1] = embeddings[rows]
         with np.errstate(over="ignore"):
             np.exp(np.matmul(inputs, negated, out=hidden), out=hidden)
         np.reciprocal(np.add(hidden, 1, out=hidden), out=hidden)
         logits = second[:-1].T @ hidden.T + second[-1][:, None]
         logits -= logits.max(axis=0)
-        log_shares, own = logits - np.log(np.exp(logits).sum(axis=0)), labels == np.arange(classes)[:, None]
-        loss -= (log_shares * own).sum(axis=0) @ shares
-        errors = (np.exp(log_shares) - own) * shares
+        yield rows, inputs, hidden, logits - np.log(np.exp(logits).sum(axis=0))
+
+
+def _log_shares(layers: Sequence[int], weights: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+    """Log-probabilities by row and class."""
+    return np.hstack([log_shares for *_, log_shares in _forward(layers, weights, embeddings)]).T
+
+
+def _sums(layers: Sequence[int], weights: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> list:
+    """A block's number of stacks of rows, and the sums of their mean cross-entropies and gradients."""
+    (embeddings, labels), loss, gradient = block, 0.0, np.zeros(len(weights))
+    (_, second), (first_gradient, second_gradient) = _matrices(layers, weights), _matrices(layers, gradient)
+    stacks = np.arange(len(labels)) // _STACK_ROWS
+    shares, buffer = 1 / np.bincount(stacks)[stacks], np.empty((_ROWS_PER_PRODUCT, layers[1]))
+    for rows, inputs, hidden, log_shares in _forward(layers, weights, embeddings):
+        own = labels[rows] == np.arange(layers[2])[:, None]
+        loss -= (log_shares * own).sum(axis=0) @ shares[rows]
+        errors = (np.exp(log_shares) - own) * shares[rows]
         second_gradient += np.column_stack([errors @ hidden, errors.sum(axis=1)]).T
-        np.matmul(errors.T, second[:-1].T, out=back)
+        back = np.matmul(errors.T, second[:-1].T, out=buffer[: len(hidden)])
         back *= hidden
         back *= np.subtract(1, hidden, out=hidden)
         first_gradient += inputs.T @ back
     return [stacks[-1] + 1, loss, gradient]
 
 
+def _total_loss(layers: Sequence[int], weights: np.ndarray, block: tuple[np.ndarray, np.ndarray]) -> float:
+    embeddings, labels = block
+    return -np.maximum(_log_shares(layers, weights, embeddings)[np.arange(len(labels)), labels], _LEAST_LOG_SHARE).sum()
+
+
 def _examples(rows: pa.RecordBatch, _: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     return to_matrix(rows.column(0)), rows.column(1).to_numpy()
 
@@ -85,6 +106,13 @@ def cross_entropy_of(rows: DataFrame, n_rows: int, layers: Sequence[int]) -> Ite
         yield objective
 
 
+@contextmanager
+def mean_loss_of(rows: DataFrame, n_rows: int, layers: Sequence[int]) -> Iterator[Callable[[np.ndarray], float]]:
+    """The mean cross-entropy of such rows at some weights, without a gradient. They are cached as well."""
+    with cached_blocks(rows, n_rows, _BLOCK_ROWS, _examples) as blocks:
+        yield lambda weights: merge_in_tree(blocks.map(partial(_total_loss, layers, weights))) / n_rows
+
+
 def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The two-loop recursion over the last steps and the changes of the gradient along them."""
     direction, amounts = -gradient, []

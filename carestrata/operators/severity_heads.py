@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.severity import SEVERITIES
 from carestrata.functions.vectors import first_largest, is_finite_vector
 from carestrata.operators.frames import local_frame
-from carestrata.operators.perceptron import Point, cross_entropy_of, descend
+from carestrata.operators.perceptron import Point, cross_entropy_of, descend, mean_loss_of
 from carestrata.operators.risk_models import class_label, laid_out_for_fitting
 from carestrata.schema import SEED
 
@@ -81,17 +81,18 @@ def fit_perceptron(images: DataFrame) -> PipelineModel:
     rows, size = _training_rows(images, min_rows_per_task=500)
     blank = _as_vectors(local_frame(images.sparkSession, [([0.0] * EMBEDDING_WIDTH, 0)], rows.schema))
     weights = estimator.fit(blank).weights.toArray()
+    val = graded_in(images, "val").select(*rows.columns)
+    followed = (val, n_val) if (n_val := val.count()) else (rows, size)
     best, best_loss = None, float("inf")
-    with cross_entropy_of(rows, size, layers) as objective:
+    with cross_entropy_of(rows, size, layers) as objective, mean_loss_of(*followed, layers) as loss_at:
         point = Point(weights, *objective(weights))
         while True:
             point = descend(objective, point, _STEPS_PER_CHECK)
-            model = PipelineModel([estimator.setInitialWeights(point.weights).fit(blank)])
-            figures = loss_and_accuracy(model, images, "val") or loss_and_accuracy(model, images, "train")
-            (loss,) = (values["loss"] for values in figures.values())
+            loss = loss_at(point.weights)
             if best is not None and not loss < best_loss - _LEAST_GAIN:
-                return model if loss < best_loss else best
-            best, best_loss = model, loss
+                break
+            best, best_loss = point, loss
+    return PipelineModel([estimator.setInitialWeights((point if loss < best_loss else best).weights).fit(blank)])
 
 
 SEVERITY_HEADS = {"linear_head": fit_linear_head, "perceptron": fit_perceptron}

@@ -39,3 +39,14 @@ def test_no_training_step_is_left_to_the_jvm(images, monkeypatch):
     )
     model = severity_heads.fit_perceptron(images)
     assert set(steps) == {0} and severity_heads.loss_and_accuracy(model, images, "val")["val"]["accuracy"] > 0.85
+
+
+def test_the_validation_loss_comes_from_cached_rows_and_equals_spark_s(images, monkeypatch):
+    with monkeypatch.context() as during_the_fit:
+        during_the_fit.setattr(severity_heads, "predict_severity", lambda *_: pytest.fail("The table was read again."))
+        model = severity_heads.fit_perceptron(images)
+    val = images.where("split = 'val'").select("embedding", "severity")
+    scored = model.transform(val.withColumn("vector", array_to_vector("embedding"))).collect()
+    with perceptron.mean_loss_of(val, len(scored), [64, 256, 4]) as loss_at:
+        loss = loss_at(model.stages[0].weights.toArray())
+    assert loss == pytest.approx(-np.log([row.probability[row.severity] for row in scored]).mean(), rel=1e-10)
