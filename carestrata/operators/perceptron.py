@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from carestrata.functions.matrices import to_matrix
+from carestrata.functions.matrices import to_lists, to_matrix
 from carestrata.operators.blocks import cached_blocks, merge_in_tree
 
 # The loss and its gradient at some weights.
@@ -113,6 +114,18 @@ def mean_loss_of(rows: DataFrame, n_rows: int, layers: Sequence[int]) -> Iterato
         yield lambda weights: merge_in_tree(blocks.map(partial(_total_loss, layers, weights))) / n_rows
 
 
+def class_probabilities(layers: Sequence[int], weights: np.ndarray, inputs: str) -> Column:
+    """The network's probabilities for an array column, from matrix products over many rows at a time."""
+
+    @F.arrow_udf("array<double>")
+    def probabilities(vectors: pa.Array) -> pa.Array:
+        # Products of one shape round alike, so a row's result doesn't depend on the size of its batch.
+        padded = np.pad(to_matrix(vectors), ((0, -len(vectors) % _ROWS_PER_PRODUCT), (0, 0)))
+        return to_lists(np.exp(_log_shares(layers, weights, padded)[: len(vectors)]))
+
+    return probabilities(inputs)
+
+
 def _direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """The two-loop recursion over the last steps and the changes of the gradient along them."""
     direction, amounts = -gradient, []

@@ -1,7 +1,11 @@
 """Severity classifiers on the embeddings of a frozen image network, on ``pyspark.ml``."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.severity import SEVERITIES
 from carestrata.functions.vectors import first_largest, is_finite_vector
 from carestrata.operators.frames import local_frame
-from carestrata.operators.perceptron import Point, cross_entropy_of, descend, mean_loss_of
+from carestrata.operators.perceptron import Point, class_probabilities, cross_entropy_of, descend, mean_loss_of
 from carestrata.operators.risk_models import class_label, laid_out_for_fitting
 from carestrata.schema import SEED
 
@@ -42,8 +46,13 @@ def _as_vectors(rows: DataFrame) -> DataFrame:
 
 def predict_severity(model: PipelineModel, images: DataFrame) -> DataFrame:
     """Each image's four ``probabilities`` and its ``prediction``."""
-    scored = model.transform(images.withColumn("vector", array_to_vector("embedding")))
-    scored = scored.select("image_id", "split", "severity", vector_to_array("probability").alias("probabilities"))
+    head = model.stages[-1]
+    if isinstance(head, MultilayerPerceptronClassificationModel):
+        probabilities = class_probabilities(head.getLayers(), head.weights.toArray(), "embedding")
+    else:
+        images = model.transform(images.withColumn("vector", array_to_vector("embedding")))
+        probabilities = vector_to_array("probability")
+    scored = images.select("image_id", "split", "severity", probabilities.alias("probabilities"))
     return scored.withColumn("prediction", first_largest("probabilities"))
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 
@@ -50,3 +51,16 @@ def test_the_validation_loss_comes_from_cached_rows_and_equals_spark_s(images, m
     with perceptron.mean_loss_of(val, len(scored), [64, 256, 4]) as loss_at:
         loss = loss_at(model.stages[0].weights.toArray())
     assert loss == pytest.approx(-np.log([row.probability[row.severity] for row in scored]).mean(), rel=1e-10)
+
+
+def test_a_reloaded_network_grades_whole_batches_as_spark_grades_rows(images, tmp_path, monkeypatch):
+    vectors = images.select("*", array_to_vector("embedding").alias("vector"), class_label("severity", 4))
+    network = MultilayerPerceptronClassifier(featuresCol="vector", layers=[64, 256, 4], maxIter=3).fit(vectors)
+    expected = dict(network.transform(vectors).select("image_id", "probability").collect())
+    PipelineModel([network]).save(f"{tmp_path}/network")
+    monkeypatch.setattr(PipelineModel, "transform", lambda *_: pytest.fail("The images were graded one by one."))
+    twice = images.union(images.repartition(1))
+    scored = severity_heads.predict_severity(PipelineModel.load(f"{tmp_path}/network"), twice).collect()
+    found = [tuple(row.probabilities) for row in scored]
+    np.testing.assert_allclose(found, [expected[row.image_id].toArray() for row in scored], rtol=1e-10)
+    assert len(found) == 2 * SIZE and len(set(found)) == SIZE
