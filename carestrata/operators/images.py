@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carestrata.functions.literals import number
-from carestrata.functions.pixels import augment, grid_means, lesion_descriptors, normalize, resize
+from carestrata.functions.pixels import augment, describe_view, grid_means, normalize, resize
 from carestrata.functions.png import PNG_ERRORS, open_png
 from carestrata.schema import SEED
 
@@ -125,8 +125,7 @@ def describe_images(files: DataFrame, views: Column | None = None) -> DataFrame:
     """The lesion ``descriptors`` of each image, and ``view_descriptors`` for each of its augmented ``views``."""
 
     def describe(image: Image, wanted: list[dict] | None) -> dict:
-        views_wanted = (augment(image.planes, **view) for view in wanted or [])
-        plain, *augmented = (lesion_descriptors(normalize(planes)) for planes in (image.planes, *views_wanted))
+        plain, *augmented = (describe_view(image.planes, view) for view in (None, *(wanted or [])))
         return {"descriptors": plain, "view_descriptors": augmented}
 
     requests = files.withColumn("views", F.lit(None).cast("array<int>") if views is None else views)

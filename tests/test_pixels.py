@@ -7,6 +7,8 @@ import pytest
 
 from carestrata.functions import pixels
 
+VIEW = {"flip_h": True, "flip_v": False, "angle": 33.0, "brightness": 1.17, "contrast": 0.86}
+
 
 def spotted(level: int, noise: int) -> np.ndarray:
     draw = np.random.default_rng(level)
@@ -47,3 +49,13 @@ def test_descriptors_count_every_spot(level, noise):
 def test_normalising_makes_a_single_tensor():
     planes = spotted(140, 4)
     assert peak_bytes(pixels.normalize, planes) < 1.5 * 4 * planes.size
+
+
+@pytest.mark.parametrize("view", [None, VIEW])
+@pytest.mark.parametrize("level, noise", [(0, 0), (3, 3), (140, 4), (128, 128), (255, 0)])
+def test_a_view_is_described_alike_without_normalising_every_pixel(level, noise, view, monkeypatch):
+    planes, sizes, normalize = spotted(level, noise), [], pixels.normalize
+    expected = np.log1p(plain_areas(normalize(pixels.augment(planes, **view) if view else planes)))
+    monkeypatch.setattr(pixels, "normalize", lambda levels: sizes.append(levels.size) or normalize(levels))
+    np.testing.assert_array_equal(pixels.describe_view(planes, view), expected)
+    assert sum(sizes) <= 3 * 256
