@@ -55,7 +55,9 @@ def explain_release(encoded: DataFrame, release: Release, kind: str) -> DataFram
 
 def rank_features(explained: DataFrame, names: Sequence[str], count: int = TOP_FEATURES) -> DataFrame:
     """The features with the largest mean absolute attribution, and the range of their attributions."""
-    features = explained.select(F.posexplode("attributions").alias("index", "value")).groupBy("index").agg(
+    # Before a plain ``posexplode``, Spark would compute the attributions an extra time to see that there are any.
+    entries = explained.select(F.posexplode_outer("attributions").alias("index", "value")).where("index IS NOT NULL")
+    features = entries.groupBy("index").agg(
         F.avg(F.abs("value")).alias("mean_abs_attribution"),
         F.min("value").alias("min_attribution"),
         F.max("value").alias("max_attribution"),

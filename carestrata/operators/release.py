@@ -12,7 +12,7 @@ from carestrata.functions.clinical import activity_value_sql, derived_features,
 from carestrata.functions.literals import array, number
 from carestrata.functions.numeric import logistic, present_sql
 from carestrata.functions.trees import TreeEnsemble, tree_score
-from carestrata.functions.vectors import affine
+from carestrata.functions.vectors import affine, compiled_apart
 from carestrata.operators.segments import Segmentation
 from carestrata.schema import ACTIVITY, ONE_HOT
 
@@ -66,7 +66,8 @@ class Release:
             f"(coalesce({_raw_feature_sql(name)}, {number(fill)}) - {number(center)}) / {number(spread)}"
             for name, fill, center, spread in features
         )
-        return records.withColumns(derived_features()).select(*records.columns, F.expr(array(entries)).alias(vector))
+        encoded = compiled_apart(array(entries)).alias(vector)
+        return records.withColumns(derived_features()).select(*records.columns, encoded)
 
     def log_odds(self, kind: str, vector: str = "vector") -> Column:
         """The score of the ``linear`` or the ``trees`` model; null if the release has no such model."""
@@ -91,4 +92,5 @@ def score_with_all(records: DataFrame, releases: Sequence[Release], *keep: str |
             )
             for kind in release.kinds
         ]
-    return records.select(*keep, F.array(*scores).alias("scores")).select("*", F.inline("scores")).drop("scores")
+    # Before a plain ``inline``, Spark would compute all scores an extra time to see that the array isn't empty.
+    return records.select(*keep, F.array(*scores).alias("scores")).select("*", F.inline_outer("scores")).drop("scores")

@@ -4,10 +4,12 @@ import math
 
 import pytest
 
-from carestrata.operators import ranking
+from carestrata.operators import attribution, ranking
+from carestrata.operators.release import score_with_all
 from carestrata.plans import evaluation, serving
 from carestrata.sources.model_store import ModelStore
-from carestrata.sources.releases import release_table
+from carestrata.sources.releases import newest_release, release_table
+from carestrata.sources.tables import read_table
 from carestrata.sources.workspace import MissingModelError, Workspace
 from tests import samples
 from tests.support import read_rows, write_tables
@@ -61,3 +63,14 @@ def test_judging_the_releases_sorts_their_scores_once(spark, data_dir, tmp_path,
     assert len(sorts) == 1 and {(row.release_id, row.kind): row.roc_auc for row in judged} == areas
     ends = [row for row in read_rows(tmp_path / "champion/roc_points") if row["tpr"] == row["fpr"] == 1]
     assert {(row["release_id"], row["kind"]): row["area"] for row in ends} == areas
+
+
+def test_judging_walks_the_trees_once_for_scores_and_once_for_attributions(spark, data_dir, capsys):
+    patients, release = read_table(spark, data_dir, "patients"), newest_release(spark, data_dir)
+    explained = attribution.explain_release(release.encode(patients), release, "trees")
+    scores = score_with_all(patients, [release], "patient_id")
+    features = attribution.rank_features(explained, release.feature_names)
+    for frame, size in ((scores, 8), (features, 3)):
+        frame.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        assert len(frame.collect()) == size
